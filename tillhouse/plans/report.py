@@ -13,9 +13,25 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.exports import export_tables, open_exports
+from tillhouse.warehouse.loading import stored_star
 from tillhouse.warehouse.star import Star
 
 
+def publish_kpis(star: Star, store: TableStore) -> dict[str, DataFrame]:
+    """Publish the headline KPIs together with the daily, provincial and product ones."""
+    with store.commit() as commit:
+        return commit.write_all({name: partial(report, star) for name, report in kpis.REPORTS.items()})
+
+
+def publish_panels(exports: str, selection: Selection, store: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish every figure of the dashboard for one selection, from a folder of CSV exports.
+
+    A damaged export or an ambiguous mart fails the refresh and leaves the earlier figures in place.
+    """
+    star = open_exports(store.spark, exports, dashboard.TABLES, settings)
+    return store.write("dashboard_panels", Dashboard(star, selection).panels())
+
+
 def kpi_report(
     spark: SparkSession,
     source_dir: str,
@@ -23,21 +39,18 @@ def kpi_report(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The period's sales, average ticket, active users and Net Promoter Score in one row.
+    """Publish all KPIs, and return the period's sales, average ticket, active users and NPS in one row.
 
-    The daily, provincial and product KPIs are published in `output_dir` beside it. Without a warehouse,
-    the fact columns that the KPIs share are first loaded from the source, once.
+    Without a warehouse, the fact columns that the KPIs share are first loaded from the source, once.
     """
     if warehouse_dir:
         star = Star.published(spark, warehouse_dir, settings)
     else:
-        extract = Extract.open(spark, source_dir, settings)
-        derived = Star.over(extract)
+        derived = Star.derived(spark, source_dir, settings)
+        loads = {fact: partial(derived.read, fact, *columns) for fact, columns in kpis.FACT_COLUMNS.items()}
         with TableStore(spark).commit() as staging:
-            facts = staging.write_all({name: partial(derived.read, name, *used) for name, used in kpis.FACT_COLUMNS.items()})
-        star = Star.over(extract, stored=facts)
-    with TableStore(spark, output_dir).commit() as commit:
-        return commit.write_all({name: partial(report, star) for name, report in kpis.REPORTS.items()})["kpi_headline"]
+            star = Star.over(derived.extract, stored=staging.write_all(loads))
+    return publish_kpis(star, TableStore(spark, output_dir))["kpi_headline"]
 
 
 def dashboard_refresh(
@@ -48,15 +61,10 @@ def dashboard_refresh(
     selection: Selection = Selection(),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Publish every figure of the dashboard for one selection, from the warehouse's CSV exports.
-
-    Without a warehouse, the exports are first made from the source. A damaged export or an ambiguous mart
-    fails the refresh and leaves the earlier figures in place.
-    """
+    """The dashboard's figures from the warehouse's CSV exports, which without a warehouse are first made."""
     if warehouse_dir:
         exports = TableStore(spark, warehouse_dir).export_folder()
     else:
         exports = scratch_folder(spark, "exports").path
-        export_tables(Star.derived(spark, source_dir, settings), exports, dashboard.TABLES)
-    panels = Dashboard(open_exports(spark, exports, dashboard.TABLES, settings), selection).panels()
-    return TableStore(spark, output_dir).write("dashboard_panels", panels)
+        export_tables(stored_star(spark, source_dir, None, settings, ["mart_sales_daily"]), exports, dashboard.TABLES)
+    return publish_panels(exports, selection, TableStore(spark, output_dir), settings)

@@ -31,6 +31,11 @@ def price_orders(spark: SparkSession, source_dir: str, settings: Settings = DEFA
     return pricing.price_orders(Extract.open(spark, source_dir, settings))
 
 
+def chronological_order_numbers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """All orders numbered in time order, without gaps, from the settings' first order number."""
+    return lifecycle.order_numbers(Extract.open(spark, source_dir, settings))
+
+
 def survey_schedule(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each completed order's satisfaction survey goes out."""
     return lifecycle.survey_schedule(Extract.open(spark, source_dir, settings))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.common import first_match
 from tillhouse.functions.dates import duration, wall_clock
+from tillhouse.operators.numbering import nulls_last, number_rows
 from tillhouse.rules.orders import with_counter_sale
 from tillhouse.sources.extract import Extract
 
@@ -16,6 +17,17 @@ NOT_CANCELLED = "status IS DISTINCT FROM 'CANCELLED'"
 _EVENTS = ("paid", "shipped", "delivered", "failed", "cancelled", "refunded")
 
 
+def order_numbers(extract: Extract) -> DataFrame:
+    """Consecutive numbers for all orders by time, undated ones last and ties by id."""
+    return number_rows(
+        extract.distinct("sales_order", "order_date"),
+        [*nulls_last("order_date"), "order_id"],
+        "order_number",
+        extract.settings.first_order_number,
+        profile=extract.delivered("sales_order"),
+    )
+
+
 def order_timelines(extract: Extract, *columns: str, where: Column | str | None = None) -> DataFrame:
     """Columns of each order, with its earliest paid_at, shipped_at and delivered_at, and whether it ships at all."""
     payments = extract.delivered("payment").groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))

@@ -166,6 +166,8 @@ class Settings:
     )
     store_hours: tuple[int, int] = (10, 20)
     store_payment_seconds: int = 300
+    settlement_hours: int = 72
+    first_order_number: int = 1_000_000_000
     last_store_address_id: int = 1000
     survey_hour: int = 10
     survey_days_after_delivery: int = 7

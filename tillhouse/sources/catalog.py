@@ -13,6 +13,7 @@ from tillhouse.functions.common import constant
 from tillhouse.operators.frames import stack
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_files, files
+from tillhouse.sources.store import TableStore
 
 
 def view_name(table: str) -> str:
@@ -39,6 +40,15 @@ def register_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame
     return dict(zip(paths, concurrently(spark, register, paths)))
 
 
+def register_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Open the tables published in a folder, if any, as temporary views under their own names."""
+    snapshot = TableStore(spark, folder).snapshot()
+    tables = {name: snapshot.read(name) for name in snapshot.tables}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return tables
+
+
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: table_name, column_name, position, the table's row_count, and inferred_type."""
 

@@ -6,6 +6,8 @@ interval in `pace` it keeps running instead.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.settings import DEFAULTS, Settings
@@ -43,10 +45,11 @@ def stream_nps_fact_load(
 
 
 def stream_order_payment_match(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace(), settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Whether each order was paid in full within 72 hours."""
+    """Whether each order was paid in full in time, by default within 72 hours."""
     store = TableStore(spark, output_dir)
     orders, payments = (read_stream(spark, source_dir, table, pace) for table in ("sales_order", "payment"))
-    settlement.start_settlement(orders, payments, store, pace).awaitTermination()
+    within = timedelta(hours=settings.settlement_hours)
+    settlement.start_settlement(orders, payments, within, store, pace).awaitTermination()
     return store.read(settlement.OUTCOMES).select("order_id", "payments", "paid_amount", "first_paid_at", "outcome")

@@ -44,9 +44,9 @@ def settle(orders: DataFrame, payments: DataFrame, within: timedelta) -> DataFra
 def start_settlement(
     orders: DataFrame,
     payments: DataFrame,
+    within: timedelta,
     store: TableStore,
     pace: Pace = Pace(),
-    within: timedelta = timedelta(hours=72),
     days_per_part: int = 32,
 ) -> StreamingQuery:
     """Keep the table order_settlement current.

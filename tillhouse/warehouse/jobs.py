@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.numbering import nulls_last, number_rows
 from tillhouse.schema import FACTS
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.extract import Extract
@@ -142,15 +141,3 @@ def load_rejections(
     store = TableStore(spark, output_dir)
     publish_tables(Extract.open(spark, source_dir, settings), store, "dim_customer", *FACTS)
     return rejection_summary(store.snapshot())
-
-
-def chronological_order_numbers(spark: SparkSession, source_dir: str, first_number: int = 1_000_000_000) -> DataFrame:
-    """Number all orders consecutively by time, undated ones last and ties by id."""
-    extract = Extract.open(spark, source_dir)
-    return number_rows(
-        extract.distinct("sales_order", "order_date"),
-        [*nulls_last("order_date"), "order_id"],
-        "order_number",
-        first_number,
-        profile=extract.delivered("sales_order"),
-    )
