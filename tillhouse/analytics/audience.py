@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_day
 from tillhouse.operators.levels import daily_levels
+from tillhouse.warehouse.facts import visitors
 from tillhouse.warehouse.star import Star
 
 # 2^14 registers: 16 kB per day, and a standard error below 1%.
@@ -23,31 +24,31 @@ def rolling_active_users(star: Star, windows: Sequence[int] = (7, 30)) -> DataFr
     stretches never overlap, so adding them up is the distinct count, at a cost that the length of the
     window doesn't change.
     """
-    sessions = star.read("fact_web_session", "date_key", "customer_key")
-    # A customer, and the anonymous crowd as a whole, now has at most one row per day.
-    visits = sessions.groupBy("date_key", "customer_key").count().withColumn("since", key_day())
-    visits = visits.withColumn("next_visit", F.lead("since").over(Window.partitionBy("customer_key").orderBy("since")))
+    lengths = sorted(set(windows))
+    # Even the anonymous crowd, as one visitor, has at most one row per day.
+    visits = visitors(star, "date_key").withColumn("since", key_day())
+    visits = visits.withColumn("next_visit", F.lead("since").over(Window.partitionBy("visitor").orderBy("since")))
 
     amounts = {}
-    for days in windows:
-        amounts[f"identified_{days}"] = f"int(days = {days} AND customer_key IS NOT NULL)"
-        amounts[f"anonymous_{days}"] = f"if(days = {days} AND customer_key IS NULL, count, 0)"
-    spans = visits.withColumn("days", F.explode(F.lit(sorted(set(windows))))).selectExpr(
+    for days in lengths:
+        amounts[f"identified_{days}"] = f"int(days = {days} AND is_known)"
+        amounts[f"anonymous_{days}"] = f"if(days = {days} AND NOT is_known, count, 0)"
+    spans = visits.withColumn("days", F.explode(F.lit(lengths))).selectExpr(
         "since",
-        "least(date_add(since, days), if(customer_key IS NULL, NULL, next_visit)) AS until",
+        "least(date_add(since, days), if(is_known, next_visit, NULL)) AS until",
         *(f"{amount} AS {name}" for name, amount in amounts.items()),
     )
     levels = daily_levels(spans, list(amounts), star.settings.first_day, star.settings.last_day)
-    rows = (f"struct({n} AS window_days, identified_{n} AS identified, anonymous_{n} AS anonymous)" for n in sorted(set(windows)))
-    return levels.selectExpr("day", f"inline(array({', '.join(rows)}))").withColumn("active_users", F.expr("identified + anonymous"))
+    rows = (f"struct({n} AS window_days, identified_{n} AS identified, anonymous_{n} AS anonymous)" for n in lengths)
+    by_window = levels.selectExpr("day", f"inline(array({', '.join(rows)}))")
+    return by_window.withColumn("active_users", F.expr("identified + anonymous"))
 
 
 def daily_visitor_sketches(star: Star) -> DataFrame:
     """One small, mergeable summary per day: a HyperLogLog sketch of its customers, and its anonymous sessions."""
-    visits = star.read("fact_web_session", "date_key", "customer_key").groupBy("date_key", "customer_key").count()
-    days = visits.groupBy("date_key").agg(
-        F.hll_sketch_agg("customer_key", SKETCH_BITS).alias("customers"),
-        F.expr("sum(if(customer_key IS NULL, count, 0)) AS anonymous"),
+    days = visitors(star, "date_key").groupBy("date_key").agg(
+        F.hll_sketch_agg(F.expr("if(is_known, visitor, NULL)"), SKETCH_BITS).alias("customers"),
+        F.expr("sum(if(is_known, 0, count)) AS anonymous"),
     )
     return days.select(key_day().alias("day"), "customers", "anonymous")
 

@@ -44,7 +44,7 @@ def date_key(moment: Column | str) -> Column:
 
 def calendar_key(moment: Column | str, settings: Settings) -> Column:
     """The key of the day in the date dimension, null outside it. The calendar has no gaps, so no join is needed."""
-    return F.when(in_period(moment, settings), date_key(moment))
+    return date_key(F.when(in_period(moment, settings), F.to_date(moment)))
 
 
 def key_day(key: str = "date_key") -> Column:

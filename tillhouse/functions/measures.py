@@ -78,11 +78,11 @@ def net_promoter_score(places: int | None = None) -> Column:
     return F.round(exact_ratio(balance, "responses"), places).cast("double")
 
 
-def user_counts(customer: str = "customer_key", sessions: Column | int = 1) -> list[Column]:
-    """Aggregates of sessions: distinct customers, anonymous sessions, and their sum, the active users.
+def user_counts() -> list[Column]:
+    """Aggregates of one row per visitor, with is_known and a count of sessions.
 
-    `sessions` is the number of sessions that a row stands for.
+    They are the distinct customers, the anonymous sessions, and the sum of both, the active users.
     """
-    identified = F.count_distinct(customer)
-    anonymous = sum_or_zero(F.when(F.col(customer).isNull(), sessions))
-    return [identified.alias("identified"), anonymous.alias("anonymous"), (identified + anonymous).alias("active_users")]
+    identified, anonymous = F.count_if("is_known"), sum_or_zero(F.expr("if(is_known, NULL, count)"))
+    active = identified + anonymous
+    return [identified.alias("identified"), anonymous.alias("anonymous"), active.alias("active_users")]

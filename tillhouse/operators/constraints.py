@@ -58,9 +58,9 @@ def count_breaches(rows: DataFrame, table: Table, parents: Mapping[str, DataFram
     tables, one column each, by table name; other references are not checked.
     """
     found = [count_failures(rows, table, row_conditions(table)).withColumn("kind", F.lit("value"))]
-    for key in (table.key, *((name,) for name in table.unique)):
-        repeated = rows.groupBy(*key).count().where("count > 1")
-        found.append(_tally(repeated, F.count("*"), table, ", ".join(key), "unique"))
+    for values in (rows.select(*table.key), *(rows.select(name).dropna() for name in table.unique)):
+        repeated = values.groupBy(values.columns).count().where("count > 1")
+        found.append(_tally(repeated, F.count("*"), table, ", ".join(values.columns), "unique"))
     for name, parent in table.references.items():
         if parent in (parents or {}):
             used = rows.where(F.col(name).isNotNull()).groupBy(name).count()

@@ -1,10 +1,13 @@
 """Matching points in time to the intervals that cover them, without pairing them up.
 
 A range join compares every point of a key with every interval of that key, which is quadratic for a hot
-key. Both operators here reduce the question to a running maximum over sorted rows instead.
+key. Both operators here reduce the question to a running maximum over sorted rows instead. A hot key's
+timeline is cut into slices that different tasks walk through. Each slice begins with an extra row that
+carries the maximum of the slices before it.
 
 Intervals include both ends. One without an end stays open; one without a start covers nothing. Null keys
-match nothing. Copies of a point count once, so both inputs can be plain scans of the source.
+match nothing, and points without a time are left out. Copies of a point count once, so both inputs can be
+plain scans of the source.
 """
 
 from __future__ import annotations
@@ -14,21 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.frames import stack
 from tillhouse.operators.ranges import Ranges
 
-_LEVELS = 62
-_FOR_EVER = 1 << (_LEVELS - 1)
+_TOP_LEVEL = 61
+_FOR_EVER = 1 << _TOP_LEVEL
+_ALL_LEVELS = f"sequence(0, {_TOP_LEVEL})"
 
 
 def uncovered(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
     """The points that lie in no interval of their key: all intervals begun by then had already ended."""
-    spans = _spans(intervals, key, start, end)
-    probes = _probes(points, at)
-    events = probes.unionByName(
-        spans.select(key, F.col("_from").alias("_time"), F.col("_to").alias("_best")), allowMissingColumns=True
-    )
-    swept = _sweep(events.withColumn("_direction", F.lit(1)), [key], _timeline_ranges(probes, spans, key))
+    events, ranges = _timeline(points, intervals, key, at, start, end)
+    events = ranges.assign(events, "_slice", key, "_time", "_tie").drop("_tie")
+    events = events.withColumnRenamed("_until", "_best").withColumn("_direction", F.lit(1))
+
+    carried = _carried(events.where(_is_sliced(key, ranges)), [key])
+    swept = _sweep(stack([events, carried]), [key])
     return swept.where("_best IS NULL OR _best < _time").select(*points.columns).distinct()
 
 
@@ -39,26 +43,25 @@ def best_covering(
 
     Time is halved again and again, and an interval is filed under the one split that separates its ends,
     as in a centred interval tree. Left of that split it covers all points after its start, and right of it
-    all points before its end, so each half is a running maximum towards the split. An interval becomes two
-    rows, and a point one row for each level of halving that its key uses.
+    all points before its end, so each half is a running maximum towards the split. A point visits the half
+    that it lies in on each level in use. These visits are made only after the shuffle.
     """
-    spans = _spans(intervals, key, start, end, rank.alias("_best"))
-    filed = spans.withColumn("_level", F.expr("length(bin(_from ^ _to)) - 1"))
-    ends = filed.select(key, "_level", "_best", F.explode(F.array("_from", "_to")).alias("_time"))
-
-    levels = filed.groupBy(key).agg(F.expr("bit_or(shiftleft(1L, _level))").alias("_mask"))
-    levels = levels.selectExpr(key, f"filter(sequence(0, {_LEVELS - 1}), bit -> getbit(_mask, bit) = 1) AS _levels")
-    probes = _probes(points, at)
-    per_level = lookup(probes, levels, key, copies=True).withColumn("_level", F.explode_outer("_levels"))
-
-    events = (
-        per_level.drop("_levels")
-        .unionByName(ends, allowMissingColumns=True)
-        .withColumn("_half", F.expr("shiftright(_time, _level)"))
-        .withColumn("_direction", F.expr("if((_half & 1) = 1, -1, 1)"))
+    events, ranges = _timeline(points, intervals, key, at, start, end, rank.alias("_best"))
+    events = events.withColumn("_level", F.expr("length(bin(_time ^ _until)) - 1"))
+    events = events.withColumn("_time", F.expr("explode(if(_is_point, array(_time), array(_time, _until)))"))
+    events = ranges.assign(events, "_slice", key, "_time", "_tie").drop("_until", "_tie")
+
+    together = stack([events, _carried_into_halves(events.where(_is_sliced(key, ranges)), key, ranges)])
+    levels_in_use = F.expr("bit_or(shiftleft(1L, _level))").over(Window.partitionBy(key, "_slice"))
+    visits = (
+        together.withColumn("_in_use", levels_in_use)
+        .withColumn("_level", F.expr(f"explode(if(_is_point, {_ALL_LEVELS}, array(_level)))"))
+        # No interval is filed on level 0, so the visit to it just keeps an uncovered point in the result.
+        .where("_level = 0 OR getbit(_in_use, _level) = 1")
     )
-    swept = _sweep(events, [key, "_level", "_half"], _timeline_ranges(probes, spans, key))
-    return swept.groupBy(*points.columns).agg(F.max("_best").alias(name))
+    swept = _sweep(_in_halves(visits.drop("_in_use")), [key, "_level", "_half"])
+    answers = swept.where("_level = 0 OR _best IS NOT NULL").groupBy(*points.columns, "_slice")
+    return answers.agg(F.max("_best").alias(name)).drop("_slice")
 
 
 def _ticks(moment: str) -> Column:
@@ -66,42 +69,67 @@ def _ticks(moment: str) -> Column:
     return F.expr(f"2 * (({moment} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL '0.000001' SECOND)")
 
 
-def _probes(points: DataFrame, at: str) -> DataFrame:
-    timed = points.where(F.col(at).isNotNull())
-    return timed.withColumns({"_time": _ticks(at) + 1, "_point": F.xxhash64(*points.columns)})
+def _timeline(
+    points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str, *extra: Column
+) -> tuple[DataFrame, Ranges]:
+    """Points at `_time` and intervals from `_time` to `_until` in one frame, and ranges that divide it evenly."""
+    probes = points.where(F.col(at).isNotNull()).withColumn("_time", _ticks(at) + 1)
+    usable = intervals.where(f"{key} IS NOT NULL AND {start} <= coalesce({end}, {start})")
+    until = F.coalesce(_ticks(end) + 2, F.lit(_FOR_EVER))
+    spans = usable.select(key, _ticks(start).alias("_time"), until.alias("_until"), *extra)
+    # The hash lets a range end between rows of the same key and time. Only exact copies can't be parted.
+    events = stack(
+        rows.withColumns({"_tie": F.hash(*rows.columns), "_is_point": F.lit(rows is probes)})
+        for rows in (probes, spans)
+    )
+    ranges = Ranges.of(events.select(key, "_time", "_tie"))
+    return events.distinct() if ranges.has_ties else events, ranges
 
 
-def _spans(intervals: DataFrame, key: str, start: str, end: str, *extra: Column) -> DataFrame:
-    usable = intervals.where(f"{key} IS NOT NULL AND {start} IS NOT NULL AND ({end} IS NULL OR {end} >= {start})")
-    closes = F.coalesce(_ticks(end) + 2, F.lit(_FOR_EVER))
-    return usable.select(key, _ticks(start).alias("_from"), closes.alias("_to"), *extra)
+def _is_sliced(key: str, ranges: Ranges) -> Column:
+    """Whether a key may reach across a range boundary. All other keys have one slice and need no carry."""
+    return F.col(key).isin(list({bound[key] for bound in ranges.bounds if key in bound}))
 
 
-def _timeline_ranges(probes: DataFrame, spans: DataFrame, key: str) -> Ranges:
-    starts = spans.select(key, F.col("_from").alias("_time"))
-    return Ranges.of(probes.select(key, "_time", "_point").unionByName(starts, allowMissingColumns=True))
+def _in_halves(rows: DataFrame) -> DataFrame:
+    """Add the half that a row lies in on its level, and the direction in time that leads to that half's split."""
+    halved = rows.withColumn("_half", F.expr("shiftright(_time, _level)"))
+    return halved.withColumn("_direction", F.expr("if((_half & 1) = 0, 1, -1)"))
 
 
-def _sweep(events: DataFrame, group: Sequence[str], ranges: Ranges) -> DataFrame:
-    """The points among `events`, with the greatest `_best` that precedes them in their group.
+def _carried(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """For each slice of a group, the greatest `_best` of the slices that are walked before it."""
+    earlier = (
+        Window.partitionBy(*group)
+        .orderBy(F.expr("_slice * _direction"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    slices = rows.groupBy(*group, "_direction", "_slice").agg(F.max("_best").alias("_best"))
+    return slices.withColumn("_best", F.max("_best").over(earlier)).where("_best IS NOT NULL")
 
-    A key that reaches across range boundaries is walked in one slice per range, each by its own task. A
-    slice begins with one extra row, without a time, that carries the maximum of all slices before it.
-    """
-    key = group[0]
-    is_split = F.col(key).isNull() | F.col(key).isin(list({bound[key] for bound in ranges.bounds if key in bound}))
-    whole = events.where(~is_split)
-    sliced = events.where(is_split).distinct()
-    sliced = sliced.withColumn("_slice", ranges.index(key, "_time", "_point") * F.col("_direction"))
 
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(*group, "_slice").agg(F.max("_best").alias("_best"))
-    carried = carried.withColumn("_best", F.max("_best").over(earlier_slices))
+def _carried_into_halves(events: DataFrame, key: str, ranges: Ranges) -> DataFrame:
+    """The carry rows of the halves that reach across slices, each placed where the walk of its half begins."""
+    ends = _in_halves(events.where("NOT _is_point"))
+    next_boundary = ranges.lower_bound(F.expr("_slice + int(_direction = 1)"))["_time"]
+    outgoing = ends.withColumn("_time", next_boundary).where("shiftright(_time, _level) = _half")
+
+    # A half that reaches into a slice and holds any of its points holds the first or the last of them.
+    outermost = events.where("_is_point").groupBy(key, "_slice").agg(
+        F.explode(F.array(F.min("_time"), F.max("_time"))).alias("_time")
+    )
+    incoming = _in_halves(outermost.withColumn("_level", F.explode(F.expr(_ALL_LEVELS))))
+
+    carried = _carried(stack([outgoing, incoming]), [key, "_level", "_half"])
+    far_edge = "if(_direction = 1, shiftleft(_half, _level), shiftleft(_half + 1, _level) - 1)"
+    return carried.selectExpr(key, "_slice", "_level", "_best", f"{far_edge} AS _time")
+
 
+def _sweep(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The points among the rows, each with the greatest `_best` that precedes it in its slice of its group."""
     so_far = (
         Window.partitionBy(*group, "_slice")
-        .orderBy((F.col("_time") * F.col("_direction")).asc_nulls_first())
+        .orderBy(F.expr("_time * _direction").asc_nulls_first(), F.asc_nulls_first("_is_point"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    rows = sliced.unionByName(carried, allowMissingColumns=True).unionByName(whole, allowMissingColumns=True)
-    return rows.withColumn("_best", F.max("_best").over(so_far)).where("_point IS NOT NULL")
+    return rows.withColumn("_best", F.max("_best").over(so_far)).where("_is_point")

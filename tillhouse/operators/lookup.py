@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tillhouse.operators.sizing import fits_broadcast, sample_for_planning, shuffle_partitions
 
 _SALT = "_salt"
 _SAMPLE_ROWS_PER_PARTITION = 400
@@ -60,18 +60,14 @@ def lookup(
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     """The keys that would fill over half a shuffle partition each, with their estimated share of the rows.
 
-    There can be at most twice as many as partitions. They are estimated from a sample, which only steers
-    how the work is spread: results never depend on it.
+    There can be at most twice as many as partitions, however large the table is.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    keys = rows.select(key)
-    total = keys.count()
-    if not total:
-        return {}
-    sampled = min(total, _SAMPLE_ROWS_PER_PARTITION * partitions)
-    counts = keys.sample(sampled / total, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") > max(1, sampled / (2 * partitions)))
-    return {value: count / sampled for value, count in frequent.collect()}
+    sample = sample_for_planning(rows.select(key), _SAMPLE_ROWS_PER_PARTITION * partitions)
+    counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + 2 * partitions)
+    shares = {row[key]: row["rows"] / largest[0]["rows"] for row in largest[1:] if row["rows"] > 1}
+    return {value: share for value, share in shares.items() if share > 1 / (2 * partitions)}
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: dict[Any, float]) -> DataFrame:

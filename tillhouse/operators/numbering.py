@@ -36,7 +36,7 @@ def number_rows(
     """
     keys = [column(key).alias(f"key{position}") for position, key in enumerate(order_by)]
     ranges = Ranges.of((rows if profile is None else profile).select(*keys))
-    ranged = rows.withColumn(_RANGE, ranges.index(*order_by))
+    ranged = ranges.assign(rows, _RANGE, *order_by)
     sizes = dict(ranged.groupBy(_RANGE).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(len(ranges.bounds))), initial=start - 1)
     within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order_by))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.common import constant
-from tillhouse.operators.sizing import shuffle_partitions
+from tillhouse.operators.sizing import sample_for_planning, shuffle_partitions
 
 # Ranges are hashed to tasks, so several per task are needed to even out collisions.
 _RANGES_PER_PARTITION = 4
+# The bounds travel with every task, so their number is limited. Beyond it, ranges just get longer.
+_MOST_RANGES = 1 << 14
 _SAMPLE_ROWS_PER_RANGE = 8
 
 
@@ -33,22 +36,30 @@ class Ranges:
     @classmethod
     def of(cls, keys: DataFrame) -> Ranges:
         """Split the ascending order of all columns of `keys`, nulls first, into ranges of similar size."""
-        wanted = _RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession) * _SAMPLE_ROWS_PER_RANGE
-        sample = keys.sample(min(1.0, wanted / max(1, keys.count())), seed=0)
-        ordered = sample.orderBy(*keys.columns).limit(2 * wanted).select(F.to_json(F.struct("*"))).collect()
+        ranges = min(_MOST_RANGES, _RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession))
+        wanted = ranges * _SAMPLE_ROWS_PER_RANGE
+        sample = sample_for_planning(keys, wanted).orderBy(F.rand(seed=1)).limit(wanted)
+        ordered = sample.orderBy(*keys.columns).select(F.to_json(F.struct("*"))).collect()
         picked = ordered[_SAMPLE_ROWS_PER_RANGE::_SAMPLE_ROWS_PER_RANGE]
         return cls([json.loads(text, parse_float=Decimal) for (text,) in picked], keys.schema.toNullable())
 
-    def index(self, *key: Column | str) -> Column:
-        """The 0-based range of a key, by binary search."""
-        if not self.bounds:
-            return F.lit(0)
+    @property
+    def has_ties(self) -> bool:
+        """Whether some key is so frequent that it fills more than a range on its own."""
+        return any(lower == upper for lower, upper in pairwise(self.bounds))
+
+    def lower_bound(self, index: Column) -> Column:
+        """The key at which a range begins; null for the first range and beyond the last."""
         # Sorted again because JSON keeps only the milliseconds of a time, which can reorder close bounds.
-        bounds = F.sort_array(constant(self.bounds, ArrayType(self.schema)))
-        steps = constant([1 << bit for bit in reversed(range(len(self.bounds).bit_length()))], "array<int>")
-        value = F.struct(*key).cast(self.schema)
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda passed, step: F.when(F.try_element_at(bounds, passed + step) <= value, passed + step).otherwise(passed),
-        )
+        return F.get(F.sort_array(constant(self.bounds, ArrayType(self.schema))), index - 1)
+
+    def assign(self, rows: DataFrame, name: str, *key: Column | str) -> DataFrame:
+        """Add each row's 0-based range, by a binary search that is unrolled so that Spark can compile it."""
+        searched = rows.withColumns({"_key": F.struct(*key).cast(self.schema), name: F.lit(0)})
+        for bit in reversed(range(len(self.bounds).bit_length())):
+            further = F.col(name) + (1 << bit)
+            reached = self.lower_bound(further) <= F.col("_key")
+            searched = searched.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+        # A later filter on the range would be pushed down through the steps and triple in size with each.
+        # Filters don't pass a generator.
+        return searched.withColumn(name, F.explode(F.array(name))).drop("_key")

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark reports this size for an input that it knows nothing about.
+_UNKNOWN_SIZE = 2**63 - 1
+# A generous guess at the stored size of a row.
+_BYTES_PER_ROW = 512
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
@@ -17,6 +22,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
+def sample_for_planning(rows: DataFrame, at_least: int) -> DataFrame:
+    """A uniform sample that steers how work is spread over tasks. Results never depend on it.
+
+    Its fraction comes from the input's size, which spares a pass to count the rows. It can only fall short
+    of `at_least` where the rows are few for so large an input.
+    """
+    size = input_bytes(rows)
+    fraction = 1.0 if size >= _UNKNOWN_SIZE else at_least * _BYTES_PER_ROW / max(size, 1)
+    return rows if fraction >= 1 else rows.sample(fraction, seed=0)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all inputs of `rows` together are within `spark.sql.autoBroadcastJoinThreshold`.
 

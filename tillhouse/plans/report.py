@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.reporting import dashboard, kpis
 from tillhouse.reporting.dashboard import Dashboard, Selection
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.exports import export_tables, open_exports

@@ -19,7 +19,7 @@ from tillhouse.reporting.kpis import product_sales_monthly, ranked_within_month
 from tillhouse.schema import FACTS, TOTAL
 from tillhouse.settings import Labels
 from tillhouse.sources.extract import Extract
-from tillhouse.warehouse.facts import FACT_SOURCES, sold_orders
+from tillhouse.warehouse.facts import FACT_SOURCES, sold_orders, visitors
 from tillhouse.warehouse.star import Star
 
 _ORDER_AMOUNTS = ("subtotal", "tax_amount", "shipping_fee", "total_amount")
@@ -112,12 +112,12 @@ def lost_keys(extract: Extract, star: Star) -> DataFrame:
 def kpis(extract: Extract, star: Star) -> DataFrame:
     """Orders, sales, ticket, identified and anonymous users and NPS on both sides. Only the ticket is rounded."""
 
-    def figures(side: str, orders: DataFrame, sessions: DataFrame, responses: DataFrame) -> list[DataFrame]:
+    def figures(side: str, orders: DataFrame, users: DataFrame, responses: DataFrame) -> list[DataFrame]:
         sales = orders.agg(F.count("*").alias("orders"), F.sum("total_amount").alias("sales"))
         scores = responses.agg(*score_counts()[1:], F.count("*").alias("responses"))
         parts = [
             sales.withColumn("avg_ticket", exact_ratio("sales", "orders")),
-            sessions.toDF("customer").agg(*user_counts("customer")).drop("active_users"),
+            users.agg(*user_counts()).drop("active_users"),
             scores.select(net_promoter_score().alias("nps")),
         ]
         return [part.toDF(*(f"{side}_{name}" for name in part.columns)) for part in parts]
@@ -125,13 +125,13 @@ def kpis(extract: Extract, star: Star) -> DataFrame:
     source = figures(
         "src",
         extract.delivered("sales_order").where(is_sold(extract.settings)),
-        extract.delivered("web_session").select("customer_id"),
+        extract.delivered("web_session").groupBy("customer_id").count().withColumn("is_known", F.isnotnull("customer_id")),
         extract.delivered("nps_response"),
     )
     warehouse = figures(
         "wh",
         sold_orders(star, "total_amount"),
-        star.read("fact_web_session", "customer_key"),
+        visitors(star),
         star.read("fact_nps_response", "score"),
     )
 

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import key_day, key_month, month_start
 from tillhouse.functions.measures import channel_code, exact_ratio, net_promoter_score, score_counts, user_counts
 from tillhouse.operators.frames import side_by_side
 from tillhouse.schema import TOTAL
-from tillhouse.warehouse.facts import sold_lines, sold_orders
+from tillhouse.warehouse.facts import sold_lines, sold_orders, visitors
 from tillhouse.warehouse.star import Star
 
 # All that the KPIs read from the facts.
@@ -34,7 +34,7 @@ def average_ticket(star: Star) -> DataFrame:
 
 def active_users(star: Star) -> DataFrame:
     """One row: identified customers, anonymous sessions and their sum."""
-    return star.read("fact_web_session", "customer_key").agg(*user_counts())
+    return visitors(star).agg(*user_counts())
 
 
 def nps(star: Star) -> DataFrame:
@@ -54,7 +54,7 @@ def sales_daily(star: Star) -> DataFrame:
 
 
 def active_users_daily(star: Star) -> DataFrame:
-    days = star.read("fact_web_session", "date_key", "customer_key").groupBy("date_key").agg(*user_counts())
+    days = visitors(star, "date_key").groupBy("date_key").agg(*user_counts())
     return days.select(key_day().alias("day"), "identified", "anonymous", "active_users")
 
 

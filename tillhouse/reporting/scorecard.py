@@ -23,7 +23,8 @@ def monthly_scorecard(extract: Extract) -> DataFrame:
 
     sold = extract.by_id("sales_order", month("order_date"), "total_amount", where=is_sold(extract.settings))
     sales = sold.groupBy("month").agg(F.count("*").alias("orders"), F.sum("total_amount").alias("sales"))
-    users = extract.distinct("web_session", month("started_at"), "customer_id").groupBy("month").agg(*user_counts("customer_id"))
+    visitors = extract.counts("web_session", month("started_at"), "customer_id")
+    users = visitors.withColumn("is_known", F.col("customer_id").isNotNull()).groupBy("month").agg(*user_counts())
     scores = extract.distinct("nps_response", month("responded_at"), "score").groupBy("month").agg(*score_counts())
 
     months = side_by_side(sales, users, scores, _top_products(extract, sold), on=["month"])

@@ -14,11 +14,18 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+# The jobs run many different plans in one session, so generated code is kept and shared between them.
+_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(name: str = "tillhouse", options: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for batch runs. Master, memory and partition counts are left to `spark-submit`."""
-    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate()
+    """A session for the jobs. Master, memory and partition counts are left to `spark-submit`."""
+    return SparkSession.builder.appName(name).config(map={**_OPTIONS, **(options or {})}).getOrCreate()
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

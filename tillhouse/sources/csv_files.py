@@ -16,6 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.common import first_match
 from tillhouse.schema import TEXT, TIME, Table
 from tillhouse.sources import files
 
@@ -135,15 +136,17 @@ def _record_fault(table: Table) -> Column:
 
 
 def _file_faults(spark: SparkSession, path: str) -> DataFrame:
-    """Faults that no single record shows. Quotes come in pairs, so an odd count means that one is open."""
+    """Faults that the parser would hide. Quotes come in pairs, so an odd count means that one is open."""
     lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value")
-    per_file = lines.groupBy("file").agg(
-        F.expr("""sum(octet_length(value) - octet_length(replace(value, '"'))) AS quotes"""),
-        F.bool_or(F.col("value") != "").alias("has_content"),
-    )
-    return per_file.selectExpr(
-        "CASE WHEN NOT has_content THEN 'a file is empty' WHEN quotes % 2 = 1 THEN 'a quote is never closed' END AS fault"
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    fault = first_match(
+        [
+            (F.every(F.col("value") == ""), "a file is empty"),
+            (~F.every(F.is_valid_utf8("value")), "a file is not UTF-8"),
+            (F.sum(quotes) % 2 == 1, "a quote is never closed"),
+        ]
     )
+    return lines.groupBy("file").agg(fault.alias("fault")).select("fault")
 
 
 def _refuse_if_any(table: Table, faults: DataFrame) -> None:

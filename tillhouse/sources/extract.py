@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillhouse.operators.counting import count_ids
 from tillhouse.schema import SOURCES
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import csv_files, files
@@ -64,6 +65,10 @@ class Extract:
         """Like `distinct`, but partitioned by id, so that a join on the id needs no second shuffle."""
         return self._narrowed(name, columns, where).dropDuplicates([SOURCES[name].id])
 
+    def counts(self, name: str, *columns: Column | str, where: Column | str | None = None) -> DataFrame:
+        """The number of distinct rows, as `count`, for each combination of the given columns."""
+        return count_ids(self._narrowed(name, columns, where), SOURCES[name].id)
+
     def _narrowed(self, name: str, columns: tuple[Column | str, ...], where: Column | str | None) -> DataFrame:
         rows = self.delivered(name)
         return (rows if where is None else rows.where(where)).select(SOURCES[name].id, *columns)

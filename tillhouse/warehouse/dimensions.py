@@ -85,9 +85,7 @@ def calendar_coverage(days: DataFrame, extract: Extract) -> DataFrame:
         "responses": ("nps_response", "responded_at"),
     }
     counts = [
-        extract.distinct(table, calendar_key(moment, extract.settings).alias("date_key"))
-        .groupBy("date_key")
-        .agg(F.count("*").alias(name))
+        extract.counts(table, calendar_key(moment, extract.settings).alias("date_key")).toDF("date_key", name)
         for name, (table, moment) in timed.items()
     ]
     uncovered = extract.spark.sql("SELECT int(NULL) AS date_key")

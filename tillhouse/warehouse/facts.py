@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+import operator
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_key
-from tillhouse.functions.measures import channel_key, is_sold
+from tillhouse.functions.dates import calendar_key, in_period
+from tillhouse.functions.measures import channel_key, is_sold, known_channel
 from tillhouse.operators.constraints import count_failures, first_breach, row_conditions
+from tillhouse.operators.counting import count_ids
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import FACTS, SOURCES
 from tillhouse.settings import Settings
@@ -34,51 +37,39 @@ class FactSource:
     """Where a fact's columns come from. Those not named here are copied from the source table."""
 
     table: str
-    computed: Callable[[Settings], Mapping[str, Column]]
+    has_channel: bool = False
+    dated_by: Mapping[str, str] = field(default_factory=dict)
+    formulas: Mapping[str, str] = field(default_factory=dict)
     looked_up: tuple[str, ...] = ()
     from_order: tuple[str, ...] = ()
 
+    def computed(self, settings: Settings) -> dict[str, Column]:
+        """The columns that follow from the source row alone."""
+        columns = {name: F.expr(formula) for name, formula in self.formulas.items()}
+        columns |= {key: calendar_key(moment, settings) for key, moment in self.dated_by.items()}
+        return columns | ({"channel_key": channel_key(settings)} if self.has_channel else {})
+
 
 _BUYER = ("customer_key", "channel_key", "store_key")
 
 FACT_SOURCES = {
     "fact_order": FactSource(
         "sales_order",
-        lambda settings: {
-            "channel_key": channel_key(settings),
-            "date_key": calendar_key("order_date", settings),
-            "amount_with_tax_without_shipping": F.expr("total_amount - shipping_fee"),
-        },
+        has_channel=True,
+        dated_by={"date_key": "order_date"},
+        formulas={"amount_with_tax_without_shipping": "total_amount - shipping_fee"},
         looked_up=("store_key", "province_key", "customer_key"),
     ),
     "fact_order_item": FactSource(
-        "sales_order_item",
-        lambda settings: {},
-        looked_up=("product_key",),
-        from_order=(*_BUYER, "date_key", "order_status", "province_key"),
-    ),
-    "fact_payment": FactSource(
-        "payment",
-        lambda settings: {"payment_date_key": calendar_key("paid_at", settings)},
-        from_order=_BUYER,
+        "sales_order_item", looked_up=("product_key",), from_order=(*_BUYER, "date_key", "order_status", "province_key")
     ),
+    "fact_payment": FactSource("payment", dated_by={"payment_date_key": "paid_at"}, from_order=_BUYER),
     "fact_shipment": FactSource(
-        "shipment",
-        lambda settings: {
-            "shipped_date_key": calendar_key("shipped_at", settings),
-            "delivered_date_key": calendar_key("delivered_at", settings),
-        },
-        from_order=_BUYER,
-    ),
-    "fact_web_session": FactSource(
-        "web_session",
-        lambda settings: {"date_key": calendar_key("started_at", settings)},
-        looked_up=("customer_key",),
+        "shipment", dated_by={"shipped_date_key": "shipped_at", "delivered_date_key": "delivered_at"}, from_order=_BUYER
     ),
+    "fact_web_session": FactSource("web_session", dated_by={"date_key": "started_at"}, looked_up=("customer_key",)),
     "fact_nps_response": FactSource(
-        "nps_response",
-        lambda settings: {"channel_key": channel_key(settings), "date_key": calendar_key("responded_at", settings)},
-        looked_up=("customer_key",),
+        "nps_response", has_channel=True, dated_by={"date_key": "responded_at"}, looked_up=("customer_key",)
     ),
 }
 
@@ -89,11 +80,10 @@ def rejects_table(fact: str) -> str:
 
 def loaded(star: Star, fact: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of the rows that meet the fact's constraints. Bad rows are dropped at the scan where possible."""
-    rows = _source_rows(star, fact)
-    own = [test for column, test in row_conditions(FACTS[fact]).items() if column in rows.columns]
+    rows = _sound_rows(star, fact)
     wanted = {*columns, *(key for key in FACT_SOURCES[fact].looked_up if key in FACTS[fact].required)}
-    sound = rows.where(" AND ".join(own)).select(_inputs(fact, rows, wanted)).distinct()
-    return _with_order(star, fact, _with_keys(star, fact, sound, wanted, "inner"), wanted, "inner").select(*columns)
+    keyed = _with_keys(star, fact, rows.select(_inputs(fact, rows, wanted)).distinct(), wanted, "inner")
+    return _with_order(star, fact, keyed, wanted, "inner").select(*columns)
 
 
 def load(star: Star, fact: str, commit: Commit, append: bool = False) -> None:
@@ -146,6 +136,44 @@ def sold_lines(star: Star, *columns: str) -> DataFrame:
     return lines.where(is_sold(star.settings, "order_status")).drop("order_status")
 
 
+def session_counts(star: Star, *columns: str) -> DataFrame:
+    """The number of loaded sessions, as `count`, for each combination of columns other than customer_key."""
+    if "fact_web_session" in star.stored:
+        return star.read("fact_web_session", *columns).groupBy(*columns).count()
+    return count_ids(_sound_rows(star, "fact_web_session").select("session_id", *columns), "session_id")
+
+
+def visitors(star: Star, *periods: Column | str) -> DataFrame:
+    """The loaded sessions counted by visitor and by `periods` of their date_key: visitor, is_known, count.
+
+    All rows that are not known stand for anonymous sessions. Straight from the source, the customers are
+    looked up only after counting, when the busiest of them has one row per period.
+    """
+    if "fact_web_session" in star.stored:
+        sessions = star.read("fact_web_session", "date_key", "customer_key")
+        counts = sessions.groupBy(*periods, F.col("customer_key").alias("visitor")).count()
+        return counts.withColumn("is_known", F.col("visitor").isNotNull())
+    sessions = _sound_rows(star, "fact_web_session").withColumnRenamed("customer_id", "visitor")
+    counts = count_ids(sessions.select("session_id", *periods, "visitor"), "session_id")
+    known = star.extract.distinct("customer_account").selectExpr("customer_id AS visitor", "true AS is_known")
+    return counts.join(known, "visitor", "left").fillna(False, ["is_known"])
+
+
+def _sound_rows(star: Star, fact: str) -> DataFrame:
+    """The source rows, copies included, that meet all constraints which take no join to check.
+
+    Required channel and date keys are tested on the columns they come from, so that the scan can skip rows.
+    """
+    source, rows = FACT_SOURCES[fact], _source_rows(star, fact)
+    tests = []
+    for column, condition in row_conditions(FACTS[fact]).items():
+        if column in source.dated_by:
+            tests.append(in_period(source.dated_by[column], star.settings))
+        elif column in rows.columns:
+            tests.append(known_channel(star.settings) if column == "channel_key" else F.expr(condition))
+    return rows.where(reduce(operator.and_, tests))
+
+
 def _source_rows(star: Star, fact: str) -> DataFrame:
     source = FACT_SOURCES[fact]
     return star.extract.delivered(source.table).withColumns(source.computed(star.settings))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.common import constant
 from tillhouse.functions.dates import key_month, month_label
 from tillhouse.functions.measures import channel_name, net_promoter_score, ratio, score_counts, user_counts
-from tillhouse.operators.frames import with_subtotals
+from tillhouse.operators.frames import stack, with_subtotals
 from tillhouse.schema import MARTS
 from tillhouse.settings import Labels
-from tillhouse.warehouse.facts import sold_lines, sold_orders
+from tillhouse.warehouse.facts import session_counts, sold_lines, sold_orders, visitors
 
 if TYPE_CHECKING:
     from tillhouse.warehouse.star import Star
@@ -45,8 +45,7 @@ def product_sales_daily(star: Star) -> DataFrame:
 
 
 def sessions_by_source_daily(star: Star) -> DataFrame:
-    sessions = star.read("fact_web_session", "date_key", "source")
-    return sessions.groupBy("date_key", "source").agg(F.count("*").alias("sessions"))
+    return session_counts(star, "date_key", "source").withColumnRenamed("count", "sessions")
 
 
 def ticket_periods(star: Star) -> DataFrame:
@@ -85,9 +84,11 @@ def nps_periods(star: Star) -> DataFrame:
 
 def users_periods(star: Star) -> DataFrame:
     """Active users per month and overall. The total is counted afresh, since customers return across months."""
-    sessions = star.read("fact_web_session", "date_key", "customer_key")
-    visitors = sessions.groupBy(key_month().alias("month"), "customer_key").count()
-    cells = with_subtotals(visitors, {"month": None}, user_counts(sessions=F.col("count")))
+    monthly = visitors(star, key_month().alias("month"))
+    twice = monthly.withColumn("month", F.explode(F.array("month", F.lit(None))))
+    per_period = twice.groupBy("visitor", "is_known", "month").agg(F.sum("count").alias("count"))
+    whole_period = star.spark.sql("SELECT int(NULL) AS month")
+    cells = stack([per_period, whole_period]).groupBy("month").agg(*user_counts())
     return MARTS["mart_users_periods"].conform(cells.withColumns(_period_columns(star.settings.labels)))
 
 
