@@ -35,7 +35,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     """Equal as multisets. Doubles may differ by rounding noise; everything else must be exact."""
     left, right = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     wrong = [(a, b) for a, b in zip(left, right) if len(a) != len(b) or not all(map(_same, a, b))]
-    assert len(left) == len(right) and not wrong, f"{len(left)} rows, expected {len(right)}; first differences: {wrong[:3]}"
+    assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}; first differences: {wrong[:3]}"
+    assert not wrong, f"first differences: {wrong[:3]}"
 
 
 def _sort_key(row: tuple) -> list:

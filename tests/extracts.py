@@ -72,7 +72,9 @@ def clean() -> Tables:
         "province": rows_of("province", (1, "North", "N"), (4, "South", "S")),
         "product_category": rows_of("product_category", (1, "Kitchen", None), (2, "Mugs", 1)),
         "product": rows_of(
-            "product", (10, "MUG-1", "Plain mug", 2, "100", "A", opened), (20, "MUG-2", "Tall mug", 2, "200", "A", opened)
+            "product",
+            (10, "MUG-1", "Plain mug", 2, "100", "A", opened),
+            (20, "MUG-2", "Tall mug", 2, "200", "A", opened),
         ),
         "store": rows_of("store", (7, "South shop", 5)),
         "customer_account": rows_of(
@@ -104,7 +106,9 @@ def clean() -> Tables:
             (2, 2, "CASH", "PAID", "484", "2024-03-06 12:05:00", None),
             (3, 3, "CARD", "PENDING", "121", None, None),
         ),
-        "shipment": rows_of("shipment", (1, 1, "Post", "PK1", "DELIVERED", "2024-02-05 16:00:00", "2024-02-07 10:00:00")),
+        "shipment": rows_of(
+            "shipment", (1, 1, "Post", "PK1", "DELIVERED", "2024-02-05 16:00:00", "2024-02-07 10:00:00")
+        ),
         "web_session": rows_of(
             "web_session",
             (1, 100, "2024-02-05 10:50:00", "2024-02-05 11:00:00", "ads", "mobile"),
@@ -171,8 +175,9 @@ def awkward(seed: int = 1) -> Tables:
     def order(order_id: int) -> tuple:
         ordinary = order_id == order_ids[0]
         return (
-            order_id, hot(customers[:-8]), 1 if ordinary else pick(1, 1, 1, 2, 2, 3), pick(None, None, 1, 1, 2, 3, 4, 9),
-            placed[order_id], pick(None, None, hot(addresses), 999_998), pick(5, hot(addresses), hot(addresses), 999_999),
+            order_id, hot(customers[:-8]), 1 if ordinary else pick(1, 1, 1, 2, 2, 3),
+            pick(None, None, 1, 1, 2, 3, 4, 9), placed[order_id],
+            pick(None, None, hot(addresses), 999_998), pick(5, hot(addresses), hot(addresses), 999_999),
             "PAID" if ordinary else pick(*statuses), pick("ARS", "ARS", "ars"), pick(*_AMOUNTS),
             pick("21", "21.01", "21.02", "0.11", "-1.58"), pick("0", "0", "1200", "1500", "1800"), pick(*_AMOUNTS),
         )
@@ -187,7 +192,8 @@ def awkward(seed: int = 1) -> Tables:
         order_id = hot(order_ids + [999_999] * 9)
         return (
             payment_id, order_id, pick("CASH", "CARD", "TRANSFER", "GATEWAY", "card"),
-            pick("PAID", "PAID", "PENDING", "FAILED", "REFUNDED", "PAID "), pick(*_AMOUNTS), after(placed.get(order_id)),
+            pick("PAID", "PAID", "PENDING", "FAILED", "REFUNDED", "PAID "), pick(*_AMOUNTS),
+            after(placed.get(order_id)),
             pick("", "TX"),
         )
 
@@ -199,10 +205,12 @@ def awkward(seed: int = 1) -> Tables:
 
     def session(session_id: int) -> tuple:
         started = pick(*(moment - delay for moment in _MOMENTS for delay in _DELAYS))
-        return session_id, pick(None, None, hot(customers), hot(customers)), started, after(started), pick(*_TEXTS), "tv"
+        customer_id = pick(None, None, hot(customers), hot(customers))
+        return session_id, customer_id, started, after(started), pick(*_TEXTS), "tv"
 
     def response(nps_id: int) -> tuple:
-        return nps_id, hot(customers), pick(1, 1, 2, 2, 0), pick(-1, 0, 6, 7, 8, 9, 10, 11), pick(*_TEXTS), pick(*_MOMENTS)
+        scores = (-1, 0, 6, 7, 8, 9, 10, 11)
+        return nps_id, hot(customers), pick(1, 1, 2, 2, 0), pick(*scores), pick(*_TEXTS), pick(*_MOMENTS)
 
     def customer(customer_id: int) -> tuple:
         email = pick("", "a@example.com", "A@example.com", "ñ@example.com", f"{customer_id}@example.com")
@@ -210,7 +218,8 @@ def awkward(seed: int = 1) -> Tables:
 
     def address(address_id: int) -> tuple:
         city = pick("Velmurra", "velmurra", "Mirtazo", "Elsewhere")
-        return address_id, "x", pick(*_TEXTS), city, pick(1, 1, 2, 3, 5, 8, 9, 77), "0042", pick("AR", "UY"), pick(*_MOMENTS)
+        province_ids = (1, 1, 2, 3, 5, 8, 9, 77)
+        return address_id, "x", pick(*_TEXTS), city, pick(*province_ids), "0042", pick("AR", "UY"), pick(*_MOMENTS)
 
     def product(product_id: int) -> tuple:
         name = draw.choice(["mug", "mug", "Mug", "ñ", "\U0001f600", "ａ"])

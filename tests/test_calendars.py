@@ -73,7 +73,11 @@ def test_settings_are_overridden_from_toml():
         [[events]]
         name = "spring"
         discount = 0.05
-        windows = [{first = 2026-03-01, last = 2026-03-02}, {first = [9, 21], last = [9, 22]}, {nth = 1, weekday = "Monday"}]
+        windows = [
+            {first = 2026-03-01, last = 2026-03-02},
+            {first = [9, 21], last = [9, 22]},
+            {nth = 1, weekday = "Monday"},
+        ]
         """
     )
     assert settings.cutoff.isoformat() == "2026-03-31T23:59:59"

@@ -42,6 +42,7 @@ def test_from_rebuild_to_dashboard(spark, run, clean_dir, tmp_path):
     assert run("dashboard", tmp_path, "--province", 9) == (1, "error: unknown province key 9\n")
     for table, rows in (("dim_customer", 2), ("mart_sales_daily", 2), ("order_milestones", 3)):
         assert run("merge", table, clean_dir, tmp_path) == (0, f"{table} now has {rows} rows\n")
+    assert run("verify", tmp_path)[0] == 0
 
     damaged = Path(TableStore(spark, str(tmp_path)).export_folder()) / "mart_nps_periods.csv" / "extra.csv"
     damaged.write_text("")

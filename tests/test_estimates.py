@@ -62,8 +62,10 @@ def test_percentiles_are_real_totals_of_nearly_the_right_rank(request, spark, so
 
 def test_the_forecast_beats_the_average_day(spark, large_dir):
     rows = models.sales_forecast_daily(spark, large_dir).collect()
-    counts = {(day, channel): n for day, channel, n in exact("SELECT day, channel, count(*) FROM valid_orders GROUP BY ALL", large_dir)}
-    average = dict(exact("SELECT channel, count(*) / 609 FROM valid_orders WHERE month < '2025-09' GROUP BY ALL", large_dir))
+    days = exact("SELECT day, channel, count(*) FROM valid_orders GROUP BY ALL", large_dir)
+    counts = {(day, channel): orders for day, channel, orders in days}
+    learning_days = "SELECT channel, count(*) / 609 FROM valid_orders WHERE month < '2025-09' GROUP BY ALL"
+    average = dict(exact(learning_days, large_dir))
     assert {(row.day, row.channel) for row in rows} == {(date(2025, 9, d), c) for d in range(1, 31) for c in average}
     assert all(row.actual_orders == counts.get((row.day, row.channel), 0) and row.forecast_orders >= 0 for row in rows)
     error = sum(abs(row.actual_orders - row.forecast_orders) for row in rows)

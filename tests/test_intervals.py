@@ -46,7 +46,8 @@ def covering(point, intervals):
 
 
 @pytest.mark.parametrize(
-    "seed, unit, copies", [(1, timedelta(microseconds=1), 0), (2, timedelta(seconds=1), 800), (3, timedelta(hours=7), 0)]
+    "seed, unit, copies",
+    [(1, timedelta(microseconds=1), 0), (2, timedelta(seconds=1), 800), (3, timedelta(hours=7), 0)],
 )
 def test_both_operators_agree_with_trying_every_pair(spark, seed, unit, copies):
     points, intervals = draw_case(seed, unit, copies)
@@ -66,7 +67,7 @@ def test_both_operators_agree_with_trying_every_pair(spark, seed, unit, copies):
 def test_a_key_with_all_the_rows_is_spread_over_tasks_and_never_joined(spark):
     second = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id)"
     points = spark.range(20_000).selectExpr("id", "1L AS key", f"{second} AS at")
-    intervals = spark.range(20_000).selectExpr("id AS span", "1L AS key", f"{second} AS opens", "CAST(NULL AS timestamp_ntz) AS closes")
+    intervals = points.selectExpr("id AS span", "key", "at AS opens", "CAST(NULL AS timestamp_ntz) AS closes")
     with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         found = best_covering(points, intervals, *NAMES, F.col("span"), "best")
         tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("best = id"))).collect()

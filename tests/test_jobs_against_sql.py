@@ -16,7 +16,10 @@ ESTIMATES = {
     "approx_active_users", "approx_ticket_percentiles", "sales_forecast_daily", "customer_dormancy_model",
     "delivery_time_model", "detractor_comment_model",
 }
-PLANS = (rebuild.warehouse_rebuild, audit.warehouse_reconciliation, report.kpi_report, report.dashboard_refresh)
+PLANS = (
+    rebuild.warehouse_rebuild, audit.warehouse_reconciliation, audit.warehouse_integrity, audit.mart_freshness,
+    report.kpi_report, report.dashboard_refresh,
+)
 JOBS = {job.__name__: job for job in PLANS} | cli.LOADS | cli.QUERIES | cli.STREAMS
 EXACT_JOBS = sorted(JOBS.keys() - ESTIMATES)
 

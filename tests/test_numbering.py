@@ -34,7 +34,8 @@ def test_descending_amounts_then_text_by_code_point(spark):
     rows = [(i, draw.choice(["0.10", "-3", "9999999999.99"]), draw.choice('aB"\\ａ😀')) for i in range(600)]
     amounts = frame(spark, rows, id="bigint", amount=MONEY, name="string")
     numbered = number_rows(amounts, [-F.col("amount"), "name", "id"], "number").orderBy("number")
-    assert [row.id for row in numbered.collect()] == [r[0] for r in sorted(rows, key=lambda r: (-float(r[1]), r[2], r[0]))]
+    expected = sorted(rows, key=lambda row: (-float(row[1]), row[2], row[0]))
+    assert [row.id for row in numbered.collect()] == [row[0] for row in expected]
 
 
 def test_no_rows_get_no_numbers(spark):

@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tillhouse import plain_sql
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans import audit, rebuild
-from tillhouse.reconciliation import controls
+from tillhouse.reconciliation import controls, stored
 from tillhouse.reconciliation.summary import CONTROLS
 from tillhouse.reporting import kpis
 from tillhouse.schema import FACTS, MARTS, WAREHOUSE
@@ -50,11 +50,33 @@ def test_each_source_row_is_either_loaded_or_set_aside_unchanged(spark, built, a
     assert rejected and all(row.reason and row.source_row == source[row[0]] for row in rejected)
 
 
+def test_tables_that_were_left_behind_are_noticed(spark, built):
+    tables = {name: built.read(name) for name in WAREHOUSE}
+    traffic = tables["mart_sessions_by_source_daily"]
+    stale = tables | {
+        "dim_store": tables["dim_store"].where("store_key > 1").union(tables["dim_store"].where("store_key = 2")),
+        "mart_users_periods": tables["mart_users_periods"].withColumn("anonymous", F.expr("anonymous + 1")),
+        "mart_sessions_by_source_daily": traffic.fillna("unnamed", ["source"]),
+    }
+    star, renamed = Star(spark, stored=stale), traffic.where("source IS NULL").count()
+
+    orphaned = [fact for fact in FACTS if "store_key" in FACTS[fact].columns]
+    expected = [(fact, 0, 0, tables[fact].where("store_key = 1").count()) for fact in orphaned]
+    found = stored.integrity(star).where("verdict <> 'OK'").drop("verdict")
+    assert_same_rows(found.collect(), [("dim_store", 0, 2, 0), *expected])
+
+    found = stored.mart_freshness(star).where("verdict <> 'OK'").drop("expected_rows", "verdict")
+    periods = tables["mart_users_periods"].count()
+    assert_same_rows(
+        found.collect(), [("mart_users_periods", 0, 0, periods), ("mart_sessions_by_source_daily", renamed, renamed, 0)]
+    )
+
+
 def test_exports_hold_the_stored_rows(spark, built):
     exported = open_exports(spark, built.export_folder(), WAREHOUSE)
     for name in WAREHOUSE:
-        stored = [[None if value == "" else value for value in row] for row in built.read(name).collect()]
-        assert_same_rows(exported.read(name).collect(), stored)
+        rows = [[None if value == "" else value for value in row] for row in built.read(name).collect()]
+        assert_same_rows(exported.read(name).collect(), rows)
     assert all(built.snapshot().notes[rebuild.EXPORT_BYTES][name] > 0 for name in WAREHOUSE)
 
 

@@ -15,7 +15,12 @@ from tillhouse.streaming import jobs, settlement
 from tillhouse.streaming.runner import Pace, read_stream
 
 STREAMED = ("sales_order", "payment", "web_session", "nps_response")
-JOBS = [jobs.stream_sales_daily, jobs.stream_active_users_daily, jobs.stream_nps_fact_load, jobs.stream_order_payment_match]
+JOBS = [
+    jobs.stream_sales_daily,
+    jobs.stream_active_users_daily,
+    jobs.stream_nps_fact_load,
+    jobs.stream_order_payment_match,
+]
 
 
 @pytest.fixture(autouse=True)

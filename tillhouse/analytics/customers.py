@@ -46,12 +46,17 @@ def activity_profile(extract: Extract) -> DataFrame:
 def cohort_retention(extract: Extract) -> DataFrame:
     """For each month's first-time buyers, how many of them buy in each later month, and for how much."""
     orders = extract.distinct(
-        "sales_order", "customer_id", month_of("order_date").alias("month"), "total_amount", where=is_valid_order(extract.settings)
+        "sales_order",
+        "customer_id",
+        month_of("order_date").alias("month"),
+        "total_amount",
+        where=is_valid_order(extract.settings),
     )
     # From here on, even the busiest customer has no more rows than the period has months.
     monthly = orders.groupBy("customer_id", "month").agg(F.sum("total_amount").alias("sales"))
     buyers = monthly.join(extract.distinct("customer_account"), "customer_id", "semi")
-    cells = buyers.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id"))).groupBy("cohort", "month").agg(
+    cohorts = buyers.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = cohorts.groupBy("cohort", "month").agg(
         F.count("*").alias("customers"), sum_or_zero("sales").cast(TOTAL).alias("sales")
     )
     return cells.withColumn("cohort_size", F.max("customers").over(Window.partitionBy("cohort"))).select(
@@ -71,13 +76,16 @@ def address_clusters(extract: Extract) -> DataFrame:
     """
     uses = address_uses(extract)
     private = lookup(uses, store_addresses(extract), "address_id", "anti", copies=True)
-    users = private.groupBy("address_id").agg(F.min("customer_id").alias("first_user"), F.max("customer_id").alias("last_user"))
+    users = private.groupBy("address_id").agg(
+        F.min("customer_id").alias("first_user"), F.max("customer_id").alias("last_user")
+    )
     shared = users.where("first_user < last_user").select("address_id", "first_user")
     links = lookup(private, shared, "address_id", "inner", copies=True).select("customer_id", "first_user")
 
     members = connected_components(links).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = stack([lookup(members, sizes, "cluster_id", "inner"), sizes.withColumn("customer_id", F.col("cluster_id"))])
+    smallest_members = sizes.withColumn("customer_id", F.col("cluster_id"))
+    clustered = stack([lookup(members, sizes, "cluster_id", "inner"), smallest_members])
     customers = extract.delivered("sales_order").where("customer_id IS NOT NULL").select("customer_id").distinct()
     return customers.join(clustered, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"

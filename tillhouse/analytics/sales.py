@@ -36,7 +36,8 @@ def campaign_performance(extract: Extract, baseline_days_before: int = 14) -> Da
     relevant = is_sold(settings) & any_of(within for _, _, within in windows)
     orders = extract.by_id("sales_order", "channel_id", "order_date", "total_amount", where=relevant)
 
-    lines = extract.delivered("sales_order_item").where("discount_amount <> 0").select("order_item_id", "order_id", "discount_amount")
+    discounted = extract.delivered("sales_order_item").where("discount_amount <> 0")
+    lines = discounted.select("order_item_id", "order_id", "discount_amount")
     lines = lookup(lines, orders.select("order_id"), "order_id", "semi", copies=True).distinct()
     discounts = lines.groupBy("order_id").agg(F.sum("discount_amount").alias("discount"))
 
@@ -54,7 +55,11 @@ def campaign_performance(extract: Extract, baseline_days_before: int = 14) -> Da
     )
     cells = literal_rows(
         extract.spark,
-        ({"campaign": name, "channel_id": c.id, "channel": c.code} for name in dict(campaigns) for c in settings.channels),
+        (
+            {"campaign": name, "channel_id": channel.id, "channel": channel.code}
+            for name in dict(campaigns)
+            for channel in settings.channels
+        ),
         "campaign string, channel_id int, channel string",
     )
     filled = cells.join(totals, ["campaign", "channel_id"], "left").fillna(0, list(measures))
@@ -73,7 +78,8 @@ def _dated_campaigns(settings: Settings) -> list[tuple[str, DateRange]]:
 def sales_by_traffic_source(extract: Extract) -> DataFrame:
     """Monthly online sales, each order credited to the last-started session of its customer that covers it."""
     online = is_valid_order(extract.settings) & (F.col("channel_id") == extract.settings.online_channel)
-    orders = extract.delivered("sales_order").where(online).select("order_id", "customer_id", "order_date", "total_amount")
+    columns = ("order_id", "customer_id", "order_date", "total_amount")
+    orders = extract.delivered("sales_order").where(online).select(*columns)
     credited = best_covering(
         orders,
         extract.delivered("web_session"),
@@ -85,7 +91,9 @@ def sales_by_traffic_source(extract: Extract) -> DataFrame:
         name="session",
     )
     groups = credited.groupBy(
-        month_of("order_date").alias("month"), F.col("session").isNotNull().alias("matched"), F.col("session.source").alias("source")
+        month_of("order_date").alias("month"),
+        F.col("session").isNotNull().alias("matched"),
+        F.col("session.source").alias("source"),
     )
     totals = groups.agg(F.count("*").alias("orders"), sum_or_zero("total_amount").alias("sales"))
     return totals.withColumn("month", month_label("month"))
@@ -97,9 +105,11 @@ def category_tree_sales(star: Star) -> DataFrame:
     A category whose parent is missing is a root. One that leads into a loop has neither root nor depth.
     """
     categories = star.extract.delivered("product_category").select("category_id", "parent_id")
-    by_product = sold_lines(star, "product_key", "line_total").groupBy("product_key").agg(F.sum("line_total").alias("sales"))
-    products = star.read("dim_product", "product_key", "product_id").join(star.extract.delivered("product"), "product_id")
-    own = by_product.join(products, "product_key").groupBy(F.col("category_id").alias("node")).agg(F.sum("sales").alias("sales"))
+    lines = sold_lines(star, "product_key", "line_total")
+    by_product = lines.groupBy("product_key").agg(F.sum("line_total").alias("sales"))
+    placement = star.extract.delivered("product").selectExpr("product_id", "category_id AS node")
+    products = star.read("dim_product", "product_key", "product_id").join(placement, "product_id")
+    own = by_product.join(products, "product_key").groupBy("node").agg(F.sum("sales").alias("sales"))
 
     paths = ancestors(categories, "category_id", "parent_id")
     subtrees = paths.join(own, "node", "left").groupBy(F.col("ancestor").alias("category_id")).agg(
@@ -113,7 +123,7 @@ def category_tree_sales(star: Star) -> DataFrame:
     return places.join(subtrees, "category_id", "right")
 
 
-def ticket_percentiles(star: Star, accuracy: int = 10_000) -> DataFrame:
+def ticket_percentiles(star: Star, accuracy: int = 2_000) -> DataFrame:
     """The median and upper percentiles of order value by month and channel, with all subtotals.
 
     Each is an actual order's total whose rank is off by at most orders / `accuracy`. Tasks exchange only

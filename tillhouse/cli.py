@@ -10,6 +10,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans import audit, ingest, rebuild, report, validate
 from tillhouse.quality import jobs as quality_jobs
 from tillhouse.reconciliation import jobs as reconciliation_jobs
+from tillhouse.reconciliation import stored
 from tillhouse.reconciliation.summary import CONTROLS
 from tillhouse.reporting import jobs as reporting_jobs
 from tillhouse.reporting import kpis
@@ -110,6 +112,17 @@ def _audit(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     _show_stored(args, store, [*CONTROLS, audit.SUMMARY])
 
 
+def _verify(spark: SparkSession, args: Arguments, settings: Settings) -> int:
+    """Check that a warehouse meets its constraints and that its marts agree with its facts."""
+    star = Star.published(spark, args.warehouse, settings)
+    audits = {"warehouse_integrity": stored.integrity, "mart_freshness": stored.mart_freshness}
+    with TableStore(spark, args.output).commit() as commit:
+        results = commit.write_all({name: partial(run, star) for name, run in audits.items()})
+    for name, rows in results.items():
+        _show(args, name, rows, whole=True)
+    return int(any(row.verdict != settings.labels.ok for rows in results.values() for row in rows.collect()))
+
+
 def _kpis(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Report a warehouse's KPIs."""
     store = TableStore(spark, args.output)
@@ -198,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_gate, "source", "warehouse")
     command(_audit, "source", "warehouse", may_keep=True)
+    command(_verify, "warehouse", may_keep=True)
     command(_kpis, "warehouse", may_keep=True)
     dashboard = command(_dashboard, "warehouse", may_keep=True)
     dashboard.add_argument("--period", help="a month, yyyy-MM")

@@ -74,3 +74,8 @@ def month_start(month: str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The wall-clock seconds from one time to another, fractions included."""
     return (column(end) - column(start)).cast("decimal(18,6)").cast("double")
+
+
+def micros(moment: str) -> Column:
+    """A time as the number of microseconds since the year 1 began."""
+    return F.expr(f"({moment} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL '0.000001' SECOND")

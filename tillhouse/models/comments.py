@@ -36,9 +36,11 @@ def detractor_probability(extract: Extract, first_scored_day: date) -> DataFrame
         "comment",
         where=usable,
     )
-    words = materialize(responses, "comments").withColumn("words", F.regexp_extract_all(F.lower("comment"), F.lit(_TOKEN), 0))
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn("terms", F.concat("words", "pairs"))
-    hashed = HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms)
+    tokens = F.regexp_extract_all(F.lower("comment"), F.lit(_TOKEN), 0)
+    words = materialize(responses, "comments").withColumn("words", tokens)
+    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
+    hasher = HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="terms", outputCol="features")
+    hashed = hasher.transform(pairs.withColumn("terms", F.concat("words", "pairs")))
 
     examples = hashed.where("NOT is_scored").selectExpr("features", "double(detractor) AS label")
     scored = predict_probability(NaiveBayes(smoothing=0.1), examples, hashed.where("is_scored"), "chance")

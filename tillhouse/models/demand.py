@@ -26,7 +26,9 @@ def forecast_orders(star: Star, first_forecast_day: date) -> DataFrame:
     settings = star.settings
     counts = sold_orders(star, "date_key", "channel_key").groupBy("date_key", "channel_key").count()
     grid = star.read("dim_date", "date_key", "calendar_date").select(
-        "date_key", F.col("calendar_date").alias("day"), F.explode(F.lit(list(settings.channels_by_key))).alias("channel_key")
+        "date_key",
+        F.col("calendar_date").alias("day"),
+        F.explode(F.lit(list(settings.channels_by_key))).alias("channel_key"),
     )
     series = grid.join(counts, ["date_key", "channel_key"], "left").select(
         "day",

@@ -17,7 +17,9 @@ def _start_of_last_months(settings: Settings, months: int) -> date:
     return date(year, month + 1, 1)
 
 
-def sales_forecast_daily(spark: SparkSession, source_dir: str, months: int = 1, settings: Settings = DEFAULTS) -> DataFrame:
+def sales_forecast_daily(
+    spark: SparkSession, source_dir: str, months: int = 1, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Forecast the daily orders of each channel for the period's last months."""
     return demand.forecast_orders(Star.derived(spark, source_dir, settings), _start_of_last_months(settings, months))
 
@@ -28,11 +30,17 @@ def customer_dormancy_model(spark: SparkSession, source_dir: str, settings: Sett
     return dormancy.dormancy_risk(Extract.open(spark, source_dir, settings), settings.cutoff - horizon, horizon)
 
 
-def delivery_time_model(spark: SparkSession, source_dir: str, months: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
+def delivery_time_model(
+    spark: SparkSession, source_dir: str, months: int = 3, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict the transit hours of the parcels dispatched in the period's last months."""
-    return transit.predict_transit_hours(Extract.open(spark, source_dir, settings), _start_of_last_months(settings, months))
+    extract = Extract.open(spark, source_dir, settings)
+    return transit.predict_transit_hours(extract, _start_of_last_months(settings, months))
 
 
-def detractor_comment_model(spark: SparkSession, source_dir: str, months: int = 4, settings: Settings = DEFAULTS) -> DataFrame:
+def detractor_comment_model(
+    spark: SparkSession, source_dir: str, months: int = 4, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score how likely each comment of the period's last months comes from a detractor."""
-    return comments.detractor_probability(Extract.open(spark, source_dir, settings), _start_of_last_months(settings, months))
+    extract = Extract.open(spark, source_dir, settings)
+    return comments.detractor_probability(extract, _start_of_last_months(settings, months))

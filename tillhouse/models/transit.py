@@ -28,10 +28,13 @@ def predict_transit_hours(extract: Extract, first_scored_day: date) -> DataFrame
     the promised window, which already accounts for weekends, holidays and seasonal delays.
     """
     settings, split = extract.settings, wall_clock(first_scored_day)
-    usable = in_period("shipped_at", settings) & in_period("delivered_at", settings) & F.expr("delivered_at > shipped_at")
+    within_period = in_period("shipped_at", settings) & in_period("delivered_at", settings)
+    usable = within_period & F.expr("delivered_at > shipped_at")
     shipments = extract.distinct("shipment", "order_id", "carrier", "shipped_at", "delivered_at", where=usable)
-    orders = with_destination(extract.distinct("sales_order", "channel_id", "shipping_address_id"), extract, "city", "province_id")
+    orders = extract.distinct("sales_order", "channel_id", "shipping_address_id")
+    orders = with_destination(orders, extract, "city", "province_id")
     routed = lookup(shipments, orders, "order_id", profile=extract.delivered("shipment"))
+    # Stores mostly deliver within their own province, which is assumed here to spare a join.
     routed = routed.withColumn("origin_province_id", F.col("province_id")).withColumns(transit_days(settings))
 
     known_at_dispatch = {

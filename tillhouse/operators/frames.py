@@ -44,6 +44,8 @@ def with_subtotals(rows: DataFrame, totals: Mapping[str, Any], measures: Sequenc
         F.max("_real").alias("_real"), *(F.grouping(name).alias(f"_all_{name}") for name in totals), *measures
     )
     flags = [f"_all_{name}" for name in totals]
-    labelled = {name: F.when(F.col(f"_all_{name}") == 1, label).otherwise(F.col(name)) for name, label in totals.items()}
+    labelled = {
+        name: F.when(F.col(f"_all_{name}") == 1, label).otherwise(F.col(name)) for name, label in totals.items()
+    }
     is_grand_total = " AND ".join(f"{flag} = 1" for flag in flags)
     return cells.where(f"_real OR {is_grand_total}").withColumns(labelled).drop("_real", *flags)

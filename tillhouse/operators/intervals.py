@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import micros
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranges import Ranges
 
@@ -66,7 +67,7 @@ def best_covering(
 
 def _ticks(moment: str) -> Column:
     """A time in half microseconds. Points take odd ticks and interval ends even ones, so they never tie."""
-    return F.expr(f"2 * (({moment} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL '0.000001' SECOND)")
+    return 2 * micros(moment)
 
 
 def _timeline(

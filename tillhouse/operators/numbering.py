@@ -51,5 +51,5 @@ def number_catalog(
     A catalog that is small enough to broadcast needs no ranges.
     """
     if fits_broadcast(rows if catalog is None else catalog):
-        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("bigint"))
+        return rows.coalesce(1).withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("bigint"))
     return number_rows(rows, order_by, name)

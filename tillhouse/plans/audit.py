@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.reconciliation import stored
 from tillhouse.reconciliation.summary import CONTROLS, summarise
-from tillhouse.schema import FACTS
+from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import TableStore
@@ -28,7 +29,21 @@ def warehouse_reconciliation(
     Each control's own result is published in `output_dir` beside this summary. The warehouse is only read.
     """
     extract = Extract.open(spark, source_dir, settings)
-    star = stored_star(spark, source_dir, warehouse_dir, settings, ["dim_customer", "dim_product", "dim_province", *FACTS])
+    star = stored_star(spark, source_dir, warehouse_dir, settings, DIMENSIONS | FACTS)
     with TableStore(spark, output_dir).commit() as commit:
         results = commit.write_all({name: partial(control.run, extract, star) for name, control in CONTROLS.items()})
         return commit.write(SUMMARY, summarise(results, settings.labels))
+
+
+def warehouse_integrity(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether the stored dimensions and facts meet all their constraints, foreign keys included."""
+    return stored.integrity(stored_star(spark, source_dir, warehouse_dir, settings, DIMENSIONS | FACTS))
+
+
+def mart_freshness(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether each stored mart still says what the stored facts say."""
+    return stored.mart_freshness(stored_star(spark, source_dir, warehouse_dir, settings, WAREHOUSE))

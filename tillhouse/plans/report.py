@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.reporting import dashboard, kpis
 from tillhouse.reporting.dashboard import Dashboard, Selection
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.exports import export_tables, open_exports
@@ -45,7 +46,7 @@ def kpi_report(
     if warehouse_dir:
         star = Star.published(spark, warehouse_dir, settings)
     else:
-        derived = Star.derived(spark, source_dir, settings)
+        derived = Star.over(Extract.open(spark, source_dir, settings), number_customers=False)
         loads = {fact: partial(derived.read, fact, *columns) for fact, columns in kpis.FACT_COLUMNS.items()}
         with TableStore(spark).commit() as staging:
             star = Star.over(derived.extract, stored=staging.write_all(loads))

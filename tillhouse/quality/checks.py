@@ -27,9 +27,13 @@ CHECKS = {
     "dq_order_within_session": Check(timeline.order_within_session, ["order_within_session"], "order_id"),
     "dq_foreign_keys": Check(integrity.foreign_keys, list(integrity.FOREIGN_KEYS), "row_id"),
     "dq_unique_keys": Check(integrity.unique_keys, list(integrity.UNIQUE_KEYS), "value"),
-    "dq_domains": Check(integrity.domains, [*integrity.DOMAINS, "score_range", "positive_quantity", "ascii_email"], "row_id"),
+    "dq_domains": Check(
+        integrity.domains, [*integrity.DOMAINS, "score_range", "positive_quantity", "ascii_email"], "row_id"
+    ),
     "dq_address_single_owner": Check(integrity.address_single_owner, ["address_single_owner"], "address_id"),
-    "dq_line_amounts": Check(amounts.line_amounts, ["line_total", "list_price", "one_line_per_product"], "order_item_id"),
+    "dq_line_amounts": Check(
+        amounts.line_amounts, ["line_total", "list_price", "one_line_per_product"], "order_item_id"
+    ),
     "dq_order_amounts": Check(amounts.order_amounts, ["order_has_lines", "subtotal", "tax", "order_total"], "order_id"),
     "dq_channel_and_shipping": Check(
         fulfilment.channel_and_shipping,
@@ -37,7 +41,9 @@ CHECKS = {
         "order_id",
     ),
     "dq_order_states": Check(
-        fulfilment.order_states, ["one_payment", "max_one_shipment", "paid_online_ships", "state_combination"], "order_id"
+        fulfilment.order_states,
+        ["one_payment", "max_one_shipment", "paid_online_ships", "state_combination"],
+        "order_id",
     ),
     "dq_payments": Check(
         fulfilment.payments,
@@ -62,7 +68,9 @@ def summarise(findings: Mapping[str, DataFrame]) -> DataFrame:
     The findings are read twice, so they should be stored. Spark applies the limit on examples within each
     task before it shuffles, so a rule that a third of all rows break still fills no task.
     """
-    offenders = stack(rows.selectExpr("rule", f"string({CHECKS[name].offender}) AS offender") for name, rows in findings.items())
+    offenders = stack(
+        rows.selectExpr("rule", f"string({CHECKS[name].offender}) AS offender") for name, rows in findings.items()
+    )
     counts = offenders.groupBy("rule").agg(F.count("*").alias("violations"))
 
     place = F.row_number().over(Window.partitionBy("rule").orderBy("offender"))
@@ -70,5 +78,7 @@ def summarise(findings: Mapping[str, DataFrame]) -> DataFrame:
     examples = chosen.groupBy("rule").agg(F.expr("array_join(array_sort(collect_list(offender)), ',') AS examples"))
 
     declared = ({"rule": rule} for name in findings for rule in CHECKS[name].rules)
-    verdicts = side_by_side(literal_rows(offenders.sparkSession, declared, "rule string"), counts, examples, on=["rule"])
-    return verdicts.selectExpr("rule", "coalesce(violations, 0) AS violations", "violations IS NULL AS passed", "examples")
+    rules = literal_rows(offenders.sparkSession, declared, "rule string")
+    return side_by_side(rules, counts, examples, on=["rule"]).selectExpr(
+        "rule", "coalesce(violations, 0) AS violations", "violations IS NULL AS passed", "examples"
+    )

@@ -47,7 +47,8 @@ def channel_and_shipping(extract: Extract) -> DataFrame:
     # Each of the two joins with a growing table gets only the orders that its rule concerns.
     counter_sales = orders.where("counter_sale").select("order_id").distinct()
     shipped = counter_sales.join(extract.delivered("shipment").select("order_id").distinct(), "order_id", "semi")
-    charged = with_destination(orders.where("NOT counter_sale AND shipping_fee <> 0"), extract, "province_id", copies=True)
+    charged = orders.where("NOT counter_sale AND shipping_fee <> 0")
+    charged = with_destination(charged, extract, "province_id", copies=True)
     should_be_free = F.col("subtotal") >= F.lit(settings.pricing.free_shipping_from)
     off_tariff = F.col("shipping_fee") != shipping_tariff("province_id", settings.pricing)
     found = [
@@ -71,7 +72,7 @@ def order_states(extract: Extract) -> DataFrame:
             F.expr(f"min_by(status, {table}_id) AS {table}_status"),
         )
 
-    orders = extract.by_id("sales_order", "channel_id", F.col("status").alias("order_status")).withColumn("known", F.lit(True))
+    orders = extract.by_id("sales_order", "channel_id", F.expr("status AS order_status"), F.expr("true AS known"))
     states = orders.join(per_order("payment"), "order_id", "left").join(per_order("shipment"), "order_id", "full")
     has_payment, has_shipment = F.col("several_payments").isNotNull(), F.col("several_shipments").isNotNull()
     consistent = any_of(
@@ -134,7 +135,8 @@ def shipment_fields(extract: Extract) -> DataFrame:
         (has_text("tracking_number") != shipped).alias("bad_tracking"),
         holds(F.expr("delivered_at <= shipped_at")).alias("bad_sequence"),
     )
-    first_payments = extract.delivered("payment").groupBy("order_id").agg(F.expr("min_by(paid_at, payment_id) AS paid_at"))
-    rows = lookup(rows, first_payments, "order_id", copies=True).withColumn("before_payment", holds(F.expr("shipped_at < paid_at")))
+    paid_at = F.min_by("paid_at", "payment_id").alias("paid_at")
+    rows = lookup(rows, extract.delivered("payment").groupBy("order_id").agg(paid_at), "order_id", copies=True)
+    rows = rows.withColumn("before_payment", holds(F.expr("shipped_at < paid_at")))
     flags = ("bad_times", "bad_tracking", "before_payment", "bad_sequence")
     return rows.where(" OR ".join(flags)).selectExpr("'shipment_fields' AS rule", "shipment_id", *flags).distinct()

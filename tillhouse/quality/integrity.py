@@ -18,7 +18,9 @@ from tillhouse.sources.extract import Extract
 UNIQUE_KEYS = {f"pk:{table.name}": (table, table.id) for table in SOURCES.values()} | {
     f"unique:{table.name}.{column}": (table, column) for table in SOURCES.values() for column in table.unique
 }
-FOREIGN_KEYS = {f"fk:{table.name}.{column}": (table, column) for table in SOURCES.values() for column in table.references}
+FOREIGN_KEYS = {
+    f"fk:{table.name}.{column}": (table, column) for table in SOURCES.values() for column in table.references
+}
 DOMAINS = {f"domain:{table.name}.{column}": (table, column) for table in SOURCES.values() for column in table.allowed}
 
 
@@ -38,7 +40,7 @@ def foreign_keys(extract: Extract) -> DataFrame:
 
     def dangling(rule: str) -> DataFrame:
         table, column = FOREIGN_KEYS[rule]
-        rows = extract.delivered(table.name).select(F.col(table.id).alias("row_id"), column).where(f"{column} IS NOT NULL")
+        rows = extract.delivered(table.name).selectExpr(f"{table.id} AS row_id", column).where(f"{column} IS NOT NULL")
         if table.references[column] == "channel":
             rows = rows.where(~known_channel(extract.settings))
         else:
@@ -63,7 +65,8 @@ def domains(extract: Extract) -> DataFrame:
     for table, rule, column, broken in tests:
         rules.setdefault(table, []).append(Rule(rule, broken, value=F.col(column).cast("string")))
     return stack(
-        violations(extract.delivered(table), own, F.col(SOURCES[table].id).alias("row_id")) for table, own in rules.items()
+        violations(extract.delivered(table), own, F.col(SOURCES[table].id).alias("row_id"))
+        for table, own in rules.items()
     ).distinct()
 
 

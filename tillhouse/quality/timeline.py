@@ -36,7 +36,9 @@ def time_bounds(extract: Extract) -> DataFrame:
     closed = (F.weekday(ordered) == _SUNDAY) | ~F.hour(ordered).between(*settings.store_hours) | on_holiday
 
     tests = [
-        (table, "not_after_cutoff", column, F.col(column) > cutoff) for table, times in EVENT_TIMES.items() for column in times
+        (table, "not_after_cutoff", column, F.col(column) > cutoff)
+        for table, times in EVENT_TIMES.items()
+        for column in times
     ]
     tests += [
         ("sales_order", "order_in_period", "order_date", ~ordered.between(wall_clock(settings.first_day), cutoff)),
@@ -57,14 +59,18 @@ def created_before_use(extract: Extract) -> DataFrame:
 
     def too_early(rule: str, table: str, moment: str, target: str, *columns: str) -> DataFrame:
         roles = ", ".join(f"struct('{column}' AS column_name, {column} AS target_id)" for column in columns)
-        uses = extract.delivered(table).selectExpr(f"{SOURCES[table].id} AS row_id", f"{moment} AS used_at", f"inline(array({roles}))")
+        uses = extract.delivered(table).selectExpr(
+            f"{SOURCES[table].id} AS row_id", f"{moment} AS used_at", f"inline(array({roles}))"
+        )
         created = extract.by_id(target, "created_at").toDF("target_id", "created_at")
         early = lookup(uses, created, "target_id", "inner", copies=True).where("used_at < created_at")
         return early.selectExpr(f"'{rule}' AS rule", "row_id", "column_name", "used_at", "created_at")
 
     found = [
         too_early("order_after_signup", "sales_order", "order_date", "customer_account", "customer_id"),
-        too_early("address_before_order", "sales_order", "order_date", "address", "billing_address_id", "shipping_address_id"),
+        too_early(
+            "address_before_order", "sales_order", "order_date", "address", "billing_address_id", "shipping_address_id"
+        ),
         too_early("session_after_signup", "web_session", "started_at", "customer_account", "customer_id"),
     ]
     return stack(found).distinct()

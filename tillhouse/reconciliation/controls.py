@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.common import differs, holds
 from tillhouse.functions.dates import key_day
-from tillhouse.functions.measures import channel_code, exact_ratio, is_sold, net_promoter_score, score_counts, user_counts
+from tillhouse.functions.measures import (
+    channel_code,
+    exact_ratio,
+    is_sold,
+    net_promoter_score,
+    score_counts,
+    user_counts,
+)
 from tillhouse.operators.compare import compare_ids, compare_totals, compare_values
 from tillhouse.operators.frames import side_by_side, stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.reporting.kpis import product_sales_monthly, ranked_within_month
+from tillhouse.reporting.kpis import product_sales_monthly, ranked_within_month, sales_by_province_key
 from tillhouse.schema import FACTS, TOTAL
 from tillhouse.settings import Labels
 from tillhouse.sources.extract import Extract
@@ -78,7 +85,9 @@ def lost_keys(extract: Extract, star: Star) -> DataFrame:
     """Per fact and key, the loaded rows whose source names something although the key is null."""
     addresses = extract.distinct("address", where="province_id IS NOT NULL")
     orders = lookup(
-        extract.delivered("sales_order").select("order_id", "customer_id", "channel_id", "order_date", "store_id", "shipping_address_id"),
+        extract.delivered("sales_order").select(
+            "order_id", "customer_id", "channel_id", "order_date", "store_id", "shipping_address_id"
+        ),
         addresses.selectExpr("address_id AS shipping_address_id", "true AS has_province"),
         "shipping_address_id",
         copies=True,
@@ -89,7 +98,8 @@ def lost_keys(extract: Extract, star: Star) -> DataFrame:
         given = source.selectExpr(row_id, *(f"{origin} IS NOT NULL AS has_{key}" for key, origin in origins.items()))
         given = given.where(" OR ".join(f"has_{key}" for key in origins)).dropDuplicates([row_id])
         incomplete = star.read(fact, row_id, *origins).where(" OR ".join(f"{key} IS NULL" for key in origins))
-        counts = incomplete.join(given, row_id).selectExpr(*(f"count_if(has_{key} AND {key} IS NULL) AS {key}" for key in origins))
+        lost = (f"count_if(has_{key} AND {key} IS NULL) AS {key}" for key in origins)
+        counts = incomplete.join(given, row_id).selectExpr(*lost)
         return _named(fact, counts.unpivot([], list(origins), "key_name", "lost"))
 
     return stack(
@@ -125,7 +135,7 @@ def kpis(extract: Extract, star: Star) -> DataFrame:
     source = figures(
         "src",
         extract.delivered("sales_order").where(is_sold(extract.settings)),
-        extract.delivered("web_session").groupBy("customer_id").count().withColumn("is_known", F.isnotnull("customer_id")),
+        extract.delivered("web_session").groupBy("customer_id", F.isnotnull("customer_id").alias("is_known")).count(),
         extract.delivered("nps_response"),
     )
     warehouse = figures(
@@ -147,10 +157,10 @@ def kpis(extract: Extract, star: Star) -> DataFrame:
 def sales_by_province(extract: Extract, star: Star) -> DataFrame:
     """Sales per province id on both sides, each with a verdict. Sales without a province are compared too."""
     sold = extract.delivered("sales_order").where(is_sold(extract.settings))
-    by_address = sold.groupBy(F.col("shipping_address_id").alias("address_id")).agg(F.sum("total_amount").alias("sales"))
+    by_address = sold.groupBy(F.expr("shipping_address_id AS address_id")).agg(F.sum("total_amount").alias("sales"))
     source = by_address.join(extract.by_id("address", "province_id"), "address_id", "left")
 
-    by_key = sold_orders(star, "province_key", "total_amount").groupBy("province_key").agg(F.sum("total_amount").alias("sales"))
+    by_key = sales_by_province_key(star)
     warehouse = by_key.join(star.read("dim_province", "province_key", "province_id"), "province_key", "left")
 
     sides = {"src_sales": source, "wh_sales": warehouse}
@@ -170,7 +180,9 @@ def product_ranking(extract: Extract, star: Star) -> DataFrame:
         F.sum("sales").cast(TOTAL).alias("sales")
     )
     ranked = (
-        ranked_within_month(sales).selectExpr("month", "product_id", f"sales AS {side}_sales", f"sales_rank AS {side}_rank")
+        ranked_within_month(sales).selectExpr(
+            "month", "product_id", f"sales AS {side}_sales", f"sales_rank AS {side}_rank"
+        )
         for side, sales in (("src", source), ("wh", product_sales_monthly(star)))
     )
     mismatch = differs("src_sales", "wh_sales") | differs("src_rank", "wh_rank")
@@ -183,7 +195,8 @@ def product_ranking(extract: Extract, star: Star) -> DataFrame:
 def value_drift(extract: Extract, loaded: Star | Extract) -> DataFrame:
     """Row by row, how many amounts, days and scores differ in the facts, or in another copy of the extract."""
     targets = _fact_values(loaded) if isinstance(loaded, Star) else _source_values(loaded)
-    return stack(compare_values(source, target, source.columns[0]) for source, target in zip(_source_values(extract), targets))
+    pairs = zip(_source_values(extract), targets)
+    return stack(compare_values(source, target, key=source.columns[0]) for source, target in pairs)
 
 
 def _source_values(extract: Extract) -> list[DataFrame]:
@@ -198,7 +211,9 @@ def _source_values(extract: Extract) -> list[DataFrame]:
 def _fact_values(star: Star) -> list[DataFrame]:
     orders = star.read("fact_order", "order_id", *_ORDER_AMOUNTS, "amount_with_tax_without_shipping", "date_key")
     return [
-        orders.withColumns({"total_without_shipping": F.col("amount_with_tax_without_shipping"), "order_day": key_day()}),
+        orders.withColumn("order_day", key_day()).withColumnRenamed(
+            "amount_with_tax_without_shipping", "total_without_shipping"
+        ),
         star.read("fact_web_session", "session_id", "date_key").withColumn("session_day", key_day()),
         star.read("fact_nps_response", "nps_id", "date_key", "score").withColumn("response_day", key_day()),
     ]

@@ -19,7 +19,7 @@ def _run(
     control: Callable[[Extract, Star], DataFrame], spark: SparkSession, source_dir: str, settings: Settings
 ) -> DataFrame:
     extract = Extract.open(spark, source_dir, settings)
-    return control(extract, Star.over(extract))
+    return control(extract, Star.over(extract, number_customers=False))
 
 
 def recon_missing_province(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -116,7 +116,7 @@ class Dashboard:
         """Every figure on the dashboard: panel, item, value."""
         cards = self.cards()
         content = {
-            "cards": cards.select(*(F.col(name).cast("double") for name in cards.columns)).unpivot([], None, "item", "value"),
+            "cards": cards.unpivot([], cards.columns, "item", "value"),
             "sales_monthly": self.sales_monthly(),
             "sales_by_province": self._sales_per_province().select(
                 F.coalesce(F.col("province_key").cast("string"), F.lit(self._labels.no_province_item)), "sales"
@@ -127,7 +127,7 @@ class Dashboard:
             "nps_distribution": self.nps_distribution().select("segment", "pct"),
         }
         return stack(
-            rows.toDF("item", "value").selectExpr(f"'{panel}' AS panel", "string(item) AS item", "double(value) AS value")
+            rows.toDF("key", "number").selectExpr(f"'{panel}' AS panel", "string(key) item", "double(number) value")
             for panel, rows in content.items()
         )
 
@@ -172,8 +172,10 @@ class Dashboard:
     def _league(self, sales: DataFrame, member: str, fallback: str) -> DataFrame:
         key = f"{member}_key"
         members = self._star.read(f"dim_{member}", key, "name").withColumn("known", F.lit(True))
-        named = sales.join(members, key, "left").withColumn(member, F.when(F.col("known"), F.col("name")).otherwise(fallback))
-        placed = number_catalog(named, [-F.col("sales"), *nulls_last(member), *nulls_last(key)], "position", catalog=members)
+        label = F.when(F.col("known"), F.col("name")).otherwise(fallback)
+        named = sales.join(members, key, "left").withColumn(member, label)
+        best_first = [-F.col("sales"), *nulls_last(member), *nulls_last(key)]
+        placed = number_catalog(named, best_first, "position", catalog=members)
         return placed.select(F.col("position").cast("int"), key, member, "sales")
 
 
@@ -253,7 +255,11 @@ def _one_row_per(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _segments(cells: DataFrame, labels: Labels) -> DataFrame:
     segments = [
-        F.struct(F.lit(getattr(labels, name)).alias("segment"), F.col(name).alias("responses"), F.col(f"pct_{name}").alias("pct"))
+        F.struct(
+            F.lit(getattr(labels, name)).alias("segment"),
+            F.col(name).alias("responses"),
+            F.col(f"pct_{name}").alias("pct"),
+        )
         for name in ("detractors", "passives", "promoters")
     ]
     answered = _one_row_per(cells, "period", "channel").where("responses > 0")

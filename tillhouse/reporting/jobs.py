@@ -102,5 +102,8 @@ def report_filter_options(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The months, channels, provinces and products that the dashboard's filters offer. It needs no mart built."""
-    star = Star.published(spark, warehouse_dir, settings) if warehouse_dir else Star.derived(spark, source_dir, settings)
+    if warehouse_dir:
+        star = Star.published(spark, warehouse_dir, settings)
+    else:
+        star = Star.derived(spark, source_dir, settings)
     return dashboard.filter_options(star)

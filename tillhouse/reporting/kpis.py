@@ -58,10 +58,14 @@ def active_users_daily(star: Star) -> DataFrame:
     return days.select(key_day().alias("day"), "identified", "anonymous", "active_users")
 
 
+def sales_by_province_key(star: Star) -> DataFrame:
+    orders = sold_orders(star, "province_key", "total_amount")
+    return orders.groupBy("province_key").agg(F.sum("total_amount").alias("sales"))
+
+
 def sales_by_province(star: Star) -> DataFrame:
     """Gross sales by province name, highest first. Orders without a province are left out."""
-    by_key = sold_orders(star, "province_key", "total_amount").groupBy("province_key").agg(F.sum("total_amount").alias("sales"))
-    named = by_key.join(star.read("dim_province", "province_key", "name"), "province_key")
+    named = sales_by_province_key(star).join(star.read("dim_province", "province_key", "name"), "province_key")
     by_name = named.groupBy(F.col("name").alias("province")).agg(F.sum("sales").cast(TOTAL).alias("sales"))
     return by_name.orderBy(F.desc_nulls_last("sales"), "province")
 

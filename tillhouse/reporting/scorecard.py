@@ -46,7 +46,8 @@ def monthly_scorecard(extract: Extract) -> DataFrame:
 
 def _top_products(extract: Extract, sold: DataFrame) -> DataFrame:
     lines = extract.distinct("sales_order_item", "order_id", "product_id", "line_total", where="line_total IS NOT NULL")
-    dated = lookup(lines, sold.select("order_id", "month"), "order_id", "inner", profile=extract.delivered("sales_order_item"))
+    months = sold.select("order_id", "month")
+    dated = lookup(lines, months, "order_id", "inner", profile=extract.delivered("sales_order_item"))
     by_product = dated.groupBy("month", "product_id").agg(F.sum("line_total").alias("sales"))
     named = by_product.join(extract.delivered("product").select("product_id", "name"), "product_id")
     by_name = named.groupBy("month", "name").agg(F.sum("sales").alias("sales"))

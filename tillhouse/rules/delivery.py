@@ -47,7 +47,10 @@ def with_delivery_window(shipments: DataFrame, settings: Settings) -> DataFrame:
     extra_fewest, extra_most = extra_transit_days(F.col("shipped_day"), settings.events)
     dispatched = business_day_number("shipped_day", settings.holidays)
     numbered = shipments.withColumn("shipped_day", F.to_date("shipped_at")).withColumns(
-        {"earliest": dispatched + F.col("fewest_days") + extra_fewest, "latest": dispatched + F.col("most_days") + extra_most}
+        {
+            "earliest": dispatched + F.col("fewest_days") + extra_fewest,
+            "latest": dispatched + F.col("most_days") + extra_most,
+        }
     )
     dates = (business_day(bound, settings.holidays).alias(f"{bound}_date") for bound in ("earliest", "latest"))
     return numbered.select(*shipments.columns, *dates)
@@ -56,15 +59,17 @@ def with_delivery_window(shipments: DataFrame, settings: Settings) -> DataFrame:
 def delivery_windows(extract: Extract, *columns: str) -> DataFrame:
     """The promised window of each dispatched shipment of an online or store order, after other shipment `columns`."""
     settings = extract.settings
-    stores = lookup(extract.delivered("store").select("store_id", "address_id"), extract.distinct("address", "province_id"), "address_id")
+    catalog = extract.delivered("store").select("store_id", "address_id")
+    stores = lookup(catalog, extract.distinct("address", "province_id"), "address_id")
     origins = stores.selectExpr("store_id", "province_id AS origin_province_id")
 
     routed = F.col("channel_id").isin(settings.online_channel, settings.store_channel)
     orders = extract.distinct("sales_order", "channel_id", "store_id", "shipping_address_id", where=routed)
-    orders = lookup(orders, origins, "store_id", profile=extract.delivered("sales_order"), catalog=extract.delivered("store"))
+    orders = lookup(orders, origins, "store_id", profile=extract.delivered("sales_order"), catalog=catalog)
     routes = with_destination(orders, extract, "city", "province_id").withColumns(transit_days(settings))
 
-    shipments = extract.distinct("shipment", *dict.fromkeys(["order_id", "shipped_at", *columns]), where="shipped_at IS NOT NULL")
+    needed = dict.fromkeys(["order_id", "shipped_at", *columns])
+    shipments = extract.distinct("shipment", *needed, where="shipped_at IS NOT NULL")
     routes = routes.select("order_id", "fewest_days", "most_days")
     shipments = lookup(shipments, routes, "order_id", "inner", profile=extract.delivered("shipment"))
     return with_delivery_window(shipments, settings).select("shipment_id", *columns, "earliest_date", "latest_date")

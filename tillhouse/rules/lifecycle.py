@@ -70,12 +70,14 @@ def survey_schedule(extract: Extract) -> DataFrame:
     """When each paid, uncancelled order's satisfaction survey goes out. Undelivered orders get none."""
     settings = extract.settings
     columns = ("customer_id", "channel_id", "order_date", "store_id", "shipping_address_id")
-    orders = with_counter_sale(order_timelines(extract, *columns, where=NOT_CANCELLED).where("paid_at IS NOT NULL"), extract)
+    paid = order_timelines(extract, *columns, where=NOT_CANCELLED).where("paid_at IS NOT NULL")
+    orders = with_counter_sale(paid, extract)
     after_sale = F.date_add(F.to_date("order_date"), settings.survey_days_after_counter_sale)
     after_delivery = F.date_add(F.to_date("delivered_at"), settings.survey_days_after_delivery)
     day = F.when(F.col("counter_sale"), after_sale).otherwise(after_delivery)
     survey_at = day.cast("timestamp_ntz") + duration(hours=settings.survey_hour)
-    return orders.select("order_id", "customer_id", "channel_id", survey_at.alias("survey_at")).where("survey_at IS NOT NULL")
+    scheduled = orders.select("order_id", "customer_id", "channel_id", survey_at.alias("survey_at"))
+    return scheduled.where("survey_at IS NOT NULL")
 
 
 def dormant_customers(extract: Extract) -> DataFrame:
@@ -85,7 +87,8 @@ def dormant_customers(extract: Extract) -> DataFrame:
     def before(moment: str, days: int) -> Column:
         return F.col(moment) < wall_clock(settings.cutoff - timedelta(days=days))
 
-    last_orders = extract.delivered("sales_order").groupBy("customer_id").agg(F.max("order_date").alias("last_order_at"))
+    buyers = extract.delivered("sales_order").groupBy("customer_id")
+    last_orders = buyers.agg(F.max("order_date").alias("last_order_at"))
     customers = extract.by_id("customer_account", "created_at").join(last_orders, "customer_id", "left")
     reason = F.when(before("last_order_at", settings.lapsed_after_days), "lapsed").when(
         F.col("last_order_at").isNull() & before("created_at", settings.never_ordered_after_days), "never_ordered"

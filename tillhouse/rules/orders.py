@@ -19,7 +19,8 @@ def with_counter_sale(orders: DataFrame, extract: Extract, copies: bool = False)
     """Add counter_sale, never null: whether the order is handed over at its own store's address."""
     counters = extract.delivered("store").selectExpr("store_id", "address_id AS counter_address_id")
     placed = lookup(orders, counters, "store_id", profile=extract.delivered("sales_order"), copies=copies)
-    return placed.withColumn("counter_sale", holds(F.expr("shipping_address_id = counter_address_id"))).drop("counter_address_id")
+    at_the_counter = holds(F.expr("shipping_address_id = counter_address_id"))
+    return placed.withColumn("counter_sale", at_the_counter).drop("counter_address_id")
 
 
 def with_destination(orders: DataFrame, extract: Extract, *columns: str, copies: bool = False) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +43,6 @@ def price_orders(extract: Extract) -> DataFrame:
     settings, pricing = extract.settings, extract.settings.pricing
     rates = sorted({event.discount for event in settings.events if event.discount is not None})
 
-    lines = extract.distinct("sales_order_item", "order_id", "product_id", "quantity", "discount_amount", where="quantity > 0")
-    prices = extract.delivered("product").where("list_price IS NOT NULL").select("product_id", "list_price")
-    gross = F.expr("quantity * list_price")
-    # Discounts are rounded line by line. Summing them at every rate on offer spares the lines a join with the orders.
-    baskets = lookup(lines, prices, "product_id", "inner", profile=extract.delivered("sales_order_item")).groupBy("order_id").agg(
-        F.sum(gross).alias("gross"),
-        sum_or_zero("discount_amount").alias("recorded"),
-        *(F.sum(F.round(gross * F.lit(rate), 2).cast(TOTAL)).alias(f"promo_{index}") for index, rate in enumerate(rates)),
-    )
-
     day, online = F.to_date("order_date"), holds(F.col("channel_id") == settings.online_channel)
     orders = extract.by_id(
         "sales_order",
@@ -60,7 +53,7 @@ def price_orders(extract: Extract) -> DataFrame:
     )
     promos = ((F.col("rate") == F.lit(rate), F.col(f"promo_{index}")) for index, rate in enumerate(rates))
     priced = (
-        orders.join(baskets, "order_id")
+        orders.join(_baskets(extract, rates), "order_id")
         .withColumn("discount", first_match(promos, F.col("recorded")).cast(TOTAL))
         .select(*orders.drop("rate").columns, "discount", F.expr("gross - discount").cast(TOTAL).alias("subtotal"))
     )
@@ -73,3 +66,19 @@ def price_orders(extract: Extract) -> DataFrame:
         tax_on("subtotal", pricing).cast(TOTAL).alias("tax_amount"),
         F.when(ships_free, 0).otherwise(shipping_tariff("province_id", pricing)).cast(MONEY).alias("shipping_fee"),
     ).withColumn("total_amount", F.expr("subtotal + tax_amount + shipping_fee").cast(TOTAL))
+
+
+def _baskets(extract: Extract, rates: Sequence[Decimal]) -> DataFrame:
+    """Per order, the gross of its lines, their recorded discounts, and their discounts at each of the rates.
+
+    Discounts are rounded line by line. Summing them at every rate on offer spares the lines a join with
+    the orders, which alone tell the rate that applies.
+    """
+    lines = extract.distinct("sales_order_item", "order_id", "product_id", "quantity", "discount_amount")
+    prices = extract.delivered("product").where("list_price IS NOT NULL").select("product_id", "list_price")
+    priced = lookup(lines, prices, "product_id", "inner", profile=extract.delivered("sales_order_item"))
+    gross = F.expr("quantity * list_price")
+    promos = (F.sum(F.round(gross * F.lit(rate), 2)).alias(f"promo_{index}") for index, rate in enumerate(rates))
+    return priced.where("quantity > 0").groupBy("order_id").agg(
+        F.sum(gross).alias("gross"), sum_or_zero("discount_amount").alias("recorded"), *promos
+    )

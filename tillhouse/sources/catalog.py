@@ -6,11 +6,13 @@ import re
 from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.common import constant
+from tillhouse.functions.dates import micros
 from tillhouse.operators.frames import stack
+from tillhouse.schema import TEXT, TIME
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_files, files
 from tillhouse.sources.store import TableStore
@@ -33,7 +35,7 @@ def register_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame
         raise ValueError(f"several extracts would share the view name {clashes[0]}")
 
     def register(table: str) -> DataFrame:
-        rows = spark.read.options(**csv_files.DIALECT, multiLine=True, inferSchema=True).csv(paths[table])
+        rows = csv_files.inspected_reader(spark, paths[table], table).csv(paths[table], inferSchema=True)
         rows.createOrReplaceTempView(view_name(table))
         return spark.table(view_name(table))
 
@@ -72,22 +74,28 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     code points. Cells are counted by value first, which collapses frequent values before the shuffle.
     """
     columns = [
-        {"table_name": name, "column_name": column, "is_text": kind == "string"}
+        {"table_name": name, "column_name": column, "is_text": kind == TEXT}
         for name, rows in tables.items()
         for column, kind in rows.dtypes
     ]
     slots = {(entry["table_name"], entry["column_name"]): slot for slot, entry in enumerate(columns)}
 
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        pairs = ", ".join(f"struct({slots[name, column]} AS slot, string(`{column}`) AS value)" for column in rows.columns)
-        return rows.selectExpr(f"inline(array({pairs}))")
+    def cell(slot: int, column: str, kind: str) -> Column:
+        # Most cells are ids and times, which are much cheaper to compare as numbers than as text.
+        number = micros(f"`{column}`") if kind == TIME else F.col(f"`{column}`") if kind.endswith("int") else None
+        text = F.col(f"`{column}`") if number is None else None
+        return F.struct(F.lit(slot), F.lit(number), F.lit(text)).cast("struct<slot int, number bigint, text string>")
 
-    values = stack(cells(name, rows) for name, rows in tables.items()).groupBy("slot", "value").count()
+    cells = stack(
+        rows.select(F.inline(F.array(*(cell(slots[name, column], column, kind) for column, kind in rows.dtypes))))
+        for name, rows in tables.items()
+    )
+    values = cells.groupBy(cells.columns).count().withColumn("is_null", F.expr("number IS NULL AND text IS NULL"))
     figures = values.groupBy("slot").agg(
         F.expr("sum(count) AS row_count"),
-        F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
-        F.expr("count(value) AS distinct_count"),
-        F.expr("sum(length(value) * count) AS text_length"),
+        F.expr("sum(if(is_null, count, 0)) AS null_count"),
+        F.expr("count_if(NOT is_null) AS distinct_count"),
+        F.expr("sum(length(text) * count) AS text_length"),
     )
     listed = constant(columns, "array<struct<table_name string, column_name string, is_text boolean>>")
     declared = figures.sparkSession.sql("SELECT 1").select(F.posexplode(listed).alias("slot", "entry"))

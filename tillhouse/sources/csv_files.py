@@ -2,7 +2,7 @@
 
 The dialect is UTF-8 with a header, doubled quotes inside quoted fields and an empty field for null. Left
 to itself, Spark's reader rounds surplus decimals, reads "1,5" as 15 and lets an open quote swallow the rest
-of a file. So fields are read as text and checked before they are cast.
+of a file. So the lines are inspected first, and fields are read as text and checked before they are cast.
 """
 
 from __future__ import annotations
@@ -13,21 +13,24 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.common import first_match
 from tillhouse.schema import TEXT, TIME, Table
 from tillhouse.sources import files
 
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Other file names under which order systems deliver a table.
 _ALSO_NAMED = {"customer_account": ("customer",)}
 _RAGGED = "_ragged_record"
 _BAD_RECORD = "bad CSV record: "
-_CONTENT_FAULT = re.compile(rf"{_BAD_RECORD}(.*?)(?: SQLSTATE|$)|(CSV header does not conform|Number of column in CSV header"
-                            r" is not equal|Unescaped quote character)", re.MULTILINE)
+# What Spark's errors say when the content of a file is at fault, and the reason to give for each.
+_CONTENT_FAULTS = {
+    rf"{_BAD_RECORD}(.*?)(?: SQLSTATE|\n|$)": r"\1",
+    "CSV header does not conform|Number of column in CSV header": "the header is not the declared one",
+    "Unescaped quote character": "a field has a stray quote",
+}
 
 
 class CsvError(Exception):
@@ -38,21 +41,19 @@ class CsvError(Exception):
         self.table, self.reason = table, reason
 
 
-def write(rows: DataFrame, path: str, **options: str | bool) -> None:
+def write(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Times read yyyy-MM-dd HH:mm:ss, with a fraction only if they have one."""
     times = {name: F.col(name).cast(TEXT) for name, kind in rows.dtypes if kind == TIME}
-    rows.withColumns(times).write.options(**DIALECT | options).csv(path)
+    rows.withColumns(times).write.options(**_DIALECT).csv(path)
 
 
 def read_source(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A large table under its declared types. It is parsed only once, so a bad value fails the job that reads it."""
     candidates = [f"{folder}/{name}.csv" for name in (table.name, *_ALSO_NAMED.get(table.name, ()))]
     path = next((path for path in candidates if files.exists(spark, path)), candidates[0])
-    fields = _read_fields(spark, path, table)
-    _refuse_if_any(table, _file_faults(spark, path))
     fault = _record_fault(table)
-    message = F.concat(F.lit(f"{table.name}: {_BAD_RECORD}"), fault)
-    return _typed(fields.where(F.assert_true(fault.isNull(), message).isNull()), table)
+    is_sound = F.assert_true(fault.isNull(), F.concat(F.lit(f"{table.name}: {_BAD_RECORD}"), fault)).isNull()
+    return _typed(_read_fields(spark, path, table).where(is_sound), table)
 
 
 def read_verified(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -63,42 +64,63 @@ def read_verified(spark: SparkSession, path: str, table: Table) -> DataFrame:
     `CsvError`.
     """
     fields = _read_fields(spark, path, table)
-    record_faults = fields.select(_record_fault(table).alias("fault"))
-    _refuse_if_any(table, _file_faults(spark, path).union(record_faults))
+    with blamed_on(table):
+        (fault,) = fields.agg(F.min(_record_fault(table))).first()
+    if fault:
+        raise CsvError(table.name, fault)
     return _typed(fields, table)
 
 
+def inspected_reader(spark: SparkSession, path: str, name: str) -> DataFrameReader:
+    """A reader that suits the files at `path`, after a pass over their lines has found no file damaged.
+
+    Quotes come in pairs. An odd count in a file means that one is never closed. An odd count in a line
+    means that text holds a line break; only then must each file be parsed from start to end by one task.
+    """
+    parts = [entry for entry in files.listing(spark, path) if not entry.is_folder]
+    if not parts:
+        raise CsvError(name, f"there are no files at {path}")
+    if any(part.size == 0 for part in parts):
+        raise CsvError(name, "a file is empty")
+
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(path).select("_metadata.file_path", "value", quotes.alias("quotes"))
+    faults = [
+        (F.expr("every(value = '')"), "a file is empty"),
+        (F.expr("NOT every(is_valid_utf8(value))"), "a file is not UTF-8"),
+        (F.expr("sum(quotes) % 2 = 1"), "a quote is never closed"),
+    ]
+    per_file = lines.groupBy("file_path").agg(
+        first_match(faults).alias("fault"), F.expr("any(quotes % 2 = 1) AS has_breaks")
+    )
+    fault, has_breaks = per_file.agg(F.min("fault"), F.max("has_breaks")).first()
+    if fault:
+        raise CsvError(name, fault)
+
+    reader = spark.read.options(**_DIALECT, multiLine=has_breaks)
+    # Unless it is told that records end in CRLF, the parser rewrites CRLF inside quoted text as well.
+    if has_breaks and files.read_text(spark, parts[0].path, 4096).split("\n")[0].endswith("\r"):
+        return reader.option("lineSep", "\r\n")
+    return reader
+
+
 @contextmanager
 def blamed_on(table: Table) -> Iterator[None]:
     """Turn a job failure that the content of a table's CSV files caused into a `CsvError`."""
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
-        found = _CONTENT_FAULT.search(str(error))
-        if not found:
-            raise
-        generic = "the header is not the declared one" if "header" in found[0] else "a field has a stray quote"
-        raise CsvError(table.name, found[1] or generic) from error
+        for pattern, reason in _CONTENT_FAULTS.items():
+            if found := re.search(pattern, str(error)):
+                raise CsvError(table.name, found.expand(reason)) from error
+        raise
 
 
 def _read_fields(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    parts = [entry for entry in files.listing(spark, path) if not entry.is_folder]
-    if not parts:
-        raise CsvError(table.name, f"there are no files at {path}")
-    if any(part.size == 0 for part in parts):
-        raise CsvError(table.name, "a file is empty")
-    options = DIALECT | {
-        # Text may hold line breaks, which keeps a file in one task; files without text columns can be split.
-        "multiLine": TEXT in table.columns.values(),
-        "enforceSchema": False,
-        "columnNameOfCorruptRecord": _RAGGED,
-        "unescapedQuoteHandling": "RAISE_ERROR",
-    }
-    # Unless it is told that records end in CRLF, the parser rewrites CRLF inside quoted text as well.
-    if options["multiLine"] and files.read_text(spark, parts[0].path, 4096).split("\n")[0].endswith("\r"):
-        options["lineSep"] = "\r\n"
-    schema = ", ".join(f"`{name}` {TEXT}" for name in (*table.columns, _RAGGED))
-    return spark.read.schema(schema).options(**options).csv(path)
+    reader = inspected_reader(spark, path, table.name).options(
+        enforceSchema=False, columnNameOfCorruptRecord=_RAGGED, unescapedQuoteHandling="RAISE_ERROR"
+    )
+    return reader.schema(", ".join(f"`{name}` {TEXT}" for name in (*table.columns, _RAGGED))).csv(path)
 
 
 def _typed(fields: DataFrame, table: Table) -> DataFrame:
@@ -110,8 +132,8 @@ def _fits(name: str, kind: str) -> str:
     converted = f"try_cast(`{name}` AS {kind})"
     if kind == "double":
         return f"coalesce(abs({converted}) < double('inf'), false)"
-    if kind.startswith("decimal"):
-        shape = rf"[+-]?\d*(\.\d{{0,{kind.rstrip(')').split(',')[1]}}}0*)?"
+    if decimal := re.fullmatch(r"decimal\(\d+,(\d+)\)", kind):
+        shape = rf"[+-]?\d*(\.\d{{0,{decimal[1]}}}0*)?"
     elif kind == TIME:
         shape = r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6}0*)?)?"
     elif kind == "date":
@@ -122,35 +144,15 @@ def _fits(name: str, kind: str) -> str:
 
 
 def _record_fault(table: Table) -> Column:
-    """What is wrong with a record, null if nothing. It reads every field, or the parser would skip some unchecked."""
+    """What is wrong with a record, null if nothing."""
     cases = [f"WHEN {_RAGGED} IS NOT NULL THEN 'a record does not have {len(table.columns)} fields'"]
     cases += [f"WHEN `{name}` IS NULL THEN 'column {name} lacks a value'" for name in table.required]
     cases += [
         f"WHEN `{name}` IS NOT NULL AND NOT ({_fits(name, kind)})"
-        f" THEN concat('column {name} holds ', left(`{name}`, 40), ', which is no finite {kind}')"
+        f" THEN concat('column {name} holds ', left(`{name}`, 40), ', which is not a valid {kind}')"
         for name, kind in table.columns.items()
         if kind != TEXT
     ]
-    cases += [f"WHEN `{name}` = '' THEN NULL" for name, kind in table.columns.items() if kind == TEXT]
+    # The parser counts a record's fields only if all of them are read, so the text fields are mentioned too.
+    cases += [f"WHEN `{name}` = '' THEN 'column {name} was misread'" for name in table.columns]
     return F.expr(f"CASE {' '.join(cases)} END")
-
-
-def _file_faults(spark: SparkSession, path: str) -> DataFrame:
-    """Faults that the parser would hide. Quotes come in pairs, so an odd count means that one is open."""
-    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value")
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    fault = first_match(
-        [
-            (F.every(F.col("value") == ""), "a file is empty"),
-            (~F.every(F.is_valid_utf8("value")), "a file is not UTF-8"),
-            (F.sum(quotes) % 2 == 1, "a quote is never closed"),
-        ]
-    )
-    return lines.groupBy("file").agg(fault.alias("fault")).select("fault")
-
-
-def _refuse_if_any(table: Table, faults: DataFrame) -> None:
-    with blamed_on(table):
-        (fault,) = faults.agg(F.min("fault")).first()
-    if fault:
-        raise CsvError(table.name, fault)

@@ -45,7 +45,9 @@ class Extract:
         return cls(spark, open_table, settings)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, tables: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> Extract:
+    def from_frames(
+        cls, spark: SparkSession, tables: Mapping[str, DataFrame], settings: Settings = DEFAULTS
+    ) -> Extract:
         """Use tables from anywhere else, such as a catalog, cast to the declared schemas."""
         return cls(spark, lambda name: SOURCES[name].conform(tables[name]), settings)
 

@@ -117,14 +117,17 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "tables").path
+        manifests = files.names(spark, f"{self.folder}/manifests")
+        self._version = int(manifests[-1].removesuffix(".json")) if manifests else 0
 
     def snapshot(self) -> Snapshot:
         """The latest published state, which stays readable whatever is published later."""
-        manifests = files.names(self.spark, f"{self.folder}/manifests")
-        if not manifests:
-            return Snapshot(self.spark, self.folder)
-        manifest = json.loads(files.read_text(self.spark, f"{self.folder}/manifests/{manifests[-1]}"))
-        return Snapshot(self.spark, self.folder, **manifest)
+        version = self._version
+        while files.exists(self.spark, self._manifest(version + 1)):
+            version += 1
+        self._version = version
+        manifest = files.read_text(self.spark, self._manifest(version)) if version else "{}"
+        return Snapshot(self.spark, self.folder, **json.loads(manifest))
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -143,7 +146,7 @@ class TableStore:
             commit.tables, commit.notes = latest.tables, latest.notes
         yield commit
         manifest = {"version": commit.version, "tables": commit.tables, "notes": commit.notes}
-        files.create_text(self.spark, f"{self.folder}/manifests/{commit.version:012d}.json", json.dumps(manifest))
+        files.create_text(self.spark, self._manifest(commit.version), json.dumps(manifest))
 
     def export_folder(self) -> str:
         """Where the CSV files of the latest rebuild are."""
@@ -158,5 +161,10 @@ class TableStore:
         paths = [path for table in latest.tables.values() for part in table["parts"].values() for path in part]
         used = {"/".join(path.split("/")[:3]) for path in paths} | {latest.notes.get("exports")}
         parents = ["exports", *(f"tables/{name}" for name in files.names(self.spark, f"{self.folder}/tables"))]
-        found = [f"{parent}/{name}" for parent in parents for name in files.names(self.spark, f"{self.folder}/{parent}")]
+        found = [
+            f"{parent}/{name}" for parent in parents for name in files.names(self.spark, f"{self.folder}/{parent}")
+        ]
         return [f"{self.folder}/{path}" for path in found if path not in used]
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.folder}/manifests/{version:012d}.json"

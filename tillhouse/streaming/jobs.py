@@ -18,7 +18,11 @@ from tillhouse.streaming.runner import Pace, read_stream
 
 
 def stream_sales_daily(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace(), settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Daily sales by channel and province, which late orders correct and repeated orders don't inflate."""
     store, orders = TableStore(spark, output_dir), read_stream(spark, source_dir, "sales_order", pace)
@@ -27,7 +31,11 @@ def stream_sales_daily(
 
 
 def stream_active_users_daily(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace(), settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Exact daily active users, however a customer's sessions are spread over the batches."""
     store, sessions = TableStore(spark, output_dir), read_stream(spark, source_dir, "web_session", pace)
@@ -36,7 +44,11 @@ def stream_active_users_daily(
 
 
 def stream_nps_fact_load(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace(), settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Load responses into their fact or its quarantine, and list what became of each."""
     store, answers = TableStore(spark, output_dir), read_stream(spark, source_dir, "nps_response", pace)
@@ -45,7 +57,11 @@ def stream_nps_fact_load(
 
 
 def stream_order_payment_match(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace(), settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Whether each order was paid in full in time, by default within 72 hours."""
     store = TableStore(spark, output_dir)

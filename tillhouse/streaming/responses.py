@@ -16,7 +16,9 @@ from tillhouse.warehouse.star import Star
 FACT = "fact_nps_response"
 
 
-def start_response_load(responses: DataFrame, static: Extract, store: TableStore, pace: Pace = Pace()) -> StreamingQuery:
+def start_response_load(
+    responses: DataFrame, static: Extract, store: TableStore, pace: Pace = Pace()
+) -> StreamingQuery:
     """Append each new response to the stored fact, or with its reason to the fact's rejects.
 
     Customer keys come from the store's dim_customer, which is built first if there is none, so they stay
@@ -34,5 +36,7 @@ def start_response_load(responses: DataFrame, static: Extract, store: TableStore
 
 def load_outcomes(snapshot: Snapshot) -> DataFrame:
     """What became of each response: loaded with its keys, or the reason for its quarantine."""
-    loaded = snapshot.read(FACT).selectExpr("nps_id", "'loaded' AS outcome", "customer_key", "channel_key", "date_key", "score")
-    return stack([loaded, snapshot.read(facts.rejects_table(FACT)).selectExpr("nps_id", "reason AS outcome", "source_row.score")])
+    keys = ("customer_key", "channel_key", "date_key")
+    loaded = snapshot.read(FACT).selectExpr("nps_id", "'loaded' AS outcome", *keys, "score")
+    rejected = snapshot.read(facts.rejects_table(FACT)).selectExpr("nps_id", "reason AS outcome", "source_row.score")
+    return stack([loaded, rejected])

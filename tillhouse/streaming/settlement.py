@@ -37,8 +37,13 @@ def settle(orders: DataFrame, payments: DataFrame, within: timedelta) -> DataFra
     received = dated.where(F.col("paid_at").between(F.col("order_date"), deadline)).distinct().groupBy("order_id").agg(
         F.count("*").alias("payments"), F.sum("amount").alias("paid_amount"), F.min("paid_at").alias("first_paid_at")
     )
-    outcome = "CASE WHEN payments = 0 THEN 'unpaid' WHEN paid_amount = total_amount THEN 'settled' ELSE 'amount_differs' END"
-    return orders.join(received, "order_id", "left").fillna(0, ["payments", "paid_amount"]).withColumn("outcome", F.expr(outcome))
+    outcome = (
+        F.when(F.col("payments") == 0, "unpaid")
+        .when(F.col("paid_amount") == F.col("total_amount"), "settled")
+        .otherwise("amount_differs")
+    )
+    matched = orders.join(received, "order_id", "left").fillna(0, ["payments", "paid_amount"])
+    return matched.withColumn("outcome", outcome)
 
 
 def start_settlement(
@@ -76,7 +81,7 @@ def start_settlement(
         commit.notes[layout] = days_per_part
 
     placed = orders.where("order_date IS NOT NULL").select(*_ORDER)
-    settled = payments.where(F.col("status").isin(*SETTLED_PAYMENT_STATUSES)).where("order_id IS NOT NULL AND paid_at IS NOT NULL")
+    settled = payments.where(F.col("status").isin(*SETTLED_PAYMENT_STATUSES)).dropna(subset=["order_id", "paid_at"])
     return start(stack([placed, settled.select(*_PAYMENT)]), store, OUTCOMES, settle_batch, pace)
 
 

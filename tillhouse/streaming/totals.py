@@ -26,19 +26,29 @@ def start_sales_daily(orders: DataFrame, static: Extract, store: TableStore, pac
     provinces = static.delivered("province").selectExpr("province_id", "province_id AS known_province_id")
 
     def add_orders(batch: DataFrame, commit: Commit) -> None:
-        placed = lookup(with_destination(batch, static.with_table("sales_order", batch), "province_id"), provinces, "province_id")
+        addressed = with_destination(batch, static.with_table("sales_order", batch), "province_id")
+        placed = lookup(addressed, provinces, "province_id")
         sums = placed.withColumn("province_id", F.col("known_province_id")).groupBy(*keys).agg(
-            F.count("*").alias("orders"), F.sum("total_amount").alias("sales_gross"), F.sum("subtotal").alias("sales_net")
+            F.count("*").alias("orders"),
+            F.sum("total_amount").alias("sales_gross"),
+            F.sum("subtotal").alias("sales_net"),
         )
         _add_to_totals(commit, SALES, keys, sums)
 
     valid = orders.where(is_valid_order(static.settings)).select(
-        "order_id", F.to_date("order_date").alias("day"), "channel_id", "shipping_address_id", "total_amount", "subtotal"
+        "order_id",
+        F.to_date("order_date").alias("day"),
+        "channel_id",
+        "shipping_address_id",
+        "total_amount",
+        "subtotal",
     )
     return start(first_arrivals(valid), store, SALES, add_orders, pace)
 
 
-def start_active_users_daily(sessions: DataFrame, static: Extract, store: TableStore, pace: Pace = Pace()) -> StreamingQuery:
+def start_active_users_daily(
+    sessions: DataFrame, static: Extract, store: TableStore, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep exact daily active users current from a stream of web sessions.
 
     Distinct counts can't be added up, but first visits can. So a session with a customer also yields a

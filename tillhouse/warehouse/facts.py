@@ -212,4 +212,5 @@ def _with_order(star: Star, fact: str, rows: DataFrame, wanted: Collection[str],
         return rows
     inherited = [column for column in source.from_order if column in wanted]
     orders = star.read("fact_order", "order_id", *(column.removeprefix("order_") for column in inherited))
-    return lookup(rows, orders.toDF("order_id", *inherited), "order_id", how, profile=star.extract.delivered(source.table))
+    delivered = star.extract.delivered(source.table)
+    return lookup(rows, orders.toDF("order_id", *inherited), "order_id", how, profile=delivered)

@@ -29,9 +29,8 @@ LAYERS = (
 
 def write_tables(extract: Extract, commit: Commit, names: Collection[str]) -> Star:
     """Write the named tables from the extract, and return a star that reads them from the commit."""
-    holds_customer_keys = any(name in FACTS or name == "dim_customer" for name in names)
     written: dict[str, DataFrame] = {}
-    star = Star.over(extract, stored=written, number_customers=holds_customer_keys)
+    star = Star.over(extract, stored=written)
 
     def write(name: str) -> DataFrame:
         if name not in FACTS:
@@ -70,8 +69,9 @@ def row_counts(snapshot: Snapshot, names: Collection[str]) -> DataFrame:
 def rejection_summary(snapshot: Snapshot) -> DataFrame:
     """How many source rows the stored loads set aside: table_name, reason, rejected, and the lowest such id."""
     rejects = (
-        snapshot.read(facts.rejects_table(name)).select(F.lit(name).alias("table_name"), "reason", F.col(table.id).alias("id"))
+        snapshot.read(facts.rejects_table(name)).selectExpr(f"'{name}' AS table_name", "reason", f"{table.id} AS id")
         for name, table in FACTS.items()
         if facts.rejects_table(name) in snapshot
     )
-    return stack(rejects).groupBy("table_name", "reason").agg(F.count("*").alias("rejected"), F.min("id").alias("first_id"))
+    by_reason = stack(rejects).groupBy("table_name", "reason")
+    return by_reason.agg(F.count("*").alias("rejected"), F.min("id").alias("first_id"))

@@ -79,7 +79,8 @@ def nps_periods(star: Star) -> DataFrame:
         [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in ("responses", *segments)],
     )
     shares = {f"pct_{segment}": ratio(100 * F.col(segment), "responses") for segment in segments}
-    return MARTS["mart_nps_periods"].conform(cells.withColumns(_period_columns(labels) | shares | {"nps": net_promoter_score()}))
+    scored = cells.withColumns(shares | {"nps": net_promoter_score()})
+    return MARTS["mart_nps_periods"].conform(scored.withColumns(_period_columns(labels)))
 
 
 def users_periods(star: Star) -> DataFrame:

@@ -20,8 +20,8 @@ class Star:
     KPIs, marts and reports are written against this class, so the same code runs on a published warehouse,
     on one that is half built, and straight on the source.
 
-    Numbering the customers takes passes of its own, and aggregates only need to tell customers apart. So
-    unless `number_customers` is set, a derived customer_key is simply the customer's id.
+    Numbering the customers takes passes of its own. A job that only needs to tell customers apart can
+    turn `number_customers` off, and a derived customer_key is then simply the customer's id.
     """
 
     def __init__(
@@ -31,7 +31,7 @@ class Star:
         *,
         extract: Extract | None = None,
         stored: Mapping[str, DataFrame] | Snapshot | None = None,
-        number_customers: bool = False,
+        number_customers: bool = True,
     ) -> None:
         self.spark = spark
         self.settings = settings
@@ -42,7 +42,9 @@ class Star:
         self._numbering = {name: Lock() for name in DIMENSIONS}
 
     @classmethod
-    def over(cls, extract: Extract, stored: Mapping[str, DataFrame] | None = None, number_customers: bool = False) -> Star:
+    def over(
+        cls, extract: Extract, stored: Mapping[str, DataFrame] | None = None, number_customers: bool = True
+    ) -> Star:
         """The star of an extract, of which some tables may have been stored already."""
         return cls(extract.spark, extract.settings, extract=extract, stored=stored, number_customers=number_customers)
 
