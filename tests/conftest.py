@@ -22,6 +22,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any conversion of wall-clock times.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -1,11 +1,14 @@
-"""Stopping a job at its most delicate moment."""
+"""Making things go wrong for a running job."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from tillhouse.sources import files
 
 
@@ -25,3 +28,24 @@ def stopped_at_publication(published: bool) -> Iterator[None]:
 
     with patch.object(files, "create_text", stop):
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, first_after_seconds: float = 0.3) -> Iterator[None]:
+    """Make Spark forget all shuffle output now and then, as when executors are lost. The pauses keep growing."""
+    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), threading.Event()
+    executor = spark.conf.get("spark.executor.id")
+
+    def lose() -> None:
+        pause = first_after_seconds
+        while not done.wait(pause):
+            tracker.removeOutputsOnExecutor(executor)
+            pause *= 1.15
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()

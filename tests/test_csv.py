@@ -38,8 +38,8 @@ def write_csv_extract(tables, folder: Path, line_end="\n") -> str:
 
 
 def test_values_survive_the_round_trip(spark, tmp_path):
-    texts = ['"', '""', ",", "\\", '\\"', "a\\", " padded ", "\t", "\n", "\r", "a\r\nb", "NULL", "#1", "007", "﻿ñ🙂"]
-    texts += ["\0", "word " * 30_000, None]
+    texts = ['"', '""', ",", "\\", '\\"', "a\\", " padded ", "\t", "\n", "\r", "a\r\nb", "NULL", "#1", "007", "ñ🙂"]
+    texts += ["\N{BYTE ORDER MARK}", "\0", "word " * 30_000, None]
     times = ["2024-03-10 02:30:00", "2024-11-03 01:30:00.00012", "0001-01-01 00:00:00", None]
     rows = [(i, ["-0.01", "9999999999.99", None][i % 3], times[i % 4], text) for i, text in enumerate(texts)]
     written = extracts.frame(spark, rows, id="bigint", amount=MONEY, at=TIME, text="string")
@@ -49,6 +49,13 @@ def test_values_survive_the_round_trip(spark, tmp_path):
     assert returned.exceptAll(written).isEmpty() and written.exceptAll(returned).isEmpty()
 
 
+@pytest.mark.parametrize("text", ["a\rb", "\r", "end\r", " both ", '"quoted" \\', "\N{LINE SEPARATOR}\x85\x0b\x0c\0"])
+def test_a_value_survives_when_no_other_forces_multi_line_parsing(spark, tmp_path, text):
+    table = Table("notes", dict(id="bigint", text="string"))
+    csv_files.write(extracts.frame(spark, [(1, text)], **table.columns), str(tmp_path / "notes.csv"))
+    assert_same_rows(csv_files.read_verified(spark, str(tmp_path / "notes.csv"), table).collect(), [(1, text)])
+
+
 @pytest.mark.parametrize(
     "content",
     [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import IterationTable, materialize, shared_folder
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import NotPublished, TableStore
 
 TENS = "int(id div 10)"
 
@@ -42,7 +42,7 @@ def test_a_commit_from_scratch_keeps_no_earlier_table(spark, store):
     store.write("old", spark.range(1))
     with store.commit(from_scratch=True) as commit:
         commit.write("new", spark.range(1))
-    with pytest.raises(LookupError):
+    with pytest.raises(NotPublished):
         store.read("old")
     assert [Path(folder).parent.name for folder in store.superseded_folders()] == ["old"]
 

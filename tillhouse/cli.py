@@ -33,7 +33,7 @@ from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import catalog
 from tillhouse.sources.csv_files import CsvError
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import NotPublished, TableStore
 from tillhouse.streaming import jobs as streaming_jobs
 from tillhouse.streaming.runner import Pace
 from tillhouse.warehouse import jobs as warehouse_jobs
@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = Settings.from_toml(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
     try:
         return args.command(SparkSession.getActiveSession() or create_session(), args, settings) or 0
-    except (ConstraintError, CsvError, SelectionError, FileNotFoundError) as refusal:
+    except (ConstraintError, CsvError, SelectionError, NotPublished, FileNotFoundError) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
 

@@ -14,12 +14,14 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
-# The jobs run many different plans in one session, so generated code is kept and shared between them.
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many different plans in one session, so generated code is kept and shared between them.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Where one side's partitions turn out small enough for a hash table, a join sorts neither side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

@@ -8,7 +8,7 @@ of a file. So the lines are inspected first, and fields are read as text and che
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -16,8 +16,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.common import first_match
+from tillhouse.functions.common import first_match, sum_or_zero
+from tillhouse.operators.frames import literal_rows
 from tillhouse.schema import TEXT, TIME, Table
+from tillhouse.session import concurrently
 from tillhouse.sources import files
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -71,6 +73,24 @@ def read_verified(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return _typed(fields, table)
 
 
+def verdicts(spark: SparkSession, paths: Mapping[str, str], table: Table, measure: str) -> DataFrame:
+    """Try `read_verified` on several named deliveries of a table: name, accepted, row_count, `measure`, error.
+
+    An accepted one has its number of rows and summed measure as control totals; a refused one only the reason.
+    """
+
+    def verdict(name: str) -> dict:
+        try:
+            rows = read_verified(spark, paths[name], table)
+        except CsvError as refusal:
+            return {"name": name, "accepted": False, "error": refusal.reason}
+        row_count, total = rows.agg(F.count("*"), sum_or_zero(measure)).first()
+        return {"name": name, "accepted": True, "row_count": row_count, measure: total}
+
+    fields = f"name string, accepted boolean, row_count bigint, {measure} {table.columns[measure]}, error string"
+    return literal_rows(spark, concurrently(spark, verdict, paths), fields)
+
+
 def inspected_reader(spark: SparkSession, path: str, name: str) -> DataFrameReader:
     """A reader that suits the files at `path`, after a pass over their lines has found no file damaged.
 

@@ -26,6 +26,10 @@ _PART = "part"
 _WHOLE = "all"
 
 
+class NotPublished(LookupError):
+    """A table or an export was asked for that the folder doesn't have."""
+
+
 @dataclass
 class Snapshot:
     """The tables of one manifest, with the notes that were published alongside them."""
@@ -45,7 +49,7 @@ class Snapshot:
     def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
         """A table, or only the given parts of it. A table that was written undivided is always read whole."""
         if name not in self:
-            raise LookupError(f"no table {name} is published in {self.folder}")
+            raise NotPublished(f"no table {name} is published in {self.folder}")
         schema, stored = StructType.fromJson(self.tables[name]["schema"]), self.tables[name]["parts"]
         wanted = stored if parts is None else {_WHOLE, *map(str, parts)}
         paths = [f"{self.folder}/{path}" for part in sorted(wanted) for path in stored.get(part, ())]
@@ -152,7 +156,7 @@ class TableStore:
         """Where the CSV files of the latest rebuild are."""
         notes = self.snapshot().notes
         if "exports" not in notes:
-            raise LookupError(f"no export is published in {self.folder}")
+            raise NotPublished(f"no export is published in {self.folder}")
         return f"{self.folder}/{notes['exports']}"
 
     def superseded_folders(self) -> list[str]:

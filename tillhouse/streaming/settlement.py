@@ -72,18 +72,14 @@ def start_settlement(
         affected = batch.select(F.explode(F.sequence(part(earliest_order), part(F.coalesce(ordered, paid))))).distinct()
         parts = [value for (value,) in affected.collect()]
 
-        commit.append(PAYMENTS, _by_part(batch.where(paid.isNotNull()).select(*_PAYMENT), part(paid)), part(paid))
+        commit.append(PAYMENTS, batch.where(paid.isNotNull()).select(*_PAYMENT).distinct(), part(paid))
         candidates = commit.read(PAYMENTS, {value + ahead for value in parts for ahead in range(parts_ahead + 1)})
         known = batch.where(ordered.isNotNull()).select(*_ORDER)
         if OUTCOMES in commit:
             known = known.union(commit.read(OUTCOMES, parts).select(*_ORDER))
-        commit.replace_parts(OUTCOMES, _by_part(settle(known, candidates, within), part(ordered)), part(ordered), parts)
+        commit.replace_parts(OUTCOMES, settle(known, candidates, within), part(ordered), parts)
         commit.notes[layout] = days_per_part
 
     placed = orders.where("order_date IS NOT NULL").select(*_ORDER)
     settled = payments.where(F.col("status").isin(*SETTLED_PAYMENT_STATUSES)).dropna(subset=["order_id", "paid_at"])
     return start(stack([placed, settled.select(*_PAYMENT)]), store, OUTCOMES, settle_batch, pace)
-
-
-def _by_part(rows: DataFrame, part: Column) -> DataFrame:
-    return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")

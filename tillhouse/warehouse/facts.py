@@ -78,12 +78,20 @@ def rejects_table(fact: str) -> str:
     return fact.replace("fact_", "rejected_")
 
 
-def loaded(star: Star, fact: str, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the rows that meet the fact's constraints. Bad rows are dropped at the scan where possible."""
-    rows = _sound_rows(star, fact)
-    wanted = {*columns, *(key for key in FACT_SOURCES[fact].looked_up if key in FACTS[fact].required)}
-    keyed = _with_keys(star, fact, rows.select(_inputs(fact, rows, wanted)).distinct(), wanted, "inner")
-    return _with_order(star, fact, keyed, wanted, "inner").select(*columns)
+def loaded(star: Star, fact: str, columns: Sequence[str], only_sold: bool = False) -> DataFrame:
+    """Some columns of the rows that meet the fact's constraints, or of just those that belong to sold orders.
+
+    Rows and columns are dropped at the scan, so that removing the copies shuffles as little as possible.
+    """
+    table, rows = FACTS[fact], _sound_rows(star, fact)
+    if only_sold and fact == "fact_order":
+        rows = rows.where(is_sold(star.settings))
+    wanted = {*columns, *(key for key in FACT_SOURCES[fact].looked_up if key in table.required)}
+    rows = rows.select(_inputs(fact, rows, wanted))
+    # Whoever asks for the id is going to join on it, and can then reuse the partitioning.
+    rows = rows.dropDuplicates([table.id]) if table.id in columns else rows.distinct()
+    keyed = _with_keys(star, fact, rows, wanted, "inner")
+    return _with_order(star, fact, keyed, wanted, "inner", only_sold).select(*columns)
 
 
 def load(star: Star, fact: str, commit: Commit, append: bool = False) -> None:
@@ -124,16 +132,20 @@ def breaches(star: Star, fact: str) -> DataFrame:
 
 def sold_orders(star: Star, *columns: str) -> DataFrame:
     """Columns of the loaded orders that count as sales."""
-    return star.read("fact_order", "status", *columns).where(is_sold(star.settings)).drop("status")
+    if "fact_order" not in star.stored:
+        return loaded(star, "fact_order", columns, only_sold=True)
+    return star.stored["fact_order"].where(is_sold(star.settings)).select(*columns)
 
 
 def sold_lines(star: Star, *columns: str) -> DataFrame:
     """Columns of the loaded lines of sold orders. They may include the order's province_key."""
-    if "province_key" in columns and "fact_order_item" in star.stored:
-        lines = sold_lines(star, "order_item_id", "order_id", *(name for name in columns if name != "province_key"))
-        return lookup(lines, sold_orders(star, "order_id", "province_key"), "order_id", "inner").select(*columns)
-    lines = star.read("fact_order_item", "order_status", *columns)
-    return lines.where(is_sold(star.settings, "order_status")).drop("order_status")
+    if "fact_order_item" not in star.stored:
+        return loaded(star, "fact_order_item", columns, only_sold=True)
+    lines = star.stored["fact_order_item"].where(is_sold(star.settings, "order_status"))
+    if "province_key" in columns:
+        lines = lines.select("order_item_id", "order_id", *(name for name in columns if name != "province_key"))
+        lines = lookup(lines, sold_orders(star, "order_id", "province_key"), "order_id", "inner")
+    return lines.select(*columns)
 
 
 def session_counts(star: Star, *columns: str) -> DataFrame:
@@ -205,12 +217,15 @@ def _keys(star: Star, key: str) -> DataFrame:
     return placed.select(F.col("address_id").alias(NATURAL_IDS[key]), key)
 
 
-def _with_order(star: Star, fact: str, rows: DataFrame, wanted: Collection[str], how: str) -> DataFrame:
+def _with_order(
+    star: Star, fact: str, rows: DataFrame, wanted: Collection[str], how: str, only_sold: bool = False
+) -> DataFrame:
     """Inherit the wanted columns from the loaded order, whose keys are thus looked up once, not once per line."""
     source = FACT_SOURCES[fact]
     if not source.from_order:
         return rows
     inherited = [column for column in source.from_order if column in wanted]
-    orders = star.read("fact_order", "order_id", *(column.removeprefix("order_") for column in inherited))
+    own_names = ["order_id", *(column.removeprefix("order_") for column in inherited)]
+    orders = sold_orders(star, *own_names) if only_sold else star.read("fact_order", *own_names)
     delivered = star.extract.delivered(source.table)
     return lookup(rows, orders.toDF("order_id", *inherited), "order_id", how, profile=delivered)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.store import Snapshot, TableStore
+from tillhouse.sources.store import NotPublished, Snapshot, TableStore
 from tillhouse.warehouse import dimensions, facts, marts
 
 
@@ -61,7 +61,7 @@ class Star:
     @property
     def extract(self) -> Extract:
         if self._extract is None:
-            raise LookupError("the warehouse lacks a table, and there is no source to derive it from")
+            raise NotPublished("the warehouse lacks a table, and there is no source to derive it from")
         return self._extract
 
     def read(self, name: str, *columns: str) -> DataFrame:
