@@ -71,11 +71,16 @@ def month_start(month: str) -> Column:
     return F.expr(f"make_date(int({month} div 100), {month} % 100, 1)")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """The wall-clock seconds from one time to another, fractions included."""
-    return (column(end) - column(start)).cast("decimal(18,6)").cast("double")
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The wall-clock microseconds from one time to another."""
+    return F.call_function("div", column(end) - column(start), F.expr("INTERVAL '0.000001' SECOND"))
 
 
-def micros(moment: str) -> Column:
-    """A time as the number of microseconds since the year 1 began."""
-    return F.expr(f"({moment} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL '0.000001' SECOND")
+def time_between(start: Column | str, end: Column | str, unit: timedelta) -> Column:
+    """The wall-clock time from one moment to another in hours, days or any other unit, fractions included."""
+    return micros_between(start, end) / (unit // timedelta(microseconds=1))
+
+
+def micros(moment: Column | str) -> Column:
+    """A time as a number that is never negative."""
+    return micros_between(wall_clock(datetime.min), moment)

@@ -8,11 +8,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import seconds_between, wall_clock
+from tillhouse.functions.dates import time_between, wall_clock
 from tillhouse.models.training import feature_vector, predict_probability
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import materialize
 
+DAY = timedelta(days=1)
+
 
 def dormancy_risk(extract: Extract, scored_at: datetime, horizon: timedelta) -> DataFrame:
     """Each known buyer's risk of not ordering within `horizon` of `scored_at`: customer_id, dormant, risk.
@@ -52,9 +54,9 @@ def _activity(
     extract: Extract, table: str, moment: str, moments: dict[bool, datetime], horizon: timedelta, name: str
 ) -> DataFrame:
     """Per customer, as seen from each of the moments: how many events, how recent, and how many were to follow."""
-    days = horizon / timedelta(days=1)
+    days = horizon / DAY
     views = [
-        F.struct(F.lit(is_scored).alias("is_scored"), (seconds_between(moment, wall_clock(then)) / 86400).alias("age"))
+        F.struct(F.lit(is_scored).alias("is_scored"), time_between(moment, wall_clock(then), DAY).alias("age"))
         for is_scored, then in moments.items()
     ]
     events = extract.distinct(table, "customer_id", moment, where=f"customer_id IS NOT NULL AND {moment} IS NOT NULL")

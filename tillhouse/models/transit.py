@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import in_period, seconds_between, wall_clock
+from tillhouse.functions.dates import in_period, time_between, wall_clock
 from tillhouse.models.training import predict_amount
 from tillhouse.operators.lookup import lookup
 from tillhouse.rules.delivery import transit_days, with_delivery_window
 from tillhouse.rules.orders import with_destination
+from tillhouse.schema import TIME
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import materialize
 
+HOUR = timedelta(hours=1)
 # Hashing keeps the model's size fixed and gives new carriers and provinces a place without retraining.
 HASHED_FEATURES = 256
 
@@ -43,14 +45,14 @@ def predict_transit_hours(extract: Extract, first_scored_day: date) -> DataFrame
         "province": F.expr("string(province_id)"),
         "weekday": F.expr("string(weekday(shipped_at))"),
         "hour": F.hour("shipped_at"),
-        "hours_to_earliest": seconds_between("shipped_at", F.col("earliest_date").cast("timestamp_ntz")) / 3600,
-        "hours_to_latest": seconds_between("shipped_at", F.col("latest_date").cast("timestamp_ntz")) / 3600,
+        "hours_to_earliest": time_between("shipped_at", F.col("earliest_date").cast(TIME), HOUR),
+        "hours_to_latest": time_between("shipped_at", F.col("latest_date").cast(TIME), HOUR),
     }
     parcels = with_delivery_window(routed, settings).select(
         "shipment_id",
         (F.col("delivered_at") < split).alias("is_example"),
         (F.col("shipped_at") >= split).alias("is_scored"),
-        (seconds_between("shipped_at", "delivered_at") / 3600).alias("label"),
+        time_between("shipped_at", "delivered_at", HOUR).alias("label"),
         *(value.alias(name) for name, value in known_at_dispatch.items()),
     )
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(known_at_dispatch), outputCol="features")
