@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -12,7 +13,8 @@ from tests.faults import stopped_at_publication
 from tests.sessions import configured
 from tillhouse import TableStore, plain_sql
 from tillhouse.streaming import jobs, settlement
-from tillhouse.streaming.runner import Pace, read_stream
+from tillhouse.streaming.runner import Pace, StreamConflict, read_stream
+from tillhouse.warehouse.jobs import fact_nps_response
 
 STREAMED = ("sales_order", "payment", "web_session", "nps_response")
 JOBS = [
@@ -59,7 +61,7 @@ def test_the_result_does_not_depend_on_the_batch_size(spark, tmp_path):
         source = extracts.write(tables, tmp_path / "source", f"part-{number}")
     store = TableStore(spark)
     result = jobs.stream_active_users_daily(spark, source, store.folder, Pace(max_bytes_per_batch=1))
-    assert store.snapshot().version == 4
+    assert store.snapshot().notes["stream into live_active_users_daily"]["last batch"] == 3
     assert_matches_sql(result, plain_sql.statement("stream_active_users_daily"), source)
 
 
@@ -84,12 +86,26 @@ def test_payments_meet_their_order_across_parts_whichever_comes_first(spark, tmp
     assert_same_rows(outcomes.collect(), [(1, 2, "settled"), (2, 1, "amount_differs"), (3, 0, "unpaid")])
 
 
-def test_totals_without_their_checkpoint_are_not_added_to(spark, clean_dir):
+def test_totals_without_their_checkpoint_are_not_added_to(spark, clean_dir, tmp_path):
+    jobs.stream_sales_daily(spark, clean_dir, str(tmp_path / "original"))
+    shutil.copytree(tmp_path / "original", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(StreamConflict, match="checkpoint"):
+        jobs.stream_sales_daily(spark, clean_dir, str(tmp_path / "restored"))
+
+
+def test_a_fact_that_a_batch_job_loaded_is_not_added_to(spark, clean_dir, tmp_path):
+    fact_nps_response(spark, clean_dir, str(tmp_path))
+    with pytest.raises(StreamConflict, match="not written by this stream"):
+        jobs.stream_nps_fact_load(spark, clean_dir, str(tmp_path))
+
+
+def test_a_stream_begins_again_in_a_folder_that_was_rebuilt(spark, clean_dir):
     store = TableStore(spark)
-    with store.commit() as commit:
-        commit.notes["last batch of live_sales_daily"] = 5
-    with pytest.raises(RuntimeError, match="checkpoint"):
-        jobs.stream_sales_daily(spark, clean_dir, store.folder)
+    before = jobs.stream_sales_daily(spark, clean_dir, store.folder).collect()
+    with store.commit(from_scratch=True):
+        pass
+    assert before
+    assert_same_rows(jobs.stream_sales_daily(spark, clean_dir, store.folder).collect(), before)
 
 
 def test_a_stream_leaves_the_session_as_it_was(spark, clean_dir):

@@ -35,12 +35,13 @@ from tillhouse.sources.csv_files import CsvError
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import NotPublished, TableStore
 from tillhouse.streaming import jobs as streaming_jobs
-from tillhouse.streaming.runner import Pace
+from tillhouse.streaming.runner import Pace, StreamConflict
 from tillhouse.warehouse import jobs as warehouse_jobs
 from tillhouse.warehouse import merges
 from tillhouse.warehouse.star import Star
 
 Arguments = argparse.Namespace
+_REFUSALS = (ConstraintError, CsvError, SelectionError, NotPublished, StreamConflict, FileNotFoundError)
 
 
 def _jobs_of(*modules: object) -> dict[str, Callable[..., DataFrame]]:
@@ -63,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = Settings.from_toml(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
     try:
         return args.command(SparkSession.getActiveSession() or create_session(), args, settings) or 0
-    except (ConstraintError, CsvError, SelectionError, NotPublished, FileNotFoundError) as refusal:
+    except _REFUSALS as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
 

@@ -10,7 +10,7 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Commit, Snapshot, TableStore
 from tillhouse.streaming.runner import Pace, first_arrivals, start
 from tillhouse.warehouse import facts
-from tillhouse.warehouse.loading import publish_tables
+from tillhouse.warehouse.loading import publish_tables, stored_dimensions
 from tillhouse.warehouse.star import Star
 
 FACT = "fact_nps_response"
@@ -28,7 +28,7 @@ def start_response_load(
         publish_tables(static, store, "dim_customer")
 
     def append_responses(batch: DataFrame, commit: Commit) -> None:
-        star = Star.over(static.with_table("nps_response", batch), stored={"dim_customer": commit.read("dim_customer")})
+        star = Star.over(static.with_table("nps_response", batch), stored_dimensions(commit))
         facts.load(star, FACT, commit, append=True)
 
     return start(first_arrivals(responses), store, FACT, append_responses, pace)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
+
+
+class StreamConflict(Exception):
+    """A stream would add rows to a table that may hold them already."""
 
 
 @dataclass(frozen=True)
@@ -51,25 +57,24 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def start(
-    stream: DataFrame, store: TableStore, name: str, apply_batch: Callable[[DataFrame, Commit], None], pace: Pace
+    stream: DataFrame, store: TableStore, table: str, apply_batch: Callable[[DataFrame, Commit], None], pace: Pace
 ) -> StreamingQuery:
-    """Start or resume the stream `name`, whose checkpoint lies in the store's folder.
+    """Start or resume the stream that maintains `table`. Its checkpoint lies in the store's folder.
 
     A batch's number is published in the same manifest as its changes. A batch that Spark replays after a
     stop is therefore either new to the store or skipped.
     """
-    progress, checkpoint = f"last batch of {name}", f"{store.folder}/checkpoints/{name}"
-    if progress in store.snapshot().notes and not files.exists(store.spark, checkpoint):
-        raise RuntimeError(f"the checkpoint of {name} is missing; start again in a new output folder")
+    note = f"stream into {table}"
+    checkpoint = _checkpoint(store, table, note)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         # Even a skipped batch has to be computed in full, or the stream's state would miss its rows.
         batch.persist().count()
         try:
-            if number > store.snapshot().notes.get(progress, -1):
+            if number > store.snapshot().notes[note]["last batch"]:
                 with store.commit() as commit:
                     apply_batch(batch, commit)
-                    commit.notes[progress] = number
+                    commit.notes[note]["last batch"] = number
         finally:
             batch.unpersist()
 
@@ -79,14 +84,29 @@ def start(
         return writer.start()
 
 
+def _checkpoint(store: TableStore, table: str, note: str) -> str:
+    """The checkpoint that belongs to the published table, so that neither is ever used without the other."""
+    published = store.snapshot()
+    if note not in published.notes:
+        if table in published:
+            raise StreamConflict(f"{table} was not written by this stream; choose another output folder")
+        with store.commit() as published:
+            published.notes[note] = {"checkpoint": f"checkpoints/{table}-v{published.version}", "last batch": -1}
+    checkpoint = f"{store.folder}/{published.notes[note]['checkpoint']}"
+    if table in published and not files.exists(store.spark, checkpoint):
+        raise StreamConflict(f"the checkpoint of {table} is missing; start again in another output folder")
+    return checkpoint
+
+
 @contextmanager
 def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set the options that the session leaves open, just long enough for a starting stream to copy them."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in options if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, options[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

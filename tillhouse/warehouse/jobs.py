@@ -2,13 +2,16 @@
 
 A job publishes its table in `output_dir`, replacing an earlier build, and returns it as stored. A fact is
 published together with its `rejected_*` table. Without `output_dir` the tables last as long as the application.
+
+Facts and marts take their keys from the dimensions already in `output_dir`, if any. Building a dimension
+numbers it anew, so the facts beside it have to be loaded again afterwards.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import FACTS
+from tillhouse.schema import DIMENSIONS, FACTS
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import TableStore
@@ -137,7 +140,7 @@ def dim_date_coverage(
 def load_rejections(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load all six facts, and count the source rows that were set aside by fact and reason."""
+    """Load all dimensions and facts, and count the source rows that were set aside by fact and reason."""
     store = TableStore(spark, output_dir)
-    publish_tables(Extract.open(spark, source_dir, settings), store, "dim_customer", *FACTS)
+    publish_tables(Extract.open(spark, source_dir, settings), store, *DIMENSIONS, *FACTS)
     return rejection_summary(store.snapshot())

@@ -27,9 +27,14 @@ LAYERS = (
 )
 
 
+def stored_dimensions(snapshot: Snapshot, but: Collection[str] = ()) -> dict[str, DataFrame]:
+    """The dimensions that a folder has. New facts and marts must use their keys, or they would not fit in."""
+    return {name: snapshot.read(name) for name in DIMENSIONS if name in snapshot and name not in but}
+
+
 def write_tables(extract: Extract, commit: Commit, names: Collection[str]) -> Star:
     """Write the named tables from the extract, and return a star that reads them from the commit."""
-    written: dict[str, DataFrame] = {}
+    written = stored_dimensions(commit, but=names)
     star = Star.over(extract, stored=written)
 
     def write(name: str) -> DataFrame:
