@@ -73,7 +73,7 @@ def test_tables_that_were_left_behind_are_noticed(spark, built):
 
 
 def test_exports_hold_the_stored_rows(spark, built):
-    exported = open_exports(spark, built.export_folder(), WAREHOUSE)
+    exported = open_exports(spark, built.export_folder(), WAREHOUSE.values())
     for name in WAREHOUSE:
         rows = [[None if value == "" else value for value in row] for row in built.read(name).collect()]
         assert_same_rows(exported.read(name).collect(), rows)

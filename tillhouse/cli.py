@@ -134,8 +134,8 @@ def _kpis(spark: SparkSession, args: Arguments, settings: Settings) -> None:
 def _dashboard(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Work out the dashboard's figures from a warehouse's CSV exports."""
     selection = Selection(args.period, args.channel, args.province, args.product, args.amount)
-    exports = TableStore(spark, args.warehouse).export_folder()
-    _show(args, "panels", report.publish_panels(exports, selection, TableStore(spark, args.output), settings))
+    star = report.dashboard_exports(spark, args.warehouse, settings)
+    _show(args, "panels", report.publish_panels(star, selection, TableStore(spark, args.output)))
 
 
 def _merge(spark: SparkSession, args: Arguments, settings: Settings) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reporting import dashboard, kpis
 from tillhouse.reporting.dashboard import Dashboard, Selection
+from tillhouse.schema import DIMENSIONS, MARTS, WAREHOUSE
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import scratch_folder
@@ -23,12 +24,14 @@ def publish_kpis(star: Star, store: TableStore) -> dict[str, DataFrame]:
         return commit.write_all({name: partial(report, star) for name, report in kpis.REPORTS.items()})
 
 
-def publish_panels(exports: str, selection: Selection, store: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish every figure of the dashboard for one selection, from a folder of CSV exports.
+def dashboard_exports(spark: SparkSession, warehouse_dir: str, settings: Settings = DEFAULTS) -> Star:
+    """The five marts and three dimensions of the dashboard from a warehouse's CSV exports, refused if damaged."""
+    tables = [WAREHOUSE[name] for name in dashboard.TABLES]
+    return open_exports(spark, TableStore(spark, warehouse_dir).export_folder(), tables, settings)
 
-    A damaged export or an ambiguous mart fails the refresh and leaves the earlier figures in place.
-    """
-    star = open_exports(store.spark, exports, dashboard.TABLES, settings)
+
+def publish_panels(star: Star, selection: Selection, store: TableStore) -> DataFrame:
+    """Publish every figure of the dashboard for one selection. If that fails, the earlier figures stay."""
     return store.write("dashboard_panels", Dashboard(star, selection).panels())
 
 
@@ -63,8 +66,11 @@ def dashboard_refresh(
 ) -> DataFrame:
     """The dashboard's figures from the warehouse's CSV exports, which without a warehouse are first made."""
     if warehouse_dir:
-        exports = TableStore(spark, warehouse_dir).export_folder()
+        star = dashboard_exports(spark, warehouse_dir, settings)
     else:
-        exports = scratch_folder(spark, "exports").path
-        export_tables(stored_star(spark, source_dir, None, settings, ["mart_sales_daily"]), exports, dashboard.TABLES)
-    return publish_panels(exports, selection, TableStore(spark, output_dir), settings)
+        # Of the dimensions, the dashboard needs only the keys and names.
+        tables = [MARTS.get(name) or DIMENSIONS[name].only(DIMENSIONS[name].id, "name") for name in dashboard.TABLES]
+        folder = scratch_folder(spark, "exports").path
+        export_tables(stored_star(spark, source_dir, None, settings, ["mart_sales_daily"]), folder, tables)
+        star = open_exports(spark, folder, tables, settings)
+    return publish_panels(star, selection, TableStore(spark, output_dir))

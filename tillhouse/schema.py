@@ -56,6 +56,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
 
+    def only(self, *columns: str) -> Table:
+        """The same table cut down to some of its columns, which must begin with its key."""
+        kept = {name: self.columns[name] for name in columns}
+        return Table(self.name, kept, self.key_length, tuple(name for name in self.required if name in kept))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, in the declared order and types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
