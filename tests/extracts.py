@@ -57,7 +57,8 @@ def write(tables: Tables, folder: Path, file_name: str = "part-0") -> str:
     for name, table in SOURCES.items():
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(dict(table.columns), tables.get(name, [])), target / f"{file_name}.parquet")
+        pq.write_table(_arrow(dict(table.columns), tables.get(name, [])), target / ".arriving")
+        (target / ".arriving").rename(target / f"{file_name}.parquet")
     return str(folder)
 
 

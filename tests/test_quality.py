@@ -7,6 +7,7 @@ from tests.comparison import run_sql
 from tillhouse import plain_sql
 from tillhouse.plans import validate
 from tillhouse.quality.checks import CHECKS
+from tillhouse.schema import SOURCES
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import TableStore
 
@@ -31,6 +32,14 @@ def test_the_report_counts_every_rule_and_gives_real_examples(spark, awkward_dir
             assert set(examples) <= offenders and len(set(examples)) == min(5, len(offenders))
 
 
+def test_a_check_runs_on_frames_from_elsewhere(spark):
+    orders = extracts.frame(spark, [(1, 7, 1, None, "2024-02-05 11:00:00")], **SOURCES["sales_order"].columns)
+    visits = [("1", "7", "2024-02-05 11:00:01")]
+    sessions = extracts.frame(spark, visits, **dict.fromkeys(SOURCES["web_session"].columns, "string"))
+    extract = Extract.from_frames(spark, {"sales_order": orders, "web_session": sessions})
+    assert [row.order_id for row in CHECKS["dq_order_within_session"].run(extract).collect()] == [1]
+
+
 def test_repeated_catalog_ids_are_found(spark, tmp_path):
     tables = {name: rows + rows[:1] * (name in CATALOGS) for name, rows in extracts.clean().items()}
     found = CHECKS["dq_unique_keys"].run(Extract.open(spark, extracts.write(tables, tmp_path)))

@@ -11,8 +11,8 @@ from tests import extracts
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import stopped_at_publication
 from tests.sessions import configured
-from tillhouse import TableStore, plain_sql
-from tillhouse.streaming import jobs, settlement
+from tillhouse import Extract, TableStore, plain_sql
+from tillhouse.streaming import jobs, settlement, totals
 from tillhouse.streaming.runner import Pace, StreamConflict, read_stream
 from tillhouse.warehouse.jobs import fact_nps_response
 
@@ -65,6 +65,22 @@ def test_the_result_does_not_depend_on_the_batch_size(spark, tmp_path):
     assert_matches_sql(result, plain_sql.statement("stream_active_users_daily"), source)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    first, second = deliveries(2)
+    source, store, pace = extracts.write(first, tmp_path), TableStore(spark), Pace(interval="100 milliseconds")
+    orders = read_stream(spark, source, "sales_order", pace)
+    query = totals.start_sales_daily(orders, Extract.open(spark, source), store, pace)
+    try:
+        query.processAllAvailable()
+        extracts.write(second, tmp_path, "part-1")
+        # The first wait may end with a trigger that had listed the folder before the files were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(store.read(totals.SALES), plain_sql.statement("stream_sales_daily"), source)
+
+
 def test_payments_meet_their_order_across_parts_whichever_comes_first(spark, tmp_path):
     def order(order_id):
         return {"order_id": order_id, "order_date": "2024-03-09 23:59:59", "total_amount": "10"}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.common import has_text
 from tillhouse.functions.dates import in_period, wall_clock
 from tillhouse.functions.measures import HIGHEST_DETRACTOR, is_valid_score
-from tillhouse.models.training import predict_probability
+from tillhouse.models.training import predict_mean
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import materialize
 
@@ -43,5 +43,6 @@ def detractor_probability(extract: Extract, first_scored_day: date) -> DataFrame
     hashed = hasher.transform(pairs.withColumn("terms", F.concat("words", "pairs")))
 
     examples = hashed.where("NOT is_scored").selectExpr("features", "double(detractor) AS label")
-    scored = predict_probability(NaiveBayes(smoothing=0.1), examples, hashed.where("is_scored"), "chance")
-    return scored.selectExpr("nps_id", "detractor", "chance AS probability")
+    cases = hashed.where("is_scored")
+    scored = predict_mean(NaiveBayes(smoothing=0.1), examples, cases, "probability", without_examples=0.5)
+    return scored.select("nps_id", "detractor", "probability")

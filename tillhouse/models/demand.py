@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.commercial_calendar import during
 from tillhouse.functions.measures import channel_code
-from tillhouse.models.training import feature_vector, predict_amount
+from tillhouse.models.training import feature_vector, predict_mean
 from tillhouse.settings import DateRange, Event, Settings
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.facts import sold_orders
@@ -41,7 +41,7 @@ def forecast_orders(star: Star, first_forecast_day: date) -> DataFrame:
     is_past = f"day < DATE '{first_forecast_day}'"
     history = series.where(is_past).withColumn("label", F.col("actual_orders").cast("double"))
     poisson = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-2)
-    return predict_amount(poisson, history, series.where(f"NOT {is_past}"), "forecast_orders").drop("features")
+    return predict_mean(poisson, history, series.where(f"NOT {is_past}"), "forecast_orders").drop("features")
 
 
 def _features(settings: Settings, origin: date) -> list[Column]:

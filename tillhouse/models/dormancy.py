@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_between, wall_clock
-from tillhouse.models.training import feature_vector, predict_probability
+from tillhouse.models.training import feature_vector, predict_mean
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import materialize
 
@@ -46,7 +46,9 @@ def dormancy_risk(extract: Extract, scored_at: datetime, horizon: timedelta) ->
 
     examples = buyers.where("NOT is_scored").selectExpr("features", "double(dormant) AS label")
     cases = buyers.where("is_scored").join(extract.distinct("customer_account"), "customer_id", "semi")
-    scored = predict_probability(LogisticRegression(regParam=1e-3, tol=1e-4), examples, cases, "risk")
+    # With so few features, this solver fits a logistic regression in a handful of passes.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+    scored = predict_mean(logistic, examples, cases, "risk", without_examples=0.5)
     return scored.select("customer_id", "dormant", "risk")
 
 

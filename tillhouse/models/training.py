@@ -14,25 +14,17 @@ def feature_vector(values: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*(value.cast("double") for value in values)))
 
 
-def predict_probability(classifier: Estimator, examples: DataFrame, cases: DataFrame, name: str) -> DataFrame:
-    """Fit on the `features` and 0/1 `label` of the examples, and add the probability of label 1 to the cases.
+def predict_mean(
+    estimator: Estimator, examples: DataFrame, cases: DataFrame, name: str, without_examples: float = 0.0
+) -> DataFrame:
+    """Fit on the examples' `features` and `label`, and add the expected label, never negative, to the cases.
 
-    Examples that don't show both labels teach nothing but a base rate, which is then used, smoothed.
-    """
-    total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positive in (0, total):
-        return cases.withColumn(name, F.lit((positive + 1) / (total + 2)))
-    scored = classifier.fit(examples).transform(cases)
-    return scored.select(*cases.columns, vector_to_array("probability")[1].alias(name))
-
-
-def predict_amount(regressor: Estimator, examples: DataFrame, cases: DataFrame, name: str) -> DataFrame:
-    """Fit on the `features` and `label` of the examples, and add an estimate, never negative, to the cases.
-
-    If the label doesn't vary there is nothing to fit: its value, or 0 without examples, is the estimate.
+    For a label of 0 or 1, that is the probability of 1. If the label doesn't vary there is nothing to fit,
+    and its one value is the estimate.
     """
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return cases.withColumn(name, F.lit(float(lowest or 0)))
-    scored = regressor.fit(examples).transform(cases)
-    return scored.select(*cases.columns, F.greatest("prediction", F.lit(0.0)).alias(name))
+        return cases.withColumn(name, F.lit(without_examples if lowest is None else lowest))
+    scored = estimator.fit(examples).transform(cases)
+    mean = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*cases.columns, F.greatest(mean, F.lit(0.0)).alias(name))

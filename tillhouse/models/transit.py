@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_period, time_between, wall_clock
-from tillhouse.models.training import predict_amount
+from tillhouse.models.training import predict_mean
 from tillhouse.operators.lookup import lookup
 from tillhouse.rules.delivery import transit_days, with_delivery_window
 from tillhouse.rules.orders import with_destination
@@ -59,5 +59,5 @@ def predict_transit_hours(extract: Extract, first_scored_day: date) -> DataFrame
     parcels = hasher.transform(materialize(parcels, "parcel-features"))
 
     ridge = LinearRegression(solver="normal", regParam=0.1)
-    scored = predict_amount(ridge, parcels.where("is_example"), parcels.where("is_scored"), "predicted_hours")
+    scored = predict_mean(ridge, parcels.where("is_example"), parcels.where("is_scored"), "predicted_hours")
     return scored.selectExpr("shipment_id", "label AS actual_hours", "predicted_hours")

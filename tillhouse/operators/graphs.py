@@ -44,20 +44,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = table.save(pairs.distinct())
     while not _only_stars(links):
-        links = table.save(_small_star(table.save(_large_star(links))))
+        links = table.save(_small_star(_large_star(links), profile=links))
     return links.selectExpr("high AS node", "low AS component")
 
 
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    smallest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    moved = lookup(links, smallest.withColumnRenamed("node", "low"), "low")
+    moved = lookup(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), "low")
     return moved.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, profile: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    moved = lookup(links, links.groupBy("high").agg(F.min("low").alias("lowest")), "high", "inner")
+    moved = lookup(links, _lowest_neighbours(links), "high", "inner", profile=profile)
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

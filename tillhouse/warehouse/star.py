@@ -7,7 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
+from tillhouse.schema import DIMENSIONS, MARTS, WAREHOUSE
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import NotPublished, Snapshot, TableStore
@@ -61,7 +61,7 @@ class Star:
     @property
     def extract(self) -> Extract:
         if self._extract is None:
-            raise NotPublished("the warehouse lacks a table, and there is no source to derive it from")
+            raise NotPublished("this needs the source extract as well as the warehouse")
         return self._extract
 
     def read(self, name: str, *columns: str) -> DataFrame:
@@ -69,11 +69,11 @@ class Star:
         columns = columns or tuple(WAREHOUSE[name].columns)
         if name in self.stored:
             return self.stored[name].select(*columns)
-        if name in DIMENSIONS:
-            return dimensions.derive(self, name, columns)
-        if name in FACTS:
-            return facts.loaded(self, name, columns)
-        return marts.BUILDERS[name](self).select(*columns)
+        if name in MARTS:
+            return marts.BUILDERS[name](self).select(*columns)
+        if self._extract is None:
+            raise NotPublished(f"the warehouse has no table {name}")
+        return dimensions.derive(self, name, columns) if name in DIMENSIONS else facts.loaded(self, name, columns)
 
     def members(self, dimension: str) -> DataFrame:
         """A dimension's source rows with their surrogate keys, which are worked out once per star."""
