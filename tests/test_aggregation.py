@@ -87,5 +87,5 @@ def test_every_kind_of_constraint_is_counted_and_named(spark):
         ("colour", "value"): 1,
         ("id", "unique"): 1,
         ("code", "unique"): 1,
-        ("owner", "reference"): 2,
+        ("owner", "foreign_key"): 2,
     }

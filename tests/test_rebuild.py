@@ -12,8 +12,10 @@ from tillhouse.reconciliation import controls, stored
 from tillhouse.reconciliation.summary import CONTROLS
 from tillhouse.reporting import kpis
 from tillhouse.schema import FACTS, MARTS, WAREHOUSE
+from tillhouse.settings import Settings
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import TableStore
+from tillhouse.warehouse import jobs
 from tillhouse.warehouse.exports import open_exports
 from tillhouse.warehouse.facts import FACT_SOURCES, rejects_table
 from tillhouse.warehouse.star import Star
@@ -80,6 +82,16 @@ def test_exports_hold_the_stored_rows(spark, built):
     assert all(built.snapshot().notes[rebuild.EXPORT_BYTES][name] > 0 for name in WAREHOUSE)
 
 
+@pytest.mark.parametrize("job, day", [(jobs.fact_order, "date_key"), (jobs.fact_shipment, "shipped_date_key")])
+def test_a_fact_stored_by_month_has_the_same_rows_in_files_of_one_month(spark, awkward_dir, job, day):
+    store, name = TableStore(spark), job.__name__
+    fact = job(spark, awkward_dir, store.folder, Settings(store_facts_by_month=True))
+    assert_matches_sql(fact, plain_sql.statement(name), awkward_dir)
+    may = store.snapshot().read(name, [202405]).where(f"{day} IS NOT NULL").collect()
+    assert may and not store.read(rejects_table(name)).isEmpty()
+    assert_same_rows(may, fact.where(F.col(day).between(20240501, 20240531)).collect())
+
+
 def test_a_strict_rebuild_refuses_before_it_writes(spark, awkward_dir, tmp_path):
     with pytest.raises(ConstraintError, match=r"fact_order_item\.quantity"):
         rebuild.warehouse_rebuild(spark, awkward_dir, str(tmp_path), strict=True)

@@ -4,7 +4,8 @@ WITH campaigns AS (
                  ('black_friday_2024', '2024-11-29'), ('hot_sale_2025', '2025-05-12')) AS c(campaign, start)
 ),
 matched AS (
-    SELECT campaign, c.channel, day - start BETWEEN 0 AND 2 AS during, day - start BETWEEN -14 AND -12 AS baseline, total_amount,
+    SELECT campaign, c.channel, day - start BETWEEN 0 AND 2 AS during, day - start BETWEEN -14 AND -12 AS baseline,
+           total_amount,
            (SELECT sum(discount_amount) FROM all_lines l WHERE l.order_id = o.order_id) AS discount
     FROM campaigns c LEFT JOIN valid_orders o ON o.channel = c.channel AND day BETWEEN start - 14 AND start + 2
 )

@@ -6,5 +6,6 @@ WITH credited AS (
     WHERE channel_id = 1
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY started_at DESC, session_id DESC) = 1
 )
-SELECT month, session_id IS NOT NULL AS matched, source, count(*) AS orders, coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS sales
+SELECT month, session_id IS NOT NULL AS matched, source, count(*) AS orders,
+       coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS sales
 FROM credited GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT * FROM (SELECT customer_id, unnest([billing_address_id, shipping_address_id]) AS address_id FROM sales_order)
+    SELECT DISTINCT * FROM (SELECT customer_id, unnest([billing_address_id, shipping_address_id])
+           AS address_id FROM sales_order)
     ANTI JOIN store USING (address_id)
 ),
 links AS (SELECT DISTINCT a.customer_id, b.customer_id AS other FROM uses a JOIN uses b USING (address_id)),

@@ -61,9 +61,8 @@ STREAMS = _jobs_of(streaming_jobs)
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    settings = Settings.from_toml(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
     try:
-        return args.command(SparkSession.getActiveSession() or create_session(), args, settings) or 0
+        return args.command(SparkSession.getActiveSession() or create_session(), args, args.settings) or 0
     except _REFUSALS as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
@@ -188,6 +187,13 @@ def _show_stored(args: Arguments, store: TableStore, names: Iterable[str]) -> No
             _show(args, name, snapshot.read(name))
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.from_toml(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -201,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(folder, help="a folder on any file system that Spark can reach")
         if may_keep:
             sub.add_argument("--output", help="the folder in which to publish the results; by default they aren't kept")
-        sub.add_argument("--settings", type=Path, help="a TOML file that overrides the business settings")
+        sub.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="a TOML file of business settings")
         sub.add_argument("--rows", type=int, default=30, help="how many rows of a result to print")
         return sub
 

@@ -13,11 +13,17 @@ calendar AS (
     SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS day, strftime(d, '%Y-%m') AS month
     FROM generate_series(DATE '2024-01-01', DATE '2025-09-30', INTERVAL 1 DAY) AS days(d)
 ),
-channels AS (SELECT * FROM (VALUES (1, 1::BIGINT, 'ONLINE'), (2, 2::BIGINT, 'OFFLINE')) AS c(channel_id, channel_key, channel)),
+channels AS (
+    SELECT * FROM (VALUES (1, 1::BIGINT, 'ONLINE'), (2, 2::BIGINT, 'OFFLINE')) AS c(channel_id, channel_key, channel)
+),
 customer_keys AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key FROM customers),
-product_keys AS (SELECT product_id, name AS product, row_number() OVER (ORDER BY product_id) AS product_key FROM product),
+product_keys AS (
+    SELECT product_id, name AS product, row_number() OVER (ORDER BY product_id) AS product_key FROM product
+),
 store_keys AS (SELECT store_id, row_number() OVER (ORDER BY store_id) AS store_key FROM store),
-province_keys AS (SELECT province_id, name AS province, row_number() OVER (ORDER BY province_id) AS province_key FROM province),
+province_keys AS (
+    SELECT province_id, name AS province, row_number() OVER (ORDER BY province_id) AS province_key FROM province
+),
 
 loaded_orders AS (
     SELECT o.*, d.date_key, d.day, d.month, ch.channel_key, ch.channel, c.customer_key, s.store_key,
@@ -55,15 +61,20 @@ loaded_responses AS (
     WHERE r.score BETWEEN 0 AND 10
 ),
 
-first_payments AS (SELECT * FROM all_payments QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY payment_id) = 1),
-first_shipments AS (SELECT * FROM all_shipments QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY shipment_id) = 1),
+first_payments AS (
+    SELECT * FROM all_payments QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY payment_id) = 1
+),
+first_shipments AS (
+    SELECT * FROM all_shipments QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY shipment_id) = 1
+),
 order_timelines AS (
     SELECT o.*,
            (SELECT min(paid_at) FROM payment p WHERE p.order_id = o.order_id) AS paid_at,
            (SELECT min(shipped_at) FROM shipment s WHERE s.order_id = o.order_id) AS shipped_at,
            (SELECT min(delivered_at) FROM shipment s WHERE s.order_id = o.order_id) AS delivered_at,
            EXISTS (SELECT 1 FROM shipment s WHERE s.order_id = o.order_id) AS ships,
-           EXISTS (SELECT 1 FROM store s WHERE s.store_id = o.store_id AND s.address_id = o.shipping_address_id) AS counter_sale
+           EXISTS (SELECT 1 FROM store s WHERE s.store_id = o.store_id AND s.address_id = o.shipping_address_id)
+               AS counter_sale
     FROM all_orders o
 ),
 tariffs AS (
@@ -71,5 +82,6 @@ tariffs AS (
     FROM addresses WHERE province_id IS NOT NULL
 ),
 holidays AS (
-    SELECT CAST(unnest(['2024-01-01', '2024-05-01', '2024-12-25', '2025-01-01', '2025-05-01', '2025-12-25']) AS DATE) AS day
+    SELECT CAST(unnest(['2024-01-01', '2024-05-01', '2024-12-25', '2025-01-01', '2025-05-01', '2025-12-25']) AS DATE)
+           AS day
 )

@@ -54,8 +54,8 @@ def count_breaches(rows: DataFrame, table: Table, parents: Mapping[str, DataFram
     """One row per breached constraint: table_name, column_name, breaches, kind.
 
     Kinds are value (rows with a missing or forbidden value), unique (values that occur more than once) and
-    reference (rows whose key is in no parent row; null passes). `parents` holds the keys of the referenced
-    tables, one column each, by table name; other references are not checked.
+    foreign_key (rows whose key is in no parent row; null passes). `parents` holds the keys of the parent
+    tables, one column each, by table name; other foreign keys are not checked.
     """
     found = [count_failures(rows, table, row_conditions(table)).withColumn("kind", F.lit("value"))]
     for values in (rows.select(*table.key), *(rows.select(name).dropna() for name in table.unique)):
@@ -65,7 +65,7 @@ def count_breaches(rows: DataFrame, table: Table, parents: Mapping[str, DataFram
         if parent in (parents or {}):
             used = rows.where(F.col(name).isNotNull()).groupBy(name).count()
             dangling = used.join(parents[parent].toDF(name), name, "anti")
-            found.append(_tally(dangling, F.sum("count"), table, name, "reference"))
+            found.append(_tally(dangling, F.sum("count"), table, name, "foreign_key"))
     return stack(found)
 
 

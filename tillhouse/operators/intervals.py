@@ -60,7 +60,8 @@ def best_covering(
         # No interval is filed on level 0, so the visit to it just keeps an uncovered point in the result.
         .where("_level = 0 OR getbit(_in_use, _level) = 1")
     )
-    swept = _sweep(_in_halves(visits.drop("_in_use")), [key, "_level", "_half"])
+    # Sorting is fastest when the first column tells most rows apart, which a hot key doesn't.
+    swept = _sweep(_in_halves(visits.drop("_in_use")), ["_half", "_level", key])
     answers = swept.where("_level = 0 OR _best IS NOT NULL").groupBy(*points.columns, "_slice")
     return answers.agg(F.max("_best").alias(name)).drop("_slice")
 

@@ -8,7 +8,9 @@ WITH figures AS (
     FROM loaded_responses
 )
 SELECT orders, sales,
-       ((sign(sales) * (((200 * abs(sales))::HUGEINT + orders) // nullif(2 * orders, 0)))::DECIMAL(22, 0) * 0.01)::DECIMAL(22, 2) AS avg_ticket,
+       ((sign(sales) * (((200 * abs(sales))::HUGEINT + orders) // nullif(2 * orders, 0)))::DECIMAL(22, 0)
+           * 0.01)::DECIMAL(22, 2) AS avg_ticket,
        identified, anonymous, identified + anonymous AS active_users, responses, promoters, detractors,
-       sign(promoters - detractors) * ((20000 * abs(promoters - detractors) + responses) // nullif(2 * responses, 0)) / 100 AS nps
+       sign(promoters - detractors)
+           * ((20000 * abs(promoters - detractors) + responses) // nullif(2 * responses, 0)) / 100 AS nps
 FROM figures

@@ -1,8 +1,10 @@
 WITH counts AS (
     SELECT 'recon_missing_province' AS control, sum(without_province) AS found FROM {{recon_missing_province}}
-    UNION ALL SELECT 'recon_control_totals', count(*) FROM {{recon_control_totals}} WHERE src_amount IS DISTINCT FROM wh_amount
+    UNION ALL SELECT 'recon_control_totals', count(*)
+              FROM {{recon_control_totals}} WHERE src_amount IS DISTINCT FROM wh_amount
     UNION ALL SELECT 'recon_key_coverage', sum(missing_in_wh + missing_in_src) FROM {{recon_key_coverage}}
-    UNION ALL SELECT 'recon_amount_identities', inconsistent_orders + inconsistent_lines + orders_without_lines + orders_off_lines
+    UNION ALL SELECT 'recon_amount_identities',
+              inconsistent_orders + inconsistent_lines + orders_without_lines + orders_off_lines
               FROM {{recon_amount_identities}}
     UNION ALL SELECT 'recon_lost_keys', sum(lost) FROM {{recon_lost_keys}}
     UNION ALL SELECT 'recon_kpis', count(*) FROM {{recon_kpis}} WHERE src_value IS DISTINCT FROM wh_value

@@ -1,6 +1,7 @@
 SELECT *
 FROM (
-    SELECT 'order_after_signup' AS rule, order_id AS row_id, 'customer_id' AS column_name, order_date AS used_at, created_at
+    SELECT 'order_after_signup' AS rule, order_id AS row_id, 'customer_id' AS column_name, order_date AS used_at,
+           created_at
     FROM all_orders JOIN customers USING (customer_id)
     UNION ALL SELECT 'address_before_order', order_id, 'billing_address_id', order_date, created_at
               FROM all_orders JOIN addresses ON address_id = billing_address_id

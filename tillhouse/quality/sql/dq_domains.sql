@@ -3,8 +3,10 @@ FROM customers WHERE (status IN ('A', 'I')) IS NOT TRUE
 UNION ALL SELECT 'domain:product.status', product_id, status FROM product WHERE (status IN ('A', 'I')) IS NOT TRUE
 UNION ALL SELECT 'domain:sales_order.status', order_id, status FROM all_orders
           WHERE (status IN ('CREATED', 'PAID', 'CANCELLED', 'FULFILLED', 'REFUNDED')) IS NOT TRUE
-UNION ALL SELECT 'domain:sales_order.currency_code', order_id, currency_code FROM all_orders WHERE currency_code IS DISTINCT FROM 'ARS'
-UNION ALL SELECT 'domain:address.country_code', address_id, country_code FROM addresses WHERE country_code IS DISTINCT FROM 'AR'
+UNION ALL SELECT 'domain:sales_order.currency_code', order_id, currency_code
+          FROM all_orders WHERE currency_code IS DISTINCT FROM 'ARS'
+UNION ALL SELECT 'domain:address.country_code', address_id, country_code
+          FROM addresses WHERE country_code IS DISTINCT FROM 'AR'
 UNION ALL SELECT 'domain:payment.method', payment_id, method FROM all_payments
           WHERE (method IN ('CASH', 'CARD', 'TRANSFER', 'GATEWAY')) IS NOT TRUE
 UNION ALL SELECT 'domain:payment.status', payment_id, status FROM all_payments

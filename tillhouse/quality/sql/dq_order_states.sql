@@ -1,7 +1,10 @@
-SELECT 'state_combination' AS rule, o.order_id, o.status AS order_status, p.status AS payment_status, s.status AS shipment_status
-FROM all_orders o JOIN first_payments p ON p.order_id = o.order_id LEFT JOIN first_shipments s ON s.order_id = o.order_id
+SELECT 'state_combination' AS rule, o.order_id, o.status AS order_status, p.status AS payment_status,
+       s.status AS shipment_status
+FROM all_orders o JOIN first_payments p ON p.order_id = o.order_id LEFT JOIN first_shipments s
+    ON s.order_id = o.order_id
 WHERE CASE WHEN s.shipment_id IS NULL
-           THEN o.status || '/' || p.status IN ('CREATED/PENDING', 'CANCELLED/FAILED', 'FULFILLED/PAID', 'REFUNDED/REFUNDED')
+           THEN o.status || '/' || p.status
+               IN ('CREATED/PENDING', 'CANCELLED/FAILED', 'FULFILLED/PAID', 'REFUNDED/REFUNDED')
            ELSE o.status || '/' || p.status || '/' || s.status IN (
                'CANCELLED/REFUNDED/CANCELLED', 'PAID/PAID/READY', 'PAID/PAID/SHIPPED', 'FULFILLED/PAID/DELIVERED',
                'REFUNDED/REFUNDED/DELIVERED')

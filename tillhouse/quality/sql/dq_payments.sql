@@ -8,4 +8,5 @@ UNION ALL SELECT 'payment_method', payment_id FROM paired
           WHERE (channel_id = 1 AND (method IN ('CARD', 'GATEWAY')) IS NOT TRUE)
              OR (channel_id = 2 AND (method IN ('CASH', 'CARD', 'TRANSFER')) IS NOT TRUE)
 UNION ALL SELECT 'paid_after_order', payment_id FROM paired WHERE paid_at < order_date
-UNION ALL SELECT 'store_payment_delay', payment_id FROM paired WHERE channel_id = 2 AND paid_at > order_date + INTERVAL 300 SECOND
+UNION ALL SELECT 'store_payment_delay', payment_id
+          FROM paired WHERE channel_id = 2 AND paid_at > order_date + INTERVAL 300 SECOND

@@ -1,5 +1,6 @@
 WITH due AS (
-    SELECT customer_id, channel_id, min(if(shipment_id IS NULL, order_date::DATE + 1, delivered_at::DATE + 7)) AS earliest_due
+    SELECT customer_id, channel_id,
+           min(if(shipment_id IS NULL, order_date::DATE + 1, delivered_at::DATE + 7)) AS earliest_due
     FROM all_orders o LEFT JOIN first_shipments USING (order_id)
     WHERE o.status IN ('FULFILLED', 'REFUNDED') GROUP BY ALL
 )

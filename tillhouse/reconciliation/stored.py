@@ -15,7 +15,7 @@ from tillhouse.session import concurrently
 from tillhouse.warehouse import marts
 from tillhouse.warehouse.star import Star
 
-_BREACHES = {"value": "bad_values", "unique": "repeated_keys", "reference": "dangling_keys"}
+_BREACHES = {"value": "bad_values", "unique": "repeated_keys", "foreign_key": "dangling_keys"}
 
 
 def integrity(star: Star) -> DataFrame:

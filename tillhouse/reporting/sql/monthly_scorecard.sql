@@ -6,7 +6,8 @@ users AS (
     FROM all_sessions GROUP BY ALL
 ),
 scores AS (
-    SELECT strftime(responded_at, '%Y-%m') AS month, avg(CASE WHEN score > 8 THEN 100 WHEN score < 7 THEN -100 ELSE 0 END) AS nps
+    SELECT strftime(responded_at, '%Y-%m') AS month,
+           avg(CASE WHEN score > 8 THEN 100 WHEN score < 7 THEN -100 ELSE 0 END) AS nps
     FROM all_responses WHERE score IS NOT NULL GROUP BY ALL
 ),
 best AS (

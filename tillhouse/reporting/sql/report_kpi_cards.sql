@@ -1,6 +1,9 @@
-WITH by_channel AS (SELECT period, active_users, unnest([1, 2, NULL]::BIGINT[]) AS channel_key FROM {{mart_users_periods}}),
+WITH by_channel AS (
+    SELECT period, active_users, unnest([1, 2, NULL]::BIGINT[]) AS channel_key FROM {{mart_users_periods}}
+),
 selections AS (
-    SELECT *, unnest(list_append((SELECT coalesce(list(province_key), []) FROM province_keys), NULL)) AS province_key FROM by_channel
+    SELECT *, unnest(list_append((SELECT coalesce(list(province_key), []) FROM province_keys), NULL)) AS province_key
+    FROM by_channel
 ),
 named AS (
     SELECT s.*, coalesce(channel, 'Todos los canales') AS channel,

@@ -12,7 +12,10 @@ lines AS (
     FROM all_lines JOIN product USING (product_id) JOIN terms USING (order_id)
     WHERE quantity > 0 AND list_price IS NOT NULL
 ),
-baskets AS (SELECT order_id, sum(off)::DECIMAL(22, 2) AS discount, sum(gross - off)::DECIMAL(22, 2) AS subtotal FROM lines GROUP BY ALL)
+baskets AS (
+    SELECT order_id, sum(off)::DECIMAL(22, 2) AS discount, sum(gross - off)::DECIMAL(22, 2) AS subtotal
+    FROM lines GROUP BY ALL
+)
 SELECT order_id, discount, subtotal, round(subtotal * 0.21, 2)::DECIMAL(22, 2) AS tax_amount,
        if(subtotal >= 45000 OR counter_sale OR hot_sale OR cyber_monday, 0, tariff)::DECIMAL(12, 2) AS shipping_fee,
        (subtotal + tax_amount + shipping_fee)::DECIMAL(22, 2) AS total_amount

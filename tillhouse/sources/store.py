@@ -80,16 +80,22 @@ class Commit(Snapshot):
 
     def append(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
         """Add rows to a table without reading or rewriting it."""
-        parts = self._parts(name)
-        added = {value: parts.get(value, []) + paths for value, paths in self._save(name, rows, part).items()}
-        self._record(name, rows, parts | added)
-
-    def route(self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]], append: bool = False) -> None:
-        """Fill several tables in one pass: each row goes to the table that `target` names."""
-        saved = self._save(next(iter(tables)), rows, target)
+        self._record(name, rows, self._extended(name, self._save(name, rows, part)))
+
+    def route(
+        self,
+        rows: DataFrame,
+        target: Column,
+        tables: Mapping[str, Sequence[str]],
+        part: Column | None = None,
+        append: bool = False,
+    ) -> None:
+        """Fill several tables, given with their columns, in one pass: each row goes to the one that `target` names."""
+        place = F.concat_ws(".", target, F.coalesce(F.lit(part).cast("string"), F.lit(_WHOLE)))
+        saved = self._save(next(iter(tables)), rows, place)
         for name, columns in tables.items():
-            earlier = self._parts(name).get(_WHOLE, []) if append else []
-            self._record(name, rows.select(*columns), {_WHOLE: earlier + saved.get(name, [])})
+            own = {at.removeprefix(f"{name}."): paths for at, paths in saved.items() if at.startswith(f"{name}.")}
+            self._record(name, rows.select(*columns), self._extended(name, own) if append else own)
 
     def new_export_folder(self) -> str:
         """An unused folder for the CSV files that belong to this snapshot."""
@@ -102,6 +108,10 @@ class Commit(Snapshot):
     def _parts(self, name: str) -> dict[str, list[str]]:
         return self.tables[name]["parts"] if name in self else {}
 
+    def _extended(self, name: str, added: dict[str, list[str]]) -> dict[str, list[str]]:
+        parts = self._parts(name)
+        return parts | {value: parts.get(value, []) + paths for value, paths in added.items()}
+
     def _record(self, name: str, rows: DataFrame, parts: dict[str, list[str]]) -> None:
         self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
 

@@ -11,7 +11,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_key, in_period
+from tillhouse.functions.dates import calendar_key, in_period, key_month
 from tillhouse.functions.measures import channel_key, is_sold, known_channel
 from tillhouse.operators.constraints import count_failures, first_breach, row_conditions
 from tillhouse.operators.counting import count_ids
@@ -105,12 +105,16 @@ def load(star: Star, fact: str, commit: Commit, append: bool = False) -> None:
         reason = F.when(F.col("channel_key").isNull(), "order_not_loaded").otherwise(reason)
     is_rejected = F.col("reason").isNotNull()
     source_row = F.when(is_rejected, F.struct(*SOURCES[source.table].columns))
-    commit.route(
-        rows.withColumn("reason", reason).select(*table.columns, "reason", source_row.alias("source_row")),
-        F.when(is_rejected, rejects_table(fact)).otherwise(fact),
-        {fact: list(table.columns), rejects_table(fact): [table.id, "reason", "source_row"]},
-        append,
-    )
+    rows = rows.withColumn("reason", reason).select(*table.columns, "reason", source_row.alias("source_row"))
+
+    month = None
+    if star.settings.store_facts_by_month:
+        day = next(key for key, parent in table.references.items() if parent == "dim_date")
+        month = F.when(~is_rejected, key_month(day))
+        # Otherwise every task would write a small file for every month. The id cuts a busy day into many ranges.
+        rows = rows.repartitionByRange(day, table.id)
+    tables = {fact: list(table.columns), rejects_table(fact): [table.id, "reason", "source_row"]}
+    commit.route(rows, F.when(is_rejected, rejects_table(fact)).otherwise(fact), tables, month, append)
 
 
 def breaches(star: Star, fact: str) -> DataFrame:
