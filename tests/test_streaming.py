@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import os
 import random
 import shutil
+import time
 from datetime import timedelta
 
 import pytest
@@ -81,6 +83,17 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert_matches_sql(store.read(totals.SALES), plain_sql.statement("stream_sales_daily"), source)
 
 
+def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
+    first, second = deliveries(2)
+    source, store = extracts.write(first, tmp_path), TableStore(spark)
+    jobs.stream_sales_daily(spark, source, store.folder)
+    extracts.write(second, tmp_path, "held-up")
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(tmp_path / "sales_order.parquet" / "held-up.parquet", (a_year_ago, a_year_ago))
+    result = jobs.stream_sales_daily(spark, source, store.folder)
+    assert_matches_sql(result, plain_sql.statement("stream_sales_daily"), source)
+
+
 def test_payments_meet_their_order_across_parts_whichever_comes_first(spark, tmp_path):
     def order(order_id):
         return {"order_id": order_id, "order_date": "2024-03-09 23:59:59", "total_amount": "10"}

@@ -41,6 +41,8 @@ class Pace:
 def read_stream(spark: SparkSession, source_dir: str, table: str, pace: Pace) -> DataFrame:
     """The rows of `<table>.parquet` as its files appear, under the declared schema."""
     reader = spark.readStream.schema(SOURCES[table].ddl).option("maxBytesPerTrigger", pace.max_bytes_per_batch)
+    # By default Spark would pass over a file that is a week older than the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     # As a pattern, the name may be a single file as well as a folder.
     return reader.parquet(f"{source_dir}/{{{table}.parquet}}")
 
