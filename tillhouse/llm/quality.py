@@ -22,7 +22,7 @@ from tillhouse.llm.words import Spellings, Words, bucket, mix
 _CLASSES = (0, 1)
 _HASH_BITS = 18
 _GRAMS = range(3, 5)
-# Every word that repeats the word before it shares this bucket, so stuttering is known in words never seen.
+# A word that repeats the word before it has only this bucket, so stuttering is known in words never seen.
 _REPEATED_WORD = 0
 
 
@@ -41,8 +41,11 @@ class _Features(NamedTuple):
         current = hashes[words.entries]
         previous = np.concatenate([np.zeros(1, np.uint64), current])
         previous[words.offsets] = 0
-        pairs = np.where(previous[:-1] == current, _REPEATED_WORD, bucket(mix(previous[:-1], current), _HASH_BITS))
-        return cls(words, spellings.features(hashes, _GRAMS, _HASH_BITS), pairs)
+        repeats = previous[:-1] == current
+        pairs = np.where(repeats, _REPEATED_WORD, bucket(mix(previous[:-1], current), _HASH_BITS))
+        buckets, offsets = spellings.features(hashes, _GRAMS, _HASH_BITS)
+        with_empty_entry = Ragged(buckets, np.append(offsets, len(buckets)))
+        return cls(words._replace(entries=np.where(repeats, len(hashes), words.entries)), with_empty_entry, pairs)
 
     def means(self, weights: np.ndarray) -> np.ndarray:
         """For a (dimension, bucket) table, each text's mean over all its features; zeros for a text without any."""
@@ -78,8 +81,8 @@ def fit_quality_model(
     max_documents: int = 3000,
     max_bytes: int = 1 << 23,
     dimensions: int = 8,
-    updates: int = 12000,
-    learning_rate: float = 0.3,
+    updates: int = 8000,
+    learning_rate: float = 1.0,
 ) -> QualityModel:
     """Learn from at most `max_documents` whole texts, of `max_bytes` together, that `labels` marks as 0 or 1.
 
