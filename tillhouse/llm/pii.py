@@ -37,7 +37,7 @@ class PiiModel:
 def fit_pii_model(annotated: DataFrame, precision: float = 0.98, max_patterns: int = 50_000) -> PiiModel:
     """Learn from rows of text and spans, an array of the true kind, start and end; null means none.
 
-    Spark counts the right and wrong candidates per distinct feature vector, and at most `max_patterns` of those,
+    Spark counts the right and wrong unconfirmed candidates per feature vector, and at most `max_patterns` vectors,
     chosen by hash, are collected. Three quarters of the texts grow the trees. The others calibrate them, and set
     each kind's threshold as low as still gives `precision`; a kind that never reaches it is left to the rules.
     """
@@ -45,7 +45,7 @@ def fit_pii_model(annotated: DataFrame, precision: float = 0.98, max_patterns: i
         (F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0).alias("held_out"),
         "spans",
         F.explode_outer(let(or_empty("text"), candidates)).alias("candidate"),
-    ).where("candidate IS NOT NULL")
+    ).where("NOT candidate.confirmed")
     is_right = F.expr("exists(spans, s -> (s.kind, s.start, s.end) = (candidate.kind, candidate.start, candidate.end))")
     described = proposed.select(
         "held_out", "candidate.kind", features(F.col("candidate")).alias("features"), is_right.alias("is_right")

@@ -129,7 +129,7 @@ def features(candidate: Column) -> Column:
         value.rlike(r"\(\w+\)|\[\w+\]"),
         value.rlike("^[0-9a-f-]+$"),
         value.rlike("^(?:19|20)[0-9]{2}[ ./-]|[ ./-](?:19|20)[0-9]{2}$"),
-        value.rlike(r"(?i)\W(?:com|org|net|edu|gov|[a-z]{2})$"),
+        value.rlike(r"(?i)\W(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|nl|ch|ca|au|ar|br|mx|ru|cn|jp)$"),
         F.rlike(before, own_cue[candidate["kind"]]),
         before.rlike(_announcing([cue for cues in CUES.values() for cue in cues])),
         before.rlike(_announcing(HARMLESS_CUES)),

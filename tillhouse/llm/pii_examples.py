@@ -52,10 +52,11 @@ _HARMLESS = (
     "# ### ###", "##.###.###", "#.#######", "#.##.###.9###", "3##.###.#.##", "978-#-###-#####-?", "############?",
     "1# 2# 3# 4# 5# 6# 7# 8?", "######################", "+#.###", "+## ###", "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%",
     "~~~~/~~~~~~/20##/~~~~~-~~~~", "~~~~~~_~~~~~~~_v#_~~~~~", "~~~~~ at ~~~~~.~~~~~~", "~~~~ at the dot ~~~~~",
+    "~~~~~ at ~~~ dot ~~", "^~~~ at ~~~~~ dot ~~~",
 )
 _OPENINGS = ("", "Please note ", "and then ", "As we said.\n", "siehe auch ", "voir | ", "era, ", "(", "17 or ")
 _JOINTS = (" ", ": ", " is ", " = ", ' = "', "=", " no. ")
-_ENDINGS = ("", ".", " and so on", ", thanks", '" next', "\nMore", " | y", ")", "!! OK", "*** de")
+_ENDINGS = ("", ".", " and so on", ", thanks", '" next', "\nMore", " | y", ")", "!! OK", "*** de", " 192.0.2.130")
 
 
 def made_up_sentences(spark: SparkSession, count: int) -> DataFrame:
