@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ from tillhouse.llm.expressions import or_empty, with_fields
 cloudpickle.register_pickle_by_value(tillhouse)
 
 SLICE_BYTES = 1 << 21
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Ragged(NamedTuple):
@@ -70,6 +71,15 @@ def text_slices(texts: pa.Array) -> list[slice]:
     return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python one slice at a time.
+
+    A batch is held outside the heap on both sides, and at Spark's 64 MB those buffers outweigh the work itself.
+    """
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, SLICE_BYTES)
+
+
 def readable(text: Column | str) -> Column:
     """The text as Python can take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(or_empty(text))
@@ -83,6 +93,7 @@ def annotate(
     Only those inputs leave the JVM. Texts are never cut, so a task's memory follows `SLICE_BYTES` or the longest
     text, whichever is larger.
     """
+    prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

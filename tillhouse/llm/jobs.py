@@ -65,8 +65,7 @@ def load_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Sen
 
 def tokenized(documents: DataFrame, model: SentencePieceProcessor) -> DataFrame:
     """Each document's ids, their number and digest, and the digest of the text that they decode to."""
-    round_trip = sentence_pieces.decode(sentence_pieces.encode(documents, model).select("doc_id", "ids"), model)
-    return round_trip.select(
+    return sentence_pieces.encode(documents, model, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),

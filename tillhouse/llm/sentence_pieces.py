@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.batches import Ragged, annotate, offsets_of, readable, text_slices
+from tillhouse.llm.batches import Ragged, annotate, offsets_of, prefer_small_batches, readable, text_slices
 from tillhouse.llm.words import binary_array
 from tillhouse.sources.scratch import staged
 
@@ -57,6 +57,7 @@ def chunk_table(
         for batch in batches:
             yield pa.record_batch({"chunk": batch["chunk"], "ids": _segment(model, batch["chunk"])})
 
+    prefer_small_batches(documents.sparkSession)
     partial = documents.select(readable(text).alias("text")).mapInArrow(count, "chunk binary, occurrences long")
     with staged(partial.groupBy("chunk").agg(F.sum("occurrences").alias("occurrences")), "chunks") as counted:
         # Frequencies are graded on a logarithmic scale, so there are at most a few hundred grades to collect.
@@ -68,10 +69,15 @@ def chunk_table(
 
 
 def encode(
-    documents: DataFrame, model: SentencePieceProcessor, text: str = "text", table_bytes: int = TABLE_BYTES
+    documents: DataFrame,
+    model: SentencePieceProcessor,
+    text: str = "text",
+    table_bytes: int = TABLE_BYTES,
+    and_decode: bool = False,
 ) -> DataFrame:
     """Add `ids`, exactly as the model encodes each whole text: no begin or end id, no sampling, none for null.
 
+    `and_decode` also adds the column that `decode` would, in the same Python worker instead of a second one per core.
     A model whose pieces can cross chunks, or that does not mark the first word of a text, is refused.
     """
     _check_splits_at_markers(model)
@@ -90,18 +96,19 @@ def encode(
         segmented = [known_ids.filter(matches.is_valid()), _segment(model, positions.dictionary.take(rare))]
         row_of_entry = np.argsort(np.concatenate([found, rare]))
         joined = Ragged.from_arrow(pa.concat_arrays(segmented)).take(row_of_entry[positions.indices.to_numpy()])
-        return [pa.ListArray.from_arrays(joined.offsets[offsets], joined.values)]
+        ids = pa.ListArray.from_arrays(joined.offsets[offsets], joined.values)
+        return [ids, _decoded(model, ids)] if and_decode else [ids]
 
-    return annotate(documents, text, compute, "ids array<int>")
+    return annotate(documents, text, compute, "ids array<int>, decoded string" if and_decode else "ids array<int>")
 
 
 def decode(rows: DataFrame, model: SentencePieceProcessor, ids: str = "ids") -> DataFrame:
     """Add `decoded`, the model's text for each list of ids; empty for a null list. An unknown id is an error."""
 
     def texts(lists: pa.Array) -> pa.Array:
-        values, offsets = Ragged.from_arrow(lists)
-        return pa.array([model.decode(values[first:stop]) for first, stop in pairwise(offsets)], pa.string())
+        return _decoded(model, lists)
 
+    prefer_small_batches(rows.sparkSession)
     return rows.withColumn("decoded", F.arrow_udf(texts, "string")(F.col(ids).cast("array<int>")))
 
 
@@ -133,3 +140,8 @@ def _segment(model: SentencePieceProcessor, chunks: pa.Array) -> pa.ListArray:
     encoded = model.encode([chunk[len(_MARKER_BYTES) :] for chunk in chunks.to_pylist()], num_threads=1)
     lone_marker = [model.piece_to_id(_MARKER)]
     return pa.array([ids or lone_marker for ids in encoded], _IDS)
+
+
+def _decoded(model: SentencePieceProcessor, lists: pa.ListArray) -> pa.Array:
+    values, offsets = Ragged.from_arrow(lists)
+    return pa.array([model.decode(values[first:stop]) for first, stop in pairwise(offsets)], pa.string())
