@@ -146,3 +146,29 @@ def test_unknown_extracts_become_sql_views(spark, tmp_path):
     assert [row.inferred_type.removesuffix("_ntz") for row in described] == ["bigint", "timestamp", "string"]
     assert spark.sql("SELECT sum(n) FROM raw_gift_cards").first()[0] == 5_000_000_001
     assert sorted(path.name for path in tmp_path.iterdir()) == ["Gift Cards.csv", "readme.txt"]
+
+
+@pytest.mark.parametrize("names", [("a", "b c", "c[1]%"), ("c", "b", "a")])
+def test_each_file_of_a_table_may_have_its_own_line_ends(spark, tmp_path, names):
+    contents = (
+        b'id,text,amount\n1,"a\nb",1\n2,"c\r\nd",2\n',
+        b'\r\nid,text,amount\r\n3,"e\r\nf",3.5\r\n4,"g\nh",4\r\n',
+        b"id,text,amount\r\n5,007,\n",
+    )
+    folder = tmp_path / "mixed.csv"
+    folder.mkdir()
+    for name, content in zip(names, contents):
+        (folder / f"{name}.csv").write_bytes(content)
+    expected = [(1, "a\nb", 1.0), (2, "c\r\nd", 2.0), (3, "e\r\nf", 3.5), (4, "g\nh", 4.0), (5, "007", None)]
+    table = Table("mixed", dict(id="int", text="string", amount="double"))
+    assert_same_rows(csv_files.read_verified(spark, str(folder), table).collect(), expected)
+    assert_same_rows(csv_files.read_source(spark, str(tmp_path), table).collect(), expected)
+    discovered = catalog.register_csv_folder(spark, str(tmp_path))["mixed"]
+    assert dict(discovered.dtypes) == table.columns
+    assert_same_rows(discovered.collect(), expected)
+
+
+def test_discovery_keeps_a_time_that_the_sessions_zone_skips(spark, tmp_path):
+    (tmp_path / "visits.csv").write_text("at\n2024-03-10 02:30:00\n")
+    visits = catalog.register_csv_folder(spark, str(tmp_path))["visits"]
+    assert (visits.dtypes, str(visits.first().at)) == ([("at", TIME)], "2024-03-10 02:30:00")

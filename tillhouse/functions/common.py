@@ -17,6 +17,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark's parser takes it, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def holds(condition: Column) -> Column:
     """The condition with "unknown" read as false, so that it can be negated safely."""
     return F.coalesce(condition, F.lit(False))

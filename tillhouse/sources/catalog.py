@@ -8,8 +8,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.common import constant
+from tillhouse.functions.common import constant, quoted
 from tillhouse.functions.dates import micros
 from tillhouse.operators.frames import stack
 from tillhouse.schema import TEXT, TIME
@@ -17,6 +18,8 @@ from tillhouse.session import concurrently
 from tillhouse.sources import csv_files, files
 from tillhouse.sources.store import TableStore
 
+_WIDER_TYPES = {"bigint": ("int",), "double": ("int", "bigint"), TIME: ("date",)}
+
 
 def view_name(table: str) -> str:
     return "raw_" + re.sub(r"\W", "_", table.lower(), flags=re.ASCII)
@@ -34,14 +37,35 @@ def register_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame
     if clashes:
         raise ValueError(f"several extracts would share the view name {clashes[0]}")
 
+    # Only under this option does Spark infer wall-clock times, which no time zone shifts.
+    inferring = spark.newSession()
+    inferring.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
+
     def register(table: str) -> DataFrame:
-        rows = csv_files.inspected_reader(spark, paths[table], table).csv(paths[table], inferSchema=True)
+        groups = csv_files.inspect_files(spark, paths[table], table)
+        samples = [inferring.read.options(**group.options).csv(group.paths, inferSchema=True) for group in groups]
+        schema = samples[0].schema if len(samples) == 1 else _common_schema(table, samples)
+        rows = stack(spark.read.options(**group.options).schema(schema).csv(group.paths) for group in groups)
         rows.createOrReplaceTempView(view_name(table))
         return spark.table(view_name(table))
 
     return dict(zip(paths, concurrently(spark, register, paths)))
 
 
+def _common_schema(table: str, groups: list[DataFrame]) -> StructType:
+    """Types that fit all groups of a table's files. A group has no say in a column that it leaves empty."""
+    if any(group.columns != groups[0].columns for group in groups):
+        raise csv_files.CsvError(table, "the files have different headers")
+    numbered = [group.toDF(*map(str, range(len(group.columns)))) for group in groups]
+    filled = [group.agg(*map(F.count, group.columns)).first() for group in numbered]
+    columns = []
+    for position, name in enumerate(groups[0].columns):
+        kinds = {group.dtypes[position][1] for group, counts in zip(groups, filled) if counts[position]}
+        fitting = (wider for wider, narrower in _WIDER_TYPES.items() if kinds and kinds <= {wider, *narrower})
+        columns.append(f"{quoted(name)} {min(kinds) if len(kinds) == 1 else next(fitting, TEXT)}")
+    return StructType.fromDDL(", ".join(columns))
+
+
 def register_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Open the tables published in a folder, if any, as temporary views under their own names."""
     snapshot = TableStore(spark, folder).snapshot()

@@ -10,14 +10,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.common import first_match, sum_or_zero
-from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.schema import TEXT, TIME, Table
 from tillhouse.session import concurrently
 from tillhouse.sources import files
@@ -43,6 +45,13 @@ class CsvError(Exception):
         self.table, self.reason = table, reason
 
 
+class FileGroup(NamedTuple):
+    """Files of one table that are read with the same options."""
+
+    paths: list[str]
+    options: dict[str, Any]
+
+
 def write(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Times read yyyy-MM-dd HH:mm:ss, with a fraction only if they have one."""
     times = {name: F.col(name).cast(TEXT) for name, kind in rows.dtypes if kind == TIME}
@@ -91,11 +100,12 @@ def verdicts(spark: SparkSession, paths: Mapping[str, str], table: Table, measur
     return literal_rows(spark, concurrently(spark, verdict, paths), fields)
 
 
-def inspected_reader(spark: SparkSession, path: str, name: str) -> DataFrameReader:
-    """A reader that suits the files at `path`, after a pass over their lines has found no file damaged.
+def inspect_files(spark: SparkSession, path: str, name: str) -> list[FileGroup]:
+    """The files at `path` grouped by the options they need, after a pass over their lines has found none damaged.
 
     Quotes come in pairs. An odd count in a file means that one is never closed. An odd count in a line
-    means that text holds a line break; only then must each file be parsed from start to end by one task.
+    means that text holds a line break. Only such a file must be parsed from start to end by one task, and its
+    records are taken to end as its header does.
     """
     parts = [entry for entry in files.listing(spark, path) if not entry.is_folder]
     if not parts:
@@ -103,25 +113,34 @@ def inspected_reader(spark: SparkSession, path: str, name: str) -> DataFrameRead
     if any(part.size == 0 for part in parts):
         raise CsvError(name, "a file is empty")
 
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(path).select("_metadata.file_path", "value", quotes.alias("quotes"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "value",
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        F.col("value").isin("", "\r").alias("is_blank"),
+        F.col("value").endswith("\r").alias("ends_in_crlf"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("early_line"),
+    )
     faults = [
-        (F.expr("every(value = '')"), "a file is empty"),
+        (F.expr("every(is_blank)"), "a file is empty"),
         (F.expr("NOT every(is_valid_utf8(value))"), "a file is not UTF-8"),
         (F.expr("sum(quotes) % 2 = 1"), "a quote is never closed"),
     ]
-    per_file = lines.groupBy("file_path").agg(
-        first_match(faults).alias("fault"), F.expr("any(quotes % 2 = 1) AS has_breaks")
-    )
-    fault, has_breaks = per_file.agg(F.min("fault"), F.max("has_breaks")).first()
-    if fault:
+    has_breaks = F.expr(r"any(quotes % 2 = 1 OR contains(rtrim('\r', value), '\r'))")
+    header_in_crlf = F.expr("min_by(ends_in_crlf, early_line) FILTER (WHERE NOT is_blank)")
+    per_file = lines.groupBy("file_path").agg(first_match(faults), has_breaks, has_breaks & header_in_crlf).collect()
+    if fault := min((row[1] for row in per_file if row[1]), default=None):
         raise CsvError(name, fault)
 
-    reader = spark.read.options(**_DIALECT, multiLine=has_breaks)
-    # Unless it is told that records end in CRLF, the parser rewrites CRLF inside quoted text as well.
-    if has_breaks and files.read_text(spark, parts[0].path, 4096).split("\n")[0].endswith("\r"):
-        return reader.option("lineSep", "\r\n")
-    return reader
+    groups: dict[tuple[bool, bool], FileGroup] = {}
+    for file, _, multi_line, crlf in sorted(per_file):
+        # Unless it is told that records end in CRLF, the parser rewrites CRLF inside quoted text as well.
+        options = {**_DIALECT, "multiLine": multi_line, **({"lineSep": "\r\n"} if crlf else {})}
+        without_wildcards = re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(file))
+        groups.setdefault((multi_line, crlf), FileGroup([], options)).paths.append(without_wildcards)
+    if len(groups) > 1:
+        return list(groups.values())
+    return [FileGroup([path], next((group.options for group in groups.values()), _DIALECT))]
 
 
 @contextmanager
@@ -137,10 +156,12 @@ def blamed_on(table: Table) -> Iterator[None]:
 
 
 def _read_fields(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    reader = inspected_reader(spark, path, table.name).options(
-        enforceSchema=False, columnNameOfCorruptRecord=_RAGGED, unescapedQuoteHandling="RAISE_ERROR"
+    schema = ", ".join(f"`{name}` {TEXT}" for name in (*table.columns, _RAGGED))
+    strict = {"enforceSchema": False, "columnNameOfCorruptRecord": _RAGGED, "unescapedQuoteHandling": "RAISE_ERROR"}
+    return stack(
+        spark.read.options(**options, **strict).schema(schema).csv(paths)
+        for paths, options in inspect_files(spark, path, table.name)
     )
-    return reader.schema(", ".join(f"`{name}` {TEXT}" for name in (*table.columns, _RAGGED))).csv(path)
 
 
 def _typed(fields: DataFrame, table: Table) -> DataFrame:

@@ -49,15 +49,15 @@ def total_size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str, max_bytes: int | None = None) -> str:
-    """A small UTF-8 file, or the beginning of a large one."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        content = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
+        content = stream.readAllBytes()
     finally:
         stream.close()
-    return bytes(content).decode("utf-8", errors="replace")
+    return bytes(content).decode("utf-8")
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
