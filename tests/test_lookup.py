@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.sessions import configured, plan_of
 from tillhouse.operators.lookup import hot_keys, lookup
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.sizing import fits_broadcast, sample_for_planning
+from tillhouse.session import concurrently
 
 ROWS = 60_000
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
@@ -67,3 +70,24 @@ def test_a_few_rows_filter_a_large_table_before_it_is_shuffled(spark):
     joined = lookup(spark.range(-1, 2).toDF("key"), table_of(spark, 8_000_000), "key")
     assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
     assert_same_rows(joined.collect(), [(-1, None), (0, 0), (1, -1)])
+
+
+def test_a_key_is_sampled_once_however_many_joins_use_it(spark, no_broadcast):
+    rows = skewed(spark, "hot key")
+    with patch("tillhouse.operators.lookup.sample_for_planning", wraps=sample_for_planning) as sample:
+        concurrently(spark, lambda how: lookup(rows, table_of(spark), "key", how), ["left", "inner", "semi", "anti"])
+    assert sample.call_count == 1
+
+
+@pytest.mark.parametrize("skew", ["hot key", "heap of copies"])
+def test_only_a_heap_of_copies_is_worth_a_shuffle_of_its_own(spark, no_broadcast, skew):
+    joined = lookup(skewed(spark, skew), table_of(spark), "key", copies=True)
+    assert ("Aggregate" in plan_of(joined)) == (skew == "heap of copies")
+
+
+def test_a_warm_key_gets_fewer_salts_than_a_hot_one(spark, no_broadcast):
+    rows = spark.range(ROWS).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 25 = 1 THEN 8 ELSE id END AS key")
+    with configured(spark, FIXED_PARTITIONS):
+        placed = lookup(rows, table_of(spark), "key").select("key", "value", F.spark_partition_id().alias("task"))
+        tasks = dict(placed.distinct().where("key IN (7, 8)").groupBy("key").count().collect())
+    assert 1 < tasks[8] <= 4 < 16 < tasks[7]

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary, proxy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.common import first_match, quoted
 from tillhouse.operators.sizing import fits_broadcast, sample_for_planning, shuffle_partitions
+from tillhouse.session import once_each
 
 _SALT = "_salt"
 _SAMPLE_ROWS_PER_PARTITION = 400
 _SALTS_PER_PARTITION = 4
+# What is known about the keys of each frame that is still in use.
+_PROFILES: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def lookup(
@@ -25,6 +31,7 @@ def lookup(
     profile: DataFrame | None = None,
     catalog: DataFrame | None = None,
     copies: bool = False,
+    row_id: str | None = None,
 ) -> DataFrame:
     """`rows.join(table, on, how)` for a `table` with one row per key; `how` is left, inner, semi or anti.
 
@@ -35,7 +42,8 @@ def lookup(
     `profile` is a frame with the same spread of keys as `rows` that is cheaper to scan, usually the source
     table. `catalog` is size-checked in the place of a `table` that has one short row per row of it.
     `copies` says that `rows` may hold exact copies and that the caller drops them afterwards; they are
-    then collapsed early if, and only if, they could overfill a task.
+    then collapsed early if, and only if, they could overfill a task. `row_id` names a column that tells the rows
+    apart; without it, all columns go into the salt and none can be pruned.
     """
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table if catalog is None else catalog):
@@ -44,24 +52,35 @@ def lookup(
         return rows.join(table.join(F.broadcast(rows.select(on).distinct()), on, "semi"), on, how)
 
     key = on[0]
-    hot = hot_keys(rows if profile is None else profile, key)
+    profile = rows if profile is None else profile
+    hot, salted_by = hot_keys(profile, key), [row_id] if row_id else rows.columns
     if how in ("inner", "semi"):
         hot.pop(None, None)
-    if hot and copies:
+    if hot and copies and has_heap_of_copies(profile):
         rows = rows.distinct()
     if hot.get(None, 0) > 0.5:
         # Most rows have no key. A second scan costs less than shuffling them to find no partner.
         del hot[None]
-        joined = _salted_join(rows.where(F.col(key).isNotNull()), table, on, how, hot)
+        joined = _salted_join(rows.where(F.col(key).isNotNull()), table, on, how, hot, salted_by)
         return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
-    return _salted_join(rows, table, on, how, hot)
+    return _salted_join(rows, table, on, how, hot, salted_by)
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     """The keys that would fill over half a shuffle partition each, with their estimated share of the rows.
 
-    There can be at most twice as many as partitions, however large the table is.
+    There can be at most twice as many as partitions, however large the table is. Each column of a frame is
+    sampled once, however many joins ask.
     """
+    return dict(_PROFILES.setdefault(rows, once_each(partial(_sample_hot_keys, proxy(rows))))(key))
+
+
+def has_heap_of_copies(rows: DataFrame) -> bool:
+    """Whether the copies of one row might overfill a task. They would make its first column, the id, hot."""
+    return not fits_broadcast(rows) and bool(hot_keys(rows, rows.columns[0]))
+
+
+def _sample_hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     partitions = shuffle_partitions(rows.sparkSession)
     sample = sample_for_planning(rows.select(key), _SAMPLE_ROWS_PER_PARTITION * partitions)
     counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
@@ -70,13 +89,20 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     return {value: share for value, share in shares.items() if share > 1 / (2 * partitions)}
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: dict[Any, float]) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: dict[Any, float], salted_by: list[str]
+) -> DataFrame:
     """Join on (key, salt). The salt is a hash of the row, so a retried task sends each row the same way."""
     if not hot:
         return rows.join(table, on, how)
-    key = on[0]
-    salts = math.ceil(max(hot.values()) * shuffle_partitions(rows.sparkSession)) * _SALTS_PER_PARTITION
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return rows.withColumn(_SALT, own_salt).join(table.withColumn(_SALT, every_salt), [*on, _SALT], how).drop(_SALT)
+    key, partitions = F.col(on[0]), shuffle_partitions(rows.sparkSession)
+    # A key's salts follow its own share. Rounding them to powers of two keeps the expression short.
+    keys_by_salts: dict[int, list[Any]] = {}
+    for value, share in hot.items():
+        keys_by_salts.setdefault(_SALTS_PER_PARTITION << math.ceil(math.log2(share * partitions)), []).append(value)
+    salts = first_match(
+        ((key.isin(values) | (key.isNull() & (None in values)), count) for count, values in keys_by_salts.items()), 1
+    )
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, salted_by)), salts))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*on, _SALT], how).drop(_SALT)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,3 +44,14 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def once_each(compute: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """Remember the result for each item. Threads that ask for the same item wait for the first of them."""
+    remembered, locks = cache(compute), {}
+
+    def get(item: Item) -> Result:
+        with locks.setdefault(item, Lock()):
+            return remembered(item)
+
+    return get
