@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,19 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What `explain` prints, without going through the standard output that all threads share."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all frames that are written while the block runs, from any thread."""
+    frame_type, plans = type(spark.range(0)), []
+    writer = frame_type.write
+
+    def recording(rows: DataFrame):
+        plans.append(plan_of(rows))
+        return writer.fget(rows)
+
+    with patch.object(frame_type, "write", property(recording)):
+        yield plans

@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 
 from tests import extracts
-from tests.comparison import run_sql
+from tests.comparison import assert_matches_sql, run_sql
+from tests.sessions import written_plans
 from tillhouse import plain_sql
 from tillhouse.plans import validate
 from tillhouse.quality.checks import CHECKS
@@ -74,3 +75,12 @@ def test_a_rule_fires_just_past_its_limit(spark, tmp_path, check, rule, table, r
 
     assert broken_rules(last_good, "good") == []
     assert broken_rules(first_bad, "bad") == [rule]
+
+
+def test_the_checks_share_their_passes_over_the_orders_and_find_the_same(spark, no_broadcast, awkward_dir):
+    store = TableStore(spark)
+    with written_plans(spark) as plans:
+        validate.source_validation_report(spark, awkward_dir, store.folder)
+    assert 0 < sum(plan.count("/sales_order.parquet]") for plan in plans) <= 12
+    for name in CHECKS:
+        assert_matches_sql(store.read(name), plain_sql.statement(name), awkward_dir)

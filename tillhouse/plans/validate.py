@@ -6,10 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality.checks import CHECKS, summarise
+from tillhouse.quality.checks import CHECKS, Check, summarise
+from tillhouse.quality.orders import suspect_orders
 from tillhouse.reporting.scorecard import monthly_scorecard
+from tillhouse.session import once_each
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
 
 REPORT = "validation_report"
@@ -22,10 +25,16 @@ def source_validation_report(
     """One verdict per rule, with its number of violations and up to five examples.
 
     Every violation is published in `output_dir`, in one `dq_*` table per check, beside the report itself
-    and the monthly scorecard.
+    and the monthly scorecard. The orders are screened once, for all rules about an order together.
     """
     extract = Extract.open(spark, source_dir, settings)
-    checks = {name: partial(check.run, extract) for name, check in CHECKS.items()}
+    screens = [screen(settings) for check in CHECKS.values() for screen in check.screens]
+    suspects = once_each(lambda source: materialize(suspect_orders(source, screens), "suspect-orders"))
+
+    def run(check: Check) -> DataFrame:
+        return check.run(extract, suspects(extract)) if check.screens else check.run(extract)
+
+    checks = {name: partial(run, check) for name, check in CHECKS.items()}
     with TableStore(spark, output_dir).commit() as commit:
         stored = commit.write_all({SCORECARD: partial(monthly_scorecard, extract)} | checks)
         return commit.write(REPORT, summarise({name: stored[name] for name in checks}))

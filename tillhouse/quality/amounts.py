@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import beyond_tolerance, tax_on
 from tillhouse.operators.lookup import lookup
 from tillhouse.quality.findings import Rule, violations
+from tillhouse.quality.orders import OrderRules
 from tillhouse.schema import TOTAL
+from tillhouse.settings import Settings
 from tillhouse.sources.extract import Extract
 
 
@@ -32,22 +34,21 @@ def line_amounts(extract: Extract) -> DataFrame:
     return wrong.unionByName(repeated.drop("last_id"))
 
 
-def order_amounts(extract: Extract) -> DataFrame:
+def order_amounts(extract: Extract, suspects: DataFrame | None = None) -> DataFrame:
     """Orders without lines, or whose subtotal, tax or total is off by more than the tolerance."""
-    pricing = extract.settings.pricing
+    return order_amount_rules(extract.settings).violations(extract, suspects, "order_id")
 
+
+def order_amount_rules(settings: Settings) -> OrderRules:
     def compared(name: str, actual: str, expected: Column) -> Rule:
-        broken = beyond_tolerance(actual, expected, pricing)
+        broken = beyond_tolerance(actual, expected, settings.pricing)
         return Rule(name, broken, expected=expected.cast(TOTAL), actual=F.col(actual).cast(TOTAL))
 
-    lines = extract.distinct("sales_order_item", "order_id", "line_total")
-    sums = lines.groupBy("order_id").agg(F.expr("coalesce(sum(line_total), 0) AS line_sum"))
-    orders = extract.by_id("sales_order", "subtotal", "tax_amount", "shipping_fee", "total_amount")
     nothing = F.lit(None).cast(TOTAL)
     rules = [
-        Rule("order_has_lines", "line_sum IS NULL", expected=nothing, actual=nothing),
+        Rule("order_has_lines", "copies > 0 AND line_sum IS NULL", expected=nothing, actual=nothing),
         compared("subtotal", "subtotal", F.expr("coalesce(line_sum, 0)")),
-        compared("tax", "tax_amount", tax_on("subtotal", pricing)),
+        compared("tax", "tax_amount", tax_on("subtotal", settings.pricing)),
         compared("order_total", "total_amount", F.expr("subtotal + tax_amount + shipping_fee")),
     ]
-    return violations(orders.join(sums, "order_id", "left"), rules, "order_id")
+    return OrderRules(["sales_order_item"], rules)

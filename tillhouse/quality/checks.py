@@ -10,55 +10,85 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows, side_by_side, stack
 from tillhouse.quality import amounts, fulfilment, integrity, timeline
-from tillhouse.sources.extract import Extract
+from tillhouse.quality.orders import OrderRules
+from tillhouse.settings import Settings
 
 EXAMPLES_PER_RULE = 5
 
 
 class Check(NamedTuple):
-    """A function that finds violations, the rules it covers, and the column that names an offender."""
+    """A function that finds violations, the rules it covers, and the column that names an offender.
 
-    run: Callable[[Extract], DataFrame]
+    A check with `screens` also accepts, after the extract, the orders that are suspect under those rules.
+    """
+
+    run: Callable[..., DataFrame]
     rules: Sequence[str]
     offender: str
+    screens: Sequence[Callable[[Settings], OrderRules]] = ()
 
 
 CHECKS = {
-    "dq_order_within_session": Check(timeline.order_within_session, ["order_within_session"], "order_id"),
-    "dq_foreign_keys": Check(integrity.foreign_keys, list(integrity.FOREIGN_KEYS), "row_id"),
-    "dq_unique_keys": Check(integrity.unique_keys, list(integrity.UNIQUE_KEYS), "value"),
-    "dq_domains": Check(
-        integrity.domains, [*integrity.DOMAINS, "score_range", "positive_quantity", "ascii_email"], "row_id"
+    "dq_foreign_keys": Check(
+        integrity.foreign_keys,
+        list(integrity.FOREIGN_KEYS),
+        "row_id",
+        [integrity.order_reference_rules, integrity.unknown_order_rules],
     ),
+    "dq_order_within_session": Check(timeline.order_within_session, ["order_within_session"], "order_id"),
     "dq_address_single_owner": Check(integrity.address_single_owner, ["address_single_owner"], "address_id"),
     "dq_line_amounts": Check(
         amounts.line_amounts, ["line_total", "list_price", "one_line_per_product"], "order_item_id"
     ),
-    "dq_order_amounts": Check(amounts.order_amounts, ["order_has_lines", "subtotal", "tax", "order_total"], "order_id"),
+    "dq_payments": Check(
+        fulfilment.payments,
+        ["payment_fields", "payment_amount", "payment_method", "paid_after_order", "store_payment_delay"],
+        "payment_id",
+    ),
+    "dq_shipment_fields": Check(fulfilment.shipment_fields, ["shipment_fields"], "shipment_id"),
+    "dq_survey_after_fulfilment": Check(timeline.survey_after_fulfilment, ["survey_after_fulfilment"], "nps_id"),
+    "dq_unique_keys": Check(
+        integrity.unique_keys, list(integrity.UNIQUE_KEYS), "value", [integrity.repeated_order_rules]
+    ),
+    "dq_domains": Check(
+        integrity.domains,
+        [*integrity.DOMAINS, "score_range", "positive_quantity", "ascii_email"],
+        "row_id",
+        [integrity.order_domain_rules],
+    ),
+    "dq_order_amounts": Check(
+        amounts.order_amounts,
+        ["order_has_lines", "subtotal", "tax", "order_total"],
+        "order_id",
+        [amounts.order_amount_rules],
+    ),
     "dq_channel_and_shipping": Check(
         fulfilment.channel_and_shipping,
         ["store_matches_channel", "counter_sale", "online_not_to_store", "shipping_fee"],
         "order_id",
+        [fulfilment.shipping_rules],
     ),
     "dq_order_states": Check(
         fulfilment.order_states,
         ["one_payment", "max_one_shipment", "paid_online_ships", "state_combination"],
         "order_id",
+        [fulfilment.state_rules],
     ),
-    "dq_payments": Check(
-        fulfilment.payments,
-        ["payment_fields", "payment_amount", "payment_method", "paid_after_order", "store_payment_delay"],
-        "payment_id",
-    ),
-    "dq_shipment_fields": Check(fulfilment.shipment_fields, ["shipment_fields"], "shipment_id"),
     "dq_time_bounds": Check(
-        timeline.time_bounds, ["not_after_cutoff", "order_in_period", "session_interval", "store_hours"], "row_id"
+        timeline.time_bounds,
+        ["not_after_cutoff", "order_in_period", "session_interval", "store_hours"],
+        "row_id",
+        [timeline.order_time_rules],
     ),
     "dq_created_before_use": Check(
-        timeline.created_before_use, ["order_after_signup", "address_before_order", "session_after_signup"], "row_id"
+        timeline.created_before_use,
+        ["order_after_signup", "address_before_order", "session_after_signup"],
+        "row_id",
+        [timeline.early_order_rules],
+    ),
+    "dq_inactive_customers": Check(
+        timeline.inactive_customers, ["inactive_customers"], "customer_id", [timeline.inactive_buyer_rules]
     ),
-    "dq_survey_after_fulfilment": Check(timeline.survey_after_fulfilment, ["survey_after_fulfilment"], "nps_id"),
-    "dq_inactive_customers": Check(timeline.inactive_customers, ["inactive_customers"], "customer_id"),
 }
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.common import any_of, differs, first_match, has_text, holds
 from tillhouse.functions.dates import duration
 from tillhouse.functions.money import shipping_tariff
-from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.quality.findings import Rule, violations
-from tillhouse.rules.orders import store_addresses, with_counter_sale, with_destination
+from tillhouse.quality.orders import OrderRules
 from tillhouse.schema import SETTLED_PAYMENT_STATUSES
+from tillhouse.settings import Settings
 from tillhouse.sources.extract import Extract
 
 # The statuses that an order, its payment and its shipment can have together. None means no shipment.
@@ -29,69 +29,52 @@ CONSISTENT_STATES = (
 )
 
 
-def channel_and_shipping(extract: Extract) -> DataFrame:
+def channel_and_shipping(extract: Extract, suspects: DataFrame | None = None) -> DataFrame:
     """Orders whose store, destination or shipping fee doesn't fit their channel."""
-    settings, delivered = extract.settings, extract.delivered("sales_order")
-    columns = ("order_id", "channel_id", "store_id", "shipping_address_id", "shipping_fee", "subtotal")
-    orders = with_counter_sale(delivered.select(*columns), extract, copies=True)
-    online = F.col("channel_id").eqNullSafe(settings.online_channel)
+    return shipping_rules(extract.settings).violations(extract, suspects, "order_id")
 
-    to_stores = store_addresses(extract).selectExpr("address_id AS shipping_address_id", "true AS to_store")
-    placed = lookup(orders, to_stores, "shipping_address_id", profile=delivered, copies=True)
-    own_fields = [
-        Rule("store_matches_channel", online == F.col("store_id").isNotNull()),
-        Rule("counter_sale", "counter_sale AND shipping_fee <> 0"),
-        Rule("online_not_to_store", online & F.col("to_store")),
-    ]
 
-    # Each of the two joins with a growing table gets only the orders that its rule concerns.
-    counter_sales = orders.where("counter_sale").select("order_id").distinct()
-    shipped = counter_sales.join(extract.delivered("shipment").select("order_id").distinct(), "order_id", "semi")
-    charged = orders.where("NOT counter_sale AND shipping_fee <> 0")
-    charged = with_destination(charged, extract, "province_id", copies=True)
+def shipping_rules(settings: Settings) -> OrderRules:
+    online = F.col("channel_id").eqNullSafe(settings.online_channel)
+    counter_sale, charged = holds(F.expr("shipping_address_id = store.address_id")), F.col("shipping_fee") != 0
     should_be_free = F.col("subtotal") >= F.lit(settings.pricing.free_shipping_from)
-    off_tariff = F.col("shipping_fee") != shipping_tariff("province_id", settings.pricing)
-    found = [
-        violations(placed, own_fields, "order_id"),
-        shipped.selectExpr("'counter_sale' AS rule", "order_id"),
-        violations(charged, [Rule("shipping_fee", should_be_free | off_tariff)], "order_id"),
+    off_tariff = F.col("shipping_fee") != shipping_tariff("shipping_address.province_id", settings.pricing)
+    rules = [
+        Rule("store_matches_channel", (F.col("copies") > 0) & (online == F.col("store_id").isNotNull())),
+        Rule("counter_sale", counter_sale & (charged | F.col("several_shipments").isNotNull())),
+        Rule("online_not_to_store", online & F.col("to_store")),
+        Rule("shipping_fee", ~counter_sale & charged & (should_be_free | off_tariff)),
     ]
-    return stack(found).distinct()
+    return OrderRules(["store", "to_store", "shipping_address", "shipment"], rules)
 
 
-def order_states(extract: Extract) -> DataFrame:
+def order_states(extract: Extract, suspects: DataFrame | None = None) -> DataFrame:
     """Orders with the wrong number of payments or shipments, or whose statuses contradict each other.
 
     Where an order has several payments or shipments, the one with the lowest id stands for them.
     """
+    return state_rules(extract.settings).violations(extract, suspects, "order_id")
 
-    def per_order(table: str) -> DataFrame:
-        # Copies change neither a minimum nor a maximum, so they need not be dropped first.
-        return extract.delivered(table).where("order_id IS NOT NULL").groupBy("order_id").agg(
-            F.expr(f"min({table}_id) < max({table}_id) AS several_{table}s"),
-            F.expr(f"min_by(status, {table}_id) AS {table}_status"),
-        )
 
-    orders = extract.by_id("sales_order", "channel_id", F.expr("status AS order_status"), F.expr("true AS known"))
-    states = orders.join(per_order("payment"), "order_id", "left").join(per_order("shipment"), "order_id", "full")
+def state_rules(settings: Settings) -> OrderRules:
     has_payment, has_shipment = F.col("several_payments").isNotNull(), F.col("several_shipments").isNotNull()
     consistent = any_of(
-        F.expr(f"order_status = '{order}' AND payment_status = '{payment}'")
+        F.expr(f"status = '{order}' AND payment_status = '{payment}'")
         & (~has_shipment if shipment is None else F.col("shipment_status") == shipment)
         for order, payment, shipment in CONSISTENT_STATES
     )
-    online = F.col("channel_id") == extract.settings.online_channel
-    was_paid = F.col("order_status").isin("PAID", "FULFILLED", "REFUNDED")
+    known, online = F.col("copies") > 0, F.col("channel_id") == settings.online_channel
+    was_paid = F.col("status").isin("PAID", "FULFILLED", "REFUNDED")
 
-    shown = {name: F.col(name) for name in ("order_status", "payment_status", "shipment_status")}
+    shown = {"order_status": F.col("status")} | {name: F.col(name) for name in ("payment_status", "shipment_status")}
     hidden = dict.fromkeys(shown, F.lit(None).cast("string"))
     rules = [
-        Rule("one_payment", "known AND coalesce(several_payments, true)", **hidden),
+        Rule("one_payment", known & F.expr("coalesce(several_payments, true)"), **hidden),
         Rule("max_one_shipment", "several_shipments", **hidden),
         Rule("paid_online_ships", online & was_paid & ~has_shipment, **hidden),
-        Rule("state_combination", has_payment & ~holds(consistent), **shown),
+        Rule("state_combination", known & has_payment & ~holds(consistent), **shown),
     ]
-    return violations(states, rules, "order_id")
+    return OrderRules(["payment", "shipment"], rules)
 
 
 def payments(extract: Extract) -> DataFrame:

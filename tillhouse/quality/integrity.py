@@ -10,9 +10,11 @@ from tillhouse.functions.measures import is_valid_score, known_channel
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.quality.findings import Rule, violations
+from tillhouse.quality.orders import OrderRules
 from tillhouse.rules.orders import address_uses
 from tillhouse.schema import SOURCES, Table
 from tillhouse.session import concurrently
+from tillhouse.settings import Settings
 from tillhouse.sources.extract import Extract
 
 UNIQUE_KEYS = {f"pk:{table.name}": (table, table.id) for table in SOURCES.values()} | {
@@ -23,11 +25,16 @@ FOREIGN_KEYS = {
 }
 DOMAINS = {f"domain:{table.name}.{column}": (table, column) for table in SOURCES.values() for column in table.allowed}
 
+_ORDERS = SOURCES["sales_order"]
+_UNKNOWN_ORDER = "copies IS NULL"
 
-def unique_keys(extract: Extract) -> DataFrame:
+
+def unique_keys(extract: Extract, suspects: DataFrame | None = None) -> DataFrame:
     """Ids, emails, SKUs and province codes that occur in several delivered rows. Null counts as empty text."""
 
     def repeated(rule: str, table: Table, column: str) -> DataFrame:
+        if table is _ORDERS:
+            return repeated_order_rules(extract.settings).violations(extract, suspects)
         value = column if column == table.id else f"coalesce({column}, '')"
         counts = extract.delivered(table.name).groupBy(F.expr(f"{value} AS value")).count().where("count > 1")
         return counts.selectExpr(f"'{rule}' AS rule", "string(value) AS value", "count AS occurrences")
@@ -35,23 +42,61 @@ def unique_keys(extract: Extract) -> DataFrame:
     return stack(repeated(rule, table, column) for rule, (table, column) in UNIQUE_KEYS.items())
 
 
-def foreign_keys(extract: Extract) -> DataFrame:
+def repeated_order_rules(settings: Settings) -> OrderRules:
+    details = {"value": F.col("order_id").cast("string"), "occurrences": F.col("copies")}
+    return OrderRules(["copies"], [Rule("pk:sales_order", "copies > 1", **details)])
+
+
+def foreign_keys(extract: Extract, suspects: DataFrame | None = None) -> DataFrame:
     """Rows that point to an id which the target table lacks. Null passes."""
 
     def dangling(rule: str) -> DataFrame:
         table, column = FOREIGN_KEYS[rule]
-        rows = extract.delivered(table.name).selectExpr(f"{table.id} AS row_id", column).where(f"{column} IS NOT NULL")
-        if table.references[column] == "channel":
+        delivered, target = extract.delivered(table.name), table.references[column]
+        rows = delivered.selectExpr(f"{table.id} AS row_id", column).where(f"{column} IS NOT NULL")
+        if target == "channel":
             rows = rows.where(~known_channel(extract.settings))
+        elif target == _ORDERS.name and suspects is not None:
+            unknown = suspects.where(_UNKNOWN_ORDER).select(column)
+            rows = lookup(rows, unknown, column, "semi", profile=delivered, copies=True)
         else:
-            rows = lookup(rows, extract.distinct(table.references[column]).toDF(column), column, "anti", copies=True)
+            rows = lookup(rows, extract.distinct(target).toDF(column), column, "anti", profile=delivered, copies=True)
         return rows.selectExpr(f"'{rule}' AS rule", "row_id", f"bigint({column}) AS value")
 
-    return stack(concurrently(extract.spark, dangling, FOREIGN_KEYS)).distinct()
+    of_orders = order_reference_rules(extract.settings).violations(extract, suspects, F.col("order_id").alias("row_id"))
+    others = [rule for rule, (table, _) in FOREIGN_KEYS.items() if table is not _ORDERS]
+    return stack([of_orders, *concurrently(extract.spark, dangling, others)]).distinct()
+
+
+def order_reference_rules(settings: Settings) -> OrderRules:
+    facets = {column: column.removesuffix("_id") for column in _ORDERS.references if column != "channel_id"}
 
+    def dangling(column: str) -> Rule:
+        is_known = F.col(facets[column]).isNotNull() if column in facets else known_channel(settings)
+        return Rule(f"fk:sales_order.{column}", F.col(column).isNotNull() & ~is_known, value=F.col(column).cast("long"))
 
-def domains(extract: Extract) -> DataFrame:
+    return OrderRules(facets.values(), [dangling(column) for column in _ORDERS.references])
+
+
+def unknown_order_rules(settings: Settings) -> OrderRules:
+    """Makes suspects of the order ids that lines, payments or shipments name in vain."""
+    return OrderRules(["sales_order_item", "payment", "shipment"], [Rule("unknown_order", _UNKNOWN_ORDER)])
+
+
+def domains(extract: Extract, suspects: DataFrame | None = None) -> DataFrame:
     """Codes outside their allowed set, scores and quantities out of range, and emails that aren't ASCII."""
+    extract = extract if suspects is None else extract.with_table(_ORDERS.name, suspects.where("copies > 0"))
+    return stack(
+        violations(extract.delivered(table), own, F.col(SOURCES[table].id).alias("row_id"))
+        for table, own in _domain_rules().items()
+    ).distinct()
+
+
+def order_domain_rules(settings: Settings) -> OrderRules:
+    return OrderRules((), _domain_rules()[_ORDERS.name])
+
+
+def _domain_rules() -> dict[str, list[Rule]]:
     tests = [
         (table.name, rule, column, ~holds(F.col(column).isin(*table.allowed[column])))
         for rule, (table, column) in DOMAINS.items()
@@ -64,10 +109,7 @@ def domains(extract: Extract) -> DataFrame:
     rules: dict[str, list[Rule]] = {}
     for table, rule, column, broken in tests:
         rules.setdefault(table, []).append(Rule(rule, broken, value=F.col(column).cast("string")))
-    return stack(
-        violations(extract.delivered(table), own, F.col(SOURCES[table].id).alias("row_id"))
-        for table, own in rules.items()
-    ).distinct()
+    return rules
 
 
 def address_single_owner(extract: Extract) -> DataFrame:

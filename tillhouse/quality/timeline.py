@@ -12,7 +12,9 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.intervals import uncovered
 from tillhouse.operators.lookup import lookup
 from tillhouse.quality.findings import Rule, violations
+from tillhouse.quality.orders import OrderRules
 from tillhouse.schema import SOURCES
+from tillhouse.settings import Settings
 from tillhouse.sources.extract import Extract
 
 # The times that record something that has happened, and so cannot lie after the cut-off.
@@ -28,10 +30,21 @@ EVENT_TIMES = {
 _SUNDAY = 6
 
 
-def time_bounds(extract: Extract) -> DataFrame:
+def time_bounds(extract: Extract, suspects: DataFrame | None = None) -> DataFrame:
     """Times after the cut-off, orders outside the period or the opening hours, and sessions that end too early."""
-    settings, ordered = extract.settings, F.col("order_date")
-    cutoff = wall_clock(settings.cutoff)
+    extract = extract if suspects is None else extract.with_table("sales_order", suspects)
+    return stack(
+        violations(extract.delivered(table), own, F.lit(table).alias("table_name"))
+        for table, own in _time_rules(extract.settings).items()
+    ).distinct()
+
+
+def order_time_rules(settings: Settings) -> OrderRules:
+    return OrderRules((), _time_rules(settings)["sales_order"])
+
+
+def _time_rules(settings: Settings) -> dict[str, list[Rule]]:
+    ordered, cutoff = F.col("order_date"), wall_clock(settings.cutoff)
     on_holiday = date_key(ordered).isin([int(day.strftime("%Y%m%d")) for day in settings.holidays])
     closed = (F.weekday(ordered) == _SUNDAY) | ~F.hour(ordered).between(*settings.store_hours) | on_holiday
 
@@ -49,31 +62,29 @@ def time_bounds(extract: Extract) -> DataFrame:
     for table, rule, column, broken in tests:
         details = {"column_name": F.lit(column), "row_id": F.col(SOURCES[table].id), "value": F.col(column)}
         rules.setdefault(table, []).append(Rule(rule, broken, **details))
-    return stack(
-        violations(extract.delivered(table), own, F.lit(table).alias("table_name")) for table, own in rules.items()
-    ).distinct()
+    return rules
 
 
-def created_before_use(extract: Extract) -> DataFrame:
+def created_before_use(extract: Extract, suspects: DataFrame | None = None) -> DataFrame:
     """Orders and sessions that use a customer or an address before it was created."""
+    orders = early_order_rules(extract.settings).violations(extract, suspects, F.col("order_id").alias("row_id"))
+    delivered, customers = extract.delivered("web_session"), extract.by_id("customer_account", "created_at")
+    visits = delivered.selectExpr("session_id AS row_id", "started_at AS used_at", "customer_id")
+    early = lookup(visits, customers, "customer_id", "inner", profile=delivered, copies=True)
+    sessions = early.where("used_at < created_at").selectExpr(
+        "'session_after_signup' AS rule", "row_id", "'customer_id' AS column_name", "used_at", "created_at"
+    )
+    return stack([orders, sessions]).distinct()
 
-    def too_early(rule: str, table: str, moment: str, target: str, *columns: str) -> DataFrame:
-        roles = ", ".join(f"struct('{column}' AS column_name, {column} AS target_id)" for column in columns)
-        uses = extract.delivered(table).selectExpr(
-            f"{SOURCES[table].id} AS row_id", f"{moment} AS used_at", f"inline(array({roles}))"
-        )
-        created = extract.by_id(target, "created_at").toDF("target_id", "created_at")
-        early = lookup(uses, created, "target_id", "inner", copies=True).where("used_at < created_at")
-        return early.selectExpr(f"'{rule}' AS rule", "row_id", "column_name", "used_at", "created_at")
-
-    found = [
-        too_early("order_after_signup", "sales_order", "order_date", "customer_account", "customer_id"),
-        too_early(
-            "address_before_order", "sales_order", "order_date", "address", "billing_address_id", "shipping_address_id"
-        ),
-        too_early("session_after_signup", "web_session", "started_at", "customer_account", "customer_id"),
-    ]
-    return stack(found).distinct()
+
+def early_order_rules(settings: Settings) -> OrderRules:
+    def too_early(facet: str) -> Rule:
+        name = "order_after_signup" if facet == "customer" else "address_before_order"
+        used, created = F.col("order_date"), F.col(f"{facet}.created_at")
+        return Rule(name, used < created, column_name=F.lit(f"{facet}_id"), used_at=used, created_at=created)
+
+    facets = ("customer", "billing_address", "shipping_address")
+    return OrderRules(facets, [too_early(facet) for facet in facets])
 
 
 def order_within_session(extract: Extract) -> DataFrame:
@@ -102,10 +113,12 @@ def survey_after_fulfilment(extract: Extract) -> DataFrame:
     return early.selectExpr("'survey_after_fulfilment' AS rule", "nps_id", "earliest_due").distinct()
 
 
-def inactive_customers(extract: Extract) -> DataFrame:
+def inactive_customers(extract: Extract, suspects: DataFrame | None = None) -> DataFrame:
     """Customers marked inactive who have ordered too recently for that."""
-    quiet_since = extract.settings.cutoff - timedelta(days=extract.settings.inactive_after_days)
-    recent = extract.delivered("sales_order").where(F.col("order_date") > wall_clock(quiet_since))
-    buyers = recent.groupBy("customer_id").agg(F.max("order_date").alias("last_order_at"))
-    inactive = extract.distinct("customer_account", where="status = 'I'")
-    return buyers.join(inactive, "customer_id").selectExpr("'inactive_customers' AS rule", "*")
+    orders = inactive_buyer_rules(extract.settings).violations(extract, suspects, "customer_id", "order_date")
+    return orders.groupBy("rule", "customer_id").agg(F.max("order_date").alias("last_order_at"))
+
+
+def inactive_buyer_rules(settings: Settings) -> OrderRules:
+    is_recent = F.col("order_date") > wall_clock(settings.cutoff - timedelta(days=settings.inactive_after_days))
+    return OrderRules(["customer"], [Rule("inactive_customers", is_recent & (F.col("customer.status") == "I"))])

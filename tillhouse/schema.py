@@ -148,6 +148,14 @@ SOURCES = _by_name(
     ),
 )
 
+# Tables that are delivered apart from the extract. A change holds the whole order header as it was saved again.
+ORDER_CHANGES = Table(
+    "sales_order_change",
+    dict(change_id=ID, batch_no=INT, changed_at=TIME, operation=TEXT, **SOURCES["sales_order"].columns),
+)
+CHANNELS = Table("channel", dict(channel_id=ID, code=TEXT, name=TEXT))
+DELIVERIES = SOURCES | _by_name(ORDER_CHANGES, CHANNELS)
+
 DIMENSIONS = _by_name(
     Table(
         "dim_product",
@@ -254,6 +262,7 @@ FACTS = _by_name(
 )
 
 _MONTH = dict(year=INT, month_number=INT, month_name=TEXT)
+_SALES_CELL = dict(date_key="dim_date", channel_key="dim_channel", province_key="dim_province")
 
 MARTS = _by_name(
     Table(
@@ -264,12 +273,14 @@ MARTS = _by_name(
         ),
         key_length=3,
         required=("date_key", "channel_key", "orders"),
+        references=_SALES_CELL,
     ),
     Table(
         "mart_product_sales_daily",
         dict(date_key=INT, product_key=ID, channel_key=ID, province_key=ID, units=COUNT, sales=TOTAL),
         key_length=4,
         required=("date_key", "product_key", "channel_key", "units", "sales"),
+        references=dict(_SALES_CELL, product_key="dim_product"),
     ),
     Table(
         "mart_ticket_periods",
@@ -296,6 +307,7 @@ MARTS = _by_name(
         dict(date_key=INT, source=TEXT, sessions=COUNT),
         key_length=2,
         required=("date_key", "sessions"),
+        references=dict(date_key="dim_date"),
     ),
 )
 

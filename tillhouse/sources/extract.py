@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.operators.counting import count_ids
-from tillhouse.schema import SOURCES
+from tillhouse.schema import DELIVERIES
+from tillhouse.session import once_each
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import csv_files, files
 from tillhouse.sources.store import TableStore
@@ -24,7 +24,7 @@ class Extract:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], settings: Settings = DEFAULTS):
         self.spark = spark
         self.settings = settings
-        self._open = cache(open_table)
+        self._open = once_each(open_table)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Extract:
@@ -36,11 +36,11 @@ class Extract:
 
         def open_table(name: str) -> DataFrame:
             if files.exists(spark, f"{folder}/{name}.parquet"):
-                return spark.read.schema(SOURCES[name].ddl).parquet(f"{folder}/{name}.parquet")
+                return spark.read.schema(DELIVERIES[name].ddl).parquet(f"{folder}/{name}.parquet")
             published = TableStore(spark, folder).snapshot()
             if name in published:
                 return published.read(name)
-            return csv_files.read_source(spark, folder, SOURCES[name])
+            return csv_files.read_source(spark, folder, DELIVERIES[name])
 
         return cls(spark, open_table, settings)
 
@@ -49,7 +49,7 @@ class Extract:
         cls, spark: SparkSession, tables: Mapping[str, DataFrame], settings: Settings = DEFAULTS
     ) -> Extract:
         """Use tables from anywhere else, such as a catalog, cast to the declared schemas."""
-        return cls(spark, lambda name: SOURCES[name].conform(tables[name]), settings)
+        return cls(spark, lambda name: DELIVERIES[name].conform(tables[name]), settings)
 
     def with_table(self, name: str, rows: DataFrame) -> Extract:
         """The same extract with other rows in the place of one table."""
@@ -65,12 +65,12 @@ class Extract:
 
     def by_id(self, name: str, *columns: Column | str, where: Column | str | None = None) -> DataFrame:
         """Like `distinct`, but partitioned by id, so that a join on the id needs no second shuffle."""
-        return self._narrowed(name, columns, where).dropDuplicates([SOURCES[name].id])
+        return self._narrowed(name, columns, where).dropDuplicates([DELIVERIES[name].id])
 
     def counts(self, name: str, *columns: Column | str, where: Column | str | None = None) -> DataFrame:
         """The number of distinct rows, as `count`, for each combination of the given columns."""
-        return count_ids(self._narrowed(name, columns, where), SOURCES[name].id)
+        return count_ids(self._narrowed(name, columns, where), DELIVERIES[name].id)
 
     def _narrowed(self, name: str, columns: tuple[Column | str, ...], where: Column | str | None) -> DataFrame:
         rows = self.delivered(name)
-        return (rows if where is None else rows.where(where)).select(SOURCES[name].id, *columns)
+        return (rows if where is None else rows.where(where)).select(DELIVERIES[name].id, *columns)
