@@ -73,3 +73,10 @@ def approx_active_users(
     sketches = audience.daily_visitor_sketches(Star.derived(spark, source_dir, settings))
     stored = TableStore(spark, output_dir).write("visitor_sketch_daily", sketches)
     return audience.estimate_active_users(stored, settings.first_day)
+
+
+def product_basket_affinity(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, min_baskets: int = 2
+) -> DataFrame:
+    """The products that are bought together, and how much more often than chance would have it."""
+    return sales.basket_affinity(Star.derived(spark, source_dir, settings), min_baskets)

@@ -1,4 +1,4 @@
-"""Sales seen by campaign, traffic source, category and order size."""
+"""Sales seen by campaign, traffic source, category, order size and basket."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.schema import TOTAL
 from tillhouse.settings import DateRange, Settings
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.facts import sold_lines, sold_orders
 from tillhouse.warehouse.marts import period_label
 from tillhouse.warehouse.star import Star
@@ -141,3 +142,35 @@ def ticket_percentiles(star: Star, accuracy: int = 2_000) -> DataFrame:
     )
     picked = (F.col("values")[index].alias(name) for index, name in enumerate(PERCENTILES))
     return cells.where("orders > 0").select(period_label(labels).alias("period"), "channel", "orders", *picked)
+
+
+def basket_affinity(star: Star, min_baskets: int = 2) -> DataFrame:
+    """The pairs of products that share at least `min_baskets` sold orders, with confidence and lift.
+
+    A basket holds each product once, so the catalog bounds its size however many lines its order has. Equal
+    baskets are counted before they are taken apart, and pairs are summed within each task before the shuffle.
+    """
+    lines = sold_lines(star, "order_id", "product_key")
+    contents = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_key")).alias("products"))
+    baskets = materialize(contents.groupBy("products").count(), "baskets")
+    (total,) = baskets.agg(sum_or_zero("count")).first()
+
+    members = baskets.select("*", F.posexplode("products").alias("place", "key_a"))
+    later = F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("key_b")
+    pairs = members.select("key_a", later, "count").groupBy("key_a", "key_b").agg(F.sum("count").alias("baskets_both"))
+    singles = members.groupBy(F.col("key_a").alias("product_key")).agg(F.sum("count"))
+    singles = singles.join(star.read("dim_product", "product_key", "product_id"), "product_key")
+
+    frequent = pairs.where(F.col("baskets_both") >= min_baskets)
+    for side in "ab":
+        frequent = frequent.join(singles.toDF(f"key_{side}", f"baskets_{side}", f"product_{side}"), f"key_{side}")
+    return frequent.select(
+        "product_a",
+        "product_b",
+        "baskets_both",
+        "baskets_a",
+        "baskets_b",
+        ratio("baskets_both", "baskets_a").alias("confidence_a_to_b"),
+        ratio("baskets_both", "baskets_b").alias("confidence_b_to_a"),
+        F.expr(f"double(baskets_both) * {total} / (double(baskets_a) * baskets_b) AS lift"),
+    )
