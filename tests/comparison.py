@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillhouse.schema import SOURCES
+from tillhouse.schema import ORDER_CHANGES, SOURCES
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -17,7 +17,7 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 def run_sql(sql: str, source_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a DuckDB query on a source folder."""
     with duckdb.connect() as connection:
-        for table in SOURCES:
+        for table in (*SOURCES, ORDER_CHANGES.name):
             path = Path(source_dir) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         result = connection.sql(sql)

@@ -39,6 +39,8 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,7 +56,7 @@ def clean_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return extracts.write(extracts.awkward(), tmp_path_factory.mktemp("awkward"))
+    return extracts.write(extracts.awkward() | extracts.awkward_changes(), tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import MONEY, SOURCES, TIME
+from tillhouse.schema import DELIVERIES, MONEY, ORDER_CHANGES, SOURCES, TIME
 
 Tables = dict[str, list[dict]]
 
@@ -54,7 +54,7 @@ def _ddl(columns: dict[str, str]) -> str:
 
 def write(tables: Tables, folder: Path, file_name: str = "part-0") -> str:
     """Add one file to every table of a source folder. Tables and columns that aren't given are empty."""
-    for name, table in SOURCES.items():
+    for name, table in (SOURCES | {ORDER_CHANGES.name: ORDER_CHANGES}).items():
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         pq.write_table(_arrow(dict(table.columns), tables.get(name, [])), target / ".arriving")
@@ -63,7 +63,7 @@ def write(tables: Tables, folder: Path, file_name: str = "part-0") -> str:
 
 
 def rows_of(table: str, *rows: Sequence) -> list[dict]:
-    return [dict(zip(SOURCES[table].columns, row, strict=True)) for row in rows]
+    return [dict(zip(DELIVERIES[table].columns, row, strict=True)) for row in rows]
 
 
 def clean() -> Tables:
@@ -244,3 +244,21 @@ def awkward(seed: int = 1) -> Tables:
         "web_session": table("web_session", map(session, range(-70, 900))),
         "nps_response": table("nps_response", map(response, range(200))),
     }
+
+
+def awkward_changes() -> Tables:
+    """Changes to the awkward orders: late, repeated, tied or without a time, deleting, restoring and adding."""
+    draw = random.Random(2)
+    headers = [order for order in awkward(seed=2)["sales_order"] if order["order_id"] % 3]
+    changes = [
+        draw.choice(headers)
+        | {
+            "change_id": change_id,
+            "batch_no": draw.choice((1, 2)),
+            "changed_at": draw.choice((None, "2025-10-01 09:00:00", "2025-10-02 09:00:00")),
+            "operation": draw.choice(("INSERT", "UPDATE", "UPDATE", "DELETE", "delete", None)),
+        }
+        | ({"order_id": draw.choice((999_999, *range(400, 420)))} if draw.random() < 0.15 else {})
+        for change_id in draw.sample(range(1000), 300)
+    ]
+    return {ORDER_CHANGES.name: changes + [change | {"batch_no": 2} for change in changes[:30]]}

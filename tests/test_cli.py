@@ -43,8 +43,12 @@ def test_from_rebuild_to_dashboard(spark, run, clean_dir, tmp_path):
     for table, rows in (("dim_customer", 2), ("mart_sales_daily", 2), ("order_milestones", 3)):
         assert run("merge", table, clean_dir, tmp_path) == (0, f"{table} now has {rows} rows\n")
     assert run("verify", tmp_path)[0] == 0
+    assert "1023.50" in run("report", "kpi_headline", clean_dir, tmp_path)[1]
+    both = "SELECT max(s.currency_code) FROM raw_sales_order s JOIN fact_order USING (order_id)"
+    assert "ARS" in run("sql", tmp_path, both, "--source", clean_dir)[1]
+    assert run("compact", tmp_path, "fact_order")[0] == 0 and run("paths", tmp_path)[1].count(".csv") == 18
 
-    damaged = Path(TableStore(spark, str(tmp_path)).export_folder()) / "mart_nps_periods.csv" / "extra.csv"
+    damaged = Path(TableStore(spark, str(tmp_path)).snapshot().export_path("mart_nps_periods")) / "extra.csv"
     damaged.write_text("")
     assert run("dashboard", tmp_path) == (1, "error: mart_nps_periods: a file is empty\n")
 

@@ -8,8 +8,8 @@ from typing import NamedTuple
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.sessions import NO_BROADCAST, configured, plan_of
-from tillhouse import cli, plain_sql
+from tests.sessions import NO_BROADCAST, configured, plan_of, written_plans
+from tillhouse import TableStore, cli, plain_sql
 from tillhouse.plans import audit, rebuild, report
 
 ESTIMATES = {
@@ -37,6 +37,7 @@ class Run(NamedTuple):
     source_dir: str
     may_broadcast: bool
     outcomes: dict[str, Future[Outcome]]
+    written: list[str]
 
 
 @pytest.fixture(scope="module", params=SOURCES)
@@ -48,8 +49,8 @@ def run(request, spark) -> Run:
         result = JOBS[name](spark, source_dir)
         return Outcome(result.dtypes, result.collect(), plan_of(result))
 
-    with configured(spark, options), ThreadPoolExecutor(6) as pool:
-        return Run(source_dir, not options, {name: pool.submit(outcome, name) for name in JOBS})
+    with configured(spark, options), written_plans(spark) as written, ThreadPoolExecutor(6) as pool:
+        return Run(source_dir, not options, {name: pool.submit(outcome, name) for name in JOBS}, written)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -66,8 +67,20 @@ def test_estimates_are_never_missing(run, name):
         assert all(value is not None and value == value for value in row)
 
 
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(run):
+def unwanted_nodes(plans: list[str], may_broadcast: bool) -> set[str]:
     unwanted = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
-    if not run.may_broadcast:
+    if not may_broadcast:
         unwanted.append("BroadcastExchange")
-    assert [(name, node) for name in JOBS for node in unwanted if node in run.outcomes[name].result().plan] == []
+    return {node for plan in plans for node in unwanted if node in plan}
+
+
+def test_no_returned_or_written_plan_pairs_all_rows_or_leaves_the_jvm(run):
+    assert len(run.written) > len(cli.LOADS)
+    returned = [outcome.result().plan for outcome in run.outcomes.values()]
+    assert unwanted_nodes(returned + run.written, run.may_broadcast) == set()
+
+
+def test_a_cross_join_behind_a_stored_table_would_be_seen(spark, no_broadcast):
+    with written_plans(spark) as written:
+        stored = TableStore(spark).write("pairs", spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert (unwanted_nodes([plan_of(stored)], False), unwanted_nodes(written, False)) == (set(), {"CartesianProduct"})

@@ -1,22 +1,28 @@
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import extracts
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.sessions import plan_of
 from tillhouse import plain_sql
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans import audit, rebuild
 from tillhouse.reconciliation import controls, stored
+from tillhouse.reconciliation.jobs import recon_key_coverage
 from tillhouse.reconciliation.summary import CONTROLS
 from tillhouse.reporting import kpis
+from tillhouse.reporting.jobs import kpi_product_rank_monthly, kpi_sales_daily
 from tillhouse.schema import FACTS, MARTS, WAREHOUSE
 from tillhouse.settings import Settings
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.store import TableStore
-from tillhouse.warehouse import jobs
-from tillhouse.warehouse.exports import open_exports
+from tillhouse.sources.store import NotPublished, TableStore
+from tillhouse.warehouse import facts, jobs, marts
+from tillhouse.warehouse.exports import EXPORT_BYTES, open_exports
 from tillhouse.warehouse.facts import FACT_SOURCES, rejects_table
 from tillhouse.warehouse.star import Star
 
@@ -75,17 +81,17 @@ def test_tables_that_were_left_behind_are_noticed(spark, built):
 
 
 def test_exports_hold_the_stored_rows(spark, built):
-    exported = open_exports(spark, built.export_folder(), WAREHOUSE.values())
+    exported = open_exports(spark, built.snapshot().export_path, WAREHOUSE.values())
     for name in WAREHOUSE:
         rows = [[None if value == "" else value for value in row] for row in built.read(name).collect()]
         assert_same_rows(exported.read(name).collect(), rows)
-    assert all(built.snapshot().notes[rebuild.EXPORT_BYTES][name] > 0 for name in WAREHOUSE)
+    assert all(built.snapshot().notes[EXPORT_BYTES][name] > 0 for name in WAREHOUSE)
 
 
 @pytest.mark.parametrize("job, day", [(jobs.fact_order, "date_key"), (jobs.fact_shipment, "shipped_date_key")])
 def test_a_fact_stored_by_month_has_the_same_rows_in_files_of_one_month(spark, awkward_dir, job, day):
     store, name = TableStore(spark), job.__name__
-    fact = job(spark, awkward_dir, store.folder, Settings(store_facts_by_month=True))
+    fact = job(spark, awkward_dir, store.folder)
     assert_matches_sql(fact, plain_sql.statement(name), awkward_dir)
     may = store.snapshot().read(name, [202405]).where(f"{day} IS NOT NULL").collect()
     assert may and not store.read(rejects_table(name)).isEmpty()
@@ -112,6 +118,7 @@ def test_a_failing_report_does_not_stop_the_build(spark, clean_dir, tmp_path, mo
     assert (counts["fact_order"], counts["dim_date"], len(counts)) == (3, 639, 18)
     published = TableStore(spark, str(tmp_path)).snapshot()
     assert "kpi_headline" not in published and "kpi_sales_daily" in published
+    assert published.notes[rebuild.FAILED_REPORTS] == ["kpi_headline"]
 
 
 @pytest.mark.parametrize("source", ["small_dir", "awkward_dir"])
@@ -159,3 +166,61 @@ def test_every_control_notices_a_tampered_warehouse(spark, clean_dir, tmp_path):
     }
     drift = controls.value_drift(Extract.open(spark, clean_dir), Star.published(spark, store.folder))
     assert_same_rows(drift.where("differences > 0").collect(), [("total_amount", 3, 3), ("response_day", 3, 1)])
+    assert sum(row.missing_in_src for row in recon_key_coverage(spark, clean_dir, store.folder).collect()) == 1
+
+
+def test_an_undivided_fact_has_the_same_rows(spark, awkward_dir):
+    fact = jobs.fact_payment(spark, awkward_dir, settings=Settings(store_facts_by_month=False))
+    assert_matches_sql(fact, plain_sql.statement("fact_payment"), awkward_dir)
+
+
+def test_a_filter_on_one_month_lets_the_scan_skip_all_other_months(spark, built):
+    may = Star.published(spark, built.folder).read("fact_web_session").where("date_key BETWEEN 20240501 AND 20240531")
+    assert "GreaterThanOrEqual(date_key,20240501), LessThanOrEqual(date_key,20240531)" in plan_of(may)
+    days = [pq.read_table(unquote(urlparse(file).path))["date_key"].to_pylist() for file in may.inputFiles()]
+    overlapping = [own for own in days if min(own) <= 20240531 and max(own) >= 20240501]
+    assert sum(map(len, overlapping)) == may.count() > 0 and len(overlapping) < len(days) / 4
+    assert all(own == sorted(own) for own in days)
+
+
+def test_a_dangling_key_and_a_repeated_mart_key_each_stop_the_build(spark, clean_dir, tmp_path, monkeypatch):
+    resolved, summed = facts.resolved, marts.sessions_by_source_daily
+
+    def with_unknown_stores(star, fact, source_rows):
+        rows = resolved(star, fact, source_rows)
+        return rows.withColumn("store_key", F.col("store_key") + 1) if fact == "fact_payment" else rows
+
+    monkeypatch.setattr(facts, "resolved", with_unknown_stores)
+    monkeypatch.setitem(marts.BUILDERS, "mart_sessions_by_source_daily", lambda star: summed(star).union(summed(star)))
+    with pytest.raises(ConstraintError) as refusal:
+        rebuild.warehouse_rebuild(spark, clean_dir, str(tmp_path))
+    assert refusal.value.breaches == [
+        ("fact_payment", "store_key", 1, "foreign_key"),
+        ("mart_sessions_by_source_daily", "date_key, source", 3, "unique"),
+    ]
+    assert TableStore(spark, str(tmp_path)).snapshot().version == 0
+
+
+def test_a_renumbered_dimension_takes_the_tables_that_use_its_keys_with_it(spark, clean_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    rebuild.warehouse_rebuild(spark, clean_dir, store.folder)
+
+    def add_product(product_id: int) -> None:
+        tables = extracts.clean()
+        tables["product"].append(tables["product"][0] | {"product_id": product_id, "name": "Never sold"})
+        jobs.dim_product(spark, extracts.write(tables, tmp_path / str(product_id)), store.folder)
+
+    add_product(99)
+    ranking = kpi_product_rank_monthly(spark, clean_dir, store.folder)
+    assert_matches_sql(ranking, plain_sql.statement("kpi_product_rank_monthly"), clean_dir)
+    assert WAREHOUSE.keys() - store.snapshot().exported == {"dim_product"}
+
+    add_product(1)
+    assert WAREHOUSE.keys() - store.snapshot().tables == {"fact_order_item", "mart_product_sales_daily"}
+    with pytest.raises(NotPublished):
+        kpi_product_rank_monthly(spark, clean_dir, store.folder)
+    assert_matches_sql(kpi_sales_daily(spark, clean_dir, store.folder), plain_sql.statement("kpi_sales_daily"), clean_dir)
+
+    rebuild.warehouse_constraint_gate(spark, clean_dir, store.folder)
+    assert WAREHOUSE.keys() - store.snapshot().tables == MARTS.keys() and not store.snapshot().exported
+    assert not store.snapshot().tables.keys() & {*kpis.REPORTS, *CONTROLS}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import IterationTable, materialize, shared_folder
-from tillhouse.sources.store import NotPublished, TableStore
+from tillhouse.sources.store import MAX_FOLDERS_PER_PART, NotPublished, TableStore
 
 TENS = "int(id div 10)"
 
@@ -96,3 +96,12 @@ def test_concurrent_actions_stay_in_the_callers_job_group(spark):
         assert concurrently(spark, lambda _: context.getLocalProperty("spark.jobGroup.id"), range(3)) == ["nightly"] * 3
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_many_appends_leave_a_bounded_number_of_folders(spark, store):
+    for number in range(50):
+        with store.commit() as commit:
+            commit.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        assert len(commit.parts("numbers")["all"]) <= MAX_FOLDERS_PER_PART
+        assert TableStore(spark, store.folder).snapshot().version == number + 1
+    assert ids(store.read("numbers")) == list(range(50))

@@ -16,6 +16,7 @@ from tests.sessions import configured
 from tillhouse import Extract, TableStore, plain_sql
 from tillhouse.streaming import jobs, settlement, totals
 from tillhouse.streaming.runner import Pace, StreamConflict, read_stream
+from tillhouse.warehouse.compaction import compact_table
 from tillhouse.warehouse.jobs import fact_nps_response
 
 STREAMED = ("sales_order", "payment", "web_session", "nps_response")
@@ -115,6 +116,30 @@ def test_payments_meet_their_order_across_parts_whichever_comes_first(spark, tmp
     assert_same_rows(outcomes.collect(), [(1, 2, "settled"), (2, 1, "amount_differs"), (3, 0, "unpaid")])
 
 
+def test_only_a_part_in_which_an_outcome_changes_is_rewritten(spark, tmp_path):
+    tables, store = extracts.clean(), TableStore(spark)
+
+    def outcome_files(name, arrivals):
+        source = extracts.write(arrivals, tmp_path, name)
+        return set(jobs.stream_order_payment_match(spark, source, store.folder, days_per_part=1).inputFiles())
+
+    first, paid = outcome_files("first", tables), tables["payment"][1]
+    unmatched = {"payment": [paid, paid | {"payment_id": 8, "order_id": 404}], "sales_order": tables["sales_order"]}
+    assert outcome_files("second", unmatched) == first
+    assert len(first - outcome_files("third", {"payment": [paid | {"payment_id": 9}]})) == 1 < len(first)
+
+
+def test_a_stream_goes_on_after_its_table_has_been_compacted(spark, tmp_path):
+    store = TableStore(spark)
+    for number, tables in enumerate(deliveries(3)):
+        if number == 2:
+            before, after = compact_table(store, "fact_nps_response").collect()
+            assert after.files < before.files and after.rows == before.rows
+        source = extracts.write(tables, tmp_path, f"part-{number}")
+        result = jobs.stream_nps_fact_load(spark, source, store.folder)
+    assert_matches_sql(result, plain_sql.statement("stream_nps_fact_load"), source)
+
+
 def test_totals_without_their_checkpoint_are_not_added_to(spark, clean_dir, tmp_path):
     jobs.stream_sales_daily(spark, clean_dir, str(tmp_path / "original"))
     shutil.copytree(tmp_path / "original", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))

@@ -10,6 +10,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import jobs as analytics_jobs
 from tillhouse.models import jobs as model_jobs
 from tillhouse.operators.constraints import ConstraintError
-from tillhouse.plans import audit, ingest, rebuild, report, validate
+from tillhouse.plans import audit, explore, ingest, rebuild, refresh, report, validate
 from tillhouse.quality import jobs as quality_jobs
 from tillhouse.reconciliation import jobs as reconciliation_jobs
 from tillhouse.reconciliation import stored
@@ -27,7 +28,7 @@ from tillhouse.reporting import jobs as reporting_jobs
 from tillhouse.reporting import kpis
 from tillhouse.reporting.dashboard import AMOUNTS, Selection, SelectionError
 from tillhouse.rules import jobs as rule_jobs
-from tillhouse.schema import WAREHOUSE
+from tillhouse.schema import ORDER_CHANGES, WAREHOUSE
 from tillhouse.session import create_session
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import catalog
@@ -36,12 +37,18 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import NotPublished, TableStore
 from tillhouse.streaming import jobs as streaming_jobs
 from tillhouse.streaming.runner import Pace, StreamConflict
+from tillhouse.warehouse import channels, merges, order_changes
 from tillhouse.warehouse import jobs as warehouse_jobs
-from tillhouse.warehouse import merges
+from tillhouse.warehouse.coherence import KeyConflict
+from tillhouse.warehouse.compaction import TARGET_BYTES, CompactionError, compact_table
+from tillhouse.warehouse.exports import EXPORT_BYTES
 from tillhouse.warehouse.star import Star
 
 Arguments = argparse.Namespace
-_REFUSALS = (ConstraintError, CsvError, SelectionError, NotPublished, StreamConflict, FileNotFoundError)
+_REFUSALS = (
+    CompactionError, ConstraintError, CsvError, FileNotFoundError, KeyConflict, NotPublished, explore.QueryError,
+    SelectionError, StreamConflict,
+)
 
 
 def _jobs_of(*modules: object) -> dict[str, Callable[..., DataFrame]]:
@@ -89,10 +96,38 @@ def _rebuild(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     counts = rebuild.warehouse_rebuild(spark, args.source, args.warehouse, args.strict, settings)
     store = TableStore(spark, args.warehouse)
     _show_stored(args, store, [*kpis.REPORTS, *CONTROLS])
-    sizes = store.snapshot().notes[rebuild.EXPORT_BYTES]
-    print(f"exported to {store.export_folder()}")
+    built = store.snapshot()
     for name, rows in sorted(counts.collect()):
-        print(f"  {name:<32}{rows:>16,} rows{sizes[name]:>20,} bytes")
+        print(f"{name:<32}{rows:>16,} rows{built.notes[EXPORT_BYTES][name]:>20,} bytes  {built.export_path(name)}")
+    for name in built.notes[rebuild.FAILED_REPORTS]:
+        print(f"warning: the report {name} failed and is missing from this build")
+
+
+def _refresh(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Apply later order changes and a longer calendar to all tables of a warehouse."""
+    folders = args.source, args.warehouse, args.changes
+    _show(args, "tables", refresh.warehouse_incremental_refresh(spark, *folders, args.last_day, settings))
+
+
+def _compact(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Rewrite a stored table into few large files."""
+    _show(args, args.table, compact_table(TableStore(spark, args.folder), args.table, args.target_mib << 20))
+
+
+def _channels(spark: SparkSession, args: Arguments, settings: Settings) -> int:
+    """Build dim_channel from the source's channel file, and check that its ids and codes are unique."""
+    store = TableStore(spark, args.warehouse)
+    _show(args, "dim_channel", channels.publish_channels(Extract.open(spark, args.source, settings), store))
+    _show_stored(args, store, [channels.RULES])
+    return 0 if store.read(channels.RULES).where("NOT passed").isEmpty() else 1
+
+
+def _paths(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Print the current CSV export of each table, or the folders that nothing published uses any more."""
+    store = TableStore(spark, args.folder)
+    latest = store.snapshot()
+    for path in store.superseded_folders() if args.superseded else map(latest.export_path, latest.exported):
+        print(path)
 
 
 def _gate(spark: SparkSession, args: Arguments, settings: Settings) -> int:
@@ -143,6 +178,8 @@ def _merge(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     changes = Extract.open(spark, args.changes, settings) if args.changes else extract
     if args.table == "dim_customer":
         merged = merges.merge_customers(store, changes.delivered("customer_account"))
+    elif args.table == "fact_order":
+        merged = order_changes.merge_order_batches(store, extract, changes.delivered(ORDER_CHANGES.name))
     elif args.table == "mart_sales_daily":
         merged = merges.merge_sales_days(store, extract, changes.delivered("sales_order"))
     else:
@@ -165,8 +202,16 @@ def _run(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     _show(args, args.job, result if args.job in WAREHOUSE else store.write(args.job, result))
 
 
+def _report(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Run one KPI or reconciliation control on a stored warehouse."""
+    _show(args, args.name, explore.run_report(spark, args.source, args.warehouse, args.name, settings))
+
+
 def _sql(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Query a folder's published tables, or its CSV extracts as raw_<table>. Without a query, list them."""
+    if args.source and args.query:
+        explore.query_both(spark, args.source, args.folder, args.query, settings).show(args.rows, truncate=False)
+        return
     tables = catalog.register_published(spark, args.folder) or catalog.register_csv_folder(spark, args.folder)
     if args.query:
         spark.sql(args.query).show(args.rows, truncate=False)
@@ -225,12 +270,24 @@ def _parser() -> argparse.ArgumentParser:
     for member in ("channel", "province", "product"):
         dashboard.add_argument(f"--{member}", type=int, help=f"a {member}_key")
     dashboard.add_argument("--amount", choices=AMOUNTS, default="gross")
-    command(_merge, "source", "warehouse", table=("dim_customer", "mart_sales_daily", "order_milestones")).add_argument(
+    mergeable = ("dim_customer", "fact_order", "mart_sales_daily", "order_milestones")
+    command(_merge, "source", "warehouse", table=mergeable).add_argument(
         "--changes", help="a folder with only the new and altered rows; by default all of the source counts as changed"
     )
     command(_stream, "source", "output", job=STREAMS).add_argument(
         "--interval", help='keep running with a batch every so often, such as "5 minutes"'
     )
     command(_run, "source", may_keep=True, job=LOADS | QUERIES)
-    command(_sql, "folder").add_argument("query", nargs="?")
+    command(_report, "source", "warehouse", name=[*kpis.REPORTS, *CONTROLS])
+    sql = command(_sql, "folder")
+    sql.add_argument("query", nargs="?")
+    sql.add_argument("--source", help="a source folder whose tables the query may use too, as raw_<table>")
+    update = command(_refresh, "source", "warehouse")
+    update.add_argument("--changes", help="the folder that holds sales_order_change; by default the source")
+    update.add_argument("--last-day", type=date.fromisoformat, help="where the calendar is to end, yyyy-MM-dd")
+    compact = command(_compact, "folder")
+    compact.add_argument("table")
+    compact.add_argument("--target-mib", type=int, default=TARGET_BYTES >> 20, help="the size of file to aim at")
+    command(_channels, "source", "warehouse")
+    command(_paths, "folder").add_argument("--superseded", action="store_true", help="list what may be removed")
     return parser

@@ -6,6 +6,7 @@ session's time zone.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -47,6 +48,11 @@ def calendar_key(moment: Column | str, settings: Settings) -> Column:
     return date_key(F.when(in_period(moment, settings), F.to_date(moment)))
 
 
+def on_date_keys(days: Collection[int], key: str = "date_key") -> Column:
+    """Whether a date key is one of `days`, of which there must be at least one."""
+    return F.expr(f"{key} IN ({', '.join(map(str, sorted(days)))})")
+
+
 def key_day(key: str = "date_key") -> Column:
     return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.common import first_match
 from tillhouse.operators.frames import stack
-from tillhouse.schema import Table
+from tillhouse.schema import ID, INT, Table
 from tillhouse.session import concurrently
 
+_MOST_LISTED_KEYS = 10_000
+
 
 class ConstraintError(Exception):
     """A load was refused. `breaches` holds rows of table_name, column_name and breaches."""
@@ -23,6 +25,26 @@ class ConstraintError(Exception):
         super().__init__(f"load refused, constraints breached: {named}")
 
 
+class ParentKeys(NamedTuple):
+    """The integer keys of a table, and a SQL test for being one of them if there is one that takes no join."""
+
+    rows: DataFrame
+    test: str | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> ParentKeys:
+        """Keys without gaps are tested by their bounds, and a few others by a list."""
+        keys = rows.toDF("key").dropna().distinct()
+        lowest, highest, count = keys.agg(F.min("key"), F.max("key"), F.count("*")).first()
+        if not count:
+            return cls(keys, "IS NULL")
+        if highest - lowest + 1 == count:
+            return cls(keys, f"BETWEEN {lowest} AND {highest}")
+        if count <= _MOST_LISTED_KEYS:
+            return cls(keys, f"IN ({', '.join(str(key) for (key,) in keys.collect())})")
+        return cls(keys, None)
+
+
 def row_conditions(table: Table) -> dict[str, str]:
     """For each constrained column, in table order, the SQL condition that its value must meet. Never null."""
     conditions = {}
@@ -50,23 +72,37 @@ def count_failures(rows: DataFrame, table: Table, conditions: Mapping[str, str])
     return failed.select(F.lit(table.name).alias("table_name"), "*")
 
 
-def count_breaches(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def count_breaches(rows: DataFrame, table: Table, parents: Callable[[str], ParentKeys]) -> DataFrame:
     """One row per breached constraint: table_name, column_name, breaches, kind.
 
-    Kinds are value (rows with a missing or forbidden value), unique (values that occur more than once) and
-    foreign_key (rows whose key is in no parent row; null passes). `parents` holds the keys of the parent
-    tables, one column each, by table name; other foreign keys are not checked.
+    Kinds are value (rows with a missing or forbidden value), unique (rows that repeat another's value) and
+    foreign_key (rows whose key is in no row of `parents(table)`; null passes). As a rule this takes one pass, in
+    which integer ids are packed 64 to a number before they are shuffled.
     """
-    found = [count_failures(rows, table, row_conditions(table)).withColumn("kind", F.lit("value"))]
-    for values in (rows.select(*table.key), *(rows.select(name).dropna() for name in table.unique)):
-        repeated = values.groupBy(values.columns).count().where("count > 1")
-        found.append(_tally(repeated, F.count("*"), table, ", ".join(values.columns), "unique"))
+    tests = [(name, "value", test) for name, test in row_conditions(table).items()]
+    found = []
     for name, parent in table.references.items():
-        if parent in (parents or {}):
+        if test := parents(parent).test:
+            tests.append((name, "foreign_key", f"{name} IS NULL OR {name} {test}"))
+        else:
             used = rows.where(F.col(name).isNotNull()).groupBy(name).count()
-            dangling = used.join(parents[parent].toDF(name), name, "anti")
+            dangling = used.join(parents(parent).rows.toDF(name), name, "anti")
             found.append(_tally(dangling, F.sum("count"), table, name, "foreign_key"))
-    return stack(found)
+    for name in table.unique:
+        found.append(_tally(rows, F.count(name) - F.count_distinct(name), table, name, "unique"))
+
+    group, distinct = table.key, "1"
+    if len(table.key) == 1 and table.columns[table.id] in (ID, INT):
+        group = [F.shiftright(table.id, 6)]
+        distinct = f"coalesce(bit_count(bit_or(shiftleft(1L, int({table.id} & 63)))), 1)"
+    counts = [(name, kind, f"count_if(NOT ({test}))") for name, kind, test in tests]
+    counts.append((", ".join(table.key), "unique", f"count(*) - {distinct}"))
+    per_group = rows.groupBy(*group).agg(*(F.expr(f"{sql} AS count{at}") for at, (_, _, sql) in enumerate(counts)))
+    totals = ", ".join(
+        f"struct('{table.name}' AS table_name, '{name}' AS column_name, sum(count{at}) AS breaches, '{kind}' AS kind)"
+        for at, (name, kind, _) in enumerate(counts)
+    )
+    return stack([per_group.selectExpr(f"inline(array({totals}))").where("breaches > 0"), *found])
 
 
 def enforce(spark: SparkSession, count: Callable[[Any], DataFrame], tables: Iterable[Any]) -> None:

@@ -17,6 +17,12 @@ def statement(name: str) -> str:
     return complete(_body(name))
 
 
+def after_order_changes(name: str) -> str:
+    """The statement of `name` over the orders' current versions, with a calendar that is one month longer."""
+    changed = statement(name).replace("(SELECT DISTINCT * FROM sales_order)", _expand("{{current_orders}}"), 1)
+    return changed.replace("DATE '2025-09-30'", "DATE '2025-10-31'", 1)
+
+
 def complete(query: str) -> str:
     """Prefix the shared definitions, and expand each `{{name}}` to that statement as a subquery."""
     return f"{(_PACKAGE / 'definitions.sql').read_text(encoding='utf-8')}\nSELECT * FROM (\n{_expand(query)})"

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reconciliation import stored
-from tillhouse.reconciliation.summary import CONTROLS, summarise
+from tillhouse.reconciliation.summary import all_controls, summarise
 from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.extract import Extract
@@ -31,7 +29,7 @@ def warehouse_reconciliation(
     extract = Extract.open(spark, source_dir, settings)
     star = stored_star(spark, source_dir, warehouse_dir, settings, DIMENSIONS | FACTS)
     with TableStore(spark, output_dir).commit() as commit:
-        results = commit.write_all({name: partial(control.run, extract, star) for name, control in CONTROLS.items()})
+        results = commit.write_all(all_controls(extract, star))
         return commit.write(SUMMARY, summarise(results, settings.labels))
 
 

@@ -25,9 +25,9 @@ def publish_kpis(star: Star, store: TableStore) -> dict[str, DataFrame]:
 
 
 def dashboard_exports(spark: SparkSession, warehouse_dir: str, settings: Settings = DEFAULTS) -> Star:
-    """The five marts and three dimensions of the dashboard from a warehouse's CSV exports, refused if damaged."""
+    """The dashboard's five marts and three dimensions from a warehouse's exports, refused if damaged or stale."""
     tables = [WAREHOUSE[name] for name in dashboard.TABLES]
-    return open_exports(spark, TableStore(spark, warehouse_dir).export_folder(), tables, settings)
+    return open_exports(spark, TableStore(spark, warehouse_dir).snapshot().export_path, tables, settings)
 
 
 def publish_panels(star: Star, selection: Selection, store: TableStore) -> DataFrame:
@@ -72,5 +72,5 @@ def dashboard_refresh(
         tables = [MARTS.get(name) or DIMENSIONS[name].only(DIMENSIONS[name].id, "name") for name in dashboard.TABLES]
         folder = scratch_folder(spark, "exports").path
         export_tables(stored_star(spark, source_dir, None, settings, ["mart_sales_daily"]), folder, tables)
-        star = open_exports(spark, folder, tables, settings)
+        star = open_exports(spark, lambda name: f"{folder}/{name}.csv", tables, settings)
     return publish_panels(star, selection, TableStore(spark, output_dir))

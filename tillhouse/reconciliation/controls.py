@@ -1,16 +1,19 @@
 """The nine reconciliation controls.
 
 The source side deliberately applies none of the warehouse's loading rules. Whatever the load dropped or
-altered, rightly or wrongly, shows up as a difference for someone to review.
+altered, rightly or wrongly, shows up as a difference for someone to review. The three controls that compare
+single rows can share their `pairings`; alone, each pairs only the columns that it needs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.common import differs, holds
-from tillhouse.functions.dates import key_day
 from tillhouse.functions.measures import (
     channel_code,
     exact_ratio,
@@ -19,18 +22,18 @@ from tillhouse.functions.measures import (
     score_counts,
     user_counts,
 )
-from tillhouse.operators.compare import compare_ids, compare_totals, compare_values
+from tillhouse.operators.compare import compare_totals, compare_values
 from tillhouse.operators.frames import side_by_side, stack
 from tillhouse.operators.lookup import lookup
+from tillhouse.reconciliation.pairing import KEY_ORIGINS, ORDER_AMOUNTS, SOURCE_VALUES, Pairings, pair
 from tillhouse.reporting.kpis import product_sales_monthly, ranked_within_month, sales_by_province_key
 from tillhouse.schema import FACTS, TOTAL
+from tillhouse.session import concurrently
 from tillhouse.settings import Labels
 from tillhouse.sources.extract import Extract
 from tillhouse.warehouse.facts import FACT_SOURCES, sold_orders, visitors
 from tillhouse.warehouse.star import Star
 
-_ORDER_AMOUNTS = ("subtotal", "tax_amount", "shipping_fee", "total_amount")
-
 
 def verdict(needs_review: Column, labels: Labels) -> Column:
     return F.when(needs_review, labels.review).otherwise(labels.ok).alias("verdict")
@@ -54,12 +57,10 @@ def control_totals(extract: Extract, star: Star) -> DataFrame:
     return totals.withColumn("difference", F.expr("wh_amount - src_amount").cast(TOTAL))
 
 
-def key_coverage(extract: Extract, star: Star) -> DataFrame:
+def key_coverage(extract: Extract, star: Star, pairings: Pairings | None = None) -> DataFrame:
     """Per fact, the delivered rows that never reached it and its rows that have no source."""
-    return stack(
-        _named(fact, compare_ids(extract.delivered(FACT_SOURCES[fact].table), star.read(fact, table.id), table.id))
-        for fact, table in FACTS.items()
-    )
+    paired = _paired(star, pairings or partial(pair, extract, star, keys=False, values=False), FACTS)
+    return stack(_named(fact, counts.select("missing_in_wh", "missing_in_src")) for fact, counts in paired.items())
 
 
 def amount_identities(extract: Extract, star: Star) -> DataFrame:
@@ -69,7 +70,7 @@ def amount_identities(extract: Extract, star: Star) -> DataFrame:
         F.sum("line_total").alias("line_sum"),
         F.count_if(~holds(F.expr("line_total = quantity * unit_price - discount_amount"))).alias("inconsistent"),
     )
-    orders = star.read("fact_order", "order_id", *_ORDER_AMOUNTS).select(
+    orders = star.read("fact_order", "order_id", *ORDER_AMOUNTS).select(
         "order_id", "subtotal", holds(F.expr("total_amount = subtotal + tax_amount + shipping_fee")).alias("adds_up")
     )
     return orders.join(baskets, "order_id", "full").selectExpr(
@@ -81,41 +82,11 @@ def amount_identities(extract: Extract, star: Star) -> DataFrame:
     )
 
 
-def lost_keys(extract: Extract, star: Star) -> DataFrame:
+def lost_keys(extract: Extract, star: Star, pairings: Pairings | None = None) -> DataFrame:
     """Per fact and key, the loaded rows whose source names something although the key is null."""
-    addresses = extract.distinct("address", where="province_id IS NOT NULL")
-    orders = lookup(
-        extract.delivered("sales_order").select(
-            "order_id", "customer_id", "channel_id", "order_date", "store_id", "shipping_address_id"
-        ),
-        addresses.selectExpr("address_id AS shipping_address_id", "true AS has_province"),
-        "shipping_address_id",
-        copies=True,
-    )
-
-    def count_lost(fact: str, source: DataFrame, **origins: str) -> DataFrame:
-        row_id = FACTS[fact].id
-        given = source.selectExpr(row_id, *(f"{origin} IS NOT NULL AS has_{key}" for key, origin in origins.items()))
-        given = given.where(" OR ".join(f"has_{key}" for key in origins)).dropDuplicates([row_id])
-        incomplete = star.read(fact, row_id, *origins).where(" OR ".join(f"{key} IS NULL" for key in origins))
-        lost = (f"count_if(has_{key} AND {key} IS NULL) AS {key}" for key in origins)
-        counts = incomplete.join(given, row_id).selectExpr(*lost)
-        return _named(fact, counts.unpivot([], list(origins), "key_name", "lost"))
-
+    paired = _paired(star, pairings or partial(pair, extract, star, values=False), KEY_ORIGINS)
     return stack(
-        [
-            count_lost(
-                "fact_order",
-                orders,
-                customer_key="customer_id",
-                channel_key="channel_id",
-                date_key="order_date",
-                store_key="store_id",
-                province_key="has_province",
-            ),
-            count_lost("fact_web_session", extract.delivered("web_session"), customer_key="customer_id"),
-            count_lost("fact_nps_response", extract.delivered("nps_response"), customer_key="customer_id"),
-        ]
+        _named(fact, counts.unpivot([], list(KEY_ORIGINS[fact]), "key_name", "lost")) for fact, counts in paired.items()
     )
 
 
@@ -192,31 +163,27 @@ def product_ranking(extract: Extract, star: Star) -> DataFrame:
     )
 
 
-def value_drift(extract: Extract, loaded: Star | Extract) -> DataFrame:
+def value_drift(extract: Extract, loaded: Star | Extract, pairings: Pairings | None = None) -> DataFrame:
     """Row by row, how many amounts, days and scores differ in the facts, or in another copy of the extract."""
-    targets = _fact_values(loaded) if isinstance(loaded, Star) else _source_values(loaded)
-    pairs = zip(_source_values(extract), targets)
-    return stack(compare_values(source, target, key=source.columns[0]) for source, target in pairs)
-
-
-def _source_values(extract: Extract) -> list[DataFrame]:
-    without_shipping = F.expr("total_amount - shipping_fee AS total_without_shipping")
-    return [
-        extract.by_id("sales_order", *_ORDER_AMOUNTS, without_shipping, F.to_date("order_date").alias("order_day")),
-        extract.by_id("web_session", F.to_date("started_at").alias("session_day")),
-        extract.by_id("nps_response", F.to_date("responded_at").alias("response_day"), "score"),
-    ]
-
-
-def _fact_values(star: Star) -> list[DataFrame]:
-    orders = star.read("fact_order", "order_id", *_ORDER_AMOUNTS, "amount_with_tax_without_shipping", "date_key")
-    return [
-        orders.withColumn("order_day", key_day()).withColumnRenamed(
-            "amount_with_tax_without_shipping", "total_without_shipping"
-        ),
-        star.read("fact_web_session", "session_id", "date_key").withColumn("session_day", key_day()),
-        star.read("fact_nps_response", "nps_id", "date_key", "score").withColumn("response_day", key_day()),
-    ]
+    if isinstance(loaded, Extract):
+        return stack(
+            compare_values(_source_values(extract, fact), _source_values(loaded, fact), FACTS[fact].id)
+            for fact in SOURCE_VALUES
+        )
+    paired = _paired(loaded, pairings or partial(pair, extract, loaded, keys=False), SOURCE_VALUES)
+    return stack(
+        counts.unpivot("compared", list(SOURCE_VALUES[fact]), "control", "differences")
+        for fact, counts in paired.items()
+    ).select("control", "compared", "differences")
+
+
+def _source_values(extract: Extract, fact: str) -> DataFrame:
+    values = (F.expr(formula).alias(name) for name, formula in SOURCE_VALUES[fact].items())
+    return extract.by_id(FACT_SOURCES[fact].table, *values)
+
+
+def _paired(star: Star, pairings: Pairings, facts: Collection[str]) -> dict[str, DataFrame]:
+    return dict(zip(facts, concurrently(star.spark, pairings, facts)))
 
 
 def _named(fact: str, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Each control on its own, as a dry run: the source against what a load of it would hold.
+"""Each control on its own: the source against the warehouse stored in `warehouse_dir`.
 
-To audit a warehouse that has been stored, use `tillhouse.plans.audit`.
+Without a warehouse it is a dry run, against what a load of the source would hold.
 """
 
 from __future__ import annotations
@@ -16,47 +16,69 @@ from tillhouse.warehouse.star import Star
 
 
 def _run(
-    control: Callable[[Extract, Star], DataFrame], spark: SparkSession, source_dir: str, settings: Settings
+    control: Callable[[Extract, Star], DataFrame],
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    settings: Settings,
 ) -> DataFrame:
     extract = Extract.open(spark, source_dir, settings)
+    if warehouse_dir:
+        return control(extract, Star.published(spark, warehouse_dir, settings))
     return control(extract, Star.over(extract, number_customers=False))
 
 
-def recon_missing_province(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recon_missing_province(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per channel, the loaded orders that end up without a province."""
-    return _run(controls.missing_province, spark, source_dir, settings)
+    return _run(controls.missing_province, spark, source_dir, warehouse_dir, settings)
 
 
-def recon_control_totals(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recon_control_totals(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The summed order, line and payment amounts of source and warehouse."""
-    return _run(controls.control_totals, spark, source_dir, settings)
+    return _run(controls.control_totals, spark, source_dir, warehouse_dir, settings)
 
 
-def recon_key_coverage(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recon_key_coverage(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per fact, the rows whose id only one side has."""
-    return _run(controls.key_coverage, spark, source_dir, settings)
+    return _run(controls.key_coverage, spark, source_dir, warehouse_dir, settings)
 
 
-def recon_amount_identities(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recon_amount_identities(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Loaded totals that differ from their parts, and orders that differ from their lines."""
-    return _run(controls.amount_identities, spark, source_dir, settings)
+    return _run(controls.amount_identities, spark, source_dir, warehouse_dir, settings)
 
 
-def recon_lost_keys(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recon_lost_keys(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Ids that the source has but that become null keys in the facts."""
-    return _run(controls.lost_keys, spark, source_dir, settings)
+    return _run(controls.lost_keys, spark, source_dir, warehouse_dir, settings)
 
 
-def recon_kpis(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recon_kpis(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The sales and activity KPIs of both sides, and their differences."""
-    return _run(controls.kpis, spark, source_dir, settings)
+    return _run(controls.kpis, spark, source_dir, warehouse_dir, settings)
 
 
-def recon_sales_by_province(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recon_sales_by_province(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each province's sales on both sides, with a verdict."""
-    return _run(controls.sales_by_province, spark, source_dir, settings)
+    return _run(controls.sales_by_province, spark, source_dir, warehouse_dir, settings)
 
 
-def recon_product_ranking(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recon_product_ranking(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The months and products whose sales or rank differ between the sides."""
-    return _run(controls.product_ranking, spark, source_dir, settings)
+    return _run(controls.product_ranking, spark, source_dir, warehouse_dir, settings)

@@ -13,6 +13,7 @@ from tillhouse.reconciliation.controls import verdict
 from tillhouse.schema import DIMENSIONS, FACTS, MARTS, Table
 from tillhouse.session import concurrently
 from tillhouse.warehouse import marts
+from tillhouse.warehouse.coherence import dimension_keys
 from tillhouse.warehouse.star import Star
 
 _BREACHES = {"value": "bad_values", "unique": "repeated_keys", "foreign_key": "dangling_keys"}
@@ -20,7 +21,7 @@ _BREACHES = {"value": "bad_values", "unique": "repeated_keys", "foreign_key": "d
 
 def integrity(star: Star) -> DataFrame:
     """Per dimension and fact: bad_values, repeated_keys, dangling_keys into the dimensions, and a verdict."""
-    parents = {name: star.read(name, table.id) for name, table in DIMENSIONS.items()}
+    parents = dimension_keys(star)
 
     def check(table: Table) -> dict:
         breaches = count_breaches(star.read(table.name), table, parents)

@@ -1,7 +1,7 @@
 """KPI and dashboard queries on a source folder.
 
-The `report_*` jobs answer from stored marts: those of `warehouse_dir` if it is given, otherwise ones that
-they first build from the source.
+Given a `warehouse_dir`, the `kpi_*` and `report_*` jobs answer from the tables stored there. Otherwise the KPIs
+come straight from the source, and the reports from marts that they first build.
 """
 
 from __future__ import annotations
@@ -16,29 +16,45 @@ from tillhouse.warehouse.loading import stored_star
 from tillhouse.warehouse.star import Star
 
 
-def kpi_sales_daily(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def _star(spark: SparkSession, source_dir: str, warehouse_dir: str | None, settings: Settings) -> Star:
+    if warehouse_dir:
+        return Star.published(spark, warehouse_dir, settings)
+    return Star.derived(spark, source_dir, settings)
+
+
+def kpi_sales_daily(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Gross sales of each day that has any."""
-    return kpis.sales_daily(Star.derived(spark, source_dir, settings))
+    return kpis.sales_daily(_star(spark, source_dir, warehouse_dir, settings))
 
 
-def kpi_active_users_daily(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_active_users_daily(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Distinct identified customers plus anonymous sessions, by the day on which a session starts."""
-    return kpis.active_users_daily(Star.derived(spark, source_dir, settings))
+    return kpis.active_users_daily(_star(spark, source_dir, warehouse_dir, settings))
 
 
-def kpi_sales_by_province(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_sales_by_province(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Gross sales by the name of the province shipped to."""
-    return kpis.sales_by_province(Star.derived(spark, source_dir, settings))
+    return kpis.sales_by_province(_star(spark, source_dir, warehouse_dir, settings))
 
 
-def kpi_product_rank_monthly(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_product_rank_monthly(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All products ranked by their sales within each month."""
-    return kpis.product_rank_monthly(Star.derived(spark, source_dir, settings))
+    return kpis.product_rank_monthly(_star(spark, source_dir, warehouse_dir, settings))
 
 
-def kpi_nps_daily_by_channel(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_nps_daily_by_channel(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The Net Promoter Score of each day and channel."""
-    return kpis.nps_daily_by_channel(Star.derived(spark, source_dir, settings))
+    return kpis.nps_daily_by_channel(_star(spark, source_dir, warehouse_dir, settings))
 
 
 def monthly_scorecard(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

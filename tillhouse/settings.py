@@ -179,8 +179,8 @@ class Settings:
     pricing: Pricing = field(default_factory=Pricing)
     logistics: Logistics = Logistics()
     labels: Labels = Labels()
-    # It costs each load one more shuffle, and lets queries on a few days skip most of a large fact.
-    store_facts_by_month: bool = False
+    # A folder per month, sorted by day, lets queries and merges on a few days skip most of a large fact.
+    store_facts_by_month: bool = True
 
     def __post_init__(self) -> None:
         if self.last_day < self.first_day:

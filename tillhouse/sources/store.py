@@ -24,6 +24,7 @@ from tillhouse.sources.scratch import scratch_folder
 
 _PART = "part"
 _WHOLE = "all"
+MAX_FOLDERS_PER_PART = 12
 
 
 class NotPublished(LookupError):
@@ -46,23 +47,50 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
+    def read(self, name: str, parts: Iterable[int | str] | None = None) -> DataFrame:
         """A table, or only the given parts of it. A table that was written undivided is always read whole."""
+        stored = self.parts(name)
+        wanted = stored if parts is None else {_WHOLE, *map(str, parts)}
+        return self.read_folders(name, [path for part in sorted(wanted) for path in stored.get(part, ())])
+
+    def parts(self, name: str) -> dict[str, list[str]]:
+        """The subfolders that make up each part of a table."""
         if name not in self:
             raise NotPublished(f"no table {name} is published in {self.folder}")
-        schema, stored = StructType.fromJson(self.tables[name]["schema"]), self.tables[name]["parts"]
-        wanted = stored if parts is None else {_WHOLE, *map(str, parts)}
-        paths = [f"{self.folder}/{path}" for part in sorted(wanted) for path in stored.get(part, ())]
+        return self.tables[name]["parts"]
+
+    def read_folders(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """Some subfolders, under the schema of a table."""
+        schema = StructType.fromJson(self.tables[name]["schema"])
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
+
+    @property
+    def exported(self) -> list[str]:
+        """The tables whose CSV export holds their current rows. Any change to a table takes it off this list."""
+        return [name for name, table in self.tables.items() if "export" in table]
+
+    def export_path(self, name: str) -> str:
+        if name not in self.exported:
+            raise NotPublished(f"no current export of {name} is published in {self.folder}")
+        return f"{self.folder}/{self.tables[name]['export']}"
+
+
+def stream_note(table: str) -> str:
+    """The name of the note in which a stream keeps its progress."""
+    return f"stream into {table}"
 
 
 class Commit(Snapshot):
-    """The next snapshot while it is being written. Its own changes can be read back at once."""
+    """The next snapshot while it is being written. Its own changes can be read back at once.
+
+    Wherever it is taken, `part` is an integer expression that divides a table for later partial updates, and
+    `order` names the columns by which the rows of each file are sorted.
+    """
 
     def write(self, name: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
-        """Replace a table. `part` is an integer expression that divides it for later partial updates."""
+        """Replace a table."""
         self._record(name, rows, self._save(name, rows, part))
         return self.read(name)
 
@@ -70,17 +98,19 @@ class Commit(Snapshot):
         """Compute and write independent tables side by side, and return them as stored."""
         return dict(zip(tables, concurrently(self.spark, lambda name: self.write(name, tables[name]()), tables)))
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: Iterable[int]) -> None:
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, parts: Iterable[int], order: Sequence[str] = ()
+    ) -> None:
         """Put `rows` in the place of what `read(name, parts)` returns, and keep the files of all other parts."""
-        replaced, saved = {_WHOLE, *map(str, parts)}, self._save(name, rows, part)
+        replaced, saved = {_WHOLE, *map(str, parts)}, self._save(name, rows, part, order)
         kept = {value: paths for value, paths in self._parts(name).items() if value not in replaced}
         if kept.keys() & saved.keys():
             raise ValueError(f"rows for {name} fall into parts that are not being replaced")
-        self._record(name, rows, kept | saved)
+        self._record(name, rows, kept | saved, order)
 
     def append(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
-        """Add rows to a table without reading or rewriting it."""
-        self._record(name, rows, self._extended(name, self._save(name, rows, part)))
+        """Add rows to a table. Nothing is rewritten but, now and then, the latest additions to a part."""
+        self._extend(name, rows, self._save(name, rows, part))
 
     def route(
         self,
@@ -88,58 +118,86 @@ class Commit(Snapshot):
         target: Column,
         tables: Mapping[str, Sequence[str]],
         part: Column | None = None,
+        order: Sequence[str] = (),
         append: bool = False,
     ) -> None:
         """Fill several tables, given with their columns, in one pass: each row goes to the one that `target` names."""
-        place = F.concat_ws(".", target, F.coalesce(F.lit(part).cast("string"), F.lit(_WHOLE)))
-        saved = self._save(next(iter(tables)), rows, place)
+        saved = self._save(next(iter(tables)), rows, F.concat_ws(".", target, _label(part)), order)
         for name, columns in tables.items():
             own = {at.removeprefix(f"{name}."): paths for at, paths in saved.items() if at.startswith(f"{name}.")}
-            self._record(name, rows.select(*columns), self._extended(name, own) if append else own)
-
-    def new_export_folder(self) -> str:
-        """An unused folder for the CSV files that belong to this snapshot."""
-        self.notes["exports"] = f"exports/{self._unique_name()}"
-        return f"{self.folder}/{self.notes['exports']}"
+            own_order = [column for column in order if column in columns]
+            (self._extend if append else self._record)(name, rows.select(*columns), own, own_order)
+
+    def withdraw(self, name: str) -> None:
+        """Stop publishing a table, if it is published. Its files stay, and a stream into it has to begin again."""
+        self.tables.pop(name, None)
+        self.notes.pop(stream_note(name), None)
+
+    def rewrite(self, name: str, part: str, paths: Sequence[str], file_count: int | None = None) -> None:
+        """Put the rows of some of a part's subfolders into a single new one."""
+        rows, order = self.read_folders(name, paths), self.tables[name].get("order")
+        rows = rows.repartition(file_count) if file_count else rows.hint("rebalance")
+        (merged,) = self._save(name, rows.sortWithinPartitions(*order) if order else rows, None)[_WHOLE]
+        self.parts(name)[part] = [*(path for path in self.parts(name)[part] if path not in paths), merged]
+
+    def new_export_folder(self, names: Iterable[str]) -> str:
+        """An unused folder, in which `<table>.csv` is to hold the current rows of each named table."""
+        folder = f"exports/{self._unique_name()}"
+        for name in names:
+            self.tables[name]["export"] = f"{folder}/{name}.csv"
+        return f"{self.folder}/{folder}"
 
     def _unique_name(self) -> str:
         return f"v{self.version}-{uuid.uuid4().hex[:12]}"
 
     def _parts(self, name: str) -> dict[str, list[str]]:
-        return self.tables[name]["parts"] if name in self else {}
+        return self.parts(name) if name in self else {}
 
-    def _extended(self, name: str, added: dict[str, list[str]]) -> dict[str, list[str]]:
+    def _extend(self, name: str, rows: DataFrame, added: dict[str, list[str]], order: Sequence[str] = ()) -> None:
         parts = self._parts(name)
-        return parts | {value: parts.get(value, []) + paths for value, paths in added.items()}
-
-    def _record(self, name: str, rows: DataFrame, parts: dict[str, list[str]]) -> None:
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
-
-    def _save(self, name: str, rows: DataFrame, part: Column | None) -> dict[str, list[str]]:
+        self._record(name, rows, parts | {value: parts.get(value, []) + paths for value, paths in added.items()}, order)
+        crowded = [value for value in added if len(self.parts(name)[value]) > MAX_FOLDERS_PER_PART]
+        concurrently(self.spark, lambda value: self._merge_latest(name, value), crowded)
+
+    def _merge_latest(self, name: str, part: str) -> None:
+        """Merge back to the first subfolder that is larger than all later ones, so that no row is rewritten often."""
+        paths = self.parts(name)[part]
+        sizes = [files.total_size(self.spark, f"{self.folder}/{path}") for path in paths]
+        first = len(paths) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        self.rewrite(name, part, paths[first:])
+
+    def _record(self, name: str, rows: DataFrame, parts: dict[str, list[str]], order: Sequence[str] = ()) -> None:
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts, "order": list(order)}
+
+    def _save(self, name: str, rows: DataFrame, part: Column | None, order: Sequence[str] = ()) -> dict[str, list[str]]:
         path = f"tables/{name}/{self._unique_name()}"
         if part is None:
             rows.write.parquet(f"{self.folder}/{path}")
             return {_WHOLE: [path]}
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self.folder}/{path}")
+        labelled = rows.withColumn(_PART, _label(part)).sortWithinPartitions(_PART, *order)
+        labelled.write.partitionBy(_PART).parquet(f"{self.folder}/{path}")
         written = files.listing(self.spark, f"{self.folder}/{path}")
         return {entry.name.removeprefix(f"{_PART}="): [f"{path}/{entry.name}"] for entry in written}
 
 
+def _label(part: Column | None) -> Column:
+    """Rows without a part are filed like an undivided table, and so are read and replaced along with any part."""
+    return F.coalesce(F.lit(part).cast("string"), F.lit(_WHOLE))
+
+
 class TableStore:
     """The published tables of a folder. Without a folder, they last as long as the application."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "tables").path
-        manifests = files.names(spark, f"{self.folder}/manifests")
-        self._version = int(manifests[-1].removesuffix(".json")) if manifests else 0
+        self._version = 0
 
     def snapshot(self) -> Snapshot:
         """The latest published state, which stays readable whatever is published later."""
-        version = self._version
-        while files.exists(self.spark, self._manifest(version + 1)):
-            version += 1
-        self._version = version
+        self._version = version = self._latest_version()
         manifest = files.read_text(self.spark, self._manifest(version)) if version else "{}"
         return Snapshot(self.spark, self.folder, **json.loads(manifest))
 
@@ -162,23 +220,30 @@ class TableStore:
         manifest = {"version": commit.version, "tables": commit.tables, "notes": commit.notes}
         files.create_text(self.spark, self._manifest(commit.version), json.dumps(manifest))
 
-    def export_folder(self) -> str:
-        """Where the CSV files of the latest rebuild are."""
-        notes = self.snapshot().notes
-        if "exports" not in notes:
-            raise NotPublished(f"no export is published in {self.folder}")
-        return f"{self.folder}/{notes['exports']}"
-
     def superseded_folders(self) -> list[str]:
         """The folders that the latest snapshot no longer uses, for the operator's retention job to remove."""
         latest = self.snapshot()
         paths = [path for table in latest.tables.values() for part in table["parts"].values() for path in part]
-        used = {"/".join(path.split("/")[:3]) for path in paths} | {latest.notes.get("exports")}
+        used = {"/".join(path.split("/")[:3]) for path in paths}
+        used |= {latest.tables[name]["export"].rpartition("/")[0] for name in latest.exported}
         parents = ["exports", *(f"tables/{name}" for name in files.names(self.spark, f"{self.folder}/tables"))]
         found = [
             f"{parent}/{name}" for parent in parents for name in files.names(self.spark, f"{self.folder}/{parent}")
         ]
         return [f"{self.folder}/{path}" for path in found if path not in used]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last. Only if old ones were cleared away are they listed."""
+        version, stride = self._version, 1
+        if not files.exists(self.spark, self._manifest(max(version, 1))):
+            manifests = files.names(self.spark, f"{self.folder}/manifests")
+            return int(manifests[-1].removesuffix(".json")) if manifests else 0
+        while stride:
+            if files.exists(self.spark, self._manifest(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version
+
     def _manifest(self, version: int) -> str:
         return f"{self.folder}/manifests/{version:012d}.json"

@@ -62,10 +62,14 @@ def stream_order_payment_match(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     settings: Settings = DEFAULTS,
+    days_per_part: int = settlement.DAYS_PER_PART,
 ) -> DataFrame:
-    """Whether each order was paid in full in time, by default within 72 hours."""
+    """Whether each order was paid in full in time, by default within 72 hours.
+
+    A changed outcome rewrites the orders of `days_per_part` days, so a busy shop should choose 1.
+    """
     store = TableStore(spark, output_dir)
     orders, payments = (read_stream(spark, source_dir, table, pace) for table in ("sales_order", "payment"))
     within = timedelta(hours=settings.settlement_hours)
-    settlement.start_settlement(orders, payments, within, store, pace).awaitTermination()
+    settlement.start_settlement(orders, payments, within, store, pace, days_per_part).awaitTermination()
     return store.read(settlement.OUTCOMES).select("order_id", "payments", "paid_amount", "first_paid_at", "outcome")

@@ -10,7 +10,8 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Commit, Snapshot, TableStore
 from tillhouse.streaming.runner import Pace, first_arrivals, start
 from tillhouse.warehouse import facts
-from tillhouse.warehouse.loading import publish_tables, stored_dimensions
+from tillhouse.warehouse.coherence import check_channels
+from tillhouse.warehouse.loading import missing_dimensions, publish_tables, stored_dimensions
 from tillhouse.warehouse.star import Star
 
 FACT = "fact_nps_response"
@@ -21,11 +22,12 @@ def start_response_load(
 ) -> StreamingQuery:
     """Append each new response to the stored fact, or with its reason to the fact's rejects.
 
-    Customer keys come from the store's dim_customer, which is built first if there is none, so they stay
-    the same across restarts.
+    Keys come from the store's dimensions, which are built first if they are missing, so they stay the same
+    across restarts.
     """
-    if "dim_customer" not in store.snapshot():
-        publish_tables(static, store, "dim_customer")
+    check_channels(store.snapshot(), static.settings)
+    if dimensions := missing_dimensions(store.snapshot(), FACT):
+        publish_tables(static, store, *dimensions)
 
     def append_responses(batch: DataFrame, commit: Commit) -> None:
         star = Star.over(static.with_table("nps_response", batch), stored_dimensions(commit))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schema import SOURCES
 from tillhouse.sources import files
-from tillhouse.sources.store import Commit, TableStore
+from tillhouse.sources.store import Commit, TableStore, stream_note
 
 # State grows with the number of ids seen, so it belongs on disk, and checkpoints should hold only changes.
 _STATE_ON_DISK = {
@@ -66,7 +66,7 @@ def start(
     A batch's number is published in the same manifest as its changes. A batch that Spark replays after a
     stop is therefore either new to the store or skipped.
     """
-    note = f"stream into {table}"
+    note = stream_note(table)
     checkpoint = _checkpoint(store, table, note)
 
     def apply_once(batch: DataFrame, number: int) -> None:

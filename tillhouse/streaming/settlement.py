@@ -2,7 +2,8 @@
 
 A stream-stream join would have to hold both histories as state, with all payments of an order in one
 task. Here the stored tables are the memory instead. Both are divided by time, and a payment can only
-settle an order placed shortly before it, so a batch works out anew just the parts that it can affect.
+settle an order placed shortly before it, so a batch reads just the parts that it can affect. It settles
+only the orders that it names, and rewrites only the parts in which an outcome changes.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from tillhouse.functions.dates import duration
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import SETTLED_PAYMENT_STATUSES
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.store import Commit, TableStore
 from tillhouse.streaming.runner import Pace, start
 
 OUTCOMES = "order_settlement"
 PAYMENTS = "settled_payment"
+DAYS_PER_PART = 7
 _ORDER = ("order_id", "order_date", "total_amount")
 _PAYMENT = ("payment_id", "order_id", "paid_at", "amount")
 
@@ -52,7 +55,7 @@ def start_settlement(
     within: timedelta,
     store: TableStore,
     pace: Pace = Pace(),
-    days_per_part: int = 32,
+    days_per_part: int = DAYS_PER_PART,
 ) -> StreamingQuery:
     """Keep the table order_settlement current.
 
@@ -72,14 +75,29 @@ def start_settlement(
         affected = batch.select(F.explode(F.sequence(part(earliest_order), part(F.coalesce(ordered, paid))))).distinct()
         parts = [value for (value,) in affected.collect()]
 
-        commit.append(PAYMENTS, batch.where(paid.isNotNull()).select(*_PAYMENT).distinct(), part(paid))
+        arrived = batch.where(paid.isNotNull()).select(*_PAYMENT).distinct()
+        commit.append(PAYMENTS, arrived.repartitionByRange(paid, "payment_id"), part(paid))
         candidates = commit.read(PAYMENTS, {value + ahead for value in parts for ahead in range(parts_ahead + 1)})
-        known = batch.where(ordered.isNotNull()).select(*_ORDER)
-        if OUTCOMES in commit:
-            known = known.union(commit.read(OUTCOMES, parts).select(*_ORDER))
-        commit.replace_parts(OUTCOMES, settle(known, candidates, within), part(ordered), parts)
+        new_orders = batch.where(ordered.isNotNull()).select(*_ORDER)
         commit.notes[layout] = days_per_part
+        if OUTCOMES not in commit:
+            commit.write(OUTCOMES, _by_time(settle(new_orders, candidates, within)), part(ordered))
+            return
+
+        with staged(batch.select("order_id").distinct(), "named-orders") as named:
+            earlier = commit.read(OUTCOMES, parts).join(named, "order_id", "semi")
+            own_payments = lookup(candidates, named, "order_id", "semi").select(*_PAYMENT)
+            outcomes = settle(new_orders.union(earlier.select(*_ORDER)), own_payments, within)
+            with staged(outcomes.subtract(earlier), "changed-outcomes") as changed:
+                if due := [value for (value,) in changed.select(part(ordered)).distinct().collect()]:
+                    kept = commit.read(OUTCOMES, due).join(changed, "order_id", "anti")
+                    commit.replace_parts(OUTCOMES, _by_time(kept.union(changed)), part(ordered), due)
 
     placed = orders.where("order_date IS NOT NULL").select(*_ORDER)
     settled = payments.where(F.col("status").isin(*SETTLED_PAYMENT_STATUSES)).dropna(subset=["order_id", "paid_at"])
     return start(stack([placed, settled.select(*_PAYMENT)]), store, OUTCOMES, settle_batch, pace)
+
+
+def _by_time(outcomes: DataFrame) -> DataFrame:
+    """Otherwise every task would write a small file for every part."""
+    return outcomes.repartitionByRange("order_date", "order_id")

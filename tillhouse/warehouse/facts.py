@@ -15,7 +15,7 @@ from tillhouse.functions.dates import calendar_key, in_period, key_month
 from tillhouse.functions.measures import channel_key, is_sold, known_channel
 from tillhouse.operators.constraints import count_failures, first_breach, row_conditions
 from tillhouse.operators.counting import count_ids
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import has_heap_of_copies, lookup
 from tillhouse.schema import FACTS, SOURCES
 from tillhouse.settings import Settings
 from tillhouse.sources.store import Commit
@@ -94,27 +94,37 @@ def loaded(star: Star, fact: str, columns: Sequence[str], only_sold: bool = Fals
     return _with_order(star, fact, keyed, wanted, "inner", only_sold).select(*columns)
 
 
+def day_column(fact: str) -> str:
+    """The date key by which a fact is laid out."""
+    return next(key for key, parent in FACTS[fact].references.items() if parent == "dim_date")
+
+
 def load(star: Star, fact: str, commit: Commit, append: bool = False) -> None:
     """Write the fact and, in the same pass, its rejects: the id, the reason and the row as it was delivered."""
+    table, day, is_rejected = FACTS[fact], day_column(fact), F.col("reason").isNotNull()
+    delivered = star.extract.delivered(FACT_SOURCES[fact].table)
+    if star.settings.store_facts_by_month:
+        # One shuffle both lays the rows out and brings copies together. The id cuts a busy day into many ranges.
+        rows = resolved(star, fact, delivered.distinct() if has_heap_of_copies(delivered) else delivered)
+        rows = rows.repartitionByRange(day, table.id).distinct()
+        month, order = F.when(~is_rejected, key_month(day)), [day]
+    else:
+        rows, month, order = resolved(star, fact, delivered.distinct()), None, []
+    tables = {fact: list(table.columns), rejects_table(fact): [table.id, "reason", "source_row"]}
+    commit.route(rows, F.when(is_rejected, rejects_table(fact)).otherwise(fact), tables, month, order, append)
+
+
+def resolved(star: Star, fact: str, source_rows: DataFrame) -> DataFrame:
+    """The fact's columns for each source row; for one that can't be loaded, also the reason and the source_row."""
     table, source = FACTS[fact], FACT_SOURCES[fact]
-    rows = star.extract.delivered(source.table).distinct().withColumns(source.computed(star.settings))
+    rows = source_rows.withColumns(source.computed(star.settings))
     rows = _with_order(star, fact, _with_keys(star, fact, rows, table.columns, "left"), table.columns, "left")
 
     reason = first_breach(table)
     if source.from_order:
         reason = F.when(F.col("channel_key").isNull(), "order_not_loaded").otherwise(reason)
-    is_rejected = F.col("reason").isNotNull()
-    source_row = F.when(is_rejected, F.struct(*SOURCES[source.table].columns))
-    rows = rows.withColumn("reason", reason).select(*table.columns, "reason", source_row.alias("source_row"))
-
-    month = None
-    if star.settings.store_facts_by_month:
-        day = next(key for key, parent in table.references.items() if parent == "dim_date")
-        month = F.when(~is_rejected, key_month(day))
-        # Otherwise every task would write a small file for every month. The id cuts a busy day into many ranges.
-        rows = rows.repartitionByRange(day, table.id)
-    tables = {fact: list(table.columns), rejects_table(fact): [table.id, "reason", "source_row"]}
-    commit.route(rows, F.when(is_rejected, rejects_table(fact)).otherwise(fact), tables, month, append)
+    source_row = F.when(F.col("reason").isNotNull(), F.struct(*SOURCES[source.table].columns))
+    return rows.withColumn("reason", reason).select(*table.columns, "reason", source_row.alias("source_row"))
 
 
 def breaches(star: Star, fact: str) -> DataFrame:

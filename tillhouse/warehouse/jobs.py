@@ -3,8 +3,9 @@
 A job publishes its table in `output_dir`, replacing an earlier build, and returns it as stored. A fact is
 published together with its `rejected_*` table. Without `output_dir` the tables last as long as the application.
 
-Facts and marts take their keys from the dimensions already in `output_dir`, if any. Building a dimension
-numbers it anew, so the facts beside it have to be loaded again afterwards.
+Facts and marts take their keys from the dimensions in `output_dir`, and bring along any that are missing there.
+Building a dimension numbers it anew. If that changes a key, the tables that use its keys are withdrawn in the same
+commit, as are the marts of a fact that is loaded anew.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.dimensions import calendar_coverage
-from tillhouse.warehouse.loading import publish_tables, rejection_summary
+from tillhouse.warehouse.loading import missing_dimensions, publish_tables, rejection_summary
 
 
 def _build(name: str, spark: SparkSession, source_dir: str, output_dir: str | None, settings: Settings) -> DataFrame:
-    return publish_tables(Extract.open(spark, source_dir, settings), TableStore(spark, output_dir), name).read(name)
+    store = TableStore(spark, output_dir)
+    dimensions = missing_dimensions(store.snapshot(), name) if output_dir else ()
+    return publish_tables(Extract.open(spark, source_dir, settings), store, *dimensions, name).read(name)
 
 
 def dim_customer(

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows, stack
-from tillhouse.schema import DIMENSIONS, FACTS
+from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
 from tillhouse.session import concurrently
 from tillhouse.settings import Settings
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Commit, Snapshot, TableStore
-from tillhouse.warehouse import facts
+from tillhouse.warehouse import coherence, facts
 from tillhouse.warehouse.star import Star
 
 # The tables of one layer depend only on earlier layers.
@@ -32,12 +33,21 @@ def stored_dimensions(snapshot: Snapshot, but: Collection[str] = ()) -> dict[str
     return {name: snapshot.read(name) for name in DIMENSIONS if name in snapshot and name not in but}
 
 
+def missing_dimensions(snapshot: Snapshot, name: str) -> set[str]:
+    """The dimensions that a table refers to and that the folder doesn't have."""
+    return {parent for parent in WAREHOUSE[name].references.values() if parent not in snapshot}
+
+
 def write_tables(extract: Extract, commit: Commit, names: Collection[str]) -> Star:
     """Write the named tables from the extract, and return a star that reads them from the commit."""
+    if "dim_channel" in names:
+        commit.notes.pop(coherence.CHANNEL_IDS, None)
+    coherence.check_channels(commit, extract.settings)
     written = stored_dimensions(commit, but=names)
     star = Star.over(extract, stored=written)
 
     def write(name: str) -> DataFrame:
+        commit.withdraw(name)
         if name not in FACTS:
             return commit.write(name, star.read(name))
         facts.load(star, name, commit)
@@ -50,9 +60,12 @@ def write_tables(extract: Extract, commit: Commit, names: Collection[str]) -> St
 
 
 def publish_tables(extract: Extract, store: TableStore, *names: str) -> Star:
-    """Build and publish the named tables together, replacing earlier builds of them."""
+    """Build and publish the named tables together. Earlier builds of them, and tables that they outdate, go."""
+    before = store.snapshot()
     with store.commit() as commit:
-        return write_tables(extract, commit, names)
+        star = write_tables(extract, commit, names)
+        coherence.withdraw_outdated(before, commit, names)
+    return star
 
 
 def stored_star(
@@ -61,7 +74,9 @@ def stored_star(
     """The published warehouse or, if none is given, a temporary build of just the named tables."""
     if warehouse_dir:
         return Star.published(spark, warehouse_dir, settings)
-    return publish_tables(Extract.open(spark, source_dir, settings), TableStore(spark), *names)
+    # These tables are read whole and then dropped, so a layout by date would not pay.
+    unsorted = replace(settings, store_facts_by_month=False)
+    return publish_tables(Extract.open(spark, source_dir, unsorted), TableStore(spark), *names)
 
 
 def row_counts(snapshot: Snapshot, names: Collection[str]) -> DataFrame:

@@ -43,7 +43,7 @@ class Star:
 
     @classmethod
     def over(
-        cls, extract: Extract, stored: Mapping[str, DataFrame] | None = None, number_customers: bool = True
+        cls, extract: Extract, stored: Mapping[str, DataFrame] | Snapshot | None = None, number_customers: bool = True
     ) -> Star:
         """The star of an extract, of which some tables may have been stored already."""
         return cls(extract.spark, extract.settings, extract=extract, stored=stored, number_customers=number_customers)
