@@ -16,7 +16,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def test_each_reply_is_the_only_target_of_its_example(spark):
-    rows = [(1, 3, "assistant", "D"), (1, 0, "user", "A"), (1, 2, "user", "C"), (1, 1, "assistant", "B😀"), (1, 4, "user", "E")]
+    rows = [(1, turn, ("user", "assistant")[turn % 2], ("A", "B😀", "C", "D", "E")[turn]) for turn in (3, 0, 2, 1, 4)]
     first, second = sorted(expand_conversations(frame(spark, rows, TURNS)).collect())
     assert first.text == "<turn>user<text>A</turn><turn>assistant<text>B😀</turn>"
     assert second.text == first.text + "<turn>user<text>C</turn><turn>assistant<text>D</turn>"
@@ -49,7 +49,8 @@ def test_every_example_reads_back_as_its_prefix(spark, template):
                 expected[conv_id, size] = said[:size], text if role == "assistant" else "", size == len(said)
 
     examples = expand_conversations(with_clashes(frame(spark, rows, TURNS)), template, keep_tails=True)
-    found = examples.select("conv_id", "n_turns", template.parse("text"), template.trainable_text(), "is_complete").collect()
+    parsed = examples.select("conv_id", "n_turns", template.parse("text"), template.trainable_text(), "is_complete")
+    found = parsed.collect()
     assert len(found) == len(expected)
     assert {row[:2]: row[2:] for row in found} == expected
 
@@ -57,7 +58,8 @@ def test_every_example_reads_back_as_its_prefix(spark, template):
 def test_a_long_conversation_is_expanded_by_several_tasks(spark):
     rows = [(1, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(600)]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = [row[0] for row in expand_conversations(frame(spark, rows, TURNS)).select(F.spark_partition_id()).collect()]
+        examples = expand_conversations(frame(spark, rows, TURNS))
+        tasks = [row[0] for row in examples.select(F.spark_partition_id()).collect()]
     assert len(tasks) == 300 and max(map(tasks.count, set(tasks))) < 100
 
 
@@ -66,7 +68,7 @@ def test_no_reply_gives_no_example(spark, turns):
     assert expand_conversations(frame(spark, [(1, turn, "user", "hi") for turn in range(turns)], TURNS)).count() == 0
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>", "<b>"), ("###", ":", "<b>"), ("<a>", "\\", "<b>"), ("<a>", "1", "<b>")])
+@pytest.mark.parametrize("markers", [("<a>", "<a>"), ("###", ":"), ("<a>", "\\"), ("<a>", "1")])
 def test_markers_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)

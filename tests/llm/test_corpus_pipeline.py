@@ -9,13 +9,14 @@ from tests.llm.corpora import clashes_survive, odd_documents, prose, table, with
 from tillhouse.llm import jobs
 from tillhouse.sources.scratch import materialize
 
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {"aa": "ka lo mi su ta", "bb": "sch ung ei ber cht"}
 PASSAGE = prose("item", 25, SYLLABLES["aa"])
 
 
 def write_corpus(folder: Path, documents: list[tuple]) -> str:
     rows = [(doc_id, text, lang, None, text and len(text) or None) for doc_id, text, lang in documents]
-    pq.write_table(table(rows, "doc_id long, text string, lang string, source string, n_chars long"), folder / "documents.parquet")
+    pq.write_table(table(rows, COLUMNS), folder / "documents.parquet")
     pq.write_table(table([(1, PASSAGE), (None, None)], "item_id long, text string"), folder / "benchmark.parquet")
     return str(folder)
 
@@ -23,7 +24,8 @@ def write_corpus(folder: Path, documents: list[tuple]) -> str:
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     languages = {number: "aa" if number % 2 else "bb" for number in range(30)}
     clean = {number: prose(number, 3000 if number == 1 else 60, SYLLABLES[lang]) for number, lang in languages.items()}
-    documents = [(number, text + "\nAll rights reserved" * (number < 12), languages[number]) for number, text in clean.items()]
+    footer = "\nAll rights reserved"
+    documents = [(number, text + footer * (number < 12), languages[number]) for number, text in clean.items()]
     documents += [
         (40, "1234 5678", "aa"),
         (41, clean[2].upper(), "bb"),

@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ascii_lower, clashes_survive, frame, odd_documents, prose, sample_rows, sha256, with_clashes
+from tests.llm.corpora import (
+    ascii_lower, clashes_survive, frame, odd_documents, prose, sample_rows, sha256, with_clashes,
+)
 from tillhouse.llm import jobs
 from tillhouse.llm.decontamination import AUTOMATON_BYTES, Limits, decontaminate, find_contamination
 from tillhouse.llm.suffix_automaton import SuffixAutomaton
@@ -46,10 +48,9 @@ def matches(documents: list[tuple], items: list[tuple], limits: Limits) -> list[
 def test_the_automaton_tracks_the_longest_match(sequences, stream):
     sequences, stream = [bytes(token % 3 for token in own) for own in sequences], bytes(token % 4 for token in stream)
     automaton = SuffixAutomaton(sequences)
-    longest = [
-        max(end - start for start in range(end + 1) if start == end or any(stream[start:end] in own for own in sequences))
-        for end in range(1, len(stream) + 1)
-    ]
+    known = b"|".join(sequences)
+    ends = range(1, len(stream) + 1)
+    longest = [max(end - start for start in range(end + 1) if stream[start:end] in known) for end in ends]
     assert [length for _, length in automaton.stream(stream)] == longest
     assert len(automaton.moves) <= 1 + 2 * sum(map(len, sequences))
 
@@ -67,7 +68,8 @@ def test_findings_match_a_search_for_every_window(spark, limits, automaton_bytes
     items += [items[0], (0, "a second text"), (41, items[1][1]), (42, None), (43, "..."), (None, "no ID"), (44, "Row")]
     texts = [babble(chance.randrange(70), "aaAbbééÉx") for _ in range(200)] + [prose(1, 80_000) + " " + items[5][1]]
     documents = [*enumerate(texts), (300, "a second"), (301, "text"), *odd_documents()]
-    rows = find_contamination(with_clashes(frame(spark, documents)), frame(spark, items, ITEMS), limits, "text", automaton_bytes).collect()
+    tables = with_clashes(frame(spark, documents)), frame(spark, items, ITEMS)
+    rows = find_contamination(*tables, limits, automaton_bytes=automaton_bytes).collect()
     found = [
         (row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), words_of(row.clean_text if row.spans else row.text))
         for row in rows
@@ -89,12 +91,14 @@ def test_spans_are_cut_and_mostly_copied_documents_dropped(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), frame(spark, [(1, "an item")], ITEMS)).collect() == []
-    assert find_contamination(frame(spark, [(1, "two words")]), frame(spark, [], ITEMS)).first()[2:] == (2, 0, 0, [], [], None)
+    unmatched = find_contamination(frame(spark, [(1, "two words")]), frame(spark, [], ITEMS))
+    assert unmatched.first()[2:] == (2, 0, 0, [], [], None)
 
 
 def test_the_job_digests_item_ids_in_string_order(spark, data_dir):
     folder = data_dir / "sf0.01"
-    expected = matches(sample_rows(folder, "documents", "doc_id", "text"), sample_rows(folder, "benchmark", "item_id", "text"), Limits())
+    documents = sample_rows(folder, "documents", "doc_id", "text")
+    expected = matches(documents, sample_rows(folder, "benchmark", "item_id", "text"), Limits())
     assert any(hit for _, _, hit, _, _ in expected)
     assert sorted(row[:6] for row in jobs.benchmark_overlap(spark, str(folder)).collect()) == sorted(
         (doc_id, words, hit, len(items), sha256(",".join(sorted(map(str, items)))), hit > 0)

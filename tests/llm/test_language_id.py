@@ -34,7 +34,9 @@ def test_marginals_equal_a_sum_over_all_labellings():
     labels, pairs = np.zeros_like(scores), np.zeros((3, 3))
     for chain in np.split(np.arange(len(scores)), np.cumsum(lengths)[:-1]):
         paths = list(product(range(3), repeat=len(chain)))
-        weights = np.exp([start[path[0]] + scores[chain, path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
+        weights = np.exp(
+            [start[path[0]] + scores[chain, path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths]
+        )
         for path, weight in zip(paths, weights / weights.sum()):
             labels[chain, path] += weight
             for step in pairwise(path):

@@ -44,7 +44,7 @@ def crowded_documents() -> list[tuple]:
 
     def line() -> str:
         text = chance.choice(["footer", chance.choice(["", "É", "é", "x\u00a0", "x"]), f"line {chance.randrange(150)}"])
-        return chance.choice(["", " ", "\t\x0b"]) + chance.choice([text, text.upper()]) + chance.choice(["", "\r", "\x0c "])
+        return "".join(map(chance.choice, (["", " ", "\t\x0b"], [text, text.upper()], ["", "\r", "\x0c "])))
 
     texts = ["\n".join(line() for _ in range(chance.choice([1, 5, 63, 64, 65, 130]))) for _ in range(80)]
     texts += ["\n".join(["only here"] * 30), "\n".join(f"own {number}\nfooter" for number in range(3000))]
@@ -55,7 +55,8 @@ def crowded_documents() -> list[tuple]:
 def test_kept_lines_match_a_sequential_count(spark, no_broadcast, options):
     documents = crowded_documents()
     rows = drop_common_lines(with_clashes(frame(spark, documents)), *options).collect()
-    assert Counter((row.doc_id, row.text, row.n_lines, row.n_dropped) for row in rows) == deduplicated(documents, *options)
+    found = Counter((row.doc_id, row.text, row.n_lines, row.n_dropped) for row in rows)
+    assert found == deduplicated(documents, *options)
     assert clashes_survive(rows)
 
 

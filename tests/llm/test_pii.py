@@ -101,7 +101,8 @@ def test_trees_learn_an_interaction_and_spark_walks_them_alike(spark):
     trees = BoostedTrees.fit(features[:400], 1.0 * truth[:400], 1.0 * ~truth[:400], trees=20, depth=3)
     assert ((trees.margins(features[400:]) > 0) == truth[400:]).all()
     rows = frame(spark, [(row,) for row in features.tolist()], "features array<int>")
-    assert [row[0] for row in rows.select(trees.margin(F.col("features"))).collect()] == pytest.approx(trees.margins(features))
+    walked = [row[0] for row in rows.select(trees.margin(F.col("features"))).collect()]
+    assert walked == pytest.approx(trees.margins(features))
 
 
 def test_the_job_reports_confirmed_spans_and_leaves_plain_prose_alone(spark, data_dir):

@@ -24,7 +24,8 @@ def model(spark):
     documents = [(number, example(number)[0]) for number in range(400)] + odd_documents()
     labels = [(number, example(number)[1]) for number in range(400)]
     labels += [(None, 1), (5, None), (6, 7), (7, 0), (7, 1), (9000, 1), (123456, 0)]
-    return fit_quality_model(with_clashes(frame(spark, documents)), with_clashes(frame(spark, labels, LABELS)), updates=3000)
+    tables = frame(spark, documents), frame(spark, labels, LABELS)
+    return fit_quality_model(*map(with_clashes, tables), updates=3000)
 
 
 def test_unseen_junk_is_told_from_prose(spark, model):
@@ -61,4 +62,5 @@ def test_the_job_finds_both_classes_among_held_out_documents(spark, data_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     for label, least_recall in ((0, 0.7), (1, 0.97)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) >= least_recall
+        found = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(found) >= least_recall

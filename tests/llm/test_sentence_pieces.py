@@ -20,7 +20,8 @@ def model(spark):
 @pytest.mark.parametrize("table_bytes", [TABLE_BYTES, 2000, 0])
 def test_ids_and_texts_equal_those_of_whole_text_encoding(spark, model, table_bytes):
     chance = random.Random(1)
-    pieces = [" ", " ", "  ", " " * 19, "▁", "the", "ing", "\n", "\r", "\t", ";", "é", "😀", "<s>", "<0x41>", "▂", "1", "\ufffd"]
+    pieces = [" ", " ", "  ", " " * 19, "▁", "the", "ing", "\n", "\r", "\t", ";"]
+    pieces += ["é", "😀", "<s>", "<0x41>", "▂", "1", "\ufffd"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(1500)]
     documents = [*odd_documents(), *enumerate([*texts, prose(0, 60_000), "ab" * 20_000, " " * 5000])]
     rows = decode(encode(with_clashes(frame(spark, documents)), model, table_bytes=table_bytes), model).collect()
@@ -34,13 +35,15 @@ def test_the_table_has_each_chunk_once_and_prefers_frequent_ones(spark, model):
     documents = frame(spark, enumerate(["to be  or", "to be", "to", "to "]))
     chunks = chunk_table(documents, model)["chunk"].to_pylist()
     assert sorted(chunk.decode() for chunk in chunks) == ["▁", "▁be", "▁to", "▁▁or"]
-    assert chunk_table(documents, model, table_bytes=9).to_pylist() == [{"chunk": "▁to".encode(), "ids": model.encode("to")}]
+    bounded = chunk_table(documents, model, table_bytes=9)
+    assert bounded.to_pylist() == [{"chunk": "▁to".encode(), "ids": model.encode("to")}]
 
 
 def test_empty_tables_and_null_ids(spark, model):
     assert decode(encode(frame(spark, []), model), model).collect() == []
     assert encode(frame(spark, [(1, None)]), model).first().ids == []
-    assert [row.decoded for row in decode(frame(spark, [(None,), ([],)], "ids array<long>"), model).collect()] == ["", ""]
+    without_ids = frame(spark, [(None,), ([],)], "ids array<long>")
+    assert [row.decoded for row in decode(without_ids, model).collect()] == ["", ""]
 
 
 def test_a_model_whose_pieces_cross_words_is_refused(spark):
@@ -53,5 +56,6 @@ def test_the_job_digests_ids_and_decoded_texts(spark, model, small_dir):
     ids = {doc_id: model.encode(text) for doc_id, text in sample_rows(small_dir, "documents", "doc_id", "text")}
     rows = jobs.token_round_trip(spark, small_dir, Path(os.environ["TOKENIZER_DIR"]).as_uri()).collect()
     assert sorted(rows) == [
-        (doc_id, len(own), sha256(",".join(map(str, own))), sha256(model.decode(own))) for doc_id, own in sorted(ids.items())
+        (doc_id, len(own), sha256(",".join(map(str, own))), sha256(model.decode(own)))
+        for doc_id, own in sorted(ids.items())
     ]

@@ -63,14 +63,17 @@ def clustered_points() -> np.ndarray:
 def near_copies() -> list[tuple]:
     words = prose(0, 1500).split()
     drifting = [" ".join(words[skip:]) for skip in range(0, 90, 3)]
-    texts = [*drifting, *(prose(seed, 40) for seed in range(1, 30)), *["Many  COPIES\tof it"] * 40, "many copies of\nit"]
-    return [*((1000 - number, text) for number, text in enumerate(texts)), (None, texts[0]), (5, prose(9, 30_000)), *odd_documents()]
+    texts = [*drifting, *(prose(seed, 40) for seed in range(1, 30))]
+    texts += ["Many  COPIES\tof it"] * 40 + ["many copies of\nit"]
+    numbered = [(1000 - number, text) for number, text in enumerate(texts)]
+    return [*numbered, (None, texts[0]), (5, prose(9, 30_000)), *odd_documents()]
 
 
 @pytest.mark.parametrize("reach", [0, 2, 5])
 def test_the_index_finds_exactly_the_close_pairs(reach):
     points = clustered_points()
-    found = [pair for batch in HammingIndex(points, reach).neighbours(points) for pair in zip(*(side.tolist() for side in batch))]
+    batches = HammingIndex(points, reach).neighbours(points)
+    found = [pair for batch in batches for pair in zip(*(side.tolist() for side in batch))]
     assert sorted(pair for pair in found if pair[0] < pair[1]) == sorted(all_close(points, reach))
 
 
@@ -83,10 +86,8 @@ def test_triangle_bounds_prune_most_leaves():
 def test_shards_lose_no_pair_and_spanning_links_no_connection(spark):
     points = clustered_points()
     rows = frame(spark, [(value,) for value in points.view(np.int64).tolist()], "fingerprint long")
-    pairs, links = (
-        sorted(tuple(sorted(value % (1 << 64) for value in row)) for row in close_pairs(rows, 2, spanning, (1, 400)).collect())
-        for spanning in (False, True)
-    )
+    results = (close_pairs(rows, 2, spanning, shard_sizes=(1, 400)).collect() for spanning in (False, True))
+    pairs, links = (sorted(tuple(sorted(value % (1 << 64) for value in row)) for row in found) for found in results)
     assert pairs == sorted(all_close(points, 2))
     assert len(links) < len(pairs) / 2
     assert roots(points.tolist(), set(links)) == roots(points.tolist(), set(pairs))
@@ -98,7 +99,8 @@ def test_groups_match_brute_force_even_if_shuffle_output_is_lost(spark, no_broad
     assert len({row[3] for row in expected}) < len({row[1] for row in expected})
     with losing_shuffle_output(spark):
         rows = near_duplicate_groups(with_clashes(frame(spark, documents))).collect()
-    assert Counter((doc_id, value % (1 << 64), group) for doc_id, value, group in rows) == Counter(row[:3] for row in expected)
+    found = Counter((doc_id, value % (1 << 64), group) for doc_id, value, group in rows)
+    assert found == Counter(row[:3] for row in expected)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -71,7 +71,8 @@ def test_scores_match_a_sequential_model_and_separate_unseen_urls(spark, no_broa
     examples = [(f"http://{address}", good) for address, good in sorted(known)]
     model = fit_url_model(frame(spark, examples + examples[:1] * 150, "url string, good boolean"), F.col("good"))
     unseen = [(f"https://{made_up_address(number, number % 2 > 0)}", number % 2 > 0) for number in range(1000, 1060)]
-    rows = judge_urls(frame(spark, [*unseen, ("x://😀/é", None), (None, None)], "url string, good boolean"), [], model)
+    unseen += [("x://😀/é", None), (None, None)]
+    rows = judge_urls(frame(spark, unseen, "url string, good boolean"), [], model)
 
     counted = [pair for pair in known if signed(xxhash.xxh64_intdigest(pair[0].encode(), 42)) % 5]
     for row in rows.collect():

@@ -70,7 +70,8 @@ def test_likeness_falls_with_the_share_of_changed_text(spark):
 
 
 def test_odd_rows_empty_tables_and_the_plan(spark):
-    result = with_fingerprints(with_clashes(frame(spark, odd_documents()))).withColumn("as_text", as_text("fingerprint"))
+    result = with_fingerprints(with_clashes(frame(spark, odd_documents())))
+    result = result.withColumn("as_text", as_text("fingerprint"))
     rows = result.collect()
     written = {row.text: row.as_text for row in rows}
     assert len(rows) == len(odd_documents()) and clashes_survive(rows)

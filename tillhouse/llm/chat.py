@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.common import column
 from tillhouse.llm.expressions import let, or_empty, running
+from tillhouse.operators.sizing import shuffle_partitions
 
 _ESCAPE = "\\"
 _EXAMPLES_PER_BLOCK = 16
@@ -60,9 +61,8 @@ class ChatTemplate:
         opening, separator, closing = map(re.escape, self._reserved[1:])
         turn = F.lit(f"(?s){opening}(.*?){separator}(.*?){closing}")
         roles, texts = (F.regexp_extract_all(column(formatted), turn, group) for group in (1, 2))
-        return F.zip_with(
-            roles, texts, lambda role, text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
-        )
+        turns = F.zip_with(roles, texts, lambda role, text: F.struct(self.unescape(role), self.unescape(text)))
+        return turns.cast("array<struct<role string, text string>>")
 
     def trainable_text(self) -> Column:
         """For a row of `expand_conversations`: what lies under its loss mask, unescaped."""
@@ -86,14 +86,17 @@ def expand_conversations(
     """
     transcripts = _transcripts(turns, template, target_role, keep_tails)
     is_long = F.col("n_rows") > 2 * _EXAMPLES_PER_BLOCK
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(_EXAMPLES_PER_BLOCK))
+    # Each block carries a prefix through the shuffle, so there are never more blocks than tasks to take them.
+    tasks = shuffle_partitions(turns.sparkSession)
+    per_block = F.greatest(F.ceil(F.size("targets") / tasks).cast("int"), F.lit(_EXAMPLES_PER_BLOCK))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), per_block)
     blocks = (
         transcripts.where(is_long)
-        .withColumn("first", F.explode(firsts))
-        .withColumn("targets", F.slice("targets", F.col("first"), _EXAMPLES_PER_BLOCK))
+        .select("*", F.posexplode(firsts).alias("block", "first"))
+        .withColumn("targets", F.slice("targets", F.col("first"), per_block))
         .withColumn("transcript", F.left("transcript", F.array_max("targets.length")))
-        .repartition("conv_id", "first")
-        .drop("first")
+        .repartitionById(tasks, F.pmod(F.xxhash64("conv_id") % tasks + F.col("block"), F.lit(tasks)).cast("int"))
+        .drop("block", "first")
     )
     examples = transcripts.where(~is_long).unionByName(blocks).select("*", F.inline_outer("targets"))
     return examples.where("n_turns IS NOT NULL").select(

@@ -91,10 +91,9 @@ class LanguageModel:
     def _spans(self, words: Words, labels: np.ndarray) -> pa.ListArray:
         edges = np.union1d(np.flatnonzero(np.diff(labels)) + 1, words.offsets)
         firsts, lasts = edges[:-1], edges[1:] - 1
-        spans = pa.StructArray.from_arrays(
-            [words.starts[firsts], words.starts[lasts] + words.lengths[lasts], pa.array(self.languages).take(labels[firsts])],
-            ["start", "end", "lang"],
-        )
+        starts, ends = words.starts[firsts], words.starts[lasts] + words.lengths[lasts]
+        languages = pa.array(self.languages).take(labels[firsts])
+        spans = pa.StructArray.from_arrays([starts, ends, languages], ["start", "end", "lang"])
         return pa.ListArray.from_arrays(np.searchsorted(edges, words.offsets), spans)
 
 

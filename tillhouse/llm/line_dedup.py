@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import ascii_lower, document_key, let, or_empty, unused_name, with_fields
 from tillhouse.operators.lookup import hot_keys
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, staged
 
 _BLANKS = " \t\n\x0b\x0c\r"
 _KEY = ["hash", "check"]
@@ -28,7 +28,7 @@ def keep_bitmaps(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row for each document that loses a line: document (its id and a digest of its text) and keep_bitmap.
+    """A stored row for each document that loses a line: document (its id and a digest of its text) and keep_bitmap.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and with A-Z in
     lower case; keys are compared by 128 bits of hash. A key of at least `min_length` code points that is found in at
@@ -38,15 +38,15 @@ def keep_bitmaps(
     The bitmap is a map<int, long>. Line n, from 0, is kept if bit n % 64 of word n // 64 is set, and words in which
     every line is kept are left out.
     """
-    lines = materialize(_hashed_lines(documents, min_length, doc_id, text), "line-hashes")
-    is_first = F.struct("document", "position") == F.col("first")
-    dropped = _with_spread(lines).where((F.col("documents") >= min_documents) & ~(F.lit(keep_first) & is_first))
+    is_spared = F.lit(keep_first) & (F.struct("document", "position") == F.col("first"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bit_number(F.col("position")))
-    words = dropped.groupBy("document", F.shiftright("position", _WORD_BITS).alias("word")).agg(
-        F.bitwise_not(F.bit_or(bit)).alias("kept")
-    )
-    entries = F.sort_array(F.collect_list(F.struct("word", "kept")))
-    return words.groupBy("document").agg(F.map_from_entries(entries).alias("keep_bitmap"))
+    bitmap = F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", "kept"))))
+    with staged(_hashed_lines(documents, min_length, doc_id, text), "line-hashes") as lines:
+        dropped = _with_spread(lines).where((F.col("documents") >= min_documents) & ~is_spared)
+        words = dropped.groupBy("document", F.shiftright("position", _WORD_BITS).alias("word")).agg(
+            F.bitwise_not(F.bit_or(bit)).alias("kept")
+        )
+        return materialize(words.groupBy("document").agg(bitmap.alias("keep_bitmap")), "keep-bitmaps")
 
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -82,7 +82,7 @@ def drop_common_lines(
     enough to broadcast, and are shuffled once otherwise.
     """
     bitmaps = keep_bitmaps(documents, min_documents, min_length, keep_first, doc_id, text)
-    return apply_bitmaps(documents, materialize(bitmaps, "keep-bitmaps"), doc_id, text)
+    return apply_bitmaps(documents, bitmaps, doc_id, text)
 
 
 def _hashed_lines(documents: DataFrame, min_length: int, doc_id: str, text: str) -> DataFrame:

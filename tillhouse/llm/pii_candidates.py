@@ -19,6 +19,7 @@ from tillhouse.llm.expressions import let, running
 KINDS = ("email", "ip", "card", "phone", "id", "secret")
 
 _CONTEXT_CHARACTERS = 32
+_COUNTED_PARTS = ("[0-9]", "[0-9]+", "[a-z]", "[A-Z]", " ", "-", r"\.", ":", "/")
 
 # Words that announce each kind of personal data, and words that announce harmless numbers and codes.
 CUES = {
@@ -119,7 +120,7 @@ def features(candidate: Column) -> Column:
         F.length(value),
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)),
-        *(F.regexp_count(value, F.lit(part)) for part in ("[0-9]", "[0-9]+", "[a-z]", "[A-Z]", " ", "-", r"\.", ":", "/")),
+        *(F.regexp_count(value, F.lit(part)) for part in _COUNTED_PARTS),
     ]
     flags = [
         *(candidate["generator"] == number for number in range(len(GENERATORS))),

@@ -32,7 +32,9 @@ _EVIDENT = {
         "~~~~[at]~~~~~~~[dot]co[dot]uk", "~~~~~~~ @ ~~~~~.com",
     ),
     "ip": ("2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2###:%%%:%%%%::%%%%:%%%", "fe80::%%%%:%%%%:%%%%:%%%%"),
-    "card": ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "4###.####.####.###!", "37############!"),
+    "card": (
+        "4##############!", "5### #### #### ###!", "4###-####-####-###!", "4###.####.####.###!", "37############!",
+    ),
     "phone": (
         "(###) ###-####", "+1 (###) ###-####", "###-###-####", "+## ### ### ####", "0# ## ## ## ##", "(0##) #### ####",
     ),
