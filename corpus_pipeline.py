@@ -14,13 +14,17 @@ from tillhouse.sources.scratch import IterationTable
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that have no letter or no prevailing language."""
+    """Drop the documents that have no letter, or no language with at least half their words.
+
+    The languages are learned from the documents whose lang is not null; if there are none, none is identified.
+    """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs), min_score=0.5)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share, and bring n_chars up to date. Every document stays."""
-    kept = line_dedup.drop_common_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    kept = line_dedup.drop_common_lines(packed, min_documents=10, min_length=1)
     length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
     changed = {"text": F.col("text"), "n_chars": length}
     return kept.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
