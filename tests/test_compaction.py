@@ -17,7 +17,8 @@ def store(spark):
     """A table in two parts and many small files, with nulls and repeated rows."""
     store = TableStore(spark)
     for first in (0, 1000, 1000):
-        rows = spark.range(first, first + 1000, numPartitions=4).selectExpr("id", "if(id % 7 = 0, NULL, md5(string(id))) AS text")
+        rows = spark.range(first, first + 1000, numPartitions=4)
+        rows = rows.selectExpr("id", "if(id % 7 = 0, NULL, md5(string(id))) AS text")
         with store.commit() as commit:
             commit.append("notes", rows, F.expr("id % 2"))
     return store

@@ -219,7 +219,8 @@ def test_a_renumbered_dimension_takes_the_tables_that_use_its_keys_with_it(spark
     assert WAREHOUSE.keys() - store.snapshot().tables == {"fact_order_item", "mart_product_sales_daily"}
     with pytest.raises(NotPublished):
         kpi_product_rank_monthly(spark, clean_dir, store.folder)
-    assert_matches_sql(kpi_sales_daily(spark, clean_dir, store.folder), plain_sql.statement("kpi_sales_daily"), clean_dir)
+    sales = kpi_sales_daily(spark, clean_dir, store.folder)
+    assert_matches_sql(sales, plain_sql.statement("kpi_sales_daily"), clean_dir)
 
     rebuild.warehouse_constraint_gate(spark, clean_dir, store.folder)
     assert WAREHOUSE.keys() - store.snapshot().tables == MARTS.keys() and not store.snapshot().exported
