@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.common import quoted
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import concurrently
-from tillhouse.sources import files
 from tillhouse.sources.store import Commit, Snapshot, TableStore
 
+Layout = dict[str, Counter]
+
 TARGET_BYTES = 128 << 20
 _ATTEMPTS = 3
 
@@ -30,34 +31,52 @@ def compact_table(store: TableStore, name: str, target_bytes: int = TARGET_BYTES
     Returns state (before, after), files, bytes and rows.
     """
     before = store.snapshot()
-    sizes = {part: _file_sizes(before, paths) for part, paths in before.parts(name).items()}
-    untidy = [part for part, own in sizes.items() if not _is_tidy(own, target_bytes)]
-    if untidy:
+    old_layout = new_layout = _layout(before, name, target_bytes)
+    if untidy := _untidy(old_layout):
         with store.commit() as commit:
-            concurrently(store.spark, lambda part: _compact_part(commit, name, part, target_bytes), untidy)
+            # Rows take less room in large files than in small ones, so the first guess at their number may be off.
+            for _ in range(_ATTEMPTS):
+                if _untidy(new_layout):
+                    new_layout = _rewrite_untidy(commit, name, new_layout, target_bytes)
             old, new = concurrently(store.spark, lambda state: _checksum(state.read(name, untidy)), (before, commit))
             if old != new:
                 raise CompactionError(f"the rewritten files of {name} differ from the old ones")
-    figures = [{"state": "before", **_figures(before, name)}, {"state": "after", **_figures(store.snapshot(), name)}]
-    return literal_rows(store.spark, figures, "state string, files bigint, bytes bigint, rows bigint")
+
+    def figures(state: str, snapshot: Snapshot, layout: Layout) -> dict:
+        total = sum(layout.values(), Counter())
+        return {"state": state, "files": total["files"], "bytes": total["bytes"], "rows": snapshot.read(name).count()}
+
+    both = [figures("before", before, old_layout), figures("after", store.snapshot(), new_layout)]
+    return literal_rows(store.spark, both, "state string, files bigint, bytes bigint, rows bigint")
 
 
-def _compact_part(commit: Commit, name: str, part: str, target_bytes: int) -> None:
-    """Rows take less room in large files than in small ones, so the first guess at their number may be too high."""
-    for _ in range(_ATTEMPTS):
-        paths = commit.parts(name)[part]
-        sizes = _file_sizes(commit, paths)
-        if _is_tidy(sizes, target_bytes):
-            return
-        commit.rewrite(name, part, paths, math.ceil(sum(sizes) / target_bytes))
+def _layout(snapshot: Snapshot, name: str, target_bytes: int) -> Layout:
+    """For each part, its files, their bytes, and how many of them are small or oversized. No file is opened."""
+    part_of = {path: part for part, paths in snapshot.parts(name).items() for path in paths}
+    layout = {part: Counter() for part in part_of.values()}
+    if part_of:
+        listed = snapshot.spark.read.format("binaryFile").load([f"{snapshot.folder}/{path}" for path in part_of])
+        folders = listed.groupBy(F.regexp_extract("path", ".*/(tables/.+/v[0-9]+-.+)/", 1)).agg(
+            F.count("*").alias("files"),
+            F.sum("length").alias("bytes"),
+            F.count_if(F.col("length") < target_bytes / 4).alias("small"),
+            F.count_if(F.col("length") > 2 * target_bytes).alias("oversized"),
+        )
+        for path, *counts in folders.collect():
+            layout[part_of[path]].update(dict(zip(folders.columns[1:], counts)))
+    return layout
 
 
-def _is_tidy(sizes: Sequence[int], target_bytes: int) -> bool:
-    return max(sizes, default=0) <= 2 * target_bytes and sum(size < target_bytes / 4 for size in sizes) <= 1
+def _untidy(layout: Layout) -> list[str]:
+    return [part for part, own in layout.items() if own["oversized"] or own["small"] > 1]
 
 
-def _file_sizes(snapshot: Snapshot, paths: Sequence[str]) -> list[int]:
-    return [file.size for path in paths for file in files.listing(snapshot.spark, f"{snapshot.folder}/{path}")]
+def _rewrite_untidy(commit: Commit, name: str, layout: Layout, target_bytes: int) -> Layout:
+    def rewrite(part: str) -> None:
+        commit.rewrite(name, part, commit.parts(name)[part], math.ceil(layout[part]["bytes"] / target_bytes))
+
+    concurrently(commit.spark, rewrite, _untidy(layout))
+    return _layout(commit, name, target_bytes)
 
 
 def _checksum(rows: DataFrame) -> Row:
@@ -65,8 +84,3 @@ def _checksum(rows: DataFrame) -> Row:
     columns = [F.col(quoted(name)) for name in rows.columns]
     digest = F.xxhash64(*columns, *(column.isNull() for column in columns))
     return rows.agg(F.count("*"), F.sum(digest.cast("decimal(38,0)"))).first()
-
-
-def _figures(snapshot: Snapshot, name: str) -> dict[str, int]:
-    sizes = _file_sizes(snapshot, [path for paths in snapshot.parts(name).values() for path in paths])
-    return {"files": len(sizes), "bytes": sum(sizes), "rows": snapshot.read(name).count()}
