@@ -14,7 +14,7 @@ Combine = Callable[[Column, Column], Column]
 
 
 def or_empty(text: Column | str) -> Column:
-    return F.coalesce(column(text), F.lit(""))
+    return F.coalesce(column(text).cast("string"), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -30,6 +30,8 @@ from tillhouse.sources.scratch import staged
 
 TABLE_BYTES = 1 << 23
 
+# Longer chunks, such as whole texts without spaces, hardly ever recur and aren't worth counting.
+_LONGEST_COUNTED = 256
 _MARKER = "▁"
 _MARKER_BYTES = _MARKER.encode()
 _IDS = pa.list_(pa.int32())
@@ -51,7 +53,8 @@ def chunk_table(
         for texts in (batch["text"] for batch in batches):
             for part in text_slices(texts):
                 distinct, occurrences = _chunks(model, texts[part].to_pylist())[0].value_counts().flatten()
-                yield pa.record_batch({"chunk": distinct.cast(pa.binary()), "occurrences": occurrences})
+                counts = pa.record_batch({"chunk": distinct.cast(pa.binary()), "occurrences": occurrences})
+                yield counts.filter(pc.less_equal(pc.binary_length(distinct), _LONGEST_COUNTED))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

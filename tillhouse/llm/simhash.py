@@ -33,6 +33,7 @@ SHARD_SIZES = (4096, 1 << 20)
 _SAMPLE_PER_SHARD = 64
 _VANTAGE_TRIALS = 16
 _LINKS_AT_ONCE = 1 << 19
+_HASHES_AT_ONCE = 1 << 15
 _SEED = 42
 
 
@@ -46,9 +47,11 @@ def with_simhash(documents: DataFrame, shingle_words: int = 3, text: str = "text
     def simhash(content: str) -> bytes:
         words = content.encode().lower().split()
         shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED))), np.uint8)
-        bits = np.unpackbits(hashes).reshape(-1, 64)
-        return np.packbits(bits.sum(axis=0, dtype=np.int32) > len(bits) // 2).tobytes()
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED))), np.uint8).reshape(-1, 8)
+        votes = np.zeros(64, np.int64)
+        for first in range(0, len(hashes), _HASHES_AT_ONCE):
+            votes += np.unpackbits(hashes[first : first + _HASHES_AT_ONCE]).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        return np.packbits(votes > len(hashes) // 2).tobytes()
 
     def compute(texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(b"".join(map(simhash, texts)), ">i8").astype(np.int64)]

@@ -62,10 +62,11 @@ class UrlModel:
     calibration: Calibration = Calibration()
 
     def log_ratios(self, addresses: DataFrame) -> DataFrame:
-        """For distinct values of `address`: log P(accepted model) - log P(rejected model), per character."""
-        grams = addresses.select("address", F.explode(_grams("address", self.order)).alias("gram"))
+        """For distinct values of `address`: its digest, and log P(accepted) - log P(rejected) per character."""
+        keyed = addresses.withColumn("digest", _digest("address"))
+        grams = keyed.select("digest", F.explode(_grams("address", self.order)).alias("gram"))
         scored = lookup(grams, materialize(self._gram_ratios(grams), "url-gram-ratios"), "gram", "inner")
-        return scored.groupBy("address").agg(F.avg("log_ratio").cast("double").alias("log_ratio"))
+        return scored.groupBy("digest").agg(F.avg("log_ratio").cast("double").alias("log_ratio"))
 
     def _gram_ratios(self, grams: DataFrame) -> DataFrame:
         """The log-ratio of each distinct gram's last character; a decimal, so sums don't depend on their order."""
@@ -129,8 +130,8 @@ def fit_url_model(
     )
     model = UrlModel(events.drop("context"), contexts, order, min_context_count)
 
-    held_out = labelled.where(is_held_out)
-    scored = held_out.join(model.log_ratios(held_out.select("address").distinct()), "address")
+    held_out = labelled.where(is_held_out).withColumn("digest", _digest("address"))
+    scored = held_out.join(model.log_ratios(held_out.select("address").distinct()), "digest")
     histogram = scored.groupBy(F.round("log_ratio", _SCORE_DECIMALS)).agg(*per_class).collect()
     return replace(model, calibration=Calibration.fit(*np.array(sorted(histogram), float).reshape(-1, 3).T))
 
@@ -147,9 +148,9 @@ def judge_urls(
         decided = apply_rules(pages.select(F.col(url).alias("url")), rules)
         model = fit_url_model(decided, F.col("verdict") == ALLOW)
     ruled = apply_rules(pages, rules, url)
-    key, score = unused_name(ruled, "address"), unused_name(ruled, "score")
-    keyed = ruled.withColumn(key, F.concat("host", "path"))
-    addresses = materialize(keyed.select(F.col(key).alias("address")).distinct(), "url-addresses")
+    key, score, address = unused_name(ruled, "address"), unused_name(ruled, "score"), F.concat("host", "path")
+    keyed = ruled.withColumn(key, _digest(address))
+    addresses = materialize(ruled.select(address.alias("address")).distinct(), "url-addresses")
     scores = materialize(model.log_ratios(addresses).toDF(key, score), "url-scores")
 
     p_allow = model.calibration.probability(F.col(score))
@@ -163,6 +164,11 @@ def _host_and_path(url: str) -> Column:
     return F.struct(let(host, ascii_lower).alias("host"), path.alias("path"))
 
 
+def _digest(address: Column | str) -> Column:
+    """What each gram carries in the place of its address, which would cost the square of a long one's length."""
+    return F.md5(address)
+
+
 def _grams(address: str, order: int) -> Column:
     """Every character of the address, and its end, with the `order` characters before it."""
     padded = F.concat(F.lit(_BEGIN * order), address, F.lit(_END))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.common import column
-from tillhouse.llm.expressions import let, or_empty, sliding
+from tillhouse.llm.expressions import let, or_empty, running, sliding
 
 # Thai, Lao, kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
@@ -91,11 +91,24 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def matched_positions(left: Column | str, right: Column | str) -> Column:
     """The positions in the left text, ascending, of kept grams that the right fingerprint has too."""
-    ours = column(left)
-    return let(
-        F.array_intersect(ours["hashes"], column(right)["hashes"]),
-        lambda shared: F.filter(ours["positions"], lambda _, at: F.array_contains(shared, ours["hashes"][at])),
+    ours, theirs = column(left), column(right)
+
+    def entry(gram: Column, position: Column) -> Column:
+        return F.struct(gram.alias("hash"), position.alias("position"))
+
+    def matched(entries: Column) -> Column:
+        """In order of hash, each of our entries comes right after any of theirs that equals it."""
+        their_hashes = F.transform(entries, lambda own: F.when(own["position"] < 0, own["hash"]))
+        return let(
+            running(their_hashes, F.greatest),
+            lambda latest: F.filter(entries, lambda own, at: (own["position"] >= 0) & (latest[at] == own["hash"])),
+        )
+
+    both = F.concat(
+        F.zip_with(ours["hashes"], ours["positions"], entry),
+        F.transform(theirs["hashes"], lambda gram: entry(gram, F.lit(-1))),
     )
+    return F.sort_array(let(F.sort_array(both), matched)["position"])
 
 
 def as_text(fingerprint: Column | str) -> Column:
