@@ -32,6 +32,7 @@ def lookup(
     catalog: DataFrame | None = None,
     copies: bool = False,
     row_id: str | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """`rows.join(table, on, how)` for a `table` with one row per key; `how` is left, inner, semi or anti.
 
@@ -43,12 +44,13 @@ def lookup(
     table. `catalog` is size-checked in the place of a `table` that has one short row per row of it.
     `copies` says that `rows` may hold exact copies and that the caller drops them afterwards; they are
     then collapsed early if, and only if, they could overfill a task. `row_id` names a column that tells the rows
-    apart; without it, all columns go into the salt and none can be pruned.
+    apart; without it, all columns go into the salt and none can be pruned. `exploded` says that `rows` may be
+    much larger than its inputs, so that their size proves nothing about it.
     """
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table if catalog is None else catalog):
         return rows.join(F.broadcast(table), on, how)
-    if fits_broadcast(rows):
+    if not exploded and fits_broadcast(rows):
         return rows.join(table.join(F.broadcast(rows.select(on).distinct()), on, "semi"), on, how)
 
     key = on[0]
