@@ -48,7 +48,7 @@ def test_every_example_reads_back_as_its_prefix(spark, template):
             if role == "assistant" or size == len(said):
                 expected[conv_id, size] = said[:size], text if role == "assistant" else "", size == len(said)
 
-    examples = expand_conversations(with_clashes(frame(spark, rows, TURNS)), template, keep_tails=True)
+    examples = expand_conversations(with_clashes(frame(spark, rows, TURNS)), template, keep_tails=True, long_turns=20)
     parsed = examples.select("conv_id", "n_turns", template.parse("text"), template.trainable_text(), "is_complete")
     found = parsed.collect()
     assert len(found) == len(expected)

@@ -70,7 +70,11 @@ class ChatTemplate:
 
 
 def expand_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), target_role: str = "assistant", keep_tails: bool = False
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    target_role: str = "assistant",
+    keep_tails: bool = False,
+    long_turns: int = 512,
 ) -> DataFrame:
     """From rows of conv_id, turn, role and text, one example for each turn of `target_role`.
 
@@ -82,10 +86,11 @@ def expand_conversations(
     or text is empty, the rows without a conv_id form one conversation, and other columns are ignored.
 
     A conversation's last example holds all of it, so each must fit in one row. Its examples together grow with the
-    square of its length; those of a long conversation are therefore dealt out to many tasks before they are cut.
+    square of its length. Beyond `long_turns` they are therefore dealt out to many tasks before they are cut, and
+    marked is_long. All others stay partitioned by conv_id.
     """
     transcripts = _transcripts(turns, template, target_role, keep_tails)
-    is_long = F.col("n_rows") > 2 * _EXAMPLES_PER_BLOCK
+    is_long = F.col("n_rows") > long_turns
     # Each block carries a prefix through the shuffle, so there are never more blocks than tasks to take them.
     tasks = shuffle_partitions(turns.sparkSession)
     per_block = F.greatest(F.ceil(F.size("targets") / tasks).cast("int"), F.lit(_EXAMPLES_PER_BLOCK))
@@ -98,7 +103,8 @@ def expand_conversations(
         .repartitionById(tasks, F.pmod(F.xxhash64("conv_id") % tasks + F.col("block"), F.lit(tasks)).cast("int"))
         .drop("block", "first")
     )
-    examples = transcripts.where(~is_long).unionByName(blocks).select("*", F.inline_outer("targets"))
+    short = transcripts.where(~is_long).withColumn("is_long", F.lit(False))
+    examples = short.unionByName(blocks.withColumn("is_long", F.lit(True))).select("*", F.inline_outer("targets"))
     return examples.where("n_turns IS NOT NULL").select(
         "conv_id",
         "n_turns",
@@ -106,6 +112,7 @@ def expand_conversations(
         "loss_start",
         "loss_end",
         (F.col("n_turns") == F.col("n_rows")).alias("is_complete"),
+        "is_long",
     )
 
 
