@@ -22,6 +22,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
+ORDER, MIN_CONTEXT_COUNT = 4, 2
 
 _CLASSES = ("accepted", "rejected")
 # Neither character can occur in a host or a path, so they can mark where an address begins and ends.
@@ -62,16 +63,23 @@ class UrlModel:
     calibration: Calibration = Calibration()
 
     def log_ratios(self, addresses: DataFrame) -> DataFrame:
-        """For distinct values of `address`: its digest, and log P(accepted) - log P(rejected) per character."""
+        """In distinct rows, replace `address` by its digest and log P(accepted) - log P(rejected) per character."""
+        others = [name for name in addresses.columns if name != "address"]
         keyed = addresses.withColumn("digest", _digest("address"))
-        grams = keyed.select("digest", F.explode(_grams("address", self.order)).alias("gram"))
-        scored = lookup(grams, materialize(self._gram_ratios(grams), "url-gram-ratios"), "gram", "inner")
-        return scored.groupBy("digest").agg(F.avg("log_ratio").cast("double").alias("log_ratio"))
+        grams = keyed.select("digest", *others, F.explode(_grams("address", self.order)).alias("gram"))
+        scored = lookup(grams, materialize(self._gram_ratios(grams), "url-gram-ratios"), "gram", "inner", exploded=True)
+        return scored.groupBy("digest", *others).agg(F.avg("log_ratio").cast("double").alias("log_ratio"))
+
+    def calibrated(self, held_out: DataFrame) -> UrlModel:
+        """From rows of label and log_ratio. Ratios are confined to a fixed range, so their histogram is small."""
+        histogram = held_out.groupBy(F.round("log_ratio", _SCORE_DECIMALS)).agg(*_per_class()).collect()
+        return replace(self, calibration=Calibration.fit(*np.array(sorted(histogram), float).reshape(-1, 3).T))
 
     def _gram_ratios(self, grams: DataFrame) -> DataFrame:
         """The log-ratio of each distinct gram's last character; a decimal, so sums don't depend on their order."""
         suffixes = _suffixes(materialize(grams.select("gram").distinct(), "url-grams"), self.order)
-        counted = lookup(lookup(suffixes, self.contexts, "context"), self.events, "event", profile=suffixes)
+        counted = lookup(suffixes, self.contexts, "context", exploded=True)
+        counted = lookup(counted, self.events, "event", profile=suffixes, exploded=True)
         counts = [f"{name}{part}" for name in _CLASSES for part in ("", "_total", "_kinds")]
         chains = counted.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("depth", *counts))).alias("chain"))
         accepted, rejected = (F.log(self._probability(F.col("chain"), name)) for name in _CLASSES)
@@ -106,34 +114,16 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
 
 
 def fit_url_model(
-    examples: DataFrame, accepted: Column, url: str = "url", order: int = 4, min_context_count: int = 2
+    examples: DataFrame, accepted: Column, url: str = "url", order: int = ORDER, min_count: int = MIN_CONTEXT_COUNT
 ) -> UrlModel:
-    """Learn from all URLs for which `accepted` is not null, with contexts of up to `order` characters.
+    """Learn from all URLs for which `accepted` is not null: the contexts of up to `order` seen `min_count` times.
 
     An address, which is host and path, counts once per class. Four fifths of them are counted, and the others
-    calibrate the score. Only a histogram of their scores, which are confined to a fixed range, is collected.
+    calibrate the score.
     """
-    if order < 0 or min_context_count < 1:
-        raise ValueError("the order can't be negative, and a context must be seen at least once")
-    parts = examples.select(_host_and_path(url).alias("parts"), accepted.alias("label")).where("label IS NOT NULL")
-    labelled = materialize(parts.selectExpr("parts.host || parts.path AS address", "label").distinct(), "url-examples")
-    is_held_out = F.pmod(F.xxhash64("address"), F.lit(_FOLDS)) == 0
-    per_class = F.count_if("label").alias("accepted"), F.count_if(~F.col("label")).alias("rejected")
-
-    grams = labelled.where(~is_held_out).select("label", F.explode(_grams("address", order)).alias("gram"))
-    suffixes = _suffixes(grams.groupBy("gram").agg(*per_class), order)
-    events = suffixes.groupBy("context", "event").agg(*(F.sum(name).alias(name) for name in _CLASSES))
-    events = materialize(events, "url-events")
-    contexts = events.groupBy("context").agg(
-        *(F.sum(name).alias(f"{name}_total") for name in _CLASSES),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in _CLASSES),
-    )
-    model = UrlModel(events.drop("context"), contexts, order, min_context_count)
-
-    held_out = labelled.where(is_held_out).withColumn("digest", _digest("address"))
-    scored = held_out.join(model.log_ratios(held_out.select("address").distinct()), "digest")
-    histogram = scored.groupBy(F.round("log_ratio", _SCORE_DECIMALS)).agg(*per_class).collect()
-    return replace(model, calibration=Calibration.fit(*np.array(sorted(histogram), float).reshape(-1, 3).T))
+    addresses = _addresses(apply_rules(examples.select(url, accepted.alias("label")).dropna(subset="label"), (), url))
+    model = _counted(addresses, order, min_count)
+    return model.calibrated(model.log_ratios(addresses.where("held_out")))
 
 
 def judge_urls(
@@ -144,19 +134,43 @@ def judge_urls(
     The model allows a URL whose calibrated probability of being acceptable reaches `threshold`. Unless a model is
     given, one is learned from the pages that the rules decide; if they decide none, every probability is one half.
     """
-    if model is None:
-        decided = apply_rules(pages.select(F.col(url).alias("url")), rules)
-        model = fit_url_model(decided, F.col("verdict") == ALLOW)
     ruled = apply_rules(pages, rules, url)
-    key, score, address = unused_name(ruled, "address"), unused_name(ruled, "score"), F.concat("host", "path")
-    keyed = ruled.withColumn(key, _digest(address))
-    addresses = materialize(ruled.select(address.alias("address")).distinct(), "url-addresses")
-    scores = materialize(model.log_ratios(addresses).toDF(key, score), "url-scores")
-
+    addresses = _addresses(ruled.select("host", "path", (F.col("verdict") == ALLOW).alias("label")))
+    scorer = model or _counted(addresses, ORDER, MIN_CONTEXT_COUNT)
+    scores = materialize(scorer.log_ratios(addresses), "url-scores")
+    model = model or scorer.calibrated(scores.where("held_out"))
+
+    key, score = unused_name(ruled, "address"), unused_name(ruled, "score")
+    keyed = ruled.withColumn(key, _digest(F.concat("host", "path")))
+    scored = lookup(keyed, scores.select("digest", "log_ratio").toDF(key, score), key)
     p_allow = model.calibration.probability(F.col(score))
     verdict = F.coalesce("verdict", F.when(p_allow >= threshold, ALLOW).otherwise(BLOCK))
-    judged = lookup(keyed, scores, key).withColumns({"verdict": verdict, "log_ratio": F.col(score), "p_allow": p_allow})
-    return judged.drop(key, score)
+    return scored.withColumns({"verdict": verdict, "log_ratio": F.col(score), "p_allow": p_allow}).drop(key, score)
+
+
+def _addresses(parts: DataFrame) -> DataFrame:
+    """From rows of host, path and label: each address once per label, and whether it is held out of the counts."""
+    distinct = parts.select(F.concat("host", "path").alias("address"), "label").distinct()
+    return materialize(distinct.withColumn("held_out", F.pmod(F.xxhash64("address"), F.lit(_FOLDS)) == 0), "urls")
+
+
+def _counted(addresses: DataFrame, order: int, min_count: int) -> UrlModel:
+    if order < 0 or min_count < 1:
+        raise ValueError("the order can't be negative, and a context must be seen at least once")
+    examples = addresses.where("label IS NOT NULL AND NOT held_out")
+    grams = examples.select("label", F.explode(_grams("address", order)).alias("gram"))
+    suffixes = _suffixes(grams.groupBy("gram").agg(*_per_class()), order)
+    events = suffixes.groupBy("context", "event").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+    events = materialize(events, "url-events")
+    contexts = events.groupBy("context").agg(
+        *(F.sum(name).alias(f"{name}_total") for name in _CLASSES),
+        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in _CLASSES),
+    )
+    return UrlModel(events.drop("context"), contexts, order, min_count)
+
+
+def _per_class() -> list[Column]:
+    return [F.count_if("label").alias("accepted"), F.count_if(~F.col("label")).alias("rejected")]
 
 
 def _host_and_path(url: str) -> Column:
