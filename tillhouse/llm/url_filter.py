@@ -67,7 +67,8 @@ class UrlModel:
         others = [name for name in addresses.columns if name != "address"]
         keyed = addresses.withColumn("digest", _digest("address"))
         grams = keyed.select("digest", *others, F.explode(_grams("address", self.order)).alias("gram"))
-        scored = lookup(grams, materialize(self._gram_ratios(grams), "url-gram-ratios"), "gram", "inner", exploded=True)
+        # Spark takes the grams for as few as the addresses. In a left join it can't decide to broadcast them.
+        scored = lookup(grams, materialize(self._gram_ratios(grams), "url-gram-ratios"), "gram", "left", exploded=True)
         return scored.groupBy("digest", *others).agg(F.avg("log_ratio").cast("double").alias("log_ratio"))
 
     def calibrated(self, held_out: DataFrame) -> UrlModel:
