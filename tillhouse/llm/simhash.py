@@ -115,7 +115,8 @@ def drop_near_duplicates(
     rank = F.struct(F.col("document.id").isNull(), "document")
     firsts = signed.groupBy("fingerprint").agg(F.min(rank).alias("rank")).join(classes, "fingerprint")
     keepers = firsts.groupBy("root").agg(F.min("rank")["document"].alias(key)).select(key)
-    keyed = documents.withColumn(key, document_key(doc_id, text))
+    # With the very type that the stored keys have, the join can use the shuffle that drops the repeated rows.
+    keyed = documents.withColumn(key, document_key(doc_id, text).cast(keepers.schema[key].dataType))
     return keyed.dropDuplicates([key]).join(keepers, key, "semi").drop(key)
 
 
