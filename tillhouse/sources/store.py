@@ -63,7 +63,8 @@ class Snapshot:
         """Some subfolders, under the schema of a table."""
         schema = StructType.fromJson(self.tables[name]["schema"])
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            # The limit lets Spark see that there are no rows, and drop joins on these constant columns.
+            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
 
     @property
