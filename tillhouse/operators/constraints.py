@@ -72,21 +72,27 @@ def count_failures(rows: DataFrame, table: Table, conditions: Mapping[str, str])
     return failed.select(F.lit(table.name).alias("table_name"), "*")
 
 
-def count_breaches(rows: DataFrame, table: Table, parents: Callable[[str], ParentKeys]) -> DataFrame:
+def count_breaches(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame | ParentKeys] | None = None
+) -> DataFrame:
     """One row per breached constraint: table_name, column_name, breaches, kind.
 
     Kinds are value (rows with a missing or forbidden value), unique (rows that repeat another's value) and
-    foreign_key (rows whose key is in no row of `parents(table)`; null passes). As a rule this takes one pass, in
-    which integer ids are packed 64 to a number before they are shuffled.
+    foreign_key (rows whose key is in no parent row; null passes). `parents` holds the keys of the parent tables, one
+    column each, by table name; other foreign keys are not checked. Given as `ParentKeys`, they mostly need no join,
+    and all this takes one pass, in which integer ids are packed 64 to a number before they are shuffled.
     """
     tests = [(name, "value", test) for name, test in row_conditions(table).items()]
     found = []
     for name, parent in table.references.items():
-        if test := parents(parent).test:
+        if parent not in (parents or {}):
+            continue
+        keys, test = parents[parent] if isinstance(parents[parent], ParentKeys) else (parents[parent], None)
+        if test:
             tests.append((name, "foreign_key", f"{name} IS NULL OR {name} {test}"))
         else:
             used = rows.where(F.col(name).isNotNull()).groupBy(name).count()
-            dangling = used.join(parents(parent).rows.toDF(name), name, "anti")
+            dangling = used.join(keys.toDF(name), name, "anti")
             found.append(_tally(dangling, F.sum("count"), table, name, "foreign_key"))
     for name in table.unique:
         found.append(_tally(rows, F.count(name) - F.count_distinct(name), table, name, "unique"))

@@ -24,7 +24,7 @@ def integrity(star: Star) -> DataFrame:
     parents = dimension_keys(star)
 
     def check(table: Table) -> dict:
-        breaches = count_breaches(star.read(table.name), table, parents)
+        breaches = count_breaches(star.read(table.name), table, parents(table.name))
         totals = (sum_or_zero(F.expr(f"if(kind = '{kind}', breaches, 0)")).alias(to) for kind, to in _BREACHES.items())
         return {"table_name": table.name, **breaches.agg(*totals).first().asDict()}
 

@@ -17,6 +17,8 @@ from tillhouse.warehouse.exports import publish_exports
 from tillhouse.warehouse.facts import rejects_table
 from tillhouse.warehouse.star import Star
 
+ParentsOf = Callable[[str], dict[str, ParentKeys]]
+
 # The table that remembers which change of each order the stored fact_order reflects.
 ORDER_VERSIONS = "order_versions"
 # Notes that name the reports stored with a build, and the ids, in key order, of a delivered channel dimension.
@@ -40,14 +42,16 @@ class KeyConflict(Exception):
     """New rows would be keyed differently from a stored dimension."""
 
 
-def dimension_keys(star: Star) -> Callable[[str], ParentKeys]:
-    return once_each(lambda name: ParentKeys.of(star.read(name, DIMENSIONS[name].id)))
+def dimension_keys(star: Star) -> ParentsOf:
+    """For any table, the keys of the dimensions that it refers to. Each dimension is examined once."""
+    keys = once_each(lambda name: ParentKeys.of(star.read(name, DIMENSIONS[name].id)))
+    return lambda table: {parent: keys(parent) for parent in WAREHOUSE[table].references.values()}
 
 
-def enforce_constraints(star: Star, names: Collection[str], parents: Callable[[str], ParentKeys] | None = None) -> None:
+def enforce_constraints(star: Star, names: Collection[str], parents: ParentsOf | None = None) -> None:
     """Raise `ConstraintError` unless the named tables meet all their constraints, foreign keys included."""
     parents = parents or dimension_keys(star)
-    enforce(star.spark, lambda name: count_breaches(star.read(name), WAREHOUSE[name], parents), names)
+    enforce(star.spark, lambda name: count_breaches(star.read(name), WAREHOUSE[name], parents(name)), names)
 
 
 def check_channels(snapshot: Snapshot, settings: Settings) -> None:
