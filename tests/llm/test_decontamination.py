@@ -7,13 +7,15 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import (
     ascii_lower, clashes_survive, frame, odd_documents, prose, sample_rows, sha256, with_clashes,
 )
-from tillhouse.llm import jobs
+from tillhouse.llm import decontamination, jobs
 from tillhouse.llm.decontamination import AUTOMATON_BYTES, Limits, decontaminate, find_contamination
 from tillhouse.llm.suffix_automaton import SuffixAutomaton
+from tillhouse.sources.scratch import materialize
 
 ITEMS = "item_id long, text string"
 
@@ -89,6 +91,24 @@ def test_spans_are_cut_and_mostly_copied_documents_dropped(spark):
     assert [row.doc_id for row in decontaminate(documents, items, max_hit_share=0).collect()] == [0, 3]
 
 
+def test_several_automata_cut_the_same_spans_and_store_no_text(spark, no_broadcast, monkeypatch):
+    passages = [prose(number, 12, "xa xe xi xo") for number in range(3)]
+    items = frame(spark, enumerate(passages), ITEMS)
+    texts = [f"{prose(7, 60)} {' and '.join(passages)} end"] * 20 + [prose(number, 30) for number in range(20)] + [None]
+    documents = with_clashes(frame(spark, enumerate(texts))).withColumn("tags", F.expr("map('kind', 'made up')"))
+    stored = []
+
+    def recording(rows, label):
+        stored.append(rows.columns)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    divided, whole = (decontaminate(documents, items, automaton_bytes=size) for size in (100, AUTOMATON_BYTES))
+    assert sorted(divided.collect()) == sorted(whole.collect())
+    assert whole.first().text == f"{prose(7, 60)}  and  and  end"
+    assert len(stored) >= len(passages) and not any({"text", "clean_text"} & set(columns) for columns in stored)
+
+
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), frame(spark, [(1, "an item")], ITEMS)).collect() == []
     unmatched = find_contamination(frame(spark, [(1, "two words")]), frame(spark, [], ITEMS))

@@ -14,14 +14,16 @@ from typing import Any
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import annotate, readable
-from tillhouse.llm.expressions import unused_name
+from tillhouse.llm.expressions import or_empty, unused_name
 from tillhouse.llm.suffix_automaton import ROOT, SuffixAutomaton
 from tillhouse.llm.words import Words
-from tillhouse.sources.scratch import IterationTable
+from tillhouse.operators.frames import stack
+from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import materialize
 
 # An automaton takes about a hundred times the size of its items in each Python worker.
 AUTOMATON_BYTES = 1 << 21
@@ -62,32 +64,64 @@ def find_contamination(
     clean_text, the text without them, or null if nothing was hit. An item without words matches nothing, and one
     without an id is matched but not listed.
 
-    Items beyond `automaton_bytes` of text are divided among several automata, each of which takes a pass of its own
-    over the documents. The findings are the same.
+    Items beyond `automaton_bytes` of text are divided among several automata, with the same findings. Each of them
+    reads the texts once, and all but the last store only their hits, so the corpus is never written in between.
     """
-    id_type = items.schema["item_id"].dataType.simpleString()
-    passes = IterationTable("contamination")
-    for number, group in enumerate(_item_groups(items, automaton_bytes)):
-        earlier = [F.col(name) for name in ("longest_match", "item_ids", "spans")] if number else []
-        scanned = passes.save(documents) if number else documents
-        documents = annotate(scanned, text, _Matcher(group, limits).findings, _FINDINGS.format(id_type), *earlier)
-    return documents
+    fields = _FINDINGS.format(items.schema["item_id"].dataType.simpleString())
+    groups, hits = _item_groups(items, automaton_bytes), []
+    group = next(groups)
+    for following in groups:
+        found = annotate(documents.select(F.col(text).alias("text")), "text", _Matcher(group, limits).findings, fields)
+        own = found.where("n_hit > 0").select(_digest("text").alias("digest"), "longest_match", "item_ids", "spans")
+        hits.append(materialize(own.distinct(), "contamination"))
+        group = following
+    findings = _Matcher(group, limits).findings
+    if not hits:
+        return annotate(documents, text, findings, fields)
+    earlier = unused_name(documents, "earlier")
+    so_far = (F.col(earlier)[name] for name in ("longest_match", "item_ids", "spans"))
+    return annotate(_with_hits(documents, text, stack(hits), earlier), text, findings, fields, *so_far).drop(earlier)
 
 
 def decontaminate(
-    documents: DataFrame, items: DataFrame, limits: Limits = Limits(), max_hit_share: float = 0.5, text: str = "text"
+    documents: DataFrame,
+    items: DataFrame,
+    limits: Limits = Limits(),
+    max_hit_share: float = 0.5,
+    text: str = "text",
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """Cut the matched spans out, and drop the documents in which more than `max_hit_share` of the words are hit.
 
     The columns stay the same, and documents without a match stay as they are.
     """
     row = unused_name(documents, "row")
-    found = find_contamination(documents.select(F.struct("*").alias(row)), items, limits, f"{row}.{text}")
+    packed = documents.select(F.struct("*").alias(row))
+    found = find_contamination(packed, items, limits, f"{row}.{text}", automaton_bytes)
     kept = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
     cleaned = F.col(row).withField(text, F.coalesce("clean_text", f"{row}.{text}"))
     return kept.select(cleaned.alias(row)).select(f"{row}.*")
 
 
+def _digest(text: str) -> Column:
+    return F.md5(or_empty(text))
+
+
+def _with_hits(documents: DataFrame, text: str, hits: DataFrame, name: str) -> DataFrame:
+    """Add the struct `name`, which sums up a text's rows in `hits`: at most one for each automaton."""
+    key, row_hash = unused_name(documents, "digest"), unused_name(documents, "hash")
+    lists = ("item_ids", "spans")
+    together = F.struct(
+        F.max("longest_match").alias("longest_match"), *(F.flatten(F.collect_list(own)).alias(own) for own in lists)
+    )
+    nothing = F.struct(F.lit(0).alias("longest_match"), *(F.array().alias(own) for own in lists))
+    per_text = materialize(hits.groupBy(F.col("digest").alias(key)).agg(together.alias(name)), "contamination")
+    # Copies of a text are salted by their whole row. As a string it can be hashed even if it holds a map.
+    keyed = documents.withColumns({key: _digest(text), row_hash: F.hash(F.struct("*").cast("string"))})
+    joined = lookup(keyed, per_text, key, row_id=row_hash)
+    return joined.withColumn(name, F.coalesce(name, nothing)).drop(key, row_hash)
+
+
 def _item_groups(items: DataFrame, budget: int) -> Iterator[list[tuple[Any, str]]]:
     """The distinct items in one or more groups. A group's size is checked before it is collected."""
     distinct = items.select("item_id", readable("text").alias("text")).distinct()
