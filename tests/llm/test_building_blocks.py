@@ -4,15 +4,18 @@ import operator
 from itertools import accumulate
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import frame, prose
+from tests.llm.corpora import DOCUMENTS, frame, prose, table
+from tests.sessions import plan_of
 from tillhouse.llm.batches import SLICE_BYTES, Ragged, annotate, offsets_of
 from tillhouse.llm.calibration import Calibration, sigmoid, threshold_for_precision
 from tillhouse.llm.expressions import running
+from tillhouse.llm.jobs import read_documents
 from tillhouse.llm.sampling import collect_examples
 from tillhouse.llm.words import Spellings, Words
 
@@ -91,3 +94,14 @@ def test_a_threshold_is_as_low_as_the_precision_allows():
     assert threshold_for_precision(*held_out, 0.98) == pytest.approx(0.7)
     assert threshold_for_precision(*held_out, 0.5) == 0.5
     assert threshold_for_precision(*(values[2:] for values in held_out), 0.9) == float("inf")
+
+
+def test_only_a_table_of_too_few_row_groups_is_dealt_out(spark, tmp_path):
+    rows = [(number, f"{number} " * 2000) for number in range(400)]
+    pq.write_table(table(rows, DOCUMENTS), tmp_path / "documents.parquet", compression="none")
+    dealt = read_documents(spark, str(tmp_path))
+    assert sorted(dealt.collect()) == rows
+    assert dealt.select(F.spark_partition_id()).distinct().count() == min(2, spark.sparkContext.defaultParallelism)
+
+    dealt.write.parquet(f"{tmp_path}/divided/documents.parquet", compression="none")
+    assert "Exchange" not in plan_of(read_documents(spark, f"{tmp_path}/divided"))

@@ -17,6 +17,7 @@ from tillhouse.llm import decontamination, language_id, line_dedup, pii, quality
 from tillhouse.llm.expressions import or_empty
 from tillhouse.llm.pii_candidates import KINDS
 from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule
+from tillhouse.operators.sizing import input_bytes
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -27,11 +28,28 @@ URL_RULES = (
 )
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
+_ROW_GROUP_BYTES = 1 << 27
+_LEAST_BYTES_PER_TASK = 1 << 20
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The documents, for work that costs far more than reading them.
+
+    Parquet can't be split within a row group, so a table of only a few would leave most cores idle and is dealt out
+    by id. One that has a file or a row group's worth of bytes for every core is not shuffled.
+    """
+    documents, cores = read_table(spark, corpus_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = input_bytes(documents)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if size // _ROW_GROUP_BYTES >= tasks or len(documents.inputFiles()) >= tasks:
+        return documents
+    return documents.repartition(tasks, "doc_id")
+
+
 def sha256(text: Column | str) -> Column:
     return F.sha2(or_empty(text), 256)
 
@@ -44,7 +62,7 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's confirmed personal data, counted by kind and as a digest, and all its spans as text."""
-    found = pii.find_pii(read_table(spark, corpus_dir, "documents"), pii.default_pii_model(spark))
+    found = pii.find_pii(read_documents(spark, corpus_dir), pii.default_pii_model(spark))
     confirmed = F.filter("pii_spans", lambda span: span["confirmed"])
 
     def count(kind: str) -> Column:
@@ -76,12 +94,12 @@ def tokenized(documents: DataFrame, model: SentencePieceProcessor) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: the number of its tokens, and digests of the ids and the decoded text."""
-    return tokenized(read_table(spark, corpus_dir, "documents"), load_tokenizer(spark, tokenizer_dir)).drop("ids")
+    return tokenized(read_documents(spark, corpus_dir), load_tokenizer(spark, tokenizer_dir)).drop("ids")
 
 
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is held out of training, so that accuracy can be measured."""
-    documents, held_out = read_table(spark, corpus_dir, "documents"), _in_fold(2, of=4)
+    documents, held_out = read_documents(spark, corpus_dir), _in_fold(2, of=4)
     model = language_id.fit_language_model(documents.where(~held_out))
     labelled = language_id.identify_languages(documents, model)
     return labelled.select(
@@ -91,7 +109,7 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's quality score. A third is held out of training, so that accuracy can be measured."""
-    documents, held_out = read_table(spark, corpus_dir, "documents"), _in_fold(1, of=3)
+    documents, held_out = read_documents(spark, corpus_dir), _in_fold(1, of=3)
     model = quality.fit_quality_model(documents, read_table(spark, corpus_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return quality.score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
