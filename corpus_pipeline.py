@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    docs, latest = jobs.read_table(spark, sf_dir, "documents"), IterationTable("corpus")
+    docs, latest = jobs.read_documents(spark, sf_dir), IterationTable("corpus")
     for _, stage in STAGES:
         docs = latest.save(stage(spark, docs, sf_dir))
     return docs
