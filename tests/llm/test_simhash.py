@@ -9,6 +9,7 @@ import xxhash
 
 from tests.faults import losing_shuffle_output
 from tests.llm.corpora import ascii_lower, clashes_survive, frame, odd_documents, prose, sample_rows, with_clashes
+from tests.sessions import plan_of
 from tillhouse.llm import jobs
 from tillhouse.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.vantage_tree import HammingIndex, VantageTree
@@ -110,8 +111,22 @@ def test_one_row_of_each_group_stays(spark):
     assert {row[:2] for row in rows} <= set(documents) and clashes_survive(rows)
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_documents(spark):
+    documents = [(number, prose(number % 20, 40)) for number in range(25)]
+    kept = drop_near_duplicates(frame(spark, documents))
+    assert sorted(kept.collect()) == documents[:20]
+    assert "hashpartitioning" not in plan_of(kept)
+
+
+def test_repeated_rows_go_whether_or_not_their_document_stays(spark, no_broadcast):
+    first, copy, unnamed = (1, prose(1, 40)), (2, prose(1, 40)), (None, prose(2, 40))
+    kept = drop_near_duplicates(frame(spark, [first, copy, unnamed] * 3 + [(None, first[1])]))
+    assert Counter(map(tuple, kept.collect())) == Counter([first, unnamed])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
+    assert drop_near_duplicates(frame(spark, [])).collect() == []
 
 
 def test_the_job_writes_fingerprints_in_hexadecimal(spark, small_dir):

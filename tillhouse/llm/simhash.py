@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import annotate
 from tillhouse.llm.expressions import document_key, unused_name
 from tillhouse.llm.vantage_tree import HammingIndex, VantageTree
+from tillhouse.operators.frames import stack
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizing import shuffle_partitions
@@ -109,15 +110,29 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of `near_duplicate_groups`, with all its columns.
 
     It is the one with the smallest id, nulls last; between different texts under one id, a hash of the text decides.
+
+    The keys of the documents that go are stored first, so Spark knows their size. Texts stay where they are if those
+    keys are few enough to broadcast and no row is repeated, and are shuffled once otherwise.
     """
-    signed, classes = _classes(documents, shingle_words, max_distance, doc_id, text)
+    surplus = _surplus(*_classes(documents, shingle_words, max_distance, doc_id, text))
     key = unused_name(documents, "document")
+    dropped = surplus.where("NOT stays").select(F.col("document").alias(key))
+    # With the very type that the stored keys have, the join can use the shuffle that drops the repeated rows.
+    keyed = documents.withColumn(key, document_key(doc_id, text).cast(dropped.schema[key].dataType))
+    if not surplus.where("copies > 1").isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    return keyed.join(dropped, key, "anti").drop(key)
+
+
+def _surplus(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """A stored row for each document that loses a row: document, its copies, and whether one of them stays."""
     rank = F.struct(F.col("document.id").isNull(), "document")
     firsts = signed.groupBy("fingerprint").agg(F.min(rank).alias("rank")).join(classes, "fingerprint")
-    keepers = firsts.groupBy("root").agg(F.min("rank")["document"].alias(key)).select(key)
-    # With the very type that the stored keys have, the join can use the shuffle that drops the repeated rows.
-    keyed = documents.withColumn(key, document_key(doc_id, text).cast(keepers.schema[key].dataType))
-    return keyed.dropDuplicates([key]).join(keepers, key, "semi").drop(key)
+    keepers = firsts.groupBy("root").agg(F.min("rank")["document"].alias("document"))
+    counted = stack([signed, keepers]).groupBy("document").agg(
+        F.count("fingerprint").alias("copies"), (F.count("root") > 0).alias("stays")
+    )
+    return materialize(counted.where("copies > 1 OR NOT stays"), "simhash-surplus")
 
 
 def _classes(
