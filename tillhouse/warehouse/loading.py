@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.constraints import ConstraintError, count_breaches
 from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
 from tillhouse.session import concurrently
@@ -17,15 +19,15 @@ from tillhouse.sources.store import Commit, Snapshot, TableStore
 from tillhouse.warehouse import coherence, facts
 from tillhouse.warehouse.star import Star
 
-# The tables of one layer depend only on earlier layers.
-LAYERS = (
-    tuple(DIMENSIONS),
-    ("fact_order", "fact_web_session", "fact_nps_response"),
-    ("fact_order_item", "fact_payment", "fact_shipment"),
-    ("mart_product_sales_daily", "mart_users_periods", "mart_sales_daily", "mart_nps_periods",
-     "mart_sessions_by_source_daily"),
-    ("mart_ticket_periods",),
-)
+# The facts that need only the dimensions, and for any table those that can be written as soon as it is.
+_FIRST_FACTS = ("fact_order", "fact_web_session", "fact_nps_response")
+_FOLLOWERS = {
+    "fact_order": ("fact_order_item", "mart_sales_daily", "fact_payment", "fact_shipment"),
+    "fact_order_item": ("mart_product_sales_daily",),
+    "mart_sales_daily": ("mart_ticket_periods",),
+    "fact_web_session": ("mart_users_periods", "mart_sessions_by_source_daily"),
+    "fact_nps_response": ("mart_nps_periods",),
+}
 
 
 def stored_dimensions(snapshot: Snapshot, but: Collection[str] = ()) -> dict[str, DataFrame]:
@@ -38,24 +40,40 @@ def missing_dimensions(snapshot: Snapshot, name: str) -> set[str]:
     return {parent for parent in WAREHOUSE[name].references.values() if parent not in snapshot}
 
 
-def write_tables(extract: Extract, commit: Commit, names: Collection[str]) -> Star:
-    """Write the named tables from the extract, and return a star that reads them from the commit."""
+def write_tables(extract: Extract, commit: Commit, names: Collection[str], checked: bool = False) -> Star:
+    """Write the named tables from the extract, and return a star that reads them from the commit.
+
+    A table waits only for those it is made from, so the sessions, by far the largest, hold up no table of orders.
+    With `checked`, each is checked while later ones are written, and `ConstraintError` names all breaches at the end.
+    """
     if "dim_channel" in names:
         commit.notes.pop(coherence.CHANNEL_IDS, None)
     coherence.check_channels(commit, extract.settings)
     written = stored_dimensions(commit, but=names)
     star = Star.over(extract, stored=written)
+    parents, breaches = coherence.dimension_keys(star), []
 
-    def write(name: str) -> DataFrame:
+    def write(name: str) -> None:
         commit.withdraw(name)
-        if name not in FACTS:
-            return commit.write(name, star.read(name))
-        facts.load(star, name, commit)
-        return commit.read(name)
-
-    for layer in LAYERS:
-        due = [name for name in layer if name in names]
-        written.update(zip(due, concurrently(extract.spark, write, due)))
+        if name in FACTS:
+            facts.load(star, name, commit)
+            written[name] = commit.read(name)
+        else:
+            written[name] = commit.write(name, star.read(name))
+
+    def check(name: str) -> None:
+        breaches.extend(count_breaches(star.read(name), WAREHOUSE[name], parents(name)).collect())
+
+    def write_from(tables: Collection[str], followers: Collection[str]) -> None:
+        due = [name for name in tables if name in names]
+        concurrently(extract.spark, write, due)
+        steps = [partial(write_from, [name], _FOLLOWERS.get(name, ())) for name in followers]
+        steps += [partial(check, name) for name in due if checked]
+        concurrently(extract.spark, lambda step: step(), steps)
+
+    write_from(DIMENSIONS, _FIRST_FACTS)
+    if breaches:
+        raise ConstraintError(breaches)
     return star
 
 
