@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,15 +47,32 @@ def matches(documents: list[tuple], items: list[tuple], limits: Limits) -> list[
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.binary(max_size=12), max_size=4), st.binary(max_size=20))
+@given(st.lists(st.binary(max_size=12), max_size=4), st.binary(max_size=80))
 def test_the_automaton_tracks_the_longest_match(sequences, stream):
     sequences, stream = [bytes(token % 3 for token in own) for own in sequences], bytes(token % 4 for token in stream)
     automaton = SuffixAutomaton(sequences)
     known = b"|".join(sequences)
     ends = range(1, len(stream) + 1)
     longest = [max(end - start for start in range(end + 1) if stream[start:end] in known) for end in ends]
-    assert [length for _, length in automaton.stream(stream)] == longest
-    assert len(automaton.moves) <= 1 + 2 * sum(map(len, sequences))
+    tokens = np.array(list(stream), np.int32)
+    states, matched = automaton.stream(tokens)
+    assert matched.tolist() == longest
+    assert states.tolist() == automaton.walk(tokens, np.arange(len(tokens)) + 1 - matched, matched).tolist()
+    assert len(automaton.lengths) <= 1 + 2 * sum(map(len, sequences))
+
+
+def test_a_match_is_followed_through_many_blocks():
+    automaton = SuffixAutomaton([[0] * 5000, [0, 0, 1], range(2, 9000)])
+    _, matched = automaton.stream(np.array([*[0] * 20_000, 1, *range(5, 9000)]))
+    assert matched.tolist() == [*range(1, 5001), *[5000] * 15_000, 3, *range(1, 8996)]
+
+
+def test_a_short_item_within_a_long_one_and_a_shared_preamble_name_all_their_items(spark):
+    preamble, long = prose(1, 10, "xa xe xi xo"), prose(2, 3000)
+    items = [(0, f"{long} zu zo {long}"), (1, "zu zo"), (2, "zo"), *((n, f"{preamble} q{n}") for n in range(3, 500))]
+    rows = find_contamination(frame(spark, enumerate([items[0][1], preamble])), frame(spark, items, ITEMS)).collect()
+    found = [(row.n_hit, row.longest_match, row.item_ids) for row in rows]
+    assert found == [(6002, 6002, [0, 1, 2]), (10, 10, [*range(3, 500)])]
 
 
 @pytest.mark.parametrize(

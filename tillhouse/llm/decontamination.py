@@ -17,16 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import annotate, readable
+from tillhouse.llm.batches import Ragged, annotate, offsets_of, readable
 from tillhouse.llm.expressions import or_empty, unused_name
-from tillhouse.llm.suffix_automaton import ROOT, SuffixAutomaton
+from tillhouse.llm.suffix_automaton import ROOT, UNKNOWN_TOKEN, SuffixAutomaton, packed, unpacked
 from tillhouse.llm.words import Words
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
-# An automaton takes about a hundred times the size of its items in each Python worker.
-AUTOMATON_BYTES = 1 << 21
+# An automaton takes about thirty times the size of its items while it is built, and ten times afterwards.
+AUTOMATON_BYTES = 1 << 23
 
 _FINDINGS = (
     "n_words long, n_hit long, longest_match long, item_ids array<{}>, spans array<struct<start int, end int>>, "
@@ -143,38 +143,67 @@ def _word_character(character: str) -> str | None:
     return character.lower() if character.isalnum() else None
 
 
+class _Windows:
+    """The stretches of the items that count as a match, numbered from 1 in order of state and width; 0 is none."""
+
+    def __init__(self, automaton: SuffixAutomaton, items: Words, limits: Limits) -> None:
+        sizes = np.diff(items.offsets)
+        item_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        widths = np.array([limits.window(size) for size in sizes.tolist()], np.int32)[item_of]
+        firsts = np.flatnonzero(np.arange(len(item_of)) + widths <= items.offsets[item_of + 1])
+        self.narrowest = widths.min(initial=limits.words)
+
+        keys = packed(automaton.walk(items.entries, firsts, widths[firsts]), widths[firsts])
+        distinct, owners = np.unique(keys, return_counts=True)
+        self._keys = np.append(0, distinct)
+        self._owners = Ragged(item_of[firsts[np.argsort(keys)]], offsets_of(np.append(0, owners)))
+
+        own = np.zeros(len(automaton.links), np.int32)
+        np.maximum.at(own, unpacked(self._keys)[0], np.arange(len(self._keys), dtype=np.int32))
+        above = np.maximum(automaton.links, ROOT)
+        while len(searching := np.flatnonzero((own[above] == 0) & (above != ROOT))):
+            above[searching] = above[above[searching]]
+        self._widest_above = own[above]
+
+    def widest(self, states: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The widest window with which each match ends: one of its own state, or else one along the links."""
+        found = np.searchsorted(self._keys, packed(states, lengths), side="right") - 1
+        return np.where(unpacked(self._keys[found])[0] == states, found, self._widest_above[states])
+
+    def widths(self, windows: np.ndarray) -> np.ndarray:
+        return unpacked(self._keys[windows])[1]
+
+    def items(self, windows: np.ndarray) -> set[int]:
+        """The numbers of the items that have one of these windows, or a narrower one with which it ends."""
+        found: set[int] = set()
+        while len(windows := np.unique(windows[windows > 0])):
+            found.update(self._owners.take(windows).values.tolist())
+            states, widths = unpacked(self._keys[windows])
+            windows = self.widest(states, widths - 1)
+        return found
+
+
 class _Matcher:
-    """The automaton of some items, in which the states that hold a whole window of an item are marked."""
+    """The automaton of some items, with their windows."""
 
     def __init__(self, items: Sequence[tuple[Any, str]], limits: Limits) -> None:
         words = Words.of([text for _, text in items], _word_character)
-        sequences = [words.entries[first:stop].tolist() for first, stop in pairwise(words.offsets)]
-        self._vocabulary = words.vocabulary
-        self._automaton = automaton = SuffixAutomaton(sequences)
-        self._narrowest = min((limits.window(len(tokens)) for tokens in sequences if tokens), default=1)
-
-        self._marks: dict[int, dict[int, set[Any]]] = {}
-        for (item_id, _), tokens in zip(items, sequences):
-            width = limits.window(len(tokens))
-            for state in automaton.windows(tokens, width):
-                self._marks.setdefault(state, {}).setdefault(width, set()).add(item_id)
-        self._nearest_mark = nearest = [ROOT] * len(automaton.lengths)
-        for state in sorted(range(1, len(nearest)), key=automaton.lengths.__getitem__):
-            nearest[state] = state if state in self._marks else nearest[automaton.links[state]]
+        self._item_ids, self._vocabulary = [item_id for item_id, _ in items], words.vocabulary
+        self._automaton = SuffixAutomaton(words.entries[first:stop].tolist() for first, stop in pairwise(words.offsets))
+        self._windows = _Windows(self._automaton, words, limits)
 
     def findings(self, texts: list[str], *earlier: list) -> list[Sequence]:
         """The columns `_FINDINGS`, merged with the longest matches, items and spans that earlier passes found."""
         words = Words.of(texts, _word_character)
         longest, item_ids, spans = earlier or ([0] * len(texts), [[] for _ in texts], [[] for _ in texts])
-        tokens = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()[words.entries]
-        ends = words.starts + words.lengths
-        for row, first, stop in self._known_runs(tokens, words.offsets):
-            windows = set()
-            for end, matched, state, width in self._windows_in(tokens[first:stop].tolist()):
-                spans[row].append({"start": words.starts[first + end - width + 1], "end": ends[first + end]})
-                longest[row] = max(longest[row], matched)
-                windows.add((state, width))
-            item_ids[row] += {item_id for state, width in windows for item_id in self._marks[state][width]}
+        lasts, matched, windows = self._hits(words)
+        starts = words.starts[lasts + 1 - self._windows.widths(windows)].tolist()
+        ends = (words.starts[lasts] + words.lengths[lasts]).tolist()
+        for row, (first, stop) in enumerate(pairwise(np.searchsorted(lasts, words.offsets).tolist())):
+            if first < stop:
+                spans[row] += ({"start": starts[hit], "end": ends[hit]} for hit in range(first, stop))
+                longest[row] = max(longest[row], int(matched[first:stop].max()))
+                item_ids[row] += (self._item_ids[item] for item in self._windows.items(windows[first:stop]))
 
         n_hit, clean = [0] * len(texts), [None] * len(texts)
         for row in (row for row, found in enumerate(spans) if found):
@@ -185,28 +214,32 @@ class _Matcher:
             clean[row] = "".join(texts[row][start:end] for start, end in zip([0, *cuts[1::2]], [*cuts[::2], None]))
         return [np.diff(words.offsets), n_hit, longest, item_ids, spans, clean]
 
-    def _known_runs(self, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, first word, stop) of the runs of item words that have room for a window.
+    def _hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every word that ends a window: its number, the length of the longest match, and the widest window."""
+        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(UNKNOWN_TOKEN).to_numpy()
+        positions, tokens = self._known_runs(known[words.entries], words.offsets)
+        states, matched = self._automaton.stream(tokens)
+        ending = np.flatnonzero(matched >= self._windows.narrowest)
+        windows = self._windows.widest(states[ending], matched[ending])
+        ending = ending[windows > 0]
+        return positions[ending], matched[ending], windows[windows > 0]
+
+    def _known_runs(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and tokens of the runs of item words with room for a window, each closed by an unknown token.
 
         Any other word sends the automaton back to its root, so nothing is lost by streaming just these.
         """
         begins_text = np.zeros(len(tokens) + 1, bool)
         begins_text[offsets] = True
-        known = np.concatenate([[False], tokens >= 0, [False]])
+        known = np.concatenate([[False], tokens != UNKNOWN_TOKEN, [False]])
         firsts = np.flatnonzero(known[1:] & (begins_text | ~known[:-1]))
-        stops = np.flatnonzero(known[:-1] & (begins_text | ~known[1:]))
-        roomy = stops - firsts >= self._narrowest
-        rows = np.searchsorted(offsets, firsts[roomy], side="right") - 1
-        return zip(rows.tolist(), firsts[roomy].tolist(), stops[roomy].tolist())
-
-    def _windows_in(self, tokens: list[int]) -> Iterator[tuple[int, int, int, int]]:
-        """(last token, length of the longest match, marked state, width) for every window that occurs."""
-        nearest, links = self._nearest_mark, self._automaton.links
-        for end, (state, matched) in enumerate(self._automaton.stream(tokens)):
-            state = nearest[state]
-            while state != ROOT:
-                yield from ((end, matched, state, width) for width in self._marks[state] if width <= matched)
-                state = nearest[links[state]]
+        sizes = np.flatnonzero(known[:-1] & (begins_text | ~known[1:])) - firsts
+        roomy = sizes >= self._windows.narrowest
+        bounds = offsets_of(sizes[roomy] + 1)
+        positions = np.repeat(firsts[roomy] - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])
+        streamed = np.append(tokens, UNKNOWN_TOKEN)[positions]
+        streamed[bounds[1:] - 1] = UNKNOWN_TOKEN
+        return positions, streamed
 
 
 def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:

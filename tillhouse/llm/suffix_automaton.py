@@ -1,11 +1,31 @@
-"""A generalised suffix automaton (Blumer et al., 1985): it recognises every stretch of several token sequences."""
+"""A generalised suffix automaton (Blumer et al., 1985): it recognises every stretch of several token sequences.
+
+Tokens are numbers from 0. The finished automaton is four flat arrays, so it is small and loads in no time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable
+from itertools import chain, count
+
+import numpy as np
 
 ROOT = 0
+UNKNOWN_TOKEN = -1
 _NOWHERE = -1
+_STATE_SHIFT = 32
+
+
+def packed(states: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Pairs of a state and a 32-bit number, as integers that sort like the pairs."""
+    return (states.astype(np.int64) << _STATE_SHIFT) + numbers
+
+
+def unpacked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(pairs, 1 << _STATE_SHIFT)
 
 
 class SuffixAutomaton:
@@ -16,61 +36,129 @@ class SuffixAutomaton:
     """
 
     def __init__(self, sequences: Iterable[Iterable[int]]) -> None:
-        self.moves: list[dict[int, int]] = [{}]
-        self.links = [_NOWHERE]
-        self.lengths = [0]
+        self.links, self.lengths, (states, tokens, targets) = _Draft(sequences).arrays()
+        moves = packed(states, tokens)
+        order = np.argsort(moves)
+        # A last move that no pair exceeds gives every search a place to end.
+        self._moves = np.append(moves[order], np.iinfo(np.int64).max)
+        self._targets = np.append(targets[order], np.int32(_NOWHERE))
+
+    def stream(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """After each token: the state and the length of the longest known stretch that ends with it.
+
+        The tokens are cut into blocks, which are read side by side from the root. Only the matches that reach back
+        into an earlier block are then followed one token at a time, so no token is read more than twice.
+        """
+        block = math.isqrt(len(tokens) // 8) + 1
+        states, matched = np.zeros((2, len(tokens)), np.int32)
+        current, lengths = states[::block].copy(), matched[::block].copy()
+        for step in range(block):
+            read = tokens[step::block]
+            current, lengths = self._advance(current[: len(read)], lengths[: len(read)], read)
+            states[step::block], matched[step::block] = current, lengths
+        self._join_blocks(*map(memoryview, (tokens, states, matched)), block)
+        return states, matched
+
+    def walk(self, tokens: np.ndarray, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """The state of each known stretch `tokens[first:first + width]`."""
+        states = np.zeros(len(firsts), np.int32)
+        for step in range(widths.max(initial=0)):
+            going = widths > step
+            states[going] = self._move(states[going], tokens[firsts[going] + step])
+        return states
+
+    def _move(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        wanted = packed(states, tokens)
+        # Searches in ascending order mostly stay within the processor's cache.
+        order, found = np.argsort(wanted), np.empty(len(wanted), np.intp)
+        found[order] = np.searchsorted(self._moves, wanted[order])
+        return np.where(self._moves[found] == wanted, self._targets[found], _NOWHERE)
+
+    def _advance(self, states: np.ndarray, matched: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add a token to each match, which is first shortened in place until the token can follow it."""
+        targets = self._move(states, tokens)
+        stuck = np.flatnonzero(tokens != UNKNOWN_TOKEN)
+        while len(stuck := stuck[(targets[stuck] == _NOWHERE) & (states[stuck] != ROOT)]):
+            states[stuck] = shorter = self.links[states[stuck]]
+            matched[stuck], targets[stuck] = self.lengths[shorter], self._move(shorter, tokens[stuck])
+        return np.maximum(targets, ROOT), np.where(targets == _NOWHERE, 0, matched + 1)
+
+    def _join_blocks(self, tokens: memoryview, states: memoryview, matched: memoryview, block: int) -> None:
+        """Read each block again from the state before it, for as long as the match begins before the block."""
+        moves, targets, links, lengths = map(memoryview, (self._moves, self._targets, self.links, self.lengths))
+
+        def move(state: int, token: int) -> int:
+            wanted = (state << _STATE_SHIFT) + token
+            found = bisect_left(moves, wanted)
+            return targets[found] if moves[found] == wanted else _NOWHERE
+
+        for first in range(block, len(tokens), block):
+            state, length = states[first - 1], matched[first - 1]
+            for at in range(first, min(first + block, len(tokens))):
+                while length > at - first and (target := move(state, tokens[at])) == _NOWHERE:
+                    state, length = links[state], lengths[links[state]]
+                if length <= at - first:
+                    break
+                states[at], matched[at] = state, length = target, length + 1
+
+
+class _Draft:
+    """The automaton while it grows. Most states have a single move, so only further ones take a dictionary."""
+
+    def __init__(self, sequences: Iterable[Iterable[int]]) -> None:
+        self._links, self._lengths, self._tokens, self._targets = (array("i") for _ in range(4))
+        self._further: dict[int, dict[int, int]] = {}
+        self._add(0, _NOWHERE)
         for sequence in sequences:
             state = ROOT
             for token in sequence:
                 state = self._extend(state, token)
 
-    def stream(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each token: the state and the length of the longest known stretch that ends with it."""
-        moves, links, lengths = self.moves, self.links, self.lengths
-        state = matched = 0
-        for token in tokens:
-            while state != ROOT and token not in moves[state]:
-                state = links[state]
-                matched = lengths[state]
-            if token in moves[state]:
-                state, matched = moves[state][token], matched + 1
-            yield state, matched
-
-    def windows(self, sequence: Iterable[int], width: int) -> Iterator[int]:
-        """The state of each stretch of `width` tokens of one of the automaton's own sequences."""
-        state = ROOT
-        for seen, token in enumerate(sequence, start=1):
-            state = self.moves[state][token]
-            while self.lengths[self.links[state]] >= width:
-                state = self.links[state]
-            if seen >= width:
-                yield state
+    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The links, the lengths, and the moves as a row each of states, tokens and targets."""
+        further = ((state, *move) for state, moves in self._further.items() for move in moves.items())
+        moves = np.fromiter(chain(zip(count(), self._tokens, self._targets), further), np.dtype((np.int32, 3)))
+        return np.array(self._links), np.array(self._lengths), moves.T
 
     def _extend(self, last: int, token: int) -> int:
-        if token in self.moves[last]:
+        if self._target(last, token) != _NOWHERE:
             return self._exact_successor(last, token)
-        added, state = self._add(self.lengths[last] + 1, ROOT, {}), last
-        while state != _NOWHERE and token not in self.moves[state]:
-            self.moves[state][token] = added
-            state = self.links[state]
+        added, state = self._add(self._lengths[last] + 1, ROOT), last
+        while state != _NOWHERE and self._target(state, token) == _NOWHERE:
+            self._connect(state, token, added)
+            state = self._links[state]
         if state != _NOWHERE:
-            self.links[added] = self._exact_successor(state, token)
+            self._links[added] = self._exact_successor(state, token)
         return added
 
     def _exact_successor(self, state: int, token: int) -> int:
         """The state whose longest stretch is that of `state` plus `token`, split off from a longer one if need be."""
-        target = self.moves[state][token]
-        if self.lengths[target] == self.lengths[state] + 1:
+        target, length = self._target(state, token), self._lengths[state] + 1
+        if self._lengths[target] == length:
             return target
-        split = self._add(self.lengths[state] + 1, self.links[target], dict(self.moves[target]))
-        self.links[target] = split
-        while state != _NOWHERE and self.moves[state].get(token) == target:
-            self.moves[state][token] = split
-            state = self.links[state]
+        split = self._add(length, self._links[target], self._tokens[target], self._targets[target])
+        if target in self._further:
+            self._further[split] = dict(self._further[target])
+        self._links[target] = split
+        while state != _NOWHERE and self._target(state, token) == target:
+            self._connect(state, token, split)
+            state = self._links[state]
         return split
 
-    def _add(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self.lengths.append(length)
-        self.links.append(link)
-        self.moves.append(moves)
-        return len(self.moves) - 1
+    def _target(self, state: int, token: int) -> int:
+        if self._tokens[state] == token:
+            return self._targets[state]
+        return self._further[state].get(token, _NOWHERE) if state in self._further else _NOWHERE
+
+    def _connect(self, state: int, token: int, target: int) -> None:
+        if self._tokens[state] in (token, UNKNOWN_TOKEN):
+            self._tokens[state], self._targets[state] = token, target
+        else:
+            self._further.setdefault(state, {})[token] = target
+
+    def _add(self, length: int, link: int, token: int = UNKNOWN_TOKEN, target: int = _NOWHERE) -> int:
+        self._lengths.append(length)
+        self._links.append(link)
+        self._tokens.append(token)
+        self._targets.append(target)
+        return len(self._links) - 1
