@@ -83,6 +83,13 @@ def test_too_few_languages_to_tell_apart(spark, examples, expected):
     assert identify_languages(frame(spark, []), model).collect() == []
 
 
+def test_without_any_label_the_filter_drops_only_texts_that_lack_a_letter(spark):
+    documents = frame(spark, [(speech("aa", 20), None), ("42", None), (None, None)], LABELLED)
+    unlearned = fit_language_model(documents)
+    assert keep_identified(documents, unlearned).collect() == documents.collect()[:1]
+    assert keep_identified(documents, unlearned, languages=["aa"]).isEmpty()
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):
     truth = dict(sample_rows(data_dir / "sf0.01", "documents", "doc_id", "lang"))
     rows = jobs.document_languages(spark, str(data_dir / "sf0.01")).collect()

@@ -139,8 +139,14 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     text: str = "text",
 ) -> DataFrame:
-    """The documents, unchanged, in which one of `languages` (by default, any) has at least the share `min_score`."""
+    """The documents, unchanged, in which one of `languages` (by default, any) has at least the share `min_score`.
+
+    A model that had nothing to learn from has no ground to reject a text, unless it lacks a letter or `languages`
+    are named.
+    """
     labelled = identify_languages(documents.select(F.struct("*").alias("row")), model, f"row.{text}")
+    if languages is None and model.languages == (UNDETERMINED,):
+        return labelled.where(F.size("lang_spans") > 0).select("row.*")
     wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(list(languages))
     return labelled.where(wanted & (F.col("score") >= min_score)).select("row.*")
 
