@@ -16,7 +16,7 @@ from tillhouse.sources.scratch import IterationTable
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or no language with at least half their words.
 
-    The languages are learned from the documents whose lang is not null; if there are none, none is identified.
+    The languages are learned from the documents whose lang is not null; without any, only letters are required.
     """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs), min_score=0.5)
 
