@@ -45,6 +45,13 @@ class ParentKeys(NamedTuple):
         return cls(keys, None)
 
 
+class Checked(NamedTuple):
+    """How many rows a table has, and its rows of `count_breaches`."""
+
+    row_count: int
+    breaches: list[Row]
+
+
 def row_conditions(table: Table) -> dict[str, str]:
     """For each constrained column, in table order, the SQL condition that its value must meet. Never null."""
     conditions = {}
@@ -82,6 +89,24 @@ def count_breaches(
     column each, by table name; other foreign keys are not checked. Given as `ParentKeys`, they mostly need no join,
     and all this takes one pass, in which integer ids are packed 64 to a number before they are shuffled.
     """
+    return _tallies(rows, table, parents or {}).select("tally.*").where("breaches > 0")
+
+
+def check_table(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame | ParentKeys]) -> Checked:
+    """Collect the breaches of `count_breaches`, and count the rows in the same pass."""
+    tallies = _tallies(rows, table, parents).collect()
+    return Checked(max(row.examined or 0 for row in tallies), [row.tally for row in tallies if row.tally.breaches])
+
+
+def enforce(spark: SparkSession, count: Callable[[Any], DataFrame], tables: Iterable[Any]) -> None:
+    """Count each table's breaches, a row per constraint at most, and raise `ConstraintError` if there are any."""
+    found = [row for rows in concurrently(spark, lambda table: count(table).collect(), tables) for row in rows]
+    if found:
+        raise ConstraintError(found)
+
+
+def _tallies(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame | ParentKeys]) -> DataFrame:
+    """A tally for every constraint, breached or not. Those that share one pass come with the rows it `examined`."""
     tests = [(name, "value", test) for name, test in row_conditions(table).items()]
     found = []
     for name, parent in table.references.items():
@@ -103,25 +128,16 @@ def count_breaches(
         distinct = f"coalesce(bit_count(bit_or(shiftleft(1L, int({table.id} & 63)))), 1)"
     counts = [(name, kind, f"count_if(NOT ({test}))") for name, kind, test in tests]
     counts.append((", ".join(table.key), "unique", f"count(*) - {distinct}"))
-    per_group = rows.groupBy(*group).agg(*(F.expr(f"{sql} AS count{at}") for at, (_, _, sql) in enumerate(counts)))
-    totals = ", ".join(
+    counted = (F.expr(f"{sql} AS count{at}") for at, (_, _, sql) in enumerate(counts))
+    per_group = rows.groupBy(*group).agg(F.count("*").alias("examined"), *counted)
+    tallies = ", ".join(
         f"struct('{table.name}' AS table_name, '{name}' AS column_name, sum(count{at}) AS breaches, '{kind}' AS kind)"
         for at, (name, kind, _) in enumerate(counts)
     )
-    return stack([per_group.selectExpr(f"inline(array({totals}))").where("breaches > 0"), *found])
-
-
-def enforce(spark: SparkSession, count: Callable[[Any], DataFrame], tables: Iterable[Any]) -> None:
-    """Count each table's breaches, a row per constraint at most, and raise `ConstraintError` if there are any."""
-    found = [row for rows in concurrently(spark, lambda table: count(table).collect(), tables) for row in rows]
-    if found:
-        raise ConstraintError(found)
+    totals = per_group.selectExpr("sum(examined) AS examined", f"array({tallies}) AS tallies")
+    return stack([totals.selectExpr("examined", "explode(tallies) AS tally"), *found])
 
 
 def _tally(offenders: DataFrame, count: Column, table: Table, column_name: str, kind: str) -> DataFrame:
-    return offenders.select(
-        F.lit(table.name).alias("table_name"),
-        F.lit(column_name).alias("column_name"),
-        count.alias("breaches"),
-        F.lit(kind).alias("kind"),
-    ).where("breaches > 0")
+    fields = {"table_name": table.name, "column_name": column_name, "breaches": count, "kind": kind}
+    return offenders.select(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())).alias("tally"))

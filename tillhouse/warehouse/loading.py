@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import ConstraintError, count_breaches
-from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.frames import stack
 from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
 from tillhouse.session import concurrently
 from tillhouse.settings import Settings
@@ -40,18 +39,19 @@ def missing_dimensions(snapshot: Snapshot, name: str) -> set[str]:
     return {parent for parent in WAREHOUSE[name].references.values() if parent not in snapshot}
 
 
-def write_tables(extract: Extract, commit: Commit, names: Collection[str], checked: bool = False) -> Star:
+def write_tables(
+    extract: Extract, commit: Commit, names: Collection[str], then: Callable[[str, DataFrame], None] | None = None
+) -> Star:
     """Write the named tables from the extract, and return a star that reads them from the commit.
 
     A table waits only for those it is made from, so the sessions, by far the largest, hold up no table of orders.
-    With `checked`, each is checked while later ones are written, and `ConstraintError` names all breaches at the end.
+    `then` is given the name and the stored rows of each table, while later ones are being written.
     """
     if "dim_channel" in names:
         commit.notes.pop(coherence.CHANNEL_IDS, None)
     coherence.check_channels(commit, extract.settings)
     written = stored_dimensions(commit, but=names)
     star = Star.over(extract, stored=written)
-    parents, breaches = coherence.dimension_keys(star), []
 
     def write(name: str) -> None:
         commit.withdraw(name)
@@ -61,19 +61,14 @@ def write_tables(extract: Extract, commit: Commit, names: Collection[str], check
         else:
             written[name] = commit.write(name, star.read(name))
 
-    def check(name: str) -> None:
-        breaches.extend(count_breaches(star.read(name), WAREHOUSE[name], parents(name)).collect())
-
     def write_from(tables: Collection[str], followers: Collection[str]) -> None:
         due = [name for name in tables if name in names]
         concurrently(extract.spark, write, due)
         steps = [partial(write_from, [name], _FOLLOWERS.get(name, ())) for name in followers]
-        steps += [partial(check, name) for name in due if checked]
+        steps += [partial(then, name, written[name]) for name in due if then]
         concurrently(extract.spark, lambda step: step(), steps)
 
     write_from(DIMENSIONS, _FIRST_FACTS)
-    if breaches:
-        raise ConstraintError(breaches)
     return star
 
 
@@ -97,13 +92,6 @@ def stored_star(
     return publish_tables(Extract.open(spark, source_dir, unsorted), TableStore(spark), *names)
 
 
-def row_counts(snapshot: Snapshot, names: Collection[str]) -> DataFrame:
-    """table_name and row_count of stored tables, which Parquet answers from its footers."""
-    rows = [snapshot.read(name).select(F.lit(name).alias("table_name"), F.lit(1).alias("one")) for name in names]
-    listed = literal_rows(snapshot.spark, ({"table_name": name} for name in names), "table_name string")
-    return stack([listed, *rows]).groupBy("table_name").agg(F.count("one").alias("row_count"))
-
-
 def rejection_summary(snapshot: Snapshot) -> DataFrame:
     """How many source rows the stored loads set aside: table_name, reason, rejected, and the lowest such id."""
     rejects = (
