@@ -16,6 +16,7 @@ from tillhouse.functions.measures import channel_key, is_sold, known_channel
 from tillhouse.operators.constraints import count_failures, first_breach, row_conditions
 from tillhouse.operators.counting import count_ids
 from tillhouse.operators.lookup import has_heap_of_copies, lookup
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.schema import FACTS, SOURCES
 from tillhouse.settings import Settings
 from tillhouse.sources.store import Commit
@@ -104,10 +105,7 @@ def load(star: Star, fact: str, commit: Commit, append: bool = False) -> None:
     table, day, is_rejected = FACTS[fact], day_column(fact), F.col("reason").isNotNull()
     delivered = star.extract.delivered(FACT_SOURCES[fact].table)
     if star.settings.store_facts_by_month:
-        # One shuffle both lays the rows out and brings copies together. The id cuts a busy day into many ranges.
-        rows = resolved(star, fact, delivered.distinct() if has_heap_of_copies(delivered) else delivered)
-        rows = rows.repartitionByRange(day, table.id).distinct()
-        month, order = F.when(~is_rejected, key_month(day)), [day]
+        rows, month, order = _laid_out(star, fact, delivered), F.when(~is_rejected, key_month(day)), [day]
     else:
         rows, month, order = resolved(star, fact, delivered.distinct()), None, []
     tables = {fact: list(table.columns), rejects_table(fact): [table.id, "reason", "source_row"]}
@@ -185,6 +183,19 @@ def visitors(star: Star, *periods: Column | str) -> DataFrame:
     return counts.join(known, "visitor", "left").fillna(False, ["is_known"])
 
 
+def _laid_out(star: Star, fact: str, delivered: DataFrame) -> DataFrame:
+    """The resolved rows, each once, from a single shuffle that brings both copies and neighbouring days together.
+
+    Ranges of day and id cut a busy day into many tasks, but drawing them takes a pass of its own. A source that is
+    small enough to broadcast has no month that could overfill a task, and needs none.
+    """
+    day = day_column(fact)
+    rows = resolved(star, fact, delivered.distinct() if has_heap_of_copies(delivered) else delivered)
+    if fits_broadcast(delivered):
+        return rows.withColumn("month", key_month(day)).repartition("month").distinct().drop("month")
+    return rows.repartitionByRange(day, FACTS[fact].id).distinct()
+
+
 def _sound_rows(star: Star, fact: str) -> DataFrame:
     """The source rows, copies included, that meet all constraints which take no join to check.
 
