@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import extracts
@@ -67,3 +69,14 @@ def test_a_merge_does_not_shuffle_the_stored_rows_that_stay(spark, extract, sour
     (rewrite,) = [plan for plan in plans if "rangepartitioning" in plan]
     assert rewrite.index("Union") < rewrite.index("Exchange") and "hashpartitioning" not in rewrite
     assert_matches_sql(store.read("fact_order"), plain_sql.after_order_changes("fact_order"), source_dir)
+
+
+def rows_per_file(rows) -> list[int]:
+    return [pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in rows.inputFiles()]
+
+
+@pytest.mark.parametrize("fact", ["fact_web_session", "fact_order_item"])
+def test_a_load_cuts_a_busy_month_or_day_into_tasks_of_a_fixed_size(spark, extract, source_dir, fact):
+    stored = publish_tables(extract, TableStore(spark), fact).read(fact)
+    assert max(rows_per_file(stored)) < ROWS / 4
+    assert_matches_sql(stored, plain_sql.statement(fact), source_dir)

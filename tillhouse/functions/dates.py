@@ -57,6 +57,11 @@ def key_day(key: str = "date_key") -> Column:
     return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
 
 
+def key_position(key: str = "date_key") -> Column:
+    """A date key counted in days, as if every month had 31, so that neighbouring days get close numbers."""
+    return F.expr(f"int(({key} div 10000 * 12 + {key} div 100 % 100) * 31 + {key} % 100)")
+
+
 def key_month(key: str = "date_key") -> Column:
     """The month of a date key as the number yyyyMM, which is cheaper to group by than text."""
     return F.expr(f"int({key} div 100)")

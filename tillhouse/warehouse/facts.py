@@ -11,12 +11,13 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_key, in_period, key_month
+from tillhouse.functions.dates import calendar_key, in_period, key_month, key_position
 from tillhouse.functions.measures import channel_key, is_sold, known_channel
 from tillhouse.operators.constraints import count_failures, first_breach, row_conditions
 from tillhouse.operators.counting import count_ids
 from tillhouse.operators.lookup import has_heap_of_copies, lookup
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.partitioning import in_runs
+from tillhouse.operators.sizing import fits_broadcast, sample_for_planning, task_count
 from tillhouse.schema import FACTS, SOURCES
 from tillhouse.settings import Settings
 from tillhouse.sources.store import Commit
@@ -31,6 +32,7 @@ NATURAL_IDS = {
     "province_key": "shipping_address_id",
     "customer_key": "customer_id",
 }
+_SAMPLE_ROWS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -187,15 +189,27 @@ def _laid_out(star: Star, fact: str, delivered: DataFrame) -> DataFrame:
     """The resolved rows, each once, from a single shuffle that brings both copies and neighbouring days together.
 
     Ranges of day and id cut a busy day into many tasks, but drawing them takes a pass of its own. A source that is
-    small enough to broadcast has no month that could overfill a task, and needs none.
+    small enough to broadcast has no month that could overfill a task, and needs none. A large one gets as many
+    tasks as its size calls for, and is divided by the days of a sample, which spares running the lookups twice.
     """
     day = day_column(fact)
     rows = resolved(star, fact, delivered.distinct() if has_heap_of_copies(delivered) else delivered)
+    if tasks := task_count(delivered):
+        days = _sampled_days(star, fact, sample_for_planning(delivered, _SAMPLE_ROWS_PER_TASK * tasks))
+        return in_runs(rows, "run", key_position(day), FACTS[fact].id, days, tasks).distinct().drop("run")
     if fits_broadcast(delivered):
         return rows.withColumn("month", key_month(day)).repartition("month").distinct().drop("month")
     return rows.repartitionByRange(day, FACTS[fact].id).distinct()
 
 
+def _sampled_days(star: Star, fact: str, sample: DataFrame) -> dict[int | None, int]:
+    """How many of some source rows fall on each day of the calendar, by its `key_position`, or on none."""
+    day, rows = day_column(fact), sample.withColumns(FACT_SOURCES[fact].computed(star.settings))
+    if day not in rows.columns:
+        rows = _with_order(star, fact, rows.select(FACTS[fact].id, "order_id"), [day], "left")
+    return dict(rows.groupBy(key_position(day)).count().collect())
+
+
 def _sound_rows(star: Star, fact: str) -> DataFrame:
     """The source rows, copies included, that meet all constraints which take no join to check.
 
