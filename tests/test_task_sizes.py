@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import patch
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import extracts
 from tests.comparison import assert_matches_sql
-from tests.sessions import configured, written_plans
+from tests.sessions import configured, plan_of, written_plans
 from tillhouse import Extract, TableStore, plain_sql
 from tillhouse.operators import sizing
+from tillhouse.operators.partitioning import by_key
+from tillhouse.reconciliation.pairing import pair
 from tillhouse.schema import DIMENSIONS
 from tillhouse.warehouse.loading import publish_tables
 from tillhouse.warehouse.order_changes import merge_order_changes
@@ -80,3 +84,21 @@ def test_a_load_cuts_a_busy_month_or_day_into_tasks_of_a_fixed_size(spark, extra
     stored = publish_tables(extract, TableStore(spark), fact).read(fact)
     assert max(rows_per_file(stored)) < ROWS / 4
     assert_matches_sql(stored, plain_sql.statement(fact), source_dir)
+
+
+def tasks_by(key: str, plan: str) -> list[int]:
+    """The number of tasks of each shuffle whose first column is `key`."""
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", plan)]
+
+
+def test_a_fact_is_paired_with_its_source_in_tasks_that_follow_its_size(spark, extract):
+    paired = pair(extract, publish_tables(extract, TableStore(spark), "fact_web_session"), "fact_web_session")
+    (tasks,) = tasks_by("session_id", plan_of(paired))
+    assert tasks > PARTITIONS
+    assert paired.first()[:3] == (ROWS // 3 + 20, 0, 2 * ROWS // 3)
+
+
+def test_a_hot_key_is_not_gathered_in_one_task(spark):
+    rows = spark.range(ROWS, numPartitions=8).selectExpr("if(id % 2 = 0, 7, id) AS key")
+    tasks = by_key(rows, "key", [rows]).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) < ROWS / 4
