@@ -18,7 +18,7 @@ from tillhouse.operators import sizing
 from tillhouse.operators.partitioning import by_key
 from tillhouse.reconciliation.pairing import pair
 from tillhouse.schema import DIMENSIONS
-from tillhouse.warehouse.loading import publish_tables
+from tillhouse.warehouse.loading import publish_tables, rejection_summary
 from tillhouse.warehouse.order_changes import merge_order_changes
 
 ROWS = 3000
@@ -102,3 +102,10 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark):
     rows = spark.range(ROWS, numPartitions=8).selectExpr("if(id % 2 = 0, 7, id) AS key")
     tasks = by_key(rows, "key", [rows]).groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in tasks) < ROWS / 4
+
+
+def test_rejected_rows_are_set_aside_by_tasks_of_a_fixed_size(spark, extract):
+    store = TableStore(spark)
+    publish_tables(extract, store, "fact_web_session")
+    assert max(rows_per_file(store.read("rejected_web_session"))) < ROWS / 4
+    assert rejection_summary(store.snapshot()).collect() == [("fact_web_session", "bad_date", ROWS // 3, 2)]

@@ -205,9 +205,12 @@ def _laid_out(star: Star, fact: str, delivered: DataFrame) -> DataFrame:
 def _sampled_days(star: Star, fact: str, sample: DataFrame) -> dict[int | None, int]:
     """How many of some source rows fall on each day of the calendar, by its `key_position`, or on none."""
     day, rows = day_column(fact), sample.withColumns(FACT_SOURCES[fact].computed(star.settings))
-    if day not in rows.columns:
-        rows = _with_order(star, fact, rows.select(FACTS[fact].id, "order_id"), [day], "left")
-    return dict(rows.groupBy(key_position(day)).count().collect())
+    if day in rows.columns:
+        return dict(rows.groupBy(key_position(day)).count().collect())
+    # Two columns of millions of orders look small to Spark, which would broadcast them.
+    orders = star.read("fact_order", "order_id", day).hint("merge")
+    per_order = rows.groupBy("order_id").count().join(orders, "order_id", "left")
+    return dict(per_order.groupBy(key_position(day)).sum("count").collect())
 
 
 def _sound_rows(star: Star, fact: str) -> DataFrame:
