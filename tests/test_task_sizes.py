@@ -19,7 +19,7 @@ from tillhouse.operators.partitioning import by_key
 from tillhouse.reconciliation.pairing import pair
 from tillhouse.schema import DIMENSIONS
 from tillhouse.warehouse.loading import publish_tables, rejection_summary
-from tillhouse.warehouse.order_changes import merge_order_changes
+from tillhouse.warehouse.order_changes import current_orders, merge_order_changes
 
 ROWS = 3000
 PARTITIONS = 2
@@ -109,3 +109,9 @@ def test_rejected_rows_are_set_aside_by_tasks_of_a_fixed_size(spark, extract):
     publish_tables(extract, store, "fact_web_session")
     assert max(rows_per_file(store.read("rejected_web_session"))) < ROWS / 4
     assert rejection_summary(store.snapshot()).collect() == [("fact_web_session", "bad_date", ROWS // 3, 2)]
+
+
+def test_the_current_orders_are_found_in_tasks_that_follow_their_size(extract):
+    current = current_orders(extract.delivered("sales_order"), extract.delivered("sales_order_change"))
+    assert max(tasks_by("order_id", plan_of(current))) > PARTITIONS
+    assert sorted(row.order_id for row in current.collect()) == [1, *range(3, ROWS + 1)]
