@@ -16,6 +16,7 @@ from tests.sessions import configured, plan_of, written_plans
 from tillhouse import Extract, TableStore, plain_sql
 from tillhouse.operators import sizing
 from tillhouse.operators.partitioning import by_key
+from tillhouse.reconciliation.controls import value_drift
 from tillhouse.reconciliation.pairing import pair
 from tillhouse.schema import DIMENSIONS
 from tillhouse.warehouse.loading import publish_tables, rejection_summary
@@ -115,3 +116,11 @@ def test_the_current_orders_are_found_in_tasks_that_follow_their_size(extract):
     current = current_orders(extract.delivered("sales_order"), extract.delivered("sales_order_change"))
     assert max(tasks_by("order_id", plan_of(current))) > PARTITIONS
     assert sorted(row.order_id for row in current.collect()) == [1, *range(3, ROWS + 1)]
+
+
+def test_two_extracts_are_compared_in_one_sized_shuffle_each(extract):
+    copy = extract.with_table("web_session", extract.delivered("web_session").where("session_id > 100"))
+    drift = value_drift(extract, copy)
+    own, other = tasks_by("session_id", plan_of(drift))
+    assert own == other > PARTITIONS
+    assert ("session_day", ROWS - 100, 0) in drift.collect()

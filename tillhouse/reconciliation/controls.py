@@ -167,7 +167,7 @@ def value_drift(extract: Extract, loaded: Star | Extract, pairings: Pairings | N
     """Row by row, how many amounts, days and scores differ in the facts, or in another copy of the extract."""
     if isinstance(loaded, Extract):
         return stack(
-            compare_values(_source_values(extract, fact), _source_values(loaded, fact), FACTS[fact].id)
+            compare_values(_source_values(extract, loaded, fact), _source_values(loaded, extract, fact), FACTS[fact].id)
             for fact in SOURCE_VALUES
         )
     paired = _paired(loaded, pairings or partial(pair, extract, loaded, keys=False), SOURCE_VALUES)
@@ -177,9 +177,9 @@ def value_drift(extract: Extract, loaded: Star | Extract, pairings: Pairings | N
     ).select("control", "compared", "differences")
 
 
-def _source_values(extract: Extract, fact: str) -> DataFrame:
+def _source_values(extract: Extract, other: Extract, fact: str) -> DataFrame:
     values = (F.expr(formula).alias(name) for name, formula in SOURCE_VALUES[fact].items())
-    return extract.by_id(FACT_SOURCES[fact].table, *values)
+    return extract.by_id(FACT_SOURCES[fact].table, *values, paired_with=other)
 
 
 def _paired(star: Star, pairings: Pairings, facts: Collection[str]) -> dict[str, DataFrame]:

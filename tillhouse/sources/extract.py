@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.operators.counting import count_ids
+from tillhouse.operators.partitioning import by_key
 from tillhouse.schema import DELIVERIES
 from tillhouse.session import once_each
 from tillhouse.settings import DEFAULTS, Settings
@@ -63,9 +64,17 @@ class Extract:
         """The id and the given columns of each row, once. Later filters still reach the scan."""
         return self._narrowed(name, columns, where).distinct()
 
-    def by_id(self, name: str, *columns: Column | str, where: Column | str | None = None) -> DataFrame:
-        """Like `distinct`, but partitioned by id, so that a join on the id needs no second shuffle."""
-        return self._narrowed(name, columns, where).dropDuplicates([DELIVERIES[name].id])
+    def by_id(
+        self, name: str, *columns: Column | str, where: Column | str | None = None, paired_with: Extract | None = None
+    ) -> DataFrame:
+        """Like `distinct`, but partitioned by id, so that a join on the id needs no second shuffle.
+
+        If that join is with the same table of the extract `paired_with`, the partitions are sized for both sides.
+        """
+        rows, row_id = self._narrowed(name, columns, where), DELIVERIES[name].id
+        if paired_with:
+            rows = by_key(rows, row_id, [self.delivered(name), paired_with.delivered(name)])
+        return rows.dropDuplicates([row_id])
 
     def counts(self, name: str, *columns: Column | str, where: Column | str | None = None) -> DataFrame:
         """The number of distinct rows, as `count`, for each combination of the given columns."""
