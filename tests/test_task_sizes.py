@@ -14,6 +14,7 @@ from tests import extracts
 from tests.comparison import assert_matches_sql
 from tests.sessions import configured, plan_of, written_plans
 from tillhouse import Extract, TableStore, plain_sql
+from tillhouse.analytics.jobs import sales_by_traffic_source
 from tillhouse.operators import sizing
 from tillhouse.operators.partitioning import by_key
 from tillhouse.reconciliation.controls import value_drift
@@ -124,3 +125,9 @@ def test_two_extracts_are_compared_in_one_sized_shuffle_each(extract):
     own, other = tasks_by("session_id", plan_of(drift))
     assert own == other > PARTITIONS
     assert ("session_day", ROWS - 100, 0) in drift.collect()
+
+
+def test_timelines_are_walked_in_tasks_that_follow_their_size(spark, source_dir):
+    credited = sales_by_traffic_source(spark, source_dir)
+    assert max(tasks_by("customer_id", plan_of(credited))) > PARTITIONS
+    assert_matches_sql(credited, plain_sql.statement("sales_by_traffic_source"), source_dir)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import micros
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranges import Ranges
+from tillhouse.operators.sizing import task_count
 
 _TOP_LEVEL = 61
 _FOR_EVER = 1 << _TOP_LEVEL
@@ -33,7 +34,7 @@ def uncovered(points: DataFrame, intervals: DataFrame, key: str, at: str, start:
     events = events.withColumnRenamed("_until", "_best").withColumn("_direction", F.lit(1))
 
     carried = _carried(events.where(_is_sliced(key, ranges)), [key])
-    swept = _sweep(stack([events, carried]), [key])
+    swept = _sweep(_by_slice(events, carried, key), [key])
     return swept.where("_best IS NULL OR _best < _time").select(*points.columns).distinct()
 
 
@@ -52,7 +53,7 @@ def best_covering(
     events = events.withColumn("_time", F.expr("explode(if(_is_point, array(_time), array(_time, _until)))"))
     events = ranges.assign(events, "_slice", key, "_time", "_tie").drop("_until", "_tie")
 
-    together = stack([events, _carried_into_halves(events.where(_is_sliced(key, ranges)), key, ranges)])
+    together = _by_slice(events, _carried_into_halves(events.where(_is_sliced(key, ranges)), key, ranges), key)
     levels_in_use = F.expr("bit_or(shiftleft(1L, _level))").over(Window.partitionBy(key, "_slice"))
     visits = (
         together.withColumn("_in_use", levels_in_use)
@@ -88,6 +89,12 @@ def _timeline(
     return events.distinct() if ranges.has_ties else events, ranges
 
 
+def _by_slice(events: DataFrame, carried: DataFrame, key: str) -> DataFrame:
+    """The events and their carry rows, in as many tasks as it takes for each to sort a fixed amount."""
+    rows, tasks = stack([events, carried]), task_count(events)
+    return rows.repartition(tasks, key, "_slice") if tasks else rows
+
+
 def _is_sliced(key: str, ranges: Ranges) -> Column:
     """Whether a key may reach across a range boundary. All other keys have one slice and need no carry."""
     return F.col(key).isin(list({bound[key] for bound in ranges.bounds if key in bound}))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.common import constant
-from tillhouse.operators.sizing import sample_for_planning, shuffle_partitions
+from tillhouse.operators.sizing import sample_for_planning, shuffle_partitions, task_count
 
 # Ranges are hashed to tasks, so several per task are needed to even out collisions.
 _RANGES_PER_PARTITION = 4
@@ -28,7 +28,7 @@ _SAMPLE_ROWS_PER_RANGE = 8
 
 @dataclass(frozen=True)
 class Ranges:
-    """Ascending lower bounds of all ranges but the first. Their number follows the cluster, not the data."""
+    """Ascending lower bounds of all ranges but the first. Their number follows that of the tasks."""
 
     bounds: list[dict[str, Any]]
     schema: StructType
@@ -36,7 +36,8 @@ class Ranges:
     @classmethod
     def of(cls, keys: DataFrame) -> Ranges:
         """Split the ascending order of all columns of `keys`, nulls first, into ranges of similar size."""
-        ranges = min(_MOST_RANGES, _RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession))
+        partitions = max(shuffle_partitions(keys.sparkSession), task_count(keys) or 1)
+        ranges = min(_MOST_RANGES, _RANGES_PER_PARTITION * partitions)
         wanted = ranges * _SAMPLE_ROWS_PER_RANGE
         sample = sample_for_planning(keys, wanted).orderBy(F.rand(seed=1)).limit(wanted)
         ordered = sample.orderBy(*keys.columns).select(F.to_json(F.struct("*"))).collect()
