@@ -16,12 +16,13 @@ from tests.sessions import configured, plan_of, written_plans
 from tillhouse import Extract, TableStore, plain_sql
 from tillhouse.analytics.jobs import sales_by_traffic_source
 from tillhouse.operators import sizing
+from tillhouse.operators.constraints import ParentKeys
 from tillhouse.operators.partitioning import by_key
 from tillhouse.reconciliation.controls import value_drift
 from tillhouse.reconciliation.pairing import pair
 from tillhouse.schema import DIMENSIONS
 from tillhouse.warehouse.loading import publish_tables, rejection_summary
-from tillhouse.warehouse.order_changes import current_orders, merge_order_changes
+from tillhouse.warehouse.order_changes import current_orders, merge_order_batches, merge_order_changes
 
 ROWS = 3000
 PARTITIONS = 2
@@ -131,3 +132,12 @@ def test_timelines_are_walked_in_tasks_that_follow_their_size(spark, source_dir)
     credited = sales_by_traffic_source(spark, source_dir)
     assert max(tasks_by("customer_id", plan_of(credited))) > PARTITIONS
     assert_matches_sql(credited, plain_sql.statement("sales_by_traffic_source"), source_dir)
+
+
+def test_batches_examine_each_dimension_once_between_them(spark, extract, source_dir):
+    store = TableStore(spark)
+    publish_tables(extract, store, *DIMENSIONS, "fact_order")
+    with patch.object(ParentKeys, "of", wraps=ParentKeys.of) as examine:
+        merged = merge_order_batches(store, extract, extract.delivered("sales_order_change"))
+    assert examine.call_count == 5
+    assert_matches_sql(merged, plain_sql.after_order_changes("fact_order"), source_dir)
