@@ -18,6 +18,7 @@ from tillhouse.analytics.jobs import sales_by_traffic_source
 from tillhouse.operators import sizing
 from tillhouse.operators.constraints import ParentKeys
 from tillhouse.operators.partitioning import by_key
+from tillhouse.quality.checks import CHECKS
 from tillhouse.reconciliation.controls import value_drift
 from tillhouse.reconciliation.pairing import pair
 from tillhouse.schema import DIMENSIONS
@@ -141,3 +142,12 @@ def test_batches_examine_each_dimension_once_between_them(spark, extract, source
         merged = merge_order_batches(store, extract, extract.delivered("sales_order_change"))
     assert examine.call_count == 5
     assert_matches_sql(merged, plain_sql.after_order_changes("fact_order"), source_dir)
+
+
+def test_references_are_checked_in_sized_tasks_without_a_large_broadcast(spark, extract, source_dir):
+    too_small = sizing.input_bytes(extract.delivered("sales_order")) // 2
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": str(too_small)}):
+        dangling = CHECKS["dq_foreign_keys"].run(extract)
+        assert sum(tasks > PARTITIONS for tasks in tasks_by("order_id", plan_of(dangling))) == 4
+        assert plan_of(dangling).count("SortMergeJoin LeftAnti") == 2
+        assert_matches_sql(dangling, plain_sql.statement("dq_foreign_keys"), source_dir)

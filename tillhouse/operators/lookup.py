@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.common import first_match, quoted
-from tillhouse.operators.sizing import fits_broadcast, sample_for_planning, shuffle_partitions
+from tillhouse.operators.sizing import fits_broadcast, sample_for_planning, shuffle_partitions, task_count
 from tillhouse.session import once_each
 
 _SALT = "_salt"
@@ -33,6 +33,7 @@ def lookup(
     copies: bool = False,
     row_id: str | None = None,
     exploded: bool = False,
+    sized: bool = False,
 ) -> DataFrame:
     """`rows.join(table, on, how)` for a `table` with one row per key; `how` is left, inner, semi or anti.
 
@@ -46,6 +47,9 @@ def lookup(
     then collapsed early if, and only if, they could overfill a task. `row_id` names a column that tells the rows
     apart; without it, all columns go into the salt and none can be pruned. `exploded` says that `rows` may be
     much larger than its inputs, so that their size proves nothing about it.
+
+    `sized` gives the shuffle as many tasks as the inputs call for. It is for joins of little more than ids, which
+    compress so well that Spark would put millions into one task, or broadcast them in spite of the size check.
     """
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table if catalog is None else catalog):
@@ -56,6 +60,7 @@ def lookup(
     key = on[0]
     profile = rows if profile is None else profile
     hot, salted_by = hot_keys(profile, key), [row_id] if row_id else rows.columns
+    tasks = task_count(rows, table) if sized else None
     if how in ("inner", "semi"):
         hot.pop(None, None)
     if hot and copies and has_heap_of_copies(profile):
@@ -63,9 +68,9 @@ def lookup(
     if hot.get(None, 0) > 0.5:
         # Most rows have no key. A second scan costs less than shuffling them to find no partner.
         del hot[None]
-        joined = _salted_join(rows.where(F.col(key).isNotNull()), table, on, how, hot, salted_by)
+        joined = _salted_join(rows.where(F.col(key).isNotNull()), table, on, how, hot, salted_by, tasks)
         return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
-    return _salted_join(rows, table, on, how, hot, salted_by)
+    return _salted_join(rows, table, on, how, hot, salted_by, tasks)
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
@@ -92,11 +97,17 @@ def _sample_hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: dict[Any, float], salted_by: list[str]
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    how: str,
+    hot: dict[Any, float],
+    salted_by: list[str],
+    tasks: int | None,
 ) -> DataFrame:
     """Join on (key, salt). The salt is a hash of the row, so a retried task sends each row the same way."""
     if not hot:
-        return rows.join(table, on, how)
+        return _join(rows, table, on, how, tasks)
     key, partitions = F.col(on[0]), shuffle_partitions(rows.sparkSession)
     # A key's salts follow its own share. Rounding them to powers of two keeps the expression short.
     keys_by_salts: dict[int, list[Any]] = {}
@@ -107,4 +118,10 @@ def _salted_join(
     )
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, salted_by)), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*on, _SALT], how).drop(_SALT)
+    return _join(salted, copied, [*on, _SALT], how, tasks).drop(_SALT)
+
+
+def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, tasks: int | None) -> DataFrame:
+    if tasks:
+        rows, table = rows.repartition(tasks, *on), table.repartition(tasks, *on).hint("merge")
+    return rows.join(table, on, how)

@@ -60,7 +60,8 @@ def foreign_keys(extract: Extract, suspects: DataFrame | None = None) -> DataFra
             unknown = suspects.where(_UNKNOWN_ORDER).select(column)
             rows = lookup(rows, unknown, column, "semi", profile=delivered, copies=True)
         else:
-            rows = lookup(rows, extract.distinct(target).toDF(column), column, "anti", profile=delivered, copies=True)
+            known = extract.distinct(target).toDF(column)
+            rows = lookup(rows, known, column, "anti", profile=delivered, copies=True, sized=True)
         return rows.selectExpr(f"'{rule}' AS rule", "row_id", f"bigint({column}) AS value")
 
     of_orders = order_reference_rules(extract.settings).violations(extract, suspects, F.col("order_id").alias("row_id"))

@@ -68,7 +68,7 @@ def order_context(extract: Extract, facets: Collection[str]) -> DataFrame:
         if facet in facets:
             targets = extract.distinct(table, *columns)
             targets = targets.select(targets[0].alias(f"{facet}_id"), F.struct(*columns).alias(facet))
-            orders = lookup(orders, targets, f"{facet}_id", profile=delivered, row_id="order_id")
+            orders = lookup(orders, targets, f"{facet}_id", profile=delivered, row_id="order_id", sized=True)
     if "to_store" in facets:
         stores = store_addresses(extract).selectExpr("address_id AS shipping_address_id", "true AS to_store")
         orders = lookup(orders, stores, "shipping_address_id", profile=delivered, row_id="order_id")
