@@ -151,3 +151,12 @@ def test_references_are_checked_in_sized_tasks_without_a_large_broadcast(spark,
         assert sum(tasks > PARTITIONS for tasks in tasks_by("order_id", plan_of(dangling))) == 4
         assert plan_of(dangling).count("SortMergeJoin LeftAnti") == 2
         assert_matches_sql(dangling, plain_sql.statement("dq_foreign_keys"), source_dir)
+
+
+@pytest.mark.parametrize(
+    "name, key", [("dq_unique_keys", "value"), ("dq_order_states", "order_id"), ("dq_line_amounts", "order_id")]
+)
+def test_checks_group_their_rows_in_tasks_that_follow_their_size(extract, source_dir, name, key):
+    found = CHECKS[name].run(extract)
+    assert max(tasks_by(key, plan_of(found))) > PARTITIONS
+    assert_matches_sql(found, plain_sql.statement(name), source_dir)

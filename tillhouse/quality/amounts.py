@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import beyond_tolerance, tax_on
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.partitioning import by_key
 from tillhouse.quality.findings import Rule, violations
 from tillhouse.quality.orders import OrderRules
 from tillhouse.schema import TOTAL
@@ -28,7 +29,8 @@ def line_amounts(extract: Extract) -> DataFrame:
     ]
     wrong = violations(priced, rules, "order_item_id", "order_id", "product_id").distinct()
 
-    per_product = lines.where("order_id IS NOT NULL AND product_id IS NOT NULL").groupBy("order_id", "product_id")
+    complete = lines.where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    per_product = by_key(complete, "order_id", [lines]).groupBy("order_id", "product_id")
     spans = per_product.agg(F.min("order_item_id").alias("order_item_id"), F.max("order_item_id").alias("last_id"))
     repeated = spans.where("order_item_id < last_id").withColumn("rule", F.lit("one_line_per_product"))
     return wrong.unionByName(repeated.drop("last_id"))

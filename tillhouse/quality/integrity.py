@@ -9,6 +9,7 @@ from tillhouse.functions.common import holds
 from tillhouse.functions.measures import is_valid_score, known_channel
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.partitioning import by_key
 from tillhouse.quality.findings import Rule, violations
 from tillhouse.quality.orders import OrderRules
 from tillhouse.rules.orders import address_uses
@@ -36,10 +37,11 @@ def unique_keys(extract: Extract, suspects: DataFrame | None = None) -> DataFram
         if table is _ORDERS:
             return repeated_order_rules(extract.settings).violations(extract, suspects)
         value = column if column == table.id else f"coalesce({column}, '')"
-        counts = extract.delivered(table.name).groupBy(F.expr(f"{value} AS value")).count().where("count > 1")
+        values = extract.delivered(table.name).selectExpr(f"{value} AS value")
+        counts = by_key(values, "value", [values]).groupBy("value").count().where("count > 1")
         return counts.selectExpr(f"'{rule}' AS rule", "string(value) AS value", "count AS occurrences")
 
-    return stack(repeated(rule, table, column) for rule, (table, column) in UNIQUE_KEYS.items())
+    return stack(concurrently(extract.spark, lambda rule: repeated(rule, *UNIQUE_KEYS[rule]), UNIQUE_KEYS))
 
 
 def repeated_order_rules(settings: Settings) -> OrderRules:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.common import any_of
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import has_heap_of_copies, lookup
+from tillhouse.operators.partitioning import by_key
 from tillhouse.quality.findings import Rule, violations
 from tillhouse.rules.orders import store_addresses
 from tillhouse.sources.extract import Extract
@@ -88,4 +89,5 @@ def _per_order(orders: DataFrame, extract: Extract, tables: Sequence[str]) -> Da
     own = [F.first(name, True).alias(name) for name in orders.columns if name not in ("order_id", "copies")]
     summaries = [F.expr(sql).alias(name) for table in tables for name, sql in _SUMMED_UP[table].items()]
     rows = stack([orders, *map(naming, tables)]).where("order_id IS NOT NULL")
+    rows = by_key(rows, "order_id", [extract.delivered(table) for table in ("sales_order", *tables)])
     return rows.groupBy("order_id").agg(F.sum("copies").alias("copies"), *own, *summaries)

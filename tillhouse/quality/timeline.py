@@ -70,7 +70,7 @@ def created_before_use(extract: Extract, suspects: DataFrame | None = None) -> D
     orders = early_order_rules(extract.settings).violations(extract, suspects, F.col("order_id").alias("row_id"))
     delivered, customers = extract.delivered("web_session"), extract.by_id("customer_account", "created_at")
     visits = delivered.selectExpr("session_id AS row_id", "started_at AS used_at", "customer_id")
-    early = lookup(visits, customers, "customer_id", "inner", profile=delivered, copies=True)
+    early = lookup(visits, customers, "customer_id", "inner", profile=delivered, copies=True, sized=True)
     sessions = early.where("used_at < created_at").selectExpr(
         "'session_after_signup' AS rule", "row_id", "'customer_id' AS column_name", "used_at", "created_at"
     )
