@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import extracts
 from tests.comparison import assert_matches_sql
 from tests.sessions import configured, plan_of, written_plans
-from tillhouse import Extract, TableStore, plain_sql
+from tillhouse import Extract, Settings, TableStore, plain_sql
 from tillhouse.analytics.jobs import sales_by_traffic_source
 from tillhouse.operators import sizing
 from tillhouse.operators.constraints import ParentKeys
@@ -160,3 +160,12 @@ def test_checks_group_their_rows_in_tasks_that_follow_their_size(extract, source
     found = CHECKS[name].run(extract)
     assert max(tasks_by(key, plan_of(found))) > PARTITIONS
     assert_matches_sql(found, plain_sql.statement(name), source_dir)
+
+
+def test_an_unsorted_load_drops_copies_in_the_shuffle_that_finds_the_order(spark, no_broadcast, source_dir):
+    unsorted = Extract.open(spark, source_dir, Settings(store_facts_by_month=False))
+    with written_plans(spark) as plans:
+        star = publish_tables(unsorted, TableStore(spark), "fact_order", "fact_payment")
+    (load,) = [plan for plan in plans if "payment_id" in plan]
+    assert load.count("hashpartitioning") == len(tasks_by("order_id", load)) == 2
+    assert_matches_sql(star.read("fact_payment"), plain_sql.statement("fact_payment"), source_dir)

@@ -16,7 +16,7 @@ from tillhouse.functions.measures import channel_key, is_sold, known_channel
 from tillhouse.operators.constraints import count_failures, first_breach, row_conditions
 from tillhouse.operators.counting import count_ids
 from tillhouse.operators.lookup import has_heap_of_copies, lookup
-from tillhouse.operators.partitioning import in_runs
+from tillhouse.operators.partitioning import by_key, in_runs
 from tillhouse.operators.sizing import fits_broadcast, sample_for_planning, task_count
 from tillhouse.schema import FACTS, SOURCES
 from tillhouse.settings import Settings
@@ -109,7 +109,9 @@ def load(star: Star, fact: str, commit: Commit, append: bool = False) -> None:
     if star.settings.store_facts_by_month:
         rows, month, order = _laid_out(star, fact, delivered), F.when(~is_rejected, key_month(day)), [day]
     else:
-        rows, month, order = resolved(star, fact, delivered.distinct()), None, []
+        # Copies name the same order, so the shuffle that joins rows to their order can drop them too.
+        key = "order_id" if FACT_SOURCES[fact].from_order else table.id
+        rows, month, order = resolved(star, fact, by_key(delivered, key, [delivered]).distinct()), None, []
     tables = {fact: list(table.columns), rejects_table(fact): [table.id, "reason", "source_row"]}
     commit.route(rows, F.when(is_rejected, rejects_table(fact)).otherwise(fact), tables, month, order, append)
 
